@@ -1,0 +1,191 @@
+"""The recurrent attention network, trained across the cluster by model averaging.
+
+In an epoch, every task trains a copy of the network on its own samples with mini-batch Adam, and
+Spark averages the copies, weighted by their samples (McMahan et al., 2017). Tasks never talk to each
+other, so a lost one is simply run again.
+"""
+
+import zlib
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
+from itertools import count
+from statistics import NormalDist
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.defaults import CONTEXT, HORIZON, QUANTILE_LEVELS, SEED
+from panelcast.models.attention_layers import NetworkPass
+from panelcast.models.inputs import COVARIATES, Moves
+from panelcast.models.scoring import ERROR_SUMS_SHAPE, SPLITS, error_sums, measure_errors, validation_loss
+from panelcast.operators.series import Period, Samples, SeriesBatch, cut_segments, sum_arrays
+from panelcast.sources.folders import materialize, run_stage, subfolder
+from panelcast.sources.tables import small_table, write_table
+
+# The network's shape and its optimiser's settings.
+HIDDEN_SIZE = 200
+ATTENTION_HEADS = 4
+DROPOUT = 0.1
+LEARNING_RATE = 1e-4
+GRADIENT_CLIP = 0.1
+BATCH_SIZE = 64
+PLATEAU_PATIENCE = 4
+
+# Tickers share this many embeddings by hash, so the network does not grow with the universe.
+_TICKER_BUCKETS = 256
+_RELATIVE_TIME = np.arange(-CONTEXT, HORIZON) / CONTEXT
+# Outputs are departures from the quantiles of a random walk, which widen with the root of time.
+_WALK_QUANTILES = np.array([NormalDist().inv_cdf(level) for level in QUANTILE_LEVELS])
+_WALK_SPREAD = np.sqrt(np.arange(1, HORIZON + 1))[:, None]
+_WEIGHT_SCHEMA = "name string, shape array<int>, weights array<float>"
+
+
+def _network_inputs(moves: Moves) -> tuple[np.ndarray, np.ndarray]:
+    """The variables of all 35 steps, with the closes hidden from the origin on, and the static inputs."""
+    samples = moves.samples
+    returns = np.pad(moves.returns, ((0, 0), (1, HORIZON)))
+    covariates = [samples.window(name, -CONTEXT, HORIZON) for name in COVARIATES]
+    variables = np.stack([returns, np.broadcast_to(_RELATIVE_TIME, returns.shape), *covariates])
+    static = np.zeros((len(samples), _TICKER_BUCKETS + 1), np.float32)
+    buckets = [zlib.crc32(ticker.encode()) % _TICKER_BUCKETS for ticker in samples.tickers().to_pylist()]
+    static[np.arange(len(samples)), buckets] = 1
+    static[:, -1] = np.log(moves.volatility[:, 0] / samples.last("volatility"))
+    return np.ascontiguousarray(variables.T, np.float32), static
+
+
+@dataclass(frozen=True, eq=False)
+class AttentionNetwork:
+    """Reads the series of `InputScalers` with all covariates, which it is given for the predicted bars too."""
+
+    weights: Mapping[str, np.ndarray]
+    hidden_size: int
+    attention_heads: int
+    dropout: float
+
+    @classmethod
+    def initial(
+        cls, hidden_size: int = HIDDEN_SIZE, attention_heads: int = ATTENTION_HEADS, dropout: float = DROPOUT
+    ) -> Self:
+        if hidden_size % attention_heads:
+            raise ValueError("The hidden size must be a multiple of the number of attention heads")
+        network = cls({}, hidden_size, attention_heads, dropout)
+        blank = np.zeros((CONTEXT + HORIZON, 1, len(COVARIATES) + 2)), np.zeros((1, _TICKER_BUCKETS + 1))
+        network.new_pass(np.random.default_rng(SEED)).forward(*blank)
+        return network
+
+    def new_pass(self, rng: np.random.Generator | None = None) -> NetworkPass:
+        return NetworkPass(self.weights, self.hidden_size, self.attention_heads, self.dropout, rng)
+
+    def predict(self, samples: Samples) -> np.ndarray:
+        batches = (Moves.of(batch, CONTEXT) for batch in samples.in_batches(BATCH_SIZE))
+        return np.concatenate([moves.prices(_outputs(self.new_pass(), moves)) for moves in batches])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        arrays = self.weights.values()
+        columns = {
+            "name": list(self.weights),
+            "shape": [array.shape for array in arrays],
+            "weights": [array.ravel() for array in arrays],
+        }
+        settings = {name: F.lit(getattr(self, name)) for name in ("hidden_size", "attention_heads", "dropout")}
+        write_table(small_table(spark, columns, _WEIGHT_SCHEMA).withColumns(settings), folder, "network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        schema = f"{_WEIGHT_SCHEMA}, hidden_size int, attention_heads int, dropout double"
+        names, shapes, values, *settings = spark.read.schema(schema).parquet(subfolder(folder, "network")).toArrow()
+        arrays = [flat.values.to_numpy().reshape(shape.as_py()) for flat, shape in zip(values, shapes)]
+        return cls(dict(sorted(zip(names.to_pylist(), arrays))), *(column[0].as_py() for column in settings))
+
+
+def _outputs(network_pass: NetworkPass, moves: Moves) -> np.ndarray:
+    return (network_pass.forward(*_network_inputs(moves)).swapaxes(0, 1) + _WALK_QUANTILES) * _WALK_SPREAD
+
+
+def _train_copy(
+    network: AttentionNetwork, samples: Samples, rate: float, rng: np.random.Generator, cutoff: date
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A copy's weights after one Adam step per mini-batch of `samples`, and the errors it made on the way."""
+    weights = {name: array.copy() for name, array in network.weights.items()}
+    copy, errors = replace(network, weights=weights), np.zeros(ERROR_SUMS_SHAPE)
+    means, squares = ({name: np.zeros_like(array) for name, array in weights.items()} for _ in range(2))
+    for step, batch in enumerate(samples.in_batches(BATCH_SIZE), start=1):
+        moves, network_pass = Moves.of(batch, CONTEXT), copy.new_pass(rng)
+        outputs = _outputs(network_pass, moves)
+        errors += error_sums(batch, moves.prices(outputs), cutoff)
+        slopes = ((outputs > moves.targets()[:, :, None]) - np.array(QUANTILE_LEVELS)) * _WALK_SPREAD / outputs.size
+        gradients = network_pass.backward(slopes.swapaxes(0, 1).astype(np.float32))
+        length = sum(float(np.vdot(gradient, gradient)) for gradient in gradients.values()) ** 0.5
+        clip, pace = GRADIENT_CLIP / max(length, GRADIENT_CLIP), rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for name, gradient in gradients.items():
+            means[name] += 0.1 * (clip * gradient - means[name])
+            squares[name] += 0.001 * ((clip * gradient) ** 2 - squares[name])
+            weights[name] -= pace * means[name] / (np.sqrt(squares[name]) + 1e-8)
+    return weights, errors
+
+
+def _train_epoch(
+    series: DataFrame, network: AttentionNetwork, number: int, rate: float, cutoff: date
+) -> tuple[AttentionNetwork, np.ndarray]:
+    shared = series.sparkSession.sparkContext.broadcast(dict(network.weights))
+    form = replace(network, weights={})
+
+    def trained_copy(batch: pa.RecordBatch) -> Iterator[list]:
+        batch = batch.sort_by([("ticker", "ascending"), ("segment", "ascending")])
+        rng = np.random.default_rng([SEED, number, zlib.crc32(batch["ticker"][0].as_py().encode())])
+        tickers = SeriesBatch(batch)
+        samples = Samples(tickers, rng.permutation(tickers.origins()))
+        weights, errors = _train_copy(replace(form, weights=shared.value), samples, rate, rng, cutoff)
+        yield [len(samples), errors, *(len(samples) * array.astype(np.float64) for array in weights.values())]
+
+    shapes = [(), ERROR_SUMS_SHAPE, *(array.shape for array in network.weights.values())]
+    sample_count, errors, *sums = sum_arrays(series, trained_copy, shapes)
+    shared.destroy()
+    if not sample_count:
+        raise ValueError(f"No ticker has the {CONTEXT + HORIZON} bars that a sample needs")
+    means = [(total / sample_count).astype(np.float32) for total in sums]
+    averaged = replace(network, weights=dict(zip(network.weights, means)))
+    split = SPLITS.index("validation")
+    errors[:, split] = measure_errors(series, {0: averaged}, Period(origin_from=cutoff), cutoff)[0][:, split]
+    return averaged, errors
+
+
+class NetworkEpoch(NamedTuple):
+    """A saved epoch: the `folder` of its network, and its `error_sums` while training and after averaging."""
+
+    folder: str
+    errors: np.ndarray
+
+
+def network_epochs(
+    series: DataFrame, network: AttentionNetwork, folder: str, cutoff: date, rate: float = LEARNING_RATE
+) -> Iterator[NetworkEpoch]:
+    """Train on materialized `series` for as long as the caller asks, skipping the epochs saved in `folder`.
+
+    The rate halves whenever more than PLATEAU_PATIENCE epochs in a row bring no better validation loss.
+    """
+    spark = series.sparkSession
+    # Short segments give every task an equal share of the work and a mix of tickers.
+    copies = max(spark.sparkContext.defaultParallelism, series.rdd.getNumPartitions())
+    segments = materialize(cut_segments(series, BATCH_SIZE).repartition(copies))
+    previous, best, stalled = None, np.inf, 0
+
+    def train(stage: str) -> None:
+        start = AttentionNetwork.load(spark, previous) if previous else network
+        trained, errors = _train_epoch(segments, start, number, rate, cutoff)
+        trained.save(spark, stage)
+        write_table(small_table(spark, {"sums": [errors.ravel()]}, "sums array<double>"), stage, "errors")
+
+    for number in count():
+        previous = run_stage(spark, subfolder(folder, f"epoch-{number}"), train)
+        saved = spark.read.schema("sums array<double>").parquet(subfolder(previous, "errors")).first()
+        epoch = NetworkEpoch(previous, np.reshape(saved.sums, ERROR_SUMS_SHAPE))
+        yield epoch
+        loss = validation_loss(epoch.errors)
+        best, stalled = (loss, 0) if loss < best else (best, stalled + 1)
+        if stalled > PLATEAU_PATIENCE:
+            rate, stalled = rate / 2, 0

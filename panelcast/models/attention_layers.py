@@ -1,0 +1,187 @@
+"""The forward and backward pass that a training task runs on one mini-batch.
+
+The network follows Lim, Arık, Loeff and Pfister (2021): variable selection, a recurrent encoder and
+decoder, static enrichment, and multi-head attention with shared values, joined by gated skips.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from panelcast.defaults import CONTEXT, HORIZON, QUANTILE_LEVELS
+
+_KNOWN, _AHEAD = slice(0, CONTEXT), slice(CONTEXT, None)
+# A horizon attends to itself and the steps before it.
+_CAUSAL_MASK = np.triu(np.full((HORIZON, CONTEXT + HORIZON), -1e9, np.float32), CONTEXT + 1)
+
+
+@dataclass(eq=False)
+class _Node:
+    value: np.ndarray
+    gradient: np.ndarray | None = None
+
+    def receive(self, gradient: np.ndarray) -> None:
+        """Add a gradient, summed over the leading axes along which the value was broadcast."""
+        if gradient.ndim > self.value.ndim:
+            gradient = gradient.reshape(-1, *self.value.shape).sum(axis=0)
+        self.gradient = gradient if self.gradient is None else self.gradient + gradient
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _rows(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
+class NetworkPass:
+    """One evaluation of the network. Sequences are laid out as (step, sample, feature).
+
+    With a random generator, dropout is on and any weight that does not exist yet is drawn.
+    """
+
+    def __init__(self, weights: dict, hidden: int, heads: int, dropout: float, rng: np.random.Generator | None):
+        self._weights, self._hidden, self._heads, self._dropout, self._rng = weights, hidden, heads, dropout, rng
+        self._parameters: dict[str, _Node] = {}
+        self._steps: list[tuple[_Node, tuple[_Node, ...], Callable]] = []
+
+    def forward(self, variables: np.ndarray, static: np.ndarray) -> np.ndarray:
+        """The outputs by horizon, sample and level."""
+        context = self._residual("static", self._dense("static.in", _Node(static)))
+        selected = self._select(_Node(variables), context)
+        local = self._gated_skip("local", self._recur(selected, context), selected)
+        enriched = self._residual("enrich", local, context)
+        ahead = self._steps_of(enriched, _AHEAD)
+        attended = self._gated_skip("attended", self._attend(ahead, enriched), ahead)
+        fused = self._gated_skip("fused", self._residual("position", attended), self._steps_of(local, _AHEAD))
+        return self._dense("output", fused, len(QUANTILE_LEVELS), gain=0.1).value
+
+    def backward(self, gradient: np.ndarray) -> dict[str, np.ndarray]:
+        """Each weight's gradient, given that of the outputs."""
+        self._steps[-1][0].gradient = gradient
+        for result, operands, pull_back in reversed(self._steps):
+            for operand, share in zip(operands, pull_back(result.gradient), strict=True):
+                operand.receive(share)
+        return {name: node.gradient for name, node in self._parameters.items()}
+
+    def _step(self, value: np.ndarray, operands: tuple[_Node, ...], pull_back: Callable) -> _Node:
+        self._steps.append((_Node(value), operands, pull_back))
+        return self._steps[-1][0]
+
+    def _weight(self, name: str, shape: tuple[int, ...], gain: float = 0.0, mean: float = 0.0) -> _Node:
+        if name not in self._weights:
+            self._weights[name] = self._rng.normal(mean, gain / shape[0] ** 0.5, shape).astype(np.float32)
+        return self._parameters.setdefault(name, _Node(self._weights[name]))
+
+    def _dense(self, name: str, x: _Node, width: int | None = None, gain: float = 1.0) -> _Node:
+        width, inputs = width or self._hidden, _rows(x.value)
+        matrix, bias = self._weight(name, (inputs.shape[1], width), gain), self._weight(f"{name}.bias", (width,))
+        return self._step(
+            (inputs @ matrix.value + bias.value).reshape(*x.value.shape[:-1], width),
+            (x, matrix, bias),
+            lambda g: ((_rows(g) @ matrix.value.T).reshape(x.value.shape), inputs.T @ _rows(g), g),
+        )
+
+    def _steps_of(self, x: _Node, steps: slice) -> _Node:
+        def pull_back(g: np.ndarray) -> tuple:
+            whole = np.zeros_like(x.value)
+            whole[steps] = g
+            return (whole,)
+
+        return self._step(x.value[steps], (x,), pull_back)
+
+    def _softmax(self, x: _Node) -> _Node:
+        odds = np.exp(x.value - x.value.max(axis=-1, keepdims=True))
+        shares = odds / odds.sum(axis=-1, keepdims=True)
+        return self._step(shares, (x,), lambda g: (shares * (g - np.vecdot(g, shares)[..., None]),))
+
+    def _activate(self, name: str, x: _Node, context: _Node | None, width: int | None = None) -> _Node:
+        """An exponential linear unit over `x` and the static context."""
+        terms = (self._dense(name, x, width), *([self._dense(f"{name}.context", context, width)] if context else []))
+        total = sum(term.value for term in terms)
+        slope = np.exp(np.minimum(total, 0))
+        return self._step(np.maximum(total, slope - 1), terms, lambda g: (g * slope,) * len(terms))
+
+    def _gated_skip(self, name: str, x: _Node, skip: _Node) -> _Node:
+        """Layer normalisation of `skip` plus a gated linear unit of `x` after dropout."""
+        if self._rng is not None and self._dropout:
+            kept = (self._rng.random(x.value.shape, np.float32) >= self._dropout) / np.float32(1 - self._dropout)
+            x = self._step(x.value * kept, (x,), lambda g: (g * kept,))
+        signal, gate = self._dense(f"{name}.signal", x), self._dense(f"{name}.gate", x)
+        scale = self._weight(f"{name}.scale", (self._hidden,), mean=1.0)
+        shift = self._weight(f"{name}.shift", (self._hidden,))
+        opening = _sigmoid(gate.value)
+        passed = signal.value * opening
+        normal = skip.value + passed
+        normal -= normal.mean(axis=-1, keepdims=True)
+        inverse = (np.vecdot(normal, normal)[..., None] / self._hidden + 1e-5) ** -0.5
+        normal *= inverse
+
+        def pull_back(g: np.ndarray) -> tuple:
+            inner = g * scale.value
+            inner -= inner.mean(axis=-1, keepdims=True) + normal * (np.vecdot(inner, normal)[..., None] / self._hidden)
+            inner *= inverse
+            return inner, inner * opening, inner * passed * (1 - opening), g * normal, g
+
+        return self._step(normal * scale.value + shift.value, (skip, signal, gate, scale, shift), pull_back)
+
+    def _residual(self, name: str, x: _Node, context: _Node | None = None) -> _Node:
+        return self._gated_skip(name, self._dense(f"{name}.out", self._activate(f"{name}.hidden", x, context)), x)
+
+    def _select(self, x: _Node, context: _Node) -> _Node:
+        """The sum of the variables' linear embeddings, weighted by how much each matters at the step."""
+        count = x.value.shape[-1]
+        shares = self._softmax(self._dense("select.out", self._activate("select.hidden", x, context, count), count))
+        weighted = np.concatenate([shares.value * x.value, shares.value], axis=-1)
+        mixed = self._step(weighted, (shares,), lambda g: (g[..., :count] * x.value + g[..., count:],))
+        return self._dense("embed", mixed, gain=count)
+
+    def _recur(self, x: _Node, context: _Node) -> _Node:
+        """A long short-term memory that starts from the static context and changes weights at the origin."""
+        size, parts = self._hidden, {"encoder": _KNOWN, "decoder": _AHEAD}
+        drives = [self._dense(f"{name}.in", self._steps_of(x, steps), 4 * size) for name, steps in parts.items()]
+        loops = [self._weight(f"{name}.loop", (size, 4 * size), gain=0.5) for name in parts]
+        first_state, first_cell = self._dense("state", context, gain=0.5), self._dense("cell", context, gain=0.5)
+        states, cells, gates = [first_state.value], [first_cell.value], []
+        for step, drive in enumerate([*drives[0].value, *drives[1].value]):
+            total = (drive + states[-1] @ loops[step >= CONTEXT].value).reshape(-1, 4, size).swapaxes(0, 1).copy()
+            (write, keep, read), candidate = _sigmoid(total[:3]), np.tanh(total[3])
+            cells.append(keep * cells[-1] + write * candidate)
+            gates.append((write, keep, read, candidate, np.tanh(cells[-1])))
+            states.append(read * gates[-1][-1])
+        history = np.stack(states)
+
+        def pull_back(g: np.ndarray) -> tuple:
+            totals, to_state, to_cell = np.empty((*g.shape[:2], 4 * size), g.dtype), 0, 0
+            for step, (write, keep, read, candidate, squashed) in reversed(list(enumerate(gates))):
+                to_state = to_state + g[step]
+                to_cell = to_cell + to_state * read * (1 - squashed**2)
+                opened = ((to_cell * candidate, write), (to_cell * cells[step], keep), (to_state * squashed, read))
+                shares = [share * gate * (1 - gate) for share, gate in opened] + [to_cell * write * (1 - candidate**2)]
+                np.concatenate(shares, axis=1, out=totals[step])
+                to_state, to_cell = totals[step] @ loops[step >= CONTEXT].value.T, to_cell * keep
+            to_loops = [_rows(history[:-1][steps]).T @ _rows(totals[steps]) for steps in parts.values()]
+            return totals[_KNOWN], totals[_AHEAD], *to_loops, to_state, to_cell
+
+        return self._step(history[1:], (*drives, *loops, first_state, first_cell), pull_back)
+
+    def _attend(self, ahead: _Node, every: _Node) -> _Node:
+        """Attention whose heads share their values, so that their mean weights show which steps mattered."""
+        heads, size = self._heads, self._hidden // self._heads
+        query, key, value = self._dense("query", ahead), self._dense("key", every), self._dense("value", every, size)
+        queries, keys = (x.value.reshape(*x.value.shape[:2], heads, size).transpose(1, 2, 0, 3) for x in (query, key))
+
+        def merged(by_head: np.ndarray) -> np.ndarray:
+            return by_head.transpose(2, 0, 1, 3).reshape(by_head.shape[2], -1, self._hidden) / size**0.5
+
+        scores = queries @ keys.mT / size**0.5 + _CAUSAL_MASK
+        shares = self._softmax(self._step(scores, (query, key), lambda g: (merged(g @ keys), merged(g.mT @ queries))))
+        mean_shares, values = shares.value.mean(axis=1), value.value.swapaxes(0, 1)
+
+        def pull_back(g: np.ndarray) -> tuple:
+            g = g.swapaxes(0, 1)
+            return np.repeat((g @ values.mT)[:, None] / heads, heads, axis=1), (mean_shares.mT @ g).swapaxes(0, 1)
+
+        return self._dense("attend", self._step((mean_shares @ values).swapaxes(0, 1), (shares, value), pull_back))

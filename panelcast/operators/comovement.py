@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,35 +85,41 @@ def unit_vectors(recent: DataFrame) -> DataFrame:
     return materialize(recent.mapInArrow(normalised, "ticker string, vector array<double>"))
 
 
-def _with_features(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("features", array_to_vector("vector"))
+def _distinct_vectors(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.groupBy("vector").agg(F.count("*").alias("copies")))
 
 
-def _fit_kmeans(vectors: DataFrame, clusters: int, iterations: int, attempt: int = 0) -> KMeansModel:
-    kmeans = KMeans(k=clusters, maxIter=iterations, seed=SEED + attempt, initSteps=2 + 4 * attempt)
-    return kmeans.setPredictionCol("cluster_id").fit(_with_features(vectors))
+def _kmeans(vectors: DataFrame, distinct: DataFrame, clusters: int, **settings) -> tuple[DataFrame, np.ndarray]:
+    """Fit centres on at least `clusters` of `_distinct_vectors`. Returns `vectors` with the `cluster_id`
+    of the nearest centre, and the centres."""
+    if clusters == 1:
+        return vectors.withColumn("cluster_id", F.lit(0)), np.array([distinct.first().vector])
+    features = array_to_vector("vector").alias("features")
+    kmeans = KMeans(k=clusters, weightCol="copies", predictionCol="cluster_id", **settings)
+    model = kmeans.fit(distinct.select(features, "copies"))
+    return model.transform(vectors.select("*", features)).drop("features"), np.array(model.clusterCenters())
 
 
 def cluster_vectors(vectors: DataFrame, clusters: int = 8) -> tuple[DataFrame, DataFrame]:
     """Group unit vectors by k-means. Returns each ticker's group and distance, and each group's `mean`.
 
-    A fit that leaves a group empty although more distinct vectors exist is repeated from other seeds.
+    With fewer distinct vectors than `clusters`, each is a group. A fit that leaves a group empty is
+    repeated from other seeds.
     """
-    if vectors.isEmpty():
+    distinct = _distinct_vectors(vectors)
+    clusters = min(clusters, distinct.count())
+    if not clusters:
         nobody = vectors.selectExpr("ticker", "0 AS cluster_id", "double(0) AS distance")
         return nobody, vectors.selectExpr("0 AS cluster_id", "vector AS mean")
     squares = F.zip_with("vector", "mean", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    for attempt in range(_CLUSTER_ATTEMPTS):
-        assigned = _fit_kmeans(vectors, clusters, 100, attempt).transform(_with_features(vectors)).drop("features")
-        cells = materialize(
-            assigned.select("cluster_id", F.posexplode("vector").alias("lag", "value"))
-            .groupBy("cluster_id", "lag")
-            .agg(F.avg("value").alias("mean"), (F.min("value") < F.max("value")).alias("is_mixed"))
-        )
-        groups, is_mixed = cells.agg(F.count_distinct("cluster_id"), F.bool_or("is_mixed")).first()
-        if groups == clusters or not is_mixed:
-            means = pack_series(cells, ["mean"], keys=["cluster_id"], order="lag").drop("lag")
+    for seed in range(SEED, SEED + _CLUSTER_ATTEMPTS):
+        # Each seeding step finds a new vector, however close together they lie; MLlib fails if it finds too few.
+        assigned, _ = _kmeans(vectors, distinct, clusters, seed=seed, initSteps=clusters, maxIter=100)
+        cells = assigned.select("cluster_id", F.posexplode("vector").alias("lag", "value"))
+        averaged = cells.groupBy("cluster_id", "lag").agg(F.avg("value").alias("mean"))
+        means = materialize(pack_series(averaged, ["mean"], keys=["cluster_id"], order="lag").drop("lag"))
+        if means.count() == clusters:
             members = assigned.join(F.broadcast(means), "cluster_id")
             return members.select("ticker", "cluster_id", distance.alias("distance")), means
     raise RuntimeError(f"k-means left one of {clusters} groups empty in {_CLUSTER_ATTEMPTS} attempts")
@@ -160,15 +166,15 @@ class _TileIndex:
 
 def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFrame]:
     """The index, and the vectors with their `cell` and the `spin` that picks their tile in it."""
-    cells = min(_MAX_CELLS, max(2, math.isqrt(tickers)))
-    fitted = vectors.sample(fraction=min(1.0, cells * _TICKERS_FITTED_PER_CELL / tickers), seed=SEED)
-    model = _fit_kmeans(fitted, cells, iterations=5)
-    spin = F.pmod(F.xxhash64("ticker"), F.lit(2**31))
-    filed = materialize(model.transform(_with_features(vectors)).drop("features").withColumn("spin", spin))
+    cells = min(_MAX_CELLS, math.isqrt(tickers))
+    share = min(1.0, cells * _TICKERS_FITTED_PER_CELL / tickers)
+    fitted = _distinct_vectors(vectors.sample(fraction=share, seed=SEED))
+    assigned, centres = _kmeans(vectors, fitted, min(cells, fitted.count()), seed=SEED, initMode="random", maxIter=5)
+    filed = materialize(assigned.withColumn("spin", F.pmod(F.xxhash64("ticker"), F.lit(2**31))))
     sizes = dict(filed.groupBy("cluster_id").count().collect())
     used = sorted(sizes)
     tile_size = max(64, rows_per_task(vectors.sparkSession) // 2000)
-    index = _TileIndex(np.array(model.clusterCenters())[used], np.array([sizes[i] for i in used]), tile_size)
+    index = _TileIndex(centres[used], np.array([sizes[i] for i in used]), tile_size)
     cell = F.array_position(F.lit(np.array(used, dtype=np.int32)), F.col("cluster_id")) - 1
     return index, filed.withColumn("cell", cell)
 

@@ -27,6 +27,15 @@ def pack_series(
     return packed.select(*keys, *[F.col("_bars")[name].alias(name) for name in (order, *columns)])
 
 
+def cut_segments(series: DataFrame, origins: int) -> DataFrame:
+    """Cut packed series into overlapping pieces that hold each sample exactly once, `origins` to a piece."""
+    span = CONTEXT + HORIZON
+    starts = F.explode(F.sequence(F.lit(1), F.size("close_price") - span + 1, F.lit(origins)))
+    arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
+    pieces = series.where(F.size("close_price") >= span).withColumn("segment", starts)
+    return pieces.withColumns({name: F.slice(name, F.col("segment"), origins + span - 1) for name in arrays})
+
+
 def to_lists(values: np.ndarray) -> pa.Array:
     """An array of two or more dimensions as an Arrow column of (nested) lists, one per first index."""
     column = pa.array(values.reshape(-1))
@@ -108,9 +117,7 @@ class SeriesBatch:
         return complete[period.holds(self["trade_date"][complete])]
 
     def samples(self, period: Period = ALL_SAMPLES) -> Iterator["Samples"]:
-        origins = self.origins(period)
-        for start in range(0, len(origins), _SAMPLES_PER_CHUNK):
-            yield Samples(self, origins[start : start + _SAMPLES_PER_CHUNK])
+        return Samples(self, self.origins(period)).in_batches(_SAMPLES_PER_CHUNK)
 
     def next_samples(self) -> "Samples":
         """For each series that is long enough, the sample whose origin is the bar still to come."""
@@ -127,6 +134,9 @@ class Samples:
     def __len__(self) -> int:
         return len(self.origins)
 
+    def in_batches(self, size: int) -> Iterator["Samples"]:
+        return (Samples(self.series, self.origins[start : start + size]) for start in range(0, len(self), size))
+
     def window(self, name: str, start: int, stop: int) -> np.ndarray:
         """The bars from `start` up to `stop`, counted from the origin."""
         return np.lib.stride_tricks.sliding_window_view(self.series[name], stop - start)[self.origins + start]

@@ -129,3 +129,6 @@ votes AS (
 SELECT ticker, trade_date, horizon, count(*) AS runs, median(price) AS median_price, min(price) AS lowest_price,
        max(price) AS highest_price
 FROM votes GROUP BY ALL"""
+
+# The exact errors that the sketches and the turbulence regimes summarise.
+PAIR_ERRORS = f"WITH {PAIRS} SELECT run_id, ticker, trade_date, horizon, error FROM pairs"

@@ -59,3 +59,11 @@ def tiny_tasks(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["sample tables", "awkward rows, split"])
+def data_dir(request) -> str:
+    if request.param == "sample tables":
+        return request.getfixturevalue("medium_dir")
+    request.getfixturevalue("tiny_tasks")
+    return request.getfixturevalue("made_up_dir")

@@ -5,22 +5,12 @@ import pytest
 from panelcast.catalog import JOBS
 from tests.comparison import assert_same_rows, run_sql, statement_of
 
-STATED_JOBS = [job for job in JOBS if statement_of(job)]
 # Variances of daily returns are tiny, so they are held to a tighter absolute bound.
 ABSOLUTE_TOLERANCES = {"trailing_return_moments": 1e-14, "rolling_covariance": 1e-14}
 
 
-def check(spark, job: str, data_dir: str) -> None:
+@pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
+def test_job_matches_its_sql(spark, data_dir, job):
     expected = run_sql(statement_of(job), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(JOBS[job](spark, data_dir), expected, atol=ABSOLUTE_TOLERANCES.get(job, 1e-9))
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, medium_dir, job):
-    check(spark, job, medium_dir)
-
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_rows_with_every_group_split(spark, made_up_dir, tiny_tasks, job):
-    check(spark, job, made_up_dir)
