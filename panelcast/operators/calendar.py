@@ -4,7 +4,6 @@ A calendar has one row per day however many tickers there are, so it may be numb
 and broadcast.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -37,21 +36,20 @@ def with_bar_return(bars: DataFrame) -> DataFrame:
     return bars.withColumn("bar_return", F.col("close_price") / F.lag("close_price").over(by_ticker()) - 1)
 
 
-def number_sessions(sessions: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
-    """Add `date_idx` to a table with one row per date (and `universe`)."""
-    by_date = Window.partitionBy(*universe).orderBy("trade_date")
-    return sessions.withColumn("date_idx", (F.row_number().over(by_date) - 1).cast("bigint"))
+def number_sessions(sessions: DataFrame) -> DataFrame:
+    """Add `date_idx` to a table with one row per date."""
+    return sessions.withColumn("date_idx", (F.row_number().over(Window.orderBy("trade_date")) - 1).cast("bigint"))
 
 
-def session_calendar(bars: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
-    """The distinct dates of the bars with their `date_idx` and the number of `sessions`, per `universe`."""
-    sessions = number_sessions(bars.select(*universe, "trade_date").distinct(), universe)
-    return materialize(sessions.withColumn("sessions", F.count("*").over(Window.partitionBy(*universe))))
+def session_calendar(bars: DataFrame) -> DataFrame:
+    """The distinct dates of the bars with their `date_idx` and the number of `sessions`."""
+    sessions = number_sessions(bars.select("trade_date").distinct())
+    return materialize(sessions.withColumn("sessions", F.count("*").over(Window.partitionBy())))
 
 
-def with_date_index(bars: DataFrame, calendar: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of `calendar`. It is broadcast only when there is a single one."""
-    return bars.join(calendar if universe else F.broadcast(calendar), [*universe, "trade_date"])
+def with_date_index(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the columns of `session_calendar`."""
+    return bars.join(F.broadcast(calendar), "trade_date")
 
 
 def with_session_date(rows: DataFrame, calendar: DataFrame, position: str, name: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.operators.bars import QUOTES
-from panelcast.operators.calendar import by_ticker, with_time_index
+from panelcast.operators.calendar import by_ticker, whole_series, with_time_index
 from panelcast.operators.columns import fill_missing
 
 INDICATORS = ("macd", "boll_ub", "boll_lb", "rsi_30", "cci_30", "dx_30", "close_30_sma", "close_60_sma")
 INDICATOR_SCHEMA = ", ".join(f"{name} double" for name in INDICATORS)
 
+_LONGEST_FRAME = 60
 # Lambert's constant, which keeps most commodity channel readings within ±100.
 _CHANNEL_UNIT = 0.015
 # A difference below this share of the price is rounding noise.
@@ -57,29 +58,27 @@ def with_exponential_means(bars: DataFrame, means: Mapping[str, Smoothing]) -> D
         raise ValueError("Every alpha must lie strictly between 0 and 1")
     block_bars = min(int(math.log(_LARGEST_WEIGHT) / -math.log1p(-alphas[-1])), 2**30)
     weight = {alpha: f"_weight_{i}" for i, alpha in enumerate(alphas)}
-    position = F.row_number().over(by_ticker()) - 1
-    weighted = (
-        bars.withColumns({"_position": position} | {name: mean.value for name, mean in means.items()})
-        .withColumns({"_block": F.floor(F.col("_position") / block_bars), "_step": F.col("_position") % block_bars})
-        .withColumns({name: F.pow(1 - alpha, -F.col("_step")) for alpha, name in weight.items()})
-    )
+    position, block, step = F.col("_position"), F.col("_block"), F.col("_step")
+    values = {name: mean.value for name, mean in means.items()}
+    # Both windows need the same sort order.
+    in_block = Window.partitionBy("ticker", block).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("ticker").orderBy(block, "trade_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def average(name: str, alpha: float) -> Column:
+        block_decay = (1 - alpha) ** block_bars
+        carried = F.aggregate("_closed", F.lit(0.0), lambda carry, totals: (carry + totals[name]) * block_decay)
+        all_weights = (F.col(weight[alpha]) - (1 - alpha) * F.pow(block_decay, block)) / (1 - (1 - alpha))
+        return ((F.col(name) + carried) / all_weights).alias(name)
 
-    # Numerators and denominators are summed alike. Both windows need the same sort order.
-    terms = {name: Smoothing(F.col(name) * F.col(weight[mean.alpha]), mean.alpha) for name, mean in means.items()}
-    terms |= {name: Smoothing(F.col(name), alpha) for alpha, name in weight.items()}
-    in_block = Window.partitionBy("ticker", "_block").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("ticker").orderBy("_block", "trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    summed = weighted.withColumns({name: F.sum(term.value).over(in_block) for name, term in terms.items()}).withColumn(
-        "_closed", F.collect_list(F.when(F.col("_step") == block_bars - 1, F.struct(*terms))).over(earlier)
+    return (
+        bars.withColumns({"_position": F.row_number().over(by_ticker()) - 1, **values})
+        .withColumns({"_block": F.floor(position / block_bars), "_step": position % block_bars})
+        .withColumns({name: F.pow(1 - alpha, -step) for alpha, name in weight.items()})
+        .withColumns({name: F.sum(F.col(name) * F.col(weight[m.alpha])).over(in_block) for name, m in means.items()})
+        .withColumn("_closed", F.collect_list(F.when(step == block_bars - 1, F.struct(*means))).over(earlier))
+        .select(*bars.columns, *[average(name, mean.alpha) for name, mean in means.items()])
     )
 
-    def total(name: str) -> Column:
-        decay = (1 - terms[name].alpha) ** block_bars
-        return F.col(name) + F.aggregate("_closed", F.lit(0.0), lambda carry, block: (carry + block[name]) * decay)
-
-    averages = [(total(name) / total(weight[mean.alpha])).alias(name) for name, mean in means.items()]
-    return summed.select(*bars.columns, *averages)
-
 
 def with_moving_averages(bars: DataFrame, periods: Sequence[int] = (30, 60)) -> DataFrame:
     """Add `close_<n>_sma` for each period."""
@@ -100,7 +99,8 @@ def with_bollinger_bands(bars: DataFrame, period: int = 20, deviations: float =
 def with_commodity_channel(bars: DataFrame, period: int = 30) -> DataFrame:
     """Add `cci_<period>`: the typical price's distance from its mean, in units of its mean deviation."""
     typical, frame, mean, deviation = (F.col(name) for name in ("_typical", "_frame", "_mean", "_deviation"))
-    distances = F.aggregate(frame, F.lit(0.0), lambda total, price: total + F.abs(price - mean))
+    # Written out term by term, the sum is compiled; an array lambda would be interpreted.
+    distances = F.expr(" + ".join(f"coalesce(abs(get(_frame, {i}) - _mean), 0)" for i in range(period)))
     channel = F.when(deviation >= _NOISE * mean, F.try_divide(typical - mean, _CHANNEL_UNIT * deviation))
     window = _last_bars(period)
     return (
@@ -168,20 +168,30 @@ def with_directional_index(bars: DataFrame, period: int = 30) -> DataFrame:
     return _with_oscillators(bars, _directional_movement(period))
 
 
+def _with_smoothed_indicators(bars: DataFrame) -> DataFrame:
+    return _with_oscillators(bars, _convergence(), _relative_strength(), _directional_movement())
+
+
+def _with_framed_indicators(bars: DataFrame) -> DataFrame:
+    return bars.transform(with_moving_averages).transform(with_bollinger_bands).transform(with_commodity_channel)
+
+
 def indicator_table(bars: DataFrame) -> DataFrame:
     """Each bar's quotes and the eight model indicators, with 0 for undefined and missing values."""
-    return (
-        bars.select("trade_date", *QUOTES, "ticker")
-        .transform(with_moving_averages)
-        .transform(with_bollinger_bands)
-        .transform(with_commodity_channel)
-        .transform(_with_oscillators, _convergence(), _relative_strength(), _directional_movement())
-        .select("trade_date", *QUOTES, "ticker", *INDICATORS)
-        .transform(fill_missing, [*QUOTES, *INDICATORS])
-    )
+    columns = ("trade_date", *QUOTES, "ticker")
+    table = _with_smoothed_indicators(_with_framed_indicators(bars.select(*columns)))
+    return fill_missing(table.select(*columns, *INDICATORS), [*QUOTES, *INDICATORS])
+
+
+def latest_indicators(bars: DataFrame) -> DataFrame:
+    """Each ticker's number of `bars` and its last row of `indicator_table`. Frames skip the older bars."""
+    counted = with_time_index(bars).withColumn("bars", F.count("*").over(whole_series()))
+    recent = _with_smoothed_indicators(counted).where(F.col("bars") - F.col("time_idx") <= _LONGEST_FRAME)
+    latest = _with_framed_indicators(recent).where("time_idx = bars - 1")
+    return fill_missing(latest.select("ticker", "bars", "trade_date", "close_price", *INDICATORS), INDICATORS)
 
 
-def signal_crossings(bars: DataFrame, warm_up: int = 60) -> DataFrame:
+def signal_crossings(bars: DataFrame, warm_up: int = _LONGEST_FRAME) -> DataFrame:
     """The bars, after `warm_up` earlier ones, on which an average, convergence or band signal switches."""
     gaps = {
         "sma": F.col("close_30_sma") - F.col("close_60_sma"),

@@ -14,34 +14,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LOOKBACK
-from panelcast.operators.calendar import filled_returns, session_calendar, with_date_index
+from panelcast.operators.calendar import LONG_SERIES, filled_returns, session_calendar
 from panelcast.operators.series import SeriesBatch, pack_series
 from panelcast.operators.skew import compute_partitions, salted_join
+from panelcast.operators.universes import member_bars
 from panelcast.sources.folders import materialize
 
 _COVARIANCE_SCHEMA = "watchlist_id bigint, trade_date date, ticker_a string, ticker_b string, covariance double"
 _DATES_PER_STEP = 64
 
 
-def closes_and_calendar(bars: DataFrame, universe: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def closes_and_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bars' closes, materialized because their calendar is derived from them too."""
-    closes = materialize(bars.select(*universe, "ticker", "trade_date", "close_price"))
-    return closes, session_calendar(closes, universe)
+    closes = materialize(bars.select("ticker", "trade_date", "close_price"))
+    return closes, session_calendar(closes)
 
 
-def calendar_series(closes: DataFrame, calendar: DataFrame, universe: Sequence[str] = ()) -> DataFrame:
-    """Each ticker's closes packed with their calendar positions and the calendar's length."""
-    indexed = with_date_index(closes, calendar, universe)
-    return pack_series(indexed, ["close_price"], keys=[*universe, "ticker", "sessions"], order="date_idx")
+def universe_series(bars: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The packed closes of each `universe`, and one row per universe with its `calendar` array and its
+    number of `tickers`. The series carry those two columns as well.
+
+    The universes are the watchlists of `members`, or else the whole market as universe 0. Packing comes
+    first, so a ticker's bars are shuffled once however many lists it is on.
+    """
+    packed = pack_series(bars, ["close_price"])
+    if members is None:
+        series = materialize(packed.withColumn("universe", F.lit(0).cast("bigint")))
+    else:
+        series = materialize(member_bars(members, packed).withColumnRenamed("watchlist_id", "universe"))
+    sessions = (
+        series.select("universe", F.posexplode("trade_date").alias("time_idx", "day"))
+        .groupBy("universe", "day")
+        .agg(F.count_if(F.col("time_idx") == 0).alias("starters"))
+    )
+    summary = (F.sort_array(F.collect_list("day")).alias("calendar"), F.sum("starters").alias("tickers"))
+    calendars = materialize(sessions.groupBy("universe").agg(*summary))
+    if members is None:
+        return series.join(F.broadcast(calendars), "universe"), calendars
+    return salted_join(series, calendars, ["universe"], spread_by=["ticker"], fan_out=LONG_SERIES), calendars
 
 
 def return_matrix(batch: pa.RecordBatch, lookback: int) -> tuple[np.ndarray, np.ndarray]:
-    """For `calendar_series` rows of one calendar: their ticker-by-date returns, with 0 where there is
+    """For `universe_series` rows of one universe: their ticker-by-date returns, with 0 where there is
     no bar, and the calendar position from which each ticker takes part."""
-    series = SeriesBatch(batch)
-    closes, positions = series["close_price"], series["date_idx"]
+    series, calendar = SeriesBatch(batch), batch["calendar"][0].values.to_numpy(zero_copy_only=False)
+    closes, positions = series["close_price"], calendar.searchsorted(series["trade_date"])
     later = np.flatnonzero(series.time_idx > 0)
-    returns = np.zeros((batch.num_rows, batch["sessions"][0].as_py()))
+    returns = np.zeros((batch.num_rows, len(calendar)))
     returns[series.row[later], positions[later]] = closes[later] / closes[later - 1] - 1
     first_bar = positions[series.starts]
     return returns, np.where(first_bar == 0, lookback, first_bar + lookback + 1)
@@ -107,24 +126,23 @@ def recent_returns(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     )
 
 
-def rolling_covariances(bars: DataFrame, lookback: int = LOOKBACK, tile_tickers: int = 64) -> DataFrame:
+def rolling_covariances(
+    bars: DataFrame, members: DataFrame, lookback: int = LOOKBACK, tile_tickers: int = 64
+) -> DataFrame:
     """The upper triangle of each watchlist's return covariance matrix on each date of its own calendar.
 
     A long list is cut into tiles of about `tile_tickers`, and each task computes the part of the
     matrix where two tiles meet, so no task holds more than two tiles.
     """
-    universe = ["watchlist_id"]
-    closes, calendar = closes_and_calendar(bars, universe)
-    series = materialize(calendar_series(closes, calendar, universe))
-    tiles = series.groupBy(*universe).agg(F.ceil(F.count("*") / tile_tickers).alias("tiles"))
-    lists = tiles.join(pack_series(calendar, [], keys=universe), universe)
-    part = [*universe, "low_tile", "high_tile"]
+    series, _ = universe_series(bars, members)
+    tiles = F.ceil(F.col("tickers") / tile_tickers)
+    part = ["universe", "low_tile", "high_tile"]
 
     def matrix_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         watchlist_id, low_tile, high_tile = (value.as_py() for value in key)
-        members = pa.concat_batches(list(batches)).sort_by("ticker")
-        dates, tile = members["trade_date"][0].values, members["tile"].to_numpy()
-        returns, entries = return_matrix(members, lookback)
+        rows = pa.concat_batches(list(batches)).sort_by("ticker")
+        dates, tile = rows["calendar"][0].values, rows["tile"].to_numpy()
+        returns, entries = return_matrix(rows, lookback)
         for begin, end in steady_spans(entries, entries.min(), len(dates), lookback):
             present = np.flatnonzero(entries <= begin)
             wanted = (low_tile == high_tile) | (tile[present, None] != tile[present])
@@ -135,16 +153,15 @@ def rolling_covariances(bars: DataFrame, lookback: int = LOOKBACK, tile_tickers:
                 {
                     "watchlist_id": np.full(covariances.size, watchlist_id),
                     "trade_date": dates.take(np.repeat(np.arange(begin, end), len(first))),
-                    "ticker_a": members["ticker"].take(np.tile(present[first], end - begin)),
-                    "ticker_b": members["ticker"].take(np.tile(present[second], end - begin)),
+                    "ticker_a": rows["ticker"].take(np.tile(present[first], end - begin)),
+                    "ticker_b": rows["ticker"].take(np.tile(present[second], end - begin)),
                     "covariance": covariances.ravel(),
                 }
             )
 
     return (
-        salted_join(series, lists, universe, spread_by=["ticker"], fan_out=lookback)
-        .withColumn("tile", F.pmod(F.xxhash64("ticker"), "tiles"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        series.withColumn("tile", F.pmod(F.xxhash64("ticker"), tiles))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
         .repartition(compute_partitions(bars.sparkSession), *part)
         .groupBy(*part)

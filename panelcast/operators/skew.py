@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.sources.folders import materialize
 
 ROWS_PER_TASK_SETTING = "spark.panelcast.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 2_000_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 # Only this many of the largest keys are salted, which bounds their broadcast. Any other key then
 # holds under one row in 50,000 and is joined as it is.

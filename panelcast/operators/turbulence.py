@@ -21,14 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LOOKBACK
-from panelcast.operators.calendar import with_session_date
-from panelcast.operators.returns import (
-    calendar_series,
-    centred_histories,
-    closes_and_calendar,
-    return_matrix,
-    steady_spans,
-)
+from panelcast.operators.returns import centred_histories, return_matrix, steady_spans, universe_series
 from panelcast.operators.series import to_lists, to_matrix
 from panelcast.operators.skew import compute_partitions, rows_per_task
 from panelcast.sources.folders import materialize
@@ -38,7 +31,10 @@ RANK_TOLERANCE = 1e-12
 # Turbulence is reported once this many earlier scores were positive.
 WARM_UP_SCORES = 3
 
+# A block carries the year before it, so longer blocks shuffle less; only a narrow universe can afford them.
 _BLOCK_DATES = 64
+_NARROW_BLOCK_DATES = 1024
+_NARROW_UNIVERSE = 48
 _TICKERS_PER_STEP = 4096
 _FACTOR_KEY = ("universe", "start", "stop", "entry")
 _FACTOR_SCHEMA = "universe bigint, start bigint, stop bigint, entry bigint, tickers bigint, factor binary"
@@ -58,12 +54,12 @@ def _stack(factors: Sequence[bytes], width: int) -> np.ndarray:
 def _block_factors(series: DataFrame, lookback: int) -> DataFrame:
     """Factors of each task's tickers, per universe, block of scored dates and position of entry."""
 
-    def factor_rows(tickers: pa.RecordBatch) -> Iterator[dict]:
-        universe = tickers["universe"][0].as_py()
-        returns, entries = return_matrix(tickers, lookback)
-        first_block = entries.min() - (entries.min() - lookback) % _BLOCK_DATES
-        for start in range(first_block, returns.shape[1], _BLOCK_DATES):
-            stop = min(start + _BLOCK_DATES, returns.shape[1])
+    def factor_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        universe, tickers = batch["universe"][0].as_py(), batch["tickers"][0].as_py()
+        returns, entries = return_matrix(batch, lookback)
+        dates = _NARROW_BLOCK_DATES if tickers <= _NARROW_UNIVERSE else _BLOCK_DATES
+        for start in range(entries.min() - (entries.min() - lookback) % dates, returns.shape[1], dates):
+            stop = min(start + dates, returns.shape[1])
             entered = np.maximum(entries, start)
             for entry in set(entered[entered < stop].tolist()):
                 cohort = returns[entered == entry, start - lookback : stop]
@@ -123,8 +119,10 @@ def _mahalanobis(history: np.ndarray, today: np.ndarray, tolerance: float) -> tu
     return (lags - 1) * scores, (lags - 1) * weights
 
 
-def _scores(series: DataFrame, lookback: int, tolerance: float, with_weights: bool = False) -> DataFrame:
-    """The score of every date from position `lookback` on, from materialized `calendar_series` rows."""
+def _scores(
+    series: DataFrame, calendars: DataFrame, lookback: int, tolerance: float, with_weights: bool = False
+) -> DataFrame:
+    """The score of every date from position `lookback` on, from the two tables of `universe_series`."""
     if lookback < 3:
         raise ValueError("The lookback must be at least 3 sessions")
 
@@ -151,39 +149,37 @@ def _scores(series: DataFrame, lookback: int, tolerance: float, with_weights: bo
         }
         return pa.table({**scored, "weights": to_lists(weights)} if with_weights else scored)
 
-    widest = series.groupBy("universe").count().agg(F.max("count")).first()[0] or 0
+    widest = calendars.agg(F.max("tickers")).first()[0] or 0
+    # Neighbouring blocks cost about the same, so they are dealt to the tasks in turn.
+    lanes = compute_partitions(series.sparkSession)
+    lane = F.pmod(F.hash("universe") + F.floor(F.col("start") / _BLOCK_DATES), F.lit(lanes)).cast("int")
     return (
         _merge_factors(_block_factors(series, lookback), widest, lookback)
-        .repartition(compute_partitions(series.sparkSession), "universe", "start")
-        .groupBy("universe", "start")
+        .withColumn("lane", lane)
+        .repartitionById(lanes, "lane")
+        .groupBy("lane", "universe", "start")
         .applyInArrow(score_block, f"{_SCORE_SCHEMA}, weights array<double>" if with_weights else _SCORE_SCHEMA)
     )
 
 
-def _universe_series(bars: DataFrame, universe: str | None) -> tuple[DataFrame, DataFrame]:
-    """The packed series and the calendar, both with a `universe` column, which is 0 for a whole market."""
-    keys, number = ([universe], F.col(universe).cast("bigint")) if universe else ([], F.lit(0).cast("bigint"))
-    closes, calendar = closes_and_calendar(bars, keys)
-    series = calendar_series(closes, calendar, keys).withColumn("universe", number)
-    return materialize(series), calendar.withColumn("universe", number)
-
-
 def turbulence_index(
-    bars: DataFrame, universe: str | None = None, lookback: int = LOOKBACK, tolerance: float = RANK_TOLERANCE
+    bars: DataFrame, members: DataFrame | None = None, lookback: int = LOOKBACK, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
     """Per calendar date: `tickers_used`, the raw `score` and `turbulence`, the score after the warm-up.
 
-    If `universe` names an integer column, each of its values is scored on its own calendar.
+    Given watchlist `members`, each list is scored on its own tickers and calendar.
     """
-    series, calendar = _universe_series(bars, universe)
+    series, calendars = universe_series(bars, members)
     earlier = Window.partitionBy("universe").orderBy("date_idx").rowsBetween(Window.unboundedPreceding, -1)
     is_warm = F.count_if(F.col("score") > 0).over(earlier) >= WARM_UP_SCORES
-    return (
-        calendar.join(_scores(series, lookback, tolerance), ["universe", "date_idx"], "left")
+    index = (
+        calendars.select("universe", F.posexplode("calendar").alias("date_idx", "trade_date"))
+        .join(_scores(series, calendars, lookback, tolerance), ["universe", "date_idx"], "left")
         .na.fill(0, ["tickers_used", "score"])
         .withColumn("turbulence", F.when(is_warm, F.col("score")).otherwise(0.0))
-        .select(*([universe] if universe else []), "trade_date", "tickers_used", "score", "turbulence")
+        .drop("date_idx")
     )
+    return index.drop("universe") if members is None else index.withColumnRenamed("universe", "watchlist_id")
 
 
 def with_turbulence(panel: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -208,8 +204,8 @@ def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: fl
     C⁺z is a weighted sum over the history's dates. Those weights, `lookback` numbers per calendar
     date, are broadcast, and each ticker then needs only its own returns.
     """
-    series, calendar = _universe_series(bars, None)
-    scored = _scores(series, lookback, tolerance, with_weights=True).toArrow().sort_by("date_idx")
+    series, calendars = universe_series(bars)
+    scored = _scores(series, calendars, lookback, tolerance, with_weights=True).toArrow().sort_by("date_idx")
     shared = bars.sparkSession.sparkContext.broadcast(to_matrix(scored["weights"]) if scored.num_rows else None)
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,16 +219,14 @@ def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: fl
                 weights = shared.value[begin - lookback : end - lookback, -history.shape[2] :]
                 yield pa.record_batch(
                     {
-                        "date_idx": np.arange(begin, end),
+                        "trade_date": ticker["calendar"][0].values[begin:end],
                         "ticker": pa.repeat(ticker["ticker"][0], end - begin),
                         "excess_return": today[:, 0],
                         "contribution": today[:, 0] * np.vecdot(history[:, 0], weights),
                     }
                 )
 
-    rows = series.mapInArrow(contributions, "date_idx bigint, ticker string, excess_return double, contribution double")
-    dated = with_session_date(rows, calendar, "date_idx", "trade_date")
-    return dated.select("trade_date", "ticker", "excess_return", "contribution")
+    return series.mapInArrow(contributions, "trade_date date, ticker string, excess_return double, contribution double")
 
 
 def turbulent_episodes(index: DataFrame, universe: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.bars import newest_bars, select_history
 from panelcast.operators.evaluation import with_forecast_day
-from panelcast.operators.universes import member_bars, watchlist_members
+from panelcast.operators.universes import watchlist_members
 from panelcast.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 
 
@@ -26,10 +26,6 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist_members(read_table(spark, data_dir, "watchlists"))
 
 
-def load_watchlist_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return member_bars(load_members(spark, data_dir), load_bars(spark, data_dir))
-
-
 def load_point_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_forecast_day(read_table(spark, data_dir, "point_forecasts"))
 

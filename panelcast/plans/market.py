@@ -8,7 +8,7 @@ from panelcast.operators.comovement import cluster_vectors, nearest_peers, princ
 from panelcast.operators.distributions import daily_quantile_sketches
 from panelcast.operators.returns import recent_returns, rolling_covariances, trailing_moments
 from panelcast.operators.turbulence import score_contributions, turbulence_index, turbulent_episodes
-from panelcast.plans.inputs import load_bars, load_watchlist_bars
+from panelcast.plans.inputs import load_bars, load_members
 from panelcast.sources.folders import output_folder
 from panelcast.sources.tables import write_table
 
@@ -33,7 +33,7 @@ def trailing_return_moments(spark: SparkSession, data_dir: str, lookback: int =
 
 def rolling_covariance(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Compute every watchlist's trailing-year covariance matrix of returns on each of its dates."""
-    return rolling_covariances(load_watchlist_bars(spark, data_dir), lookback)
+    return rolling_covariances(load_bars(spark, data_dir), load_members(spark, data_dir), lookback)
 
 
 def market_turbulence(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
@@ -43,7 +43,7 @@ def market_turbulence(spark: SparkSession, data_dir: str, lookback: int = LOOKBA
 
 def watchlist_turbulence(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Score turbulence for each watchlist on its own members and calendar."""
-    return turbulence_index(load_watchlist_bars(spark, data_dir), "watchlist_id", lookback).drop("score")
+    return turbulence_index(load_bars(spark, data_dir), load_members(spark, data_dir), lookback).drop("score")
 
 
 def turbulence_contributions(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:

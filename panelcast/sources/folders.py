@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_DONE_MARKER = "_SUCCESS"
+# Spark's own success marker can be switched off, and a stage may hold several tables.
+_DONE_MARKER = "_DONE"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,9 +14,9 @@ from panelcast.defaults import LOOKBACK
 from panelcast.functions.errors import absolute_error, absolute_percentage_error
 from panelcast.models.lag_model import load_last_epoch, scaled_series
 from panelcast.models.scoring import forecast_next, median_predictions
-from panelcast.operators.bars import BAR_KEY, QUOTES, newest_bars, overlay_updates
+from panelcast.operators.bars import BAR_KEY, newest_bars, overlay_updates
 from panelcast.operators.evaluation import with_forecast_day
-from panelcast.operators.indicators import INDICATOR_SCHEMA, INDICATORS, indicator_table
+from panelcast.operators.indicators import INDICATOR_SCHEMA, latest_indicators
 from panelcast.operators.scaling import fit_target_scalers
 from panelcast.operators.skew import salted_join
 from panelcast.operators.turbulence import WARM_UP_SCORES, closes_since, turbulence_index
@@ -61,14 +61,12 @@ def _of_tickers(rows: DataFrame, changed: DataFrame) -> DataFrame:
 def stream_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep `latest_indicators` current: the newest bar and indicators of each ticker that the feed has touched."""
     folder = output_folder(spark, output_dir)
-    history = _history(spark, data_dir, folder, QUOTES)
+    history = _history(spark, data_dir, folder, ["high_price", "low_price", "close_price"])
     schema = f"ticker string, bars bigint, trade_date date, close_price double, {INDICATOR_SCHEMA}"
     latest = KeyedTable(spark, subfolder(folder, "latest_indicators"), schema, ["ticker"])
-    newest = [F.max_by(name, "trade_date").alias(name) for name in ("trade_date", "close_price", *INDICATORS)]
 
     def refresh(changed: DataFrame, feed: DataFrame) -> None:
-        indicators = indicator_table(_of_tickers(overlay_updates(history, feed), changed))
-        latest.upsert(indicators.groupBy("ticker").agg(F.count("*").alias("bars"), *newest))
+        latest.upsert(latest_indicators(_of_tickers(overlay_updates(history, feed), changed)))
 
     _follow_feed(spark, data_dir, folder, refresh)
     return latest.read()

@@ -11,7 +11,7 @@ from panelcast.operators.turbulence import score_contributions, turbulence_index
 from panelcast.plans import evaluation, market
 from panelcast.plans.evaluation_sql import PAIR_ERRORS
 from panelcast.plans.ingestion_sql import MERGE_BAR_UPDATES
-from panelcast.plans.inputs import load_watchlist_bars
+from panelcast.plans.inputs import load_bars, load_members
 from panelcast.plans.market_sql import ROLLING_COVARIANCE
 from panelcast.streaming.live import stream_turbulence
 from tests.brute_force import bars_of, turbulence_of
@@ -91,7 +91,7 @@ def test_values_equal_to_the_threshold_are_calm_and_the_first_peak_counts(spark)
 
 
 def test_covariance_does_not_depend_on_the_tiling(spark, made_up_dir):
-    tiled = rolling_covariances(load_watchlist_bars(spark, made_up_dir), tile_tickers=3)
+    tiled = rolling_covariances(load_bars(spark, made_up_dir), load_members(spark, made_up_dir), tile_tickers=3)
     assert_same_rows(tiled, run_sql(ROLLING_COVARIANCE, made_up_dir), atol=1e-14)
 
 
