@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from panelcast.plans import (
     datasets,
+    end_to_end,
     evaluation,
     features,
+    holdout,
     indicators,
     ingestion,
     market,
@@ -18,7 +20,8 @@ from panelcast.plans import (
 )
 from panelcast.streaming import feeds, live
 
-_BATCH = (ingestion, panel, indicators, features, market, datasets, training, prediction, evaluation, quantiles)
-AREAS = (*_BATCH, feeds, live)
+_PREPARING = (ingestion, panel, indicators, features, market, datasets)
+_FORECASTING = (training, holdout, prediction, evaluation, quantiles)
+AREAS = (end_to_end, *_PREPARING, *_FORECASTING, feeds, live)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

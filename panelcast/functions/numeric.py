@@ -50,6 +50,11 @@ def to_decimals(x: Column, decimals: int) -> Column:
     return F.rint(x * 10.0**decimals) + 0.0
 
 
+def without_summation_noise(x: Column) -> Column:
+    """`x` to twelve digits, so that sums of the same terms tie in whatever order Spark added them."""
+    return F.when(is_finite(x), F.format_string("%.11e", x).cast("double")).otherwise(x)
+
+
 def softplus(x: Column) -> Column:
     """ln(1 + e^x), without overflow."""
     return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))

@@ -1,5 +1,7 @@
 """Expressions for times written with a UTC offset. None depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ _ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def date_literal(day: date) -> Column:
+    """Any date as a column. `lit` fails on years before 1000, such as that of `date.min`."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_zoned_time(text: Column) -> Column:
     """The instant in text such as `2023-01-03 00:00:00-05:00`; null for any other form or an unreal time."""
     return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp"))

@@ -28,6 +28,8 @@ _CLUSTER_ATTEMPTS = 10
 
 _PEER_SCHEMA = "ticker string, peer_rank int, peer string, correlation double"
 _MAX_CELLS = 4096
+_SMALLEST_TILE = 64
+_TICKERS_PER_STEP = 1024
 _TICKERS_FITTED_PER_CELL = 256
 _AUDITED_TICKERS = 400
 _AUDIT_PASS_SHARE = 0.995
@@ -127,41 +129,46 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8) -> tuple[DataFrame, D
 
 @dataclass(frozen=True)
 class _TileIndex:
-    """Vectors filed under their nearest centre, a crowded centre's in several tiles of bounded size."""
+    """Vectors filed in the cell of their nearest centre. A crowded cell is cut into tiles of bounded size.
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    tile_size: int
+    The arrays have one entry per cell. Tiles are numbered through all cells.
+    """
 
-    @property
-    def tiles(self) -> np.ndarray:
-        return -(-self.sizes // self.tile_size)
+    centres: np.ndarray
+    tickers: np.ndarray
+    tiles: np.ndarray
+
+    def _route(self, cells: np.ndarray, spin: int, first_tiles: np.ndarray, tiles: int, tickers: int) -> list[int]:
+        route, met = [], 0
+        for cell in cells:
+            for step in range(self.tiles[cell]):
+                if len(route) >= tiles and met >= tickers:
+                    return route
+                route.append(first_tiles[cell] + (spin + step) % self.tiles[cell])
+                met += self.tickers[cell] // self.tiles[cell]
+        return route
 
     def visits(self, filed: DataFrame, tiles: int, tickers: int = 1) -> DataFrame:
         """One row per ticker and `tile` that it visits, by `visit` from 0: its own, then ever farther ones.
 
         It visits at least so many `tiles`, and enough of them to meet so many `tickers`.
         """
-        counts = self.tiles
-        cell_of = np.repeat(np.arange(len(counts)), counts)
-        first_tile = np.cumsum(counts) - counts
-
-        def route(cells: np.ndarray, spin: int) -> np.ndarray:
-            reached = cells[: np.searchsorted(np.cumsum(counts[cells]), max(tiles, tickers)) + 1]
-            steps = [np.arange(min(counts[cell], max(tiles, tickers))) for cell in reached]
-            path = np.concatenate([first_tile[cell] + (spin + step) % counts[cell] for cell, step in zip(reached, steps)])
-            met = np.cumsum(self.sizes[cell_of[path]] // counts[cell_of[path]])
-            return path[: max(tiles, np.searchsorted(met, tickers) + 1)]
+        first_tiles = np.cumsum(self.tiles) - self.tiles
 
-        def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch.slice(start, 1024) for batch in batches for start in range(0, batch.num_rows, 1024)):
-                remoteness = -to_matrix(part["vector"]) @ self.centres.T
-                remoteness[np.arange(part.num_rows), part["cell"].to_numpy()] = -np.inf
-                paths = map(route, np.argsort(remoteness, axis=1), part["spin"].to_pylist())
-                yield part.select(["ticker", "vector"]).append_column("path", pa.array(list(paths)))
+        def with_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _TICKERS_PER_STEP):
+                    part = batch.slice(start, _TICKERS_PER_STEP)
+                    remoteness = -to_matrix(part["vector"]) @ self.centres.T
+                    remoteness[np.arange(part.num_rows), part["cell"].to_numpy()] = -np.inf
+                    routes = [
+                        self._route(cells, spin, first_tiles, tiles, tickers)
+                        for cells, spin in zip(np.argsort(remoteness, axis=1), part["spin"].to_pylist())
+                    ]
+                    yield part.select(["ticker", "vector"]).append_column("route", pa.array(routes))
 
-        paths = filed.mapInArrow(routes, "ticker string, vector array<double>, path array<bigint>")
-        return paths.select("ticker", "vector", F.posexplode("path").alias("visit", "tile"))
+        routed = filed.mapInArrow(with_routes, "ticker string, vector array<double>, route array<bigint>")
+        return routed.select("ticker", "vector", F.posexplode("route").alias("visit", "tile"))
 
 
 def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFrame]:
@@ -173,8 +180,9 @@ def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFram
     filed = materialize(assigned.withColumn("spin", F.pmod(F.xxhash64("ticker"), F.lit(2**31))))
     sizes = dict(filed.groupBy("cluster_id").count().collect())
     used = sorted(sizes)
-    tile_size = max(64, rows_per_task(vectors.sparkSession) // 2000)
-    index = _TileIndex(centres[used], np.array([sizes[i] for i in used]), tile_size)
+    tile_size = max(_SMALLEST_TILE, rows_per_task(vectors.sparkSession) // LOOKBACK)
+    residents = np.array([sizes[cluster] for cluster in used])
+    index = _TileIndex(centres[used], residents, np.ceil(residents / tile_size).astype(int))
     cell = F.array_position(F.lit(np.array(used, dtype=np.int32)), F.col("cluster_id")) - 1
     return index, filed.withColumn("cell", cell)
 

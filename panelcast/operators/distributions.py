@@ -22,6 +22,7 @@ from panelcast.sources.folders import materialize
 SKETCH_ACCURACY = 1000
 
 _BINS_PER_E_FOLD = 128
+_LARGEST_LOG = 710
 _BIN = ["column_idx", "bin"]
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "high_a", "low_b", "high_b")
 
@@ -29,12 +30,12 @@ _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "
 def _binned_values(df: DataFrame, columns: Sequence[str], decimals: int, *carried: Column) -> DataFrame:
     """One row per finite cell, with its value in `units` of the last decimal and a `bin` that never falls with it."""
     cells = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("column_idx", "value")
-    units = F.col("units")
+    e_folds = F.least(F.log1p(F.abs("units")), F.lit(_LARGEST_LOG))
     return (
         df.select(*carried, cells)
         .where(is_finite("value"))
         .withColumn("units", to_decimals(F.col("value"), decimals))
-        .withColumn("bin", (F.signum(units) * F.least(F.log1p(F.abs(units)), F.lit(710)) * _BINS_PER_E_FOLD).cast("int"))
+        .withColumn("bin", (F.signum("units") * e_folds * _BINS_PER_E_FOLD).cast("int"))
     )
 
 
@@ -152,7 +153,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     schema = "feature_a string, feature_b string, rows bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
     parts = materialize(df.select([F.col(name).cast("double") for name in columns]).mapInArrow(batch_moments, schema))
-    means = parts.groupBy(*pair).agg(*[F.expr(f"sum(rows * mean_{side}) / sum(rows) AS pooled_{side}") for side in "ab"])
+    pooled_means = [F.expr(f"sum(rows * mean_{side}) / sum(rows) AS pooled_{side}") for side in "ab"]
+    means = parts.groupBy(*pair).agg(*pooled_means)
     correlation = """
         if(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
            try_divide(sum(products + rows * (mean_a - pooled_a) * (mean_b - pooled_b)),

@@ -39,14 +39,14 @@ def before_last_day(forecasts: DataFrame) -> DataFrame:
     return bounded.where("trade_date < last_day").select(*forecasts.columns)
 
 
-def needed_actuals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """The closes of each run's tickers from the run's first day up to, but without, its last."""
+def needed_actuals(forecasts: DataFrame, bars: DataFrame, include_last_day: bool = False) -> DataFrame:
+    """The closes of each run's tickers from the run's first day up to its last."""
     series = materialize(day_bounds(forecasts, ["run_id", "ticker"]))
     runs = series.groupBy("run_id").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     wanted = salted_join(series.select("run_id", "ticker"), runs, ["run_id"], spread_by=["ticker"])
     return (
         salted_join(wanted, bars, ["ticker"], spread_by=["run_id"], fan_out=LONG_SERIES)
-        .where("trade_date >= first_day AND trade_date < last_day")
+        .where(F.col("trade_date").between(F.col("first_day"), F.date_sub("last_day", 0 if include_last_day else 1)))
         .select("run_id", "ticker", "trade_date", "close_price", "first_day", "last_day")
     )
 
@@ -86,6 +86,11 @@ def score_forecasts(matched: DataFrame) -> DataFrame:
     )
 
 
+def same_day_scores(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each forecast before its run's last day, all five predictions scored against that day's close."""
+    return score_forecasts(match_actuals(before_last_day(forecasts), bars, aligned=False))
+
+
 def horizon_pairs(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per non-null `prediction` with an `actual` on its own `target_date`, and its percentage `error`."""
     cells = ", ".join(f"{h}, {PREDICTIONS[h]}, {_ACTUALS[h]}, target_{h}" for h in range(HORIZON))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import HORIZON, PREDICTIONS, TOP_TICKERS
 from panelcast.functions.errors import absolute_percentage_error, percentage_error, predicted_trend
+from panelcast.functions.numeric import without_summation_noise
 from panelcast.operators.bars import BAR_KEY
 from panelcast.operators.calendar import by_ticker
 from panelcast.operators.distributions import SKETCH_ACCURACY
@@ -103,10 +104,10 @@ def settings_ranking(pairs: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("runs"),
             F.avg("error").alias("mean_mape"),
-            F.min_by("run_id", F.struct("error", "run_id")).alias("best_run_id"),
+            F.min_by("run_id", F.struct(without_summation_noise(F.col("error")), "run_id")).alias("best_run_id"),
         )
     )
-    return with_rank(settings, [], ["mean_mape", "best_run_id"], "setting_rank")
+    return with_rank(settings, [], [without_summation_noise(F.col("mean_mape")), "best_run_id"], "setting_rank")
 
 
 def trend_backtest(forecasts: DataFrame, bars: DataFrame, count: int = TOP_TICKERS) -> DataFrame:

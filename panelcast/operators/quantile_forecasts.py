@@ -1,11 +1,11 @@
 """Raw quantile output of training runs: validation, repair, losses and calibration."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.defaults import HORIZON, PREDICTIONS, QUANTILE_LEVELS
 from panelcast.functions.errors import absolute_error, pinball_loss
-from panelcast.functions.numeric import is_finite, row_sum
+from panelcast.functions.numeric import is_finite, row_sum, without_summation_noise
 from panelcast.operators.calendar import with_time_index
 from panelcast.operators.ranking import running_totals
 from panelcast.operators.skew import salted_join
@@ -107,8 +107,7 @@ def median_errors(matched: DataFrame) -> DataFrame:
 def best_epochs(matched: DataFrame) -> DataFrame:
     """Each run's epoch with the lowest mean pinball loss, the earliest on ties, beside its last."""
     losses = matched.groupBy(*_EPOCH).agg(F.avg(row_sum(_losses()) / len(QUANTILE_LEVELS)).alias("loss"))
-    # Epochs with the same forecasts must tie even if Spark added their losses in another order.
-    comparable = F.format_string("%.11e", "loss").cast("double")
+    comparable = without_summation_noise(F.col("loss"))
     return losses.groupBy("run_id").agg(
         F.count("*").alias("epochs"),
         F.min_by("epoch_no", F.struct(comparable, "epoch_no")).alias("best_epoch"),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.defaults import CONTEXT, HORIZON
+from panelcast.functions.timestamps import date_literal
+from panelcast.operators.calendar import by_ticker, whole_series
 
 # Samples handled at a time, few enough for their matrices to stay in the processor's cache.
 _SAMPLES_PER_CHUNK = 1024
@@ -27,6 +29,13 @@ def pack_series(
     return packed.select(*keys, *[F.col("_bars")[name].alias(name) for name in (order, *columns)])
 
 
+def pack_for_samples(bars: DataFrame, columns: Sequence[str], keys: Sequence[str], origin_from: date) -> DataFrame:
+    """Packed series without the `skipped_bars` that are too early for any sample from `origin_from` on."""
+    too_early = F.count_if(F.col("trade_date") < date_literal(origin_from)).over(whole_series()) - CONTEXT
+    counts = {"skipped_bars": F.greatest(too_early, F.lit(0)), "_bar_no": F.row_number().over(by_ticker())}
+    return pack_series(bars.withColumns(counts).where("_bar_no > skipped_bars"), columns, [*keys, "skipped_bars"])
+
+
 def cut_segments(series: DataFrame, origins: int) -> DataFrame:
     """Cut packed series into overlapping pieces that hold each sample exactly once, `origins` to a piece."""
     span = CONTEXT + HORIZON

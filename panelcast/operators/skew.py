@@ -1,6 +1,8 @@
 """Size checks and joins for tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ _DEFAULT_ROWS_PER_TASK = 250_000
 # holds under one row in 50,000 and is joined as it is.
 _MAX_HOT_KEYS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# With this many salts per partition a key is spread evenly; more would only copy its lookup rows more often.
+_SALTS_PER_PARTITION = 16
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -63,7 +67,12 @@ def has_large_group(df: DataFrame, group: Sequence[str]) -> bool:
 
 
 def with_salts(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], fan_out: int = 1
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    fan_out: int = 1,
+    max_salts: int = 2**31 - 1,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both tables, and keys on which they can meet without any key of `facts` overloading a task.
 
@@ -76,12 +85,19 @@ def with_salts(
     hot = hot_keys(facts, keys, max(1, rows_per_task(facts.sparkSession) // fan_out))
     if hot is None:
         return facts, lookup, keys
-    salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(max_salts))
+    # A row with a null key matches nothing, so it may take any salt.
+    has_null = reduce(or_, [F.isnull(key) for key in keys])
+    own_salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), F.when(has_null, max_salts).otherwise(salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", own_salt).drop("_salts")
     copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return dealt, copied, [*keys, "_salt"]
+    keys.append("_salt")
+    if fan_out > 1:
+        # The inputs are small beside the result: left alone, Spark would broadcast one and reunite the salts.
+        partitions = compute_partitions(facts.sparkSession)
+        return dealt.repartition(partitions, *keys), copied.repartition(partitions, *keys), keys
+    return dealt, copied, keys
 
 
 def salted_join(
@@ -94,5 +110,6 @@ def salted_join(
     fan_out: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` as `with_salts` describes."""
-    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out)
+    max_salts = _SALTS_PER_PARTITION * compute_partitions(facts.sparkSession)
+    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out, max_salts)
     return facts.join(lookup, salted_keys, how).drop("_salt")

@@ -2,6 +2,7 @@
 
 A forecast's day is the UTC date of its `date_text`. Forecasts without a valid one, or without a bar of
 their ticker on that day, are left out. Repeated rows all count; non-finite predictions count as null.
+Where a job takes `forecast_csv`, that output of a prediction job is evaluated in place of the stored runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import TOP_TICKERS
 from panelcast.operators.evaluation import (
-    before_last_day,
     day_bounds,
     horizon_pairs,
     match_actuals,
     needed_actuals,
     rank_by_trend,
+    same_day_scores,
     score_forecasts,
     summarize_forecasts,
     ticker_accuracy,
@@ -54,9 +55,11 @@ __all__ = [
 ]
 
 
-def _forecasts_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _forecasts_and_bars(
+    spark: SparkSession, data_dir: str, forecast_csv: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The forecasts, parsed once, and the bars from their first day on: earlier years are never read."""
-    forecasts = materialize(load_point_forecasts(spark, data_dir))
+    forecasts = materialize(load_point_forecasts(spark, data_dir, forecast_csv))
     return forecasts, load_bars(spark, data_dir, start=day_bounds(forecasts).first().first_day)
 
 
@@ -64,11 +67,6 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return horizon_pairs(*_forecasts_and_bars(spark, data_dir))
 
 
-def same_day_scores(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each forecast before its run's last day, all five predictions scored against that day's close."""
-    return score_forecasts(match_actuals(before_last_day(forecasts), bars, aligned=False))
-
-
 def _write_summary(scored: DataFrame, folder: str) -> DataFrame:
     ranked = rank_by_trend(summarize_forecasts(scored).drop("forecasts"))
     summary = materialize(ranked.orderBy("run_id", "trend_rank"))
@@ -76,30 +74,34 @@ def _write_summary(scored: DataFrame, folder: str) -> DataFrame:
     return summary
 
 
-def evaluate_forecasts_same_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_forecasts_same_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forecast_csv: str | None = None
+) -> DataFrame:
     """Rank each run's tickers by predicted trend, scoring all five predictions against the origin day's close.
 
     Writes the CSVs `summary` in rank order, `top_tickers` and `accuracy`. A run's last day is left out.
     """
     folder = output_folder(spark, output_dir)
-    summary = _write_summary(same_day_scores(*_forecasts_and_bars(spark, data_dir)), folder)
+    summary = _write_summary(same_day_scores(*_forecasts_and_bars(spark, data_dir, forecast_csv)), folder)
     write_csv(summary.where(F.col("trend_rank") <= TOP_TICKERS), folder, "top_tickers")
     write_csv(summary.select("run_id", "ticker", "mae", "mape", "actual_price", "predicted_price"), folder, "accuracy")
     return summary
 
 
-def evaluate_forecasts_aligned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_forecasts_aligned(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forecast_csv: str | None = None
+) -> DataFrame:
     """Rank each run's tickers by predicted trend, scoring every horizon against its own session's close.
 
     Writes the CSV `summary` in rank order.
     """
-    scored = score_forecasts(match_actuals(*_forecasts_and_bars(spark, data_dir)))
+    scored = score_forecasts(match_actuals(*_forecasts_and_bars(spark, data_dir, forecast_csv)))
     return _write_summary(scored, output_folder(spark, output_dir))
 
 
-def fetch_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_actuals(spark: SparkSession, data_dir: str, include_last_day: bool = False) -> DataFrame:
     """Extract the closes that each run is evaluated on: its tickers, from its first day up to its last."""
-    return needed_actuals(*_forecasts_and_bars(spark, data_dir))
+    return needed_actuals(*_forecasts_and_bars(spark, data_dir), include_last_day)
 
 
 def forecast_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:

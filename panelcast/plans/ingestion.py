@@ -58,15 +58,16 @@ def quarantine_updates(updates: DataFrame, folder: str) -> None:
 def ingest_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load per-ticker CSV downloads, whatever their headers, into the typed table `loaded_bars`.
 
-    Lines that cannot be read go to `rejected_lines` with a reason, so no file stops the job. Both
-    tables are keyed by file and line: loading a file again adds nothing.
+    Lines that cannot be read go to `rejected_lines` with a reason, so no file stops the job. Files that
+    are already in the table are skipped: loading them again adds nothing.
     """
     folder = output_folder(spark, output_dir)
-    files = on_all_cores(read_table(spark, data_dir, "bar_files").drop("landed_at"), "file_id")
-    accepted, rejected = split_lines(files)
     table = KeyedTable(spark, subfolder(folder, "loaded_bars"), _LOADED_SCHEMA, LINE_KEY)
-    table.upsert(accepted)
+    files = on_all_cores(read_table(spark, data_dir, "bar_files").drop("landed_at"), "file_id")
+    accepted, rejected = split_lines(files.join(table.read().select("file_id").distinct(), "file_id", "left_anti"))
+    # A file counts as loaded once its bars are in, so its rejected lines go first.
     rejected_lines_table(spark, folder).upsert(rejected)
+    table.upsert(accepted)
     return table.read()
 
 

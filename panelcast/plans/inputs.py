@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.bars import newest_bars, select_history
 from panelcast.operators.evaluation import with_forecast_day
 from panelcast.operators.universes import watchlist_members
-from panelcast.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from panelcast.sources.csv_files import read_forecast_csv
+from panelcast.sources.tables import read_table, table_path
 
 
 def load_bars(
@@ -26,10 +28,13 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist_members(read_table(spark, data_dir, "watchlists"))
 
 
-def load_point_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_forecast_day(read_table(spark, data_dir, "point_forecasts"))
+def load_point_forecasts(spark: SparkSession, data_dir: str, forecast_csv: str | None = None) -> DataFrame:
+    """The dated forecasts of all stored runs, or those that a prediction job wrote to `forecast_csv`, as run 0."""
+    if forecast_csv is None:
+        return with_forecast_day(read_table(spark, data_dir, "point_forecasts"))
+    return with_forecast_day(read_forecast_csv(spark, forecast_csv)).withColumn("run_id", F.lit(0).cast("bigint"))
 
 
-def load_checkpoints(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The checkpoint table at `path`, or the one among the input tables."""
-    return read_parquet(spark, path or table_path(data_dir, "model_checkpoints"), SCHEMAS["model_checkpoints"])
+def checkpoint_path(data_dir: str, checkpoint: str | None) -> str:
+    """`checkpoint`, or the checkpoint table among the inputs."""
+    return checkpoint or table_path(data_dir, "model_checkpoints")

@@ -38,9 +38,10 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
 
 
 def write_report_csv(report: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> str:
-    """Write a summary as a single sorted file. The sort is parallel; one task streams it out."""
+    """Write a summary as one sorted file. One file means one task, so this is not for tables of bars or forecasts."""
     path = subfolder(folder, name)
-    report.orderBy(*order_by).coalesce(1).write.mode("overwrite").options(maxRecordsPerFile=0, **_DIALECT).csv(path)
+    in_order = report.repartition(1).sortWithinPartitions(*order_by)
+    in_order.write.mode("overwrite").options(maxRecordsPerFile=0, **_DIALECT).csv(path)
     return path
 
 

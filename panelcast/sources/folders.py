@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: checkpoints, job outputs and completion markers."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -9,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's own success marker can be switched off, and a stage may hold several tables.
 _DONE_MARKER = "_DONE"
+_SETTINGS_MARKER = "_SETTINGS-"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the full path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="panelcast-")
-    if in_use is None:
+    if in_use is None or not in_use.startswith(_locate(spark, folder)[1].toString()):
         context.setCheckpointDir(folder)
     return folder
 
@@ -42,11 +51,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return subfolder(shared_folder(spark), f"output-{uuid.uuid4().hex}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -69,11 +73,25 @@ def is_done(spark: SparkSession, folder: str) -> bool:
     return exists(spark, subfolder(folder, _DONE_MARKER))
 
 
-def mark_done(spark: SparkSession, folder: str) -> None:
-    files, location = _locate(spark, subfolder(folder, _DONE_MARKER))
+def _touch(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
     files.createNewFile(location)
 
 
+def mark_done(spark: SparkSession, folder: str) -> None:
+    _touch(spark, subfolder(folder, _DONE_MARKER))
+
+
+def resumable_folder(spark: SparkSession, output_dir: str | None, *settings: object) -> str:
+    """The `output_folder` of a job that goes on from what it finds there, which must stem from the same `settings`."""
+    folder = output_folder(spark, output_dir)
+    marker = _SETTINGS_MARKER + hashlib.sha256("\n".join(map(str, settings)).encode()).hexdigest()[:16]
+    if any(name.startswith(_SETTINGS_MARKER) and name != marker for name in list_names(spark, folder)):
+        raise ValueError(f"{folder} holds the progress of another job, input folder or setting; use a new folder")
+    _touch(spark, subfolder(folder, marker))
+    return folder
+
+
 def run_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """Have `write` fill `folder`, unless an earlier run finished doing so. Returns the folder."""
     if not is_done(spark, folder):

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +44,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read Parquet with a declared schema, failing on an absent column instead of reading it as nulls."""
     declared = spark.read.schema(schema).parquet(path)
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        # A folder in which nothing has landed yet is an empty table.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return declared
+        raise
     absent = [name for name in declared.columns if name.lower() not in stored]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")

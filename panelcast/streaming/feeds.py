@@ -8,7 +8,7 @@ from panelcast.operators.bars import BAR_KEY, QUOTES, is_usable, newest_bars
 from panelcast.operators.skew import on_all_cores
 from panelcast.plans.ingestion import quarantine_updates, rejected_lines_table
 from panelcast.sources.downloads import LINE_KEY, split_lines
-from panelcast.sources.folders import output_folder, subfolder
+from panelcast.sources.folders import resumable_folder, subfolder
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import QUOTE_SCHEMA
 from panelcast.streaming.runner import catch_up, stream_table
@@ -27,7 +27,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Unusable updates go to `rejected_updates`.
     """
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "feed bars", data_dir)
     bars = feed_bars_table(spark, folder)
 
     def on_batch(updates: DataFrame, _: int) -> None:
@@ -43,7 +43,7 @@ def stream_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Lines that cannot be read go to `rejected_lines`, each once.
     """
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "file bars", data_dir)
     arrival = ("landed_at", *LINE_KEY)
     schema = f"ticker string, trade_date date, file_id bigint, line_no int, {QUOTE_SCHEMA}, landed_at timestamp"
     bars = KeyedTable(spark, subfolder(folder, "file_bars"), schema, BAR_KEY, newest_by=arrival)
@@ -64,7 +64,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str, output_dir: str | No
     Streaming state drops copies and counts per hour and ticker, which spreads a busy hour over tasks. A
     copy may come at any time, so the state keeps every update id; use the RocksDB state store for a large feed.
     """
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "feed monitor", data_dir)
     counts = "unusable bigint, corrections bigint"
     ticker_hours = KeyedTable(
         spark,

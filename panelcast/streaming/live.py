@@ -5,6 +5,7 @@ touched from stored bars instead of rolling a per-ticker state forward.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import LOOKBACK
 from panelcast.functions.errors import absolute_error, absolute_percentage_error
-from panelcast.models.lag_model import load_last_epoch, scaled_series
-from panelcast.models.scoring import forecast_next, median_predictions
+from panelcast.functions.timestamps import date_literal
+from panelcast.models.lag_model import StoredModel
+from panelcast.models.scoring import median_predictions
 from panelcast.operators.bars import BAR_KEY, newest_bars, overlay_updates
 from panelcast.operators.evaluation import with_forecast_day
 from panelcast.operators.indicators import INDICATOR_SCHEMA, latest_indicators
 from panelcast.operators.scaling import fit_target_scalers
 from panelcast.operators.skew import salted_join
 from panelcast.operators.turbulence import WARM_UP_SCORES, closes_since, turbulence_index
-from panelcast.plans.inputs import load_bars, load_checkpoints
-from panelcast.sources.folders import materialize, output_folder, run_stage, subfolder
+from panelcast.plans.inputs import checkpoint_path, load_bars
+from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import PREDICTION_SCHEMA, read_table, write_table
 from panelcast.streaming.feeds import feed_bars_table
@@ -60,7 +62,7 @@ def _of_tickers(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep `latest_indicators` current: the newest bar and indicators of each ticker that the feed has touched."""
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "indicators", data_dir)
     history = _history(spark, data_dir, folder, ["high_price", "low_price", "close_price"])
     schema = f"ticker string, bars bigint, trade_date date, close_price double, {INDICATOR_SCHEMA}"
     latest = KeyedTable(spark, subfolder(folder, "latest_indicators"), schema, ["ticker"])
@@ -77,18 +79,19 @@ def stream_next_forecast(
 ) -> DataFrame:
     """Keep `next_forecasts` current: a stored model's five median closes after each updated ticker's newest bar.
 
-    The scalers are fitted once, on the downloaded bars, and do not move with the feed.
+    Unless the model brings its own, the scalers are fitted once on the downloaded bars; the feed does not move them.
     """
-    model = load_last_epoch(load_checkpoints(spark, data_dir, checkpoint))
-    folder = output_folder(spark, output_dir)
+    model = StoredModel.load(spark, checkpoint_path(data_dir, checkpoint))
+    folder = resumable_folder(spark, output_dir, "next forecast", data_dir, checkpoint)
     history = _history(spark, data_dir, folder, ["close_price"])
-    scalers = _stored_once(fit_target_scalers(history), folder, "target_scalers")
+    if model.scalers is None:
+        model = replace(model, scalers=_stored_once(fit_target_scalers(history), folder, "target_scalers"))
     schema = f"ticker string, last_date date, {PREDICTION_SCHEMA}"
     forecasts = KeyedTable(spark, subfolder(folder, "next_forecasts"), schema, ["ticker"])
 
     def refresh(changed: DataFrame, feed: DataFrame) -> None:
-        series = scaled_series(_of_tickers(overlay_updates(history, feed), changed), scalers)
-        forecasts.upsert(forecast_next(series, model).select("ticker", "last_date", *median_predictions()))
+        bars = _of_tickers(overlay_updates(history, feed), changed)
+        forecasts.upsert(model.forecast_next(bars).select("ticker", "last_date", *median_predictions()))
 
     _follow_feed(spark, data_dir, folder, refresh)
     return forecasts.read()
@@ -102,10 +105,10 @@ def stream_turbulence(
     A ticker that has not reported yet counts as unchanged, and a late correction revises the dates after
     it. A batch reads only the trailing year, unless that cannot show that the warm-up is over.
     """
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "turbulence", data_dir, lookback)
     history = _history(spark, data_dir, folder, ["close_price"])
     last_day = read_table(spark, data_dir, "price_bars").agg(F.max("trade_date").alias("trade_date"))
-    is_new = F.col("trade_date") > (_stored_once(last_day, folder, "history_end").first()[0] or date.min)
+    is_new = F.col("trade_date") > date_literal(_stored_once(last_day, folder, "history_end").first()[0] or date.min)
     needed_dates = lookback + 1 + WARM_UP_SCORES
     latest_dates = history.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(needed_dates)
     dates = [row.trade_date for row in latest_dates.collect()]
@@ -140,13 +143,10 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     Either may come first, and a revised close replaces the earlier score. Both are stored, and each
     batch scores again the tickers that it touched.
     """
-    folder = output_folder(spark, output_dir)
+    folder = resumable_folder(spark, output_dir, "forecast errors", data_dir)
     close_schema = "ticker string, trade_date date, bar_id bigint, close_price double"
     closes = KeyedTable(spark, subfolder(folder, "closes"), close_schema, BAR_KEY, newest_by=["bar_id"])
-    # Repeated forecasts all count, so the batch number is part of the key.
-    forecast_key = ["batch_id", "run_id", *BAR_KEY, "pred_0"]
-    forecast_schema = "batch_id bigint, run_id bigint, ticker string, trade_date date, pred_0 double, copies bigint"
-    forecasts = KeyedTable(spark, subfolder(folder, "first_predictions"), forecast_schema, forecast_key)
+    forecast_log = subfolder(folder, "first_predictions")
     error_schema = "run_id bigint, ticker string, forecasts bigint, last_day date, mae double, mape double"
     errors = KeyedTable(spark, subfolder(folder, "forecast_errors"), error_schema, ["run_id", "ticker"])
     copies, measures = F.col("copies"), {"mae": absolute_error, "mape": absolute_percentage_error}
@@ -158,11 +158,13 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
         new_closes = closes.upsert(newest_bars(arrivals).select(*BAR_KEY, "bar_id", "close_price"))
         scorable = arrivals.where("trade_date IS NOT NULL AND pred_0 IS NOT NULL")
-        numbered = scorable.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        new_forecasts = forecasts.upsert(numbered.groupBy(*forecast_key).agg(F.count("*").alias("copies")))
+        counted = scorable.groupBy("run_id", *BAR_KEY, "pred_0").agg(F.count("*").alias("copies"))
+        # Repeated forecasts all count and have no key, so a replayed batch rewrites its own folder instead.
+        new_forecasts = write_table(counted, forecast_log, f"batch_id={batch_id}")
+        forecasts = spark.read.schema(counted.schema).parquet(forecast_log)
         touched = _of_tickers(closes.read(), new_closes.select("ticker").union(new_forecasts.select("ticker")))
         errors.upsert(
-            salted_join(materialize(forecasts.read()), touched, BAR_KEY, spread_by=forecast_key)
+            salted_join(forecasts, touched, BAR_KEY, spread_by=["run_id", "pred_0"])
             .groupBy("run_id", "ticker")
             .agg(F.sum(copies).alias("forecasts"), F.max("trade_date").alias("last_day"), *means)
         )

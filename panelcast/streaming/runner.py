@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources.folders import is_folder, run_stage, subfolder
 from panelcast.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 
-# The batches into which a backlog is divided.
+# A backlog is divided into this many batches, or more if they would exceed the file limit.
 BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def _replay_folder(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
@@ -28,8 +29,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     if not is_folder(spark, path):
         path = _replay_folder(spark, data_dir, name, folder)
     files = len(read_parquet(spark, path, SCHEMAS[name]).inputFiles())
+    files_per_batch = min(max(1, files // BATCHES), _MAX_FILES_PER_BATCH)
     # By default Spark would ignore a file that lands with a modification time a week behind the newest.
-    options = {"maxFilesPerTrigger": math.ceil(files / BATCHES), "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 

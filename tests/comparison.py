@@ -1,6 +1,7 @@
 """Running DuckDB over the input tables, and comparing results regardless of row order."""
 
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -15,7 +16,8 @@ from panelcast.sources.tables import SCHEMAS
 
 def statement_of(job: str) -> str | None:
     """The SQL that restates a job, from the module beside the job's own."""
-    return getattr(import_module(f"{JOBS[job].__module__}_sql"), job.upper(), None)
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

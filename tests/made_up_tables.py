@@ -62,7 +62,6 @@ _TYPES = {
         "lag_weights": pa.list_(pa.float64()),
     },
 }
-TABLES = tuple(_TYPES)
 
 _BROKEN_NUMBERS = (None, nan, inf, -inf, 0.0, -3.0)
 _BROKEN_DATES = (
@@ -180,7 +179,7 @@ def _bar_files() -> list[tuple]:
     texts = [
         *[usual] * 8,
         usual + usual + f"{day},1,2",
-        f"﻿ CLOSE , date,Close,Étage,,étage\r\n\r\n3,{day},bad,x,,\r\n \r\n4,2023-07-03 23:30:00-04:00,,,,\r\n",
+        f"\ufeff CLOSE , date,Close,Étage,,étage\r\n\r\n3,{day},bad,x,,\r\n \r\n4,2023-07-03 23:30:00-04:00,,,,\r\n",
         "Date,Close,Open\n" + "\n".join(f"{day},{number},1\n{day},1,{number}" for number in numbers),
         "Date,Close,Volume\n" + "\n".join(f"{day},1,{volume}" for volume in volumes),
         "Date,Close\n" + "\n".join(f"{text},1" for text in _BROKEN_DATES) + f"\n{day},1\r",
@@ -188,7 +187,7 @@ def _bar_files() -> list[tuple]:
         f"\nDate,Close\n{day},1",
         f'Date,Close\n"{day}","1"\n2023-01-04 00:00:00+09:00,2',
         "Service unavailable",
-        "﻿",
+        "\ufeff",
         "",
         None,
     ]

@@ -71,7 +71,8 @@ def test_drift(spark, data_dir):
 
 
 def test_drift_of_empty_periods_is_null(spark):
-    table = spark.createDataFrame([(0, 1.0, 2.0, nan), (1, 1.0, None, nan)], "day int, same double, early double, no double")
+    rows = [(0, 1.0, 2.0, nan), (1, 1.0, None, nan)]
+    table = spark.createDataFrame(rows, "day int, same double, early double, no double")
     found = sorted(distribution_drift(table, ["same", "early", "no"], F.col("day") > 0).collect())
     assert found == [("early", 1, 0, 2.0, None, None), ("no", 0, 0, None, None, None), ("same", 1, 1, 1.0, 1.0, 0.0)]
 

@@ -13,11 +13,16 @@ from panelcast.functions.timestamps import local_midnight_text, parse_zoned_time
 from panelcast.operators import indicators
 from panelcast.operators.calendar import date_forecasts, index_dates, series_boundaries
 from panelcast.operators.columns import drop_columns, fill_missing, normalize_names, stack_series
-from panelcast.operators.evaluation import match_actuals, score_forecasts, summarize_forecasts
+from panelcast.operators.evaluation import (
+    match_actuals,
+    needed_actuals,
+    same_day_scores,
+    score_forecasts,
+    summarize_forecasts,
+)
 from panelcast.operators.samples import cut_samples, sample_origins, sample_split
 from panelcast.operators.scaling import CovariateScaler, restored_price, with_scaled_close
 from panelcast.operators.universes import close_matrix
-from panelcast.plans.evaluation import same_day_scores
 from panelcast.sources.tables import PREDICTION_SCHEMA
 
 DAYS = [date(1990, 1, 1) + timedelta(days) for days in range(12_000)]
@@ -110,7 +115,7 @@ def test_a_constant_covariate_scales_to_zero(spark):
 
 def test_worked_evaluation(spark):
     bars = series(spark, [10, 20, 25]).union(series(spark, [50], "B"))
-    rows = [("A", 0, 10, 11, 12, 13, 14), ("A", 1, 20, 20, 20, 20, 22), ("A", 2, *[30] * 5), ("B", 0, 50, 49, 48, 47, 46)]
+    rows = [("A", 0, 10, 11, 12, 13, 14), ("A", 1, *[20] * 4, 22), ("A", 2, *[30] * 5), ("B", 0, 50, 49, 48, 47, 46)]
     forecasts = spark.createDataFrame(
         [(1, ticker, day, DAYS[day], *map(float, predictions)) for ticker, day, *predictions in rows],
         f"run_id bigint, ticker string, time_idx bigint, trade_date date, {PREDICTION_SCHEMA}",
@@ -119,6 +124,7 @@ def test_worked_evaluation(spark):
         summarize_forecasts(scored).orderBy("ticker").toPandas().loc[:, "average_predicted_price":"actual_price"]
         for scored in (same_day_scores(forecasts, bars), score_forecasts(match_actuals(forecasts, bars)))
     )
+    assert [needed_actuals(forecasts, bars, include_last_day).count() for include_last_day in (False, True)] == [3, 4]
     np.testing.assert_allclose(same_day, [[16.2, 3, 1.2, 11, 15], [48, -4, 2, 4, 50]])
     np.testing.assert_allclose(aligned, [[20.8, 2, 4.944444, 20.777778, 18.333333], [48, -4, 0, 0, 50]], atol=1e-6)
 

@@ -37,6 +37,14 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, lopsided):
     assert lookup.where("key > 0").count() == 399
 
 
+def test_a_hot_key_s_fan_out_is_spread_even_if_both_sides_are_small(spark, lopsided):
+    lookup = spark.range(0, 10, 1, 1).selectExpr("0 AS key", "id AS found")
+    joined = salted_join(lopsided.coalesce(1), lookup, ["key"], spread_by=["id"], fan_out=10)
+    rows = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert rows.sum() == 10 * lopsided.where("key = 0").count()
+    assert rows.max() < 0.3 * rows.sum()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     lookup = spark.range(600).selectExpr("id % 300 AS key", "id AS found")
@@ -48,12 +56,13 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
 def test_sliced_ordering_equals_a_window(lopsided, group):
     window = Window.partitionBy(*group)
     sums = {"sum": F.sum("value").over(window.orderBy(F.desc("id"))), "sum_total": F.sum("value").over(window)}
-    assert_same_rows(running_totals(lopsided, group, [F.desc("id")], {"sum": F.col("value")}), lopsided.withColumns(sums))
+    totals = running_totals(lopsided, group, [F.desc("id")], {"sum": F.col("value")})
+    assert_same_rows(totals, lopsided.withColumns(sums))
     previous = F.lag("value").over(window.orderBy("id"))
     assert_same_rows(with_previous(lopsided, group, "id", "value", "before"), lopsided.withColumn("before", previous))
     table = lopsided.toPandas()
-    ranks = (table.groupby(group) if group else table).value.rank()
-    assert_same_rows(with_mean_ranks(lopsided, group, ["value"]).select(*table, "value_rank"), table.assign(value_rank=ranks))
+    table["value_rank"] = (table.groupby(group) if group else table).value.rank()
+    assert_same_rows(with_mean_ranks(lopsided, group, ["value"]).select(*table), table)
 
 
 def test_all_indicators_share_one_shuffle_after_deduplication(spark, small_dir, plan_of):

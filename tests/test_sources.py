@@ -146,7 +146,8 @@ def test_every_data_line_is_loaded_or_quarantined_once(spark, made_up_dir, tmp_p
     data_lines = ingestion.audit_bar_file_schemas(spark, made_up_dir).toPandas().data_lines.sum()
     assert loaded.count() + len(rejected) == data_lines
     assert rejected.line.notna().all()
-    assert {"no close", "malformed date", "malformed volume", "field count differs from the header"} < set(rejected.reason)
+    reasons = {"no close", "malformed date", "malformed volume", "field count differs from the header"}
+    assert reasons < set(rejected.reason)
 
 
 def test_compact_bars_are_read_by_date_range_and_unusable_rows_are_kept_aside(spark, made_up_dir, tmp_path):
@@ -183,6 +184,13 @@ def test_predictions_are_dated_at_the_exchange_s_midnight(spark, made_up_dir, tm
     assert {"2023-03-10 00:00:00-05:00", "2023-03-13 00:00:00-04:00"} < set(written.date)
 
 
+def test_written_predictions_can_be_evaluated(spark, made_up_dir, tmp_path):
+    forecasts = prediction.predict_from_checkpoint(spark, made_up_dir, tmp_path).toPandas()
+    trends = (forecasts.pred_4 - forecasts.pred_0).groupby(forecasts.ticker).mean().reset_index(name="predicted_trend")
+    summary = evaluation.evaluate_forecasts_aligned(spark, made_up_dir, forecast_csv=str(tmp_path / "forecasts"))
+    assert_same_rows(summary.select("ticker", "predicted_trend"), trends)
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_evaluation_files(spark, made_up_dir, tmp_path):
     rows = evaluation.evaluate_forecasts_same_day(spark, made_up_dir, tmp_path).count()

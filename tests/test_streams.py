@@ -33,9 +33,9 @@ def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
             for part in parts:
                 write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, [rows[i] for i in order[part::3]])
 
-    # Each batch writes one table per input and one result; the stop falls on the second batch's last write.
+    # Each batch upserts into two tables; the stop falls on the second batch's last write.
     land(0, 1)
-    with stop_at_call(keyed_table, "mark_done", 2 * (len(streamed) + 1)), pytest.raises(StreamingQueryException):
+    with stop_at_call(keyed_table, "mark_done", 4), pytest.raises(StreamingQueryException):
         JOBS[job](spark, data_dir, output)
     land(2)
     expected = run_sql(statement_of(job), data_dir) if statement_of(job) else JOBS[job](spark, made_up_dir)
@@ -50,3 +50,11 @@ def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
 def test_a_single_file_is_replayed_in_several_batches(spark, small_dir, tmp_path):
     JOBS["stream_bar_upserts"](spark, small_dir, tmp_path)
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path):
+    (tmp_path / "bar_updates.parquet").mkdir()
+    assert JOBS["stream_bar_upserts"](spark, str(tmp_path), tmp_path / "output").count() == 0
+    write_rows(tmp_path / "bar_updates.parquet" / "0.parquet", "bar_updates", made_up_rows()["bar_updates"])
+    expected = run_sql(statement_of("stream_bar_upserts"), str(tmp_path))
+    assert_same_rows(JOBS["stream_bar_upserts"](spark, str(tmp_path), tmp_path / "output"), expected)

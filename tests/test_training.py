@@ -13,10 +13,10 @@ from panelcast.models import quantile_regression
 from panelcast.models.attention import AttentionNetwork
 from panelcast.models.epochs import until_stalled
 from panelcast.models.forecaster import Forecaster
-from panelcast.models.lag_model import load_published_model, scaled_series
+from panelcast.models.lag_model import StoredModel, scaled_series
 from panelcast.models.scoring import ERROR_SUMS_SHAPE, by_horizon, measure_errors, validation_loss
 from panelcast.operators.series import ALL_SAMPLES, Period
-from panelcast.plans import prediction, training
+from panelcast.plans import end_to_end, holdout, prediction, training
 from panelcast.plans.features import read_features
 from panelcast.plans.inputs import load_bars
 from tests.brute_force import bars_of, features_of, naive_loss, pinball, samples_of, with_scaled_close
@@ -57,7 +57,7 @@ def lowest_loss(inputs: np.ndarray, target: np.ndarray, level: float) -> float:
 def test_holdout_forecasts_are_complete_sharp_and_calibrated(spark, data_dir):
     origins, windows = samples_of(bars_of(data_dir))
     is_tested = origins.trade_date >= CUTOFF
-    found = training.forecast_holdout(spark, data_dir).toPandas().sort_values(["ticker", "trade_date", "horizon"])
+    found = holdout.forecast_holdout(spark, data_dir).toPandas().sort_values(["ticker", "trade_date", "horizon"])
     assert found.trade_date.tolist() == origins.trade_date[is_tested].repeat(HORIZON).tolist()
     actual, prices = found.actual.to_numpy(), np.stack(found.quantile_prices)
     np.testing.assert_array_equal(actual, windows[is_tested, CONTEXT:].ravel())
@@ -74,7 +74,7 @@ def test_no_holdout_forecast_depends_on_its_origin_or_later(spark, made_up_dir,
         (*row[:6], row[6] * 3, *row[7:]) if row[2] >= shock and row[6] else row for row in made_up_rows()["price_bars"]
     ]
     before, after = (
-        training.forecast_holdout(spark, folder).where(f"trade_date <= '{shock}'").drop("actual")
+        holdout.forecast_holdout(spark, folder).where(f"trade_date <= '{shock}'").drop("actual")
         for folder in (made_up_dir, write_tables(tmp_path, price_bars=shocked))
     )
     assert_same_rows(before, after)
@@ -88,9 +88,9 @@ def test_a_planted_signal_is_learnt_and_credited_to_past_closes(spark, tmp_path)
             returns[day] += 0.8 * returns[day - 15]
         closes[ticker] = dict(zip(SESSIONS, (50 * np.exp(returns.cumsum())).tolist()))
     data_dir = write_tables(tmp_path, price_bars=plain_bars(closes))
-    losses = dict(training.tune_forecaster(spark, data_dir).select("context_length", "loss").collect())
+    losses = dict(holdout.tune_forecaster(spark, data_dir).select("context_length", "loss").collect())
     assert max(losses[20], losses[30]) < 0.75 * min(losses[5], losses[10])
-    importance = training.covariate_importance(spark, data_dir, known_ahead=False).toPandas()
+    importance = holdout.covariate_importance(spark, data_dir, known_ahead=False).toPandas()
     assert len(importance) == 15 * HORIZON
     assert importance.covariate[importance.importance_rank == 1].tolist() == ["close_price"] * HORIZON
     assert importance.importance[importance.covariate == "volume"].abs().max() < 0.01
@@ -98,7 +98,7 @@ def test_a_planted_signal_is_learnt_and_credited_to_past_closes(spark, tmp_path)
 
 def test_tuning(spark, data_dir, tmp_path):
     origins, windows = samples_of(bars_of(data_dir))
-    found = training.tune_forecaster(spark, data_dir, tmp_path).toPandas().sort_values("loss")
+    found = holdout.tune_forecaster(spark, data_dir, tmp_path).toPandas().sort_values("loss")
     assert sorted(found.context_length) == [5, 10, 20, 30]
     assert found.is_best.tolist() == [True, False, False, False]
     assert set(found.train_samples) == {(origins.end_date < CUTOFF).sum()}
@@ -112,7 +112,7 @@ def test_tuning(spark, data_dir, tmp_path):
 def test_walk_forward_and_its_restart(spark, data_dir, tmp_path):
     origins, windows = samples_of(bars_of(data_dir))
     quarters = pd.to_datetime(origins.trade_date).dt.to_period("Q").dt.start_time.dt.date
-    found = sorted(training.walk_forward_backtest(spark, data_dir, tmp_path).collect())
+    found = sorted(holdout.walk_forward_backtest(spark, data_dir, tmp_path).collect())
     assert [row.quarter_start for row in found] == sorted(day for day in set(quarters) if day.year == 2023)
     for row in found:
         tested = windows[quarters == row.quarter_start]
@@ -120,7 +120,7 @@ def test_walk_forward_and_its_restart(spark, data_dir, tmp_path):
         assert row.naive_loss == pytest.approx(naive_loss(tested))
         assert row.loss <= 0.8 * row.naive_loss
     written = file_times(tmp_path)
-    assert sorted(training.walk_forward_backtest(spark, data_dir, tmp_path).collect()) == found
+    assert sorted(holdout.walk_forward_backtest(spark, data_dir, tmp_path).collect()) == found
     assert file_times(tmp_path) == written
 
 
@@ -152,7 +152,7 @@ def test_ranking_from_raw_bars(spark, data_dir, tmp_path):
     origins, windows = samples_of(features_of(data_dir))
     origins["naive_mape"] = 100 * np.abs(windows[:, CONTEXT - 1] / windows[:, CONTEXT] - 1)
     scored = origins[(origins.trade_date >= CUTOFF) & (origins.trade_date < origins.trade_date.max())].groupby("ticker")
-    found = training.forecast_and_rank(spark, data_dir, tmp_path).toPandas().sort_values("trend_rank")
+    found = end_to_end.forecast_and_rank(spark, data_dir, tmp_path).toPandas().sort_values("trend_rank")
     expected = scored.close_price.agg(forecasts="size", actual_price="mean").reset_index()
     assert_same_rows(found[["ticker", "forecasts", "actual_price"]], expected)
     assert found.trend_rank.tolist() == list(range(1, len(found) + 1))
@@ -165,13 +165,15 @@ def test_ranking_from_raw_bars(spark, data_dir, tmp_path):
 
 
 def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, small_dir, tmp_path):
-    with stop_at_call(training, "write_report_csv", 2), pytest.raises(Stop):
-        training.forecast_and_rank(spark, small_dir, tmp_path)
+    with stop_at_call(end_to_end, "write_report_csv", 2), pytest.raises(Stop):
+        end_to_end.forecast_and_rank(spark, small_dir, tmp_path)
     stages = ("features", "model", "prediction", "evaluation")
     before = {stage: file_times(tmp_path / stage) for stage in stages}
-    ranking = training.forecast_and_rank(spark, small_dir, tmp_path).toPandas()
+    ranking = end_to_end.forecast_and_rank(spark, small_dir, tmp_path).toPandas()
     assert [stage for stage in stages if file_times(tmp_path / stage) != before[stage]] == ["evaluation"]
     assert sorted(ranking.ticker) == sorted(set(bars_of(small_dir).ticker))
+    with pytest.raises(ValueError, match="use a new folder"):
+        end_to_end.forecast_and_rank(spark, small_dir, tmp_path, cutoff=date(2023, 2, 1))
 
 
 def test_lag_regressions_reach_their_optimum_and_serve_as_a_checkpoint(spark, small_dir, tmp_path):
@@ -191,15 +193,19 @@ def test_lag_regressions_reach_their_optimum_and_serve_as_a_checkpoint(spark, sm
         assert row.train_loss <= 1.02 * lowest_loss(inputs, target, level)
     losses = pd.read_parquet(tmp_path / "pass_losses").loss
     assert losses.iloc[-1] < losses.iloc[0]
-    forecasts = prediction.predict_from_checkpoint(spark, small_dir, checkpoint=str(tmp_path / "model" / "weights"))
-    assert forecasts.count() == (samples_of(bars[bars.trade_date < HISTORY_END])[0].trade_date >= CUTOFF).sum()
+    # The bare weights get fresh scalers; the published model knows only the tickers it was trained on.
+    late = samples_of(bars[bars.trade_date < HISTORY_END])[0].query("trade_date >= @CUTOFF")
+    for checkpoint, expected in (("model/weights", late), ("model", late[late.ticker.isin(origins.ticker)])):
+        forecasts = prediction.predict_from_checkpoint(spark, small_dir, checkpoint=str(tmp_path / checkpoint))
+        assert_same_rows(forecasts.select("ticker", "trade_date"), expected[["ticker", "trade_date"]])
 
 
 def test_the_published_checkpoint_scores_the_same_when_loaded_again(spark, made_up_dir, tmp_path):
     history = prediction.checkpoint_metric_history(spark, made_up_dir, tmp_path)
     (best,) = history.where("is_best AND split = 'validation'").collect()
-    model, scalers = load_published_model(spark, str(tmp_path / "model"))
-    errors = measure_errors(scaled_series(load_bars(spark, made_up_dir), scalers), {0: model}, ALL_SAMPLES, CUTOFF)
+    published = StoredModel.load(spark, str(tmp_path / "model"))
+    series = scaled_series(load_bars(spark, made_up_dir), published.scalers)
+    errors = measure_errors(series, {0: published.model}, ALL_SAMPLES, CUTOFF)
     assert best.epoch_no == 3
     assert validation_loss(errors[0]) == pytest.approx(best.loss, rel=1e-12)
 
@@ -261,5 +267,5 @@ def test_network_training_continues_learns_and_feeds_the_ranking(spark, small_di
     losses = history[history.split == "validation"].sort_values("epoch_no").loss
     assert len(losses) == 3 and losses.is_monotonic_decreasing
     assert reloaded_loss(spark, tmp_path) == pytest.approx(losses.min(), rel=1e-5)
-    ranking = training.forecast_and_rank(spark, small_dir, model_dir=str(tmp_path / "model"))
+    ranking = end_to_end.forecast_and_rank(spark, small_dir, model_dir=str(tmp_path / "model"))
     assert ranking.count() == bars_of(small_dir).ticker.nunique()
