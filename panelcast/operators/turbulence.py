@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LOOKBACK
+from panelcast.operators.bars import overlay_updates
 from panelcast.operators.returns import centred_histories, return_matrix, steady_spans, universe_series
 from panelcast.operators.series import to_lists, to_matrix
 from panelcast.operators.skew import compute_partitions, rows_per_task
@@ -36,6 +37,8 @@ _BLOCK_DATES = 64
 _NARROW_BLOCK_DATES = 1024
 _NARROW_UNIVERSE = 48
 _TICKERS_PER_STEP = 4096
+# A table row takes about as much memory as this many matrix cells.
+_NUMBERS_PER_ROW = 8
 _FACTOR_KEY = ("universe", "start", "stop", "entry")
 _FACTOR_SCHEMA = "universe bigint, start bigint, stop bigint, entry bigint, tickers bigint, factor binary"
 _SCORE_SCHEMA = "universe bigint, date_idx bigint, tickers_used bigint, score double"
@@ -81,7 +84,7 @@ def _block_factors(series: DataFrame, lookback: int) -> DataFrame:
 def _merge_factors(factors: DataFrame, tickers: int, lookback: int) -> DataFrame:
     """Merge factors level by level until one task can hold a block of a universe with `tickers` members."""
     width = lookback + _BLOCK_DATES
-    capacity = max(2 * width, 8 * rows_per_task(factors.sparkSession) // width)
+    capacity = max(2 * width, _NUMBERS_PER_ROW * rows_per_task(factors.sparkSession) // width)
 
     def merge(parts: pa.Table) -> pa.Table:
         key = {name: parts[name][0].as_py() for name in (*_FACTOR_KEY, "salt")}
@@ -188,7 +191,7 @@ def with_turbulence(panel: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     return panel.join(F.broadcast(market), "trade_date").select(*panel.columns, "turbulence")
 
 
-def closes_since(bars: DataFrame, anchor: date) -> DataFrame:
+def _closes_since(bars: DataFrame, anchor: date) -> DataFrame:
     """The closes after `anchor`, and each ticker's latest one up to it: all that later returns depend on."""
     session = F.greatest("trade_date", F.lit(anchor))
     return (
@@ -198,6 +201,29 @@ def closes_since(bars: DataFrame, anchor: date) -> DataFrame:
     )
 
 
+class TrailingMarket:
+    """Scores the sessions after a stored `history` again and again, reading only its last year each time."""
+
+    def __init__(self, history: DataFrame, lookback: int = LOOKBACK):
+        self._history, self._lookback = history, lookback
+        needed = 1 + lookback + WARM_UP_SCORES
+        latest = history.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(needed)
+        self._dates = sorted(row.trade_date for row in latest.collect())
+        self._recent = materialize(_closes_since(history, self._dates[0])) if len(self._dates) == needed else None
+
+    def index_with(self, updates: DataFrame) -> DataFrame:
+        """Rows that equal the `turbulence_index` of the updated history on every date after the stored ones."""
+        if self._recent is not None:
+            anchor, warm_up_dates = self._dates[0], self._dates[-WARM_UP_SCORES:]
+            closes = _closes_since(overlay_updates(self._recent, updates), anchor)
+            from_anchor = closes.withColumn("trade_date", F.greatest("trade_date", F.lit(anchor)))
+            index = materialize(turbulence_index(from_anchor, lookback=self._lookback))
+            if index.where(F.col("trade_date").isin(warm_up_dates) & (F.col("score") > 0)).count() == WARM_UP_SCORES:
+                return index
+        # The last year alone does not show that the warm-up is over.
+        return turbulence_index(overlay_updates(self._history, updates), lookback=self._lookback)
+
+
 def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Split each date's market score among its tickers: a ticker's entry of z times its entry of C⁺z.
 
@@ -212,6 +238,7 @@ def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: fl
         for ticker in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             returns, (entry,) = return_matrix(ticker, lookback)
             sessions = returns.shape[1]
+            # A ticker's first date may be the one with the shorter history.
             for begin, end in ((entry, entry + 1), (entry + 1, sessions)):
                 if begin >= sessions:
                     break

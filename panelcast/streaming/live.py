@@ -21,7 +21,7 @@ from panelcast.operators.evaluation import with_forecast_day
 from panelcast.operators.indicators import INDICATOR_SCHEMA, latest_indicators
 from panelcast.operators.scaling import fit_target_scalers
 from panelcast.operators.skew import salted_join
-from panelcast.operators.turbulence import WARM_UP_SCORES, closes_since, turbulence_index
+from panelcast.operators.turbulence import TrailingMarket
 from panelcast.plans.inputs import checkpoint_path, load_bars
 from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
 from panelcast.sources.keyed_table import KeyedTable
@@ -102,36 +102,21 @@ def stream_turbulence(
 ) -> DataFrame:
     """Keep `session_turbulence` current for the sessions after the downloads, as the feed fills them in.
 
-    A ticker that has not reported yet counts as unchanged, and a late correction revises the dates after
-    it. A batch reads only the trailing year, unless that cannot show that the warm-up is over.
+    A ticker that has not reported yet counts as unchanged, and a late correction revises the dates after it.
     """
     folder = resumable_folder(spark, output_dir, "turbulence", data_dir, lookback)
-    history = _history(spark, data_dir, folder, ["close_price"])
+    market = TrailingMarket(_history(spark, data_dir, folder, ["close_price"]), lookback)
     last_day = read_table(spark, data_dir, "price_bars").agg(F.max("trade_date").alias("trade_date"))
     is_new = F.col("trade_date") > date_literal(_stored_once(last_day, folder, "history_end").first()[0] or date.min)
-    needed_dates = lookback + 1 + WARM_UP_SCORES
-    latest_dates = history.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(needed_dates)
-    dates = [row.trade_date for row in latest_dates.collect()]
-    recent = materialize(closes_since(history, dates[-1])) if len(dates) == needed_dates else None
     schema = "trade_date date, tickers_reported bigint, tickers_used bigint, turbulence double"
     sessions = KeyedTable(spark, subfolder(folder, "session_turbulence"), schema, ["trade_date"])
 
-    def market_index(feed: DataFrame) -> DataFrame:
-        if recent is not None:
-            closes = closes_since(overlay_updates(recent, feed), dates[-1])
-            trailing = closes.withColumn("trade_date", F.greatest("trade_date", F.lit(dates[-1])))
-            index = materialize(turbulence_index(trailing, lookback=lookback))
-            warm_up = index.where(F.col("trade_date").isin(dates[:WARM_UP_SCORES]) & (F.col("score") > 0))
-            if warm_up.count() == WARM_UP_SCORES:
-                return index
-        return turbulence_index(overlay_updates(history, feed), lookback=lookback)
-
     def refresh(changed: DataFrame, feed: DataFrame) -> None:
         earliest = changed.agg(F.min("trade_date")).first()[0]
         if earliest is not None:
             affected = feed.where(is_new & (F.col("trade_date") >= earliest))
             reported = affected.groupBy("trade_date").agg(F.count("*").alias("tickers_reported"))
-            sessions.upsert(reported.join(market_index(feed).drop("score"), "trade_date"))
+            sessions.upsert(reported.join(market.index_with(feed).drop("score"), "trade_date"))
 
     _follow_feed(spark, data_dir, folder, refresh)
     return sessions.read()

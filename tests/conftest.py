@@ -12,7 +12,7 @@ from tests.made_up_tables import write_made_up_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

@@ -124,20 +124,36 @@ def test_walk_forward_and_its_restart(spark, data_dir, tmp_path):
     assert file_times(tmp_path) == written
 
 
-def test_forecaster_training_resumes_and_publishes_its_best_epoch(spark, small_dir, tmp_path):
+def test_forecaster_training_resumes_and_publishes_its_best_epoch(spark, made_up_dir, tmp_path):
     with stop_at_call(quantile_regression, "mark_done", 4), pytest.raises(Stop):
-        training.train_quantile_forecaster(spark, small_dir, tmp_path)
+        training.train_quantile_forecaster(spark, made_up_dir, tmp_path)
     finished = file_times(tmp_path / "checkpoints" / "epoch_no=2")
-    history = training.train_quantile_forecaster(spark, small_dir, tmp_path).toPandas()
+    history = training.train_quantile_forecaster(spark, made_up_dir, tmp_path).toPandas()
     assert file_times(tmp_path / "checkpoints" / "epoch_no=2") == finished
-    assert_beats_the_last_close(history, small_dir)
+    assert_beats_the_last_close(history, made_up_dir)
     assert 21 <= history.epoch_no.nunique() <= 50
     assert_same_rows(pd.read_parquet(tmp_path / "metric_history"), history)
     assert reloaded_loss(spark, tmp_path) == pytest.approx(history.loss[history.split == "validation"].min())
-    unbroken = training.train_quantile_forecaster(spark, small_dir, features_dir=tmp_path / "features", max_epochs=6)
+    unbroken = training.train_quantile_forecaster(spark, made_up_dir, features_dir=tmp_path / "features", max_epochs=6)
     assert_same_rows(unbroken, history[history.epoch_no < 6], rtol=1e-5)
 
 
+def test_training_lowers_the_loss_on_the_sample_tables(spark, small_dir):
+    history = training.train_quantile_forecaster(spark, small_dir).toPandas()
+    assert_beats_the_last_close(history, small_dir)
+    losses = history.pivot(index="epoch_no", columns="split", values="loss")
+    assert (losses.iloc[-1] < losses.iloc[0]).all()
+
+
+def test_a_covariate_that_gives_the_target_away_matters_most(spark, made_up_dir):
+    importance = holdout.covariate_importance(spark, made_up_dir).toPandas()
+    assert set(importance.samples) == {(samples_of(bars_of(made_up_dir))[0].trade_date >= CUTOFF).sum()}
+    means = importance.groupby("covariate").importance.mean()
+    # These are linear in the closes, those of the predicted bars included.
+    assert means.drop("close_price").idxmax() in ("macd", "close_30_sma", "close_60_sma")
+    assert abs(means["volume"]) < 0.02
+
+
 def test_training_stops_after_twenty_epochs_without_real_gain():
     def epochs_run(losses: list[float]) -> int:
         sums = (np.broadcast_to([1, loss, 0, 0], ERROR_SUMS_SHAPE) for loss in losses)
@@ -176,14 +192,14 @@ def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, s
         end_to_end.forecast_and_rank(spark, small_dir, tmp_path, cutoff=date(2023, 2, 1))
 
 
-def test_lag_regressions_reach_their_optimum_and_serve_as_a_checkpoint(spark, small_dir, tmp_path):
-    bars = bars_of(small_dir)
+def test_lag_regressions_reach_their_optimum_and_serve_as_a_checkpoint(spark, made_up_dir, tmp_path):
+    bars = bars_of(made_up_dir)
     origins, windows = samples_of(with_scaled_close(bars, bars.trade_date < CUTOFF), "scaled_close")
     windows = windows[origins.end_date < CUTOFF]
     inputs = np.column_stack([np.ones(len(windows)), windows[:, :CONTEXT]])
     with stop_at_call(quantile_regression, "mark_done", 3), pytest.raises(Stop):
-        training.fit_linear_quantile_model(spark, small_dir, tmp_path)
-    found = training.fit_linear_quantile_model(spark, small_dir, tmp_path).collect()
+        training.fit_linear_quantile_model(spark, made_up_dir, tmp_path)
+    found = training.fit_linear_quantile_model(spark, made_up_dir, tmp_path).collect()
     assert len(found) == HORIZON * len(QUANTILE_LEVELS)
     for row in found:
         target, level = windows[:, CONTEXT + row.horizon], row.quantile_level
@@ -196,7 +212,7 @@ def test_lag_regressions_reach_their_optimum_and_serve_as_a_checkpoint(spark, sm
     # The bare weights get fresh scalers; the published model knows only the tickers it was trained on.
     late = samples_of(bars[bars.trade_date < HISTORY_END])[0].query("trade_date >= @CUTOFF")
     for checkpoint, expected in (("model/weights", late), ("model", late[late.ticker.isin(origins.ticker)])):
-        forecasts = prediction.predict_from_checkpoint(spark, small_dir, checkpoint=str(tmp_path / checkpoint))
+        forecasts = prediction.predict_from_checkpoint(spark, made_up_dir, checkpoint=str(tmp_path / checkpoint))
         assert_same_rows(forecasts.select("ticker", "trade_date"), expected[["ticker", "trade_date"]])
 
 
@@ -258,14 +274,15 @@ def test_no_horizon_of_the_network_looks_past_itself():
     assert is_unchanged.tolist() == [True, True, True, False, False]
 
 
-def test_network_training_continues_learns_and_feeds_the_ranking(spark, small_dir, tmp_path):
-    training.train_attention_network(spark, small_dir, tmp_path)
+def test_network_training_continues_learns_and_feeds_the_ranking(spark, made_up_dir, tmp_path):
+    training.train_attention_network(spark, made_up_dir, tmp_path)
     first_epoch = file_times(tmp_path / "checkpoints" / "epoch-0")
-    history = training.train_attention_network(spark, small_dir, tmp_path, max_epochs=3).toPandas()
+    history = training.train_attention_network(spark, made_up_dir, tmp_path, max_epochs=3).toPandas()
     assert file_times(tmp_path / "checkpoints" / "epoch-0") == first_epoch
-    assert_beats_the_last_close(history, small_dir)
+    assert_beats_the_last_close(history, made_up_dir)
     losses = history[history.split == "validation"].sort_values("epoch_no").loss
     assert len(losses) == 3 and losses.is_monotonic_decreasing
     assert reloaded_loss(spark, tmp_path) == pytest.approx(losses.min(), rel=1e-5)
-    ranking = end_to_end.forecast_and_rank(spark, small_dir, model_dir=str(tmp_path / "model"))
-    assert ranking.count() == bars_of(small_dir).ticker.nunique()
+    ranking = end_to_end.forecast_and_rank(spark, made_up_dir, model_dir=str(tmp_path / "model"))
+    origins = samples_of(bars_of(made_up_dir))[0].query("@CUTOFF <= trade_date < trade_date.max()")
+    assert sorted(ranking.toPandas().ticker) == sorted(set(origins.ticker))
