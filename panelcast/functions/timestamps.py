@@ -29,11 +29,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def utc_hour(instant: Column) -> Column:
-    """The first instant of the UTC clock hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
-
-
 def local_midnight_text(day: Column, zone: str) -> Column:
     """The start of `day` in `zone` with the offset then in force, such as `2023-07-03 00:00:00-04:00`."""
     midnight = day.cast("timestamp_ntz")

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs of many short stages would otherwise push their own compiled code out of the cache.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a wide plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

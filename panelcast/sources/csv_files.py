@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.defaults import PREDICTIONS
-from panelcast.sources.folders import subfolder
+from panelcast.sources.folders import claim_output
 
 _DIALECT = {
     "header": True,
@@ -32,14 +32,14 @@ _FORECAST_TYPES = {
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write `df` with a header as `name` in `folder`, in place of earlier output. Returns the path."""
-    path = subfolder(folder, name)
+    path = claim_output(df.sparkSession, folder, name)
     df.write.mode("overwrite").options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(path)
     return path
 
 
 def write_report_csv(report: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> str:
     """Write a summary as one sorted file. One file means one task, so this is not for tables of bars or forecasts."""
-    path = subfolder(folder, name)
+    path = claim_output(report.sparkSession, folder, name)
     in_order = report.repartition(1).sortWithinPartitions(*order_by)
     in_order.write.mode("overwrite").options(maxRecordsPerFile=0, **_DIALECT).csv(path)
     return path

@@ -82,6 +82,16 @@ def mark_done(spark: SparkSession, folder: str) -> None:
     _touch(spark, subfolder(folder, _DONE_MARKER))
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output `name` in `folder`. Anything already there must be an earlier job's output."""
+    path, marker = subfolder(folder, name), subfolder(folder, f".{name}.output")
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
+        _touch(spark, marker)
+    return path
+
+
 def resumable_folder(spark: SparkSession, output_dir: str | None, *settings: object) -> str:
     """The `output_folder` of a job that goes on from what it finds there, which must stem from the same `settings`."""
     folder = output_folder(spark, output_dir)

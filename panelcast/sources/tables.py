@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.sources.folders import subfolder
+from panelcast.sources.folders import claim_output, subfolder
 
 QUOTE_SCHEMA = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 PREDICTION_SCHEMA = "pred_0 double, pred_1 double, pred_2 double, pred_3 double, pred_4 double"
@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` as the table `name` in `folder`, in place of an earlier one, and return it as stored."""
-    path = subfolder(folder, name)
+    path = claim_output(df.sparkSession, folder, name)
     df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.timestamps import utc_date, utc_hour
+from panelcast.functions.timestamps import utc_date
 from panelcast.operators.bars import BAR_KEY, QUOTES, is_usable, newest_bars
 from panelcast.operators.skew import on_all_cores
 from panelcast.plans.ingestion import quarantine_updates, rejected_lines_table
@@ -15,6 +15,8 @@ from panelcast.streaming.runner import catch_up, stream_table
 
 __all__ = ["stream_bar_upserts", "stream_bar_files", "stream_feed_monitor"]
 
+_SECONDS_PER_HOUR = 3600
+
 
 def feed_bars_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The newest usable update of each ticker and session that the feed has delivered."""
@@ -61,36 +63,36 @@ def stream_bar_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_feed_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep `feed_hours` current: the feed's updates, tickers, broken prices and corrections per UTC hour.
 
-    Streaming state drops copies and counts per hour and ticker, which spreads a busy hour over tasks. A
-    copy may come at any time, so the state keeps every update id; use the RocksDB state store for a large feed.
+    A copy may come at any time, so no watermark could ever expire streaming state. The distinct updates
+    are kept in the table `seen_updates` instead, and each batch counts the hours that it touched anew.
     """
     folder = resumable_folder(spark, output_dir, "feed monitor", data_dir)
-    counts = "unusable bigint, corrections bigint"
-    ticker_hours = KeyedTable(
-        spark,
-        subfolder(folder, "ticker_hours"),
-        f"hour_start timestamp, ticker string, updates bigint, {counts}",
-        ["hour_start", "ticker"],
-    )
-    hour_schema = f"hour_start timestamp, updates bigint, tickers bigint, {counts}"
+    seen_schema = "hour_no bigint, update_id bigint, ticker string, is_unusable boolean, is_correction boolean"
+    seen = KeyedTable(spark, subfolder(folder, "seen_updates"), seen_schema, ["hour_no", "update_id"])
+    hour_schema = "hour_start timestamp, updates bigint, tickers bigint, unusable bigint, corrections bigint"
     hours = KeyedTable(spark, subfolder(folder, "feed_hours"), hour_schema, ["hour_start"])
 
-    def on_batch(changed: DataFrame, _: int) -> None:
-        # The broadcast has one row per clock hour.
-        touched = F.broadcast(ticker_hours.upsert(changed).select("hour_start").distinct())
-        sums = [F.sum(name).alias(name) for name in ("updates", "unusable", "corrections")]
-        of_touched = ticker_hours.read().join(touched, "hour_start", "left_semi")
-        hours.upsert(of_touched.groupBy("hour_start").agg(F.count("*").alias("tickers"), *sums))
-
-    running = (
-        stream_table(spark, data_dir, "bar_updates", folder)
-        .dropDuplicates(["update_id"])
-        .groupBy(utc_hour(F.col("issued_at")).alias("hour_start"), "ticker")
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if(~is_usable()).alias("unusable"),
-            F.count_if(F.col("trade_date") < utc_date(F.col("issued_at"))).alias("corrections"),
+    def on_batch(updates: DataFrame, _: int) -> None:
+        described = updates.select(
+            F.floor(F.unix_seconds("issued_at") / _SECONDS_PER_HOUR).alias("hour_no"),
+            "update_id",
+            "ticker",
+            (~is_usable()).alias("is_unusable"),
+            (F.col("trade_date") < utc_date(F.col("issued_at"))).alias("is_correction"),
+        )
+        # One number per clock hour. As literals they reach the scan, which then skips other hours' files.
+        touched = [row.hour_no for row in seen.upsert(described.distinct()).select("hour_no").distinct().collect()]
+        hours.upsert(
+            seen.read()
+            .where(F.col("hour_no").isin(touched))
+            .groupBy(F.timestamp_seconds(F.col("hour_no") * _SECONDS_PER_HOUR).alias("hour_start"))
+            .agg(
+                F.count("*").alias("updates"),
+                F.count_distinct("ticker").alias("tickers"),
+                F.count_if("is_unusable").alias("unusable"),
+                F.count_if("is_correction").alias("corrections"),
+            )
         )
-    )
-    catch_up(running, folder, on_batch, output_mode="update")
+
+    catch_up(stream_table(spark, data_dir, "bar_updates", folder), folder, on_batch)
     return hours.read()

@@ -77,11 +77,13 @@ def test_a_forecast_file_with_another_header_is_refused(spark, tmp_path):
         read_forecast_csv(spark, str(tmp_path)).select("ticker").collect()
 
 
-def test_writing_leaves_the_other_contents_of_the_folder(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+def test_writing_replaces_earlier_output_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes").write_text("mine")
     write_csv(spark.range(9), tmp_path, "numbers")
     assert read_csv(spark, write_csv(spark.range(2), tmp_path, "numbers")).count() == 2
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(2), tmp_path, "notes")
+    assert (tmp_path / "notes").read_text() == "mine"
 
 
 @pytest.mark.usefixtures("tiny_tasks")
