@@ -43,22 +43,20 @@ def materialize_on_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     return stored if spread is stored else materialize(spread)
 
 
+def largest_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than `limit` rows and the `_salts` that bring them under it; few enough to broadcast."""
+    salts = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_salts"))
+    return salts.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS)
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than about `limit` rows and the `_salts` that bring them under it, or None.
+    """An estimate of the `largest_keys`, or None if there are none.
 
     The counts come from a sample: they choose between equivalent plans and never affect a result.
     """
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
-    hot = (
-        df.select(*keys)
-        .sample(fraction=sampled_limit / limit, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / sampled_limit).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
-    )
+    sample = df.select(*keys).sample(fraction=sampled_limit / limit, seed=0)
+    hot = largest_keys(sample, keys, sampled_limit).toArrow()
     return df.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
@@ -66,6 +64,29 @@ def has_large_group(df: DataFrame, group: Sequence[str]) -> bool:
     return hot_keys(df, group, rows_per_task(df.sparkSession)) is not None
 
 
+def deal_salts(
+    facts: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: Sequence[str], max_salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a `_salt` that parts the rows of each `hot` key of `facts`.
+
+    Rows are dealt by their `spread_by` columns and their input partition, so that even identical
+    rows part and a retried task deals them the same way; a key's lookup rows are copied to each salt.
+    """
+    keys = hot.drop("_salts").columns
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(max_salts))
+    # A row with a null key matches nothing, so it may take any salt.
+    has_null = reduce(or_, [F.isnull(key) for key in keys])
+    own_salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), F.when(has_null, max_salts).otherwise(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return dealt, copied
+
+
+def salt_limit(spark: SparkSession) -> int:
+    return _SALTS_PER_PARTITION * compute_partitions(spark)
+
+
 def with_salts(
     facts: DataFrame,
     lookup: DataFrame,
@@ -76,22 +97,14 @@ def with_salts(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both tables, and keys on which they can meet without any key of `facts` overloading a task.
 
-    `lookup` has about `fan_out` rows per key at most. Rows of a hot key are dealt over salts by
-    their `spread_by` columns and their input partition, so that even identical rows part and a
-    retried task deals them the same way; the key's lookup rows are copied to each salt.
+    `lookup` has about `fan_out` rows per key at most. Hot keys are spread as `deal_salts` describes.
     `facts` is evaluated twice: materialize it first if it is costly.
     """
     keys = list(keys)
     hot = hot_keys(facts, keys, max(1, rows_per_task(facts.sparkSession) // fan_out))
     if hot is None:
         return facts, lookup, keys
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(max_salts))
-    # A row with a null key matches nothing, so it may take any salt.
-    has_null = reduce(or_, [F.isnull(key) for key in keys])
-    own_salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), F.when(has_null, max_salts).otherwise(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    dealt = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    dealt, copied = deal_salts(facts, lookup, hot, spread_by, max_salts)
     keys.append("_salt")
     if fan_out > 1:
         # The inputs are small beside the result: left alone, Spark would broadcast one and reunite the salts.
@@ -110,6 +123,5 @@ def salted_join(
     fan_out: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` as `with_salts` describes."""
-    max_salts = _SALTS_PER_PARTITION * compute_partitions(facts.sparkSession)
-    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out, max_salts)
+    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out, salt_limit(facts.sparkSession))
     return facts.join(lookup, salted_keys, how).drop("_salt")
