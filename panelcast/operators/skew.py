@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.folders import materialize
@@ -43,9 +43,13 @@ def materialize_on_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     return stored if spread is stored else materialize(spread)
 
 
-def largest_keys(df: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys with more than `limit` rows and the `_salts` that bring them under it; few enough to broadcast."""
-    salts = df.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_salts"))
+def largest_keys(df: DataFrame, keys: Sequence[str], limit: int, weight: Column | None = None) -> DataFrame:
+    """The keys with more than `limit` rows and the `_salts` that bring them under it; few enough to broadcast.
+
+    In a table of counts, a row stands for `weight` rows.
+    """
+    rows = F.count("*") if weight is None else F.sum(weight)
+    salts = df.groupBy(*keys).agg(F.ceil(rows / limit).alias("_salts"))
     return salts.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS)
 
 
