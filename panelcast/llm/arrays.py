@@ -49,6 +49,24 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, places[found]
 
 
+class HashIndex:
+    """Finds sorted 64-bit hashes among far more others: a table of their last bits rules most out without a search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self._screen = np.zeros(32 << len(keys).bit_length(), bool)
+        self._screen[self._slots(keys)] = True
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._screen) - 1)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `wanted` and in `keys` of the hashes that both have."""
+        likely = np.flatnonzero(self._screen[self._slots(wanted)])
+        found, places = find(self.keys, wanted[likely])
+        return likely[found], places
+
+
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit values."""
     mixed = first * _GOLDEN_RATIO

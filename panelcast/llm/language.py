@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, owners_of, ranges
@@ -141,6 +141,17 @@ def fit_language_model(
     return model
 
 
+def language_of(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
+    """The two results of `with_language` as one struct."""
+    shared = share(spark, model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        return shared.value.predict(texts)
+
+    return predict(text)
+
+
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score`, judged from every byte of `text`, without a shuffle.
 
@@ -148,11 +159,5 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language in sorted order. Rows are judged one by one, so repeated rows stay; other
     columns pass through, except that columns with these two names are replaced.
     """
-    shared = share(documents.sparkSession, model)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
-
-    prediction = predict("text")
+    prediction = language_of(documents.sparkSession, model)
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

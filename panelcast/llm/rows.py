@@ -24,19 +24,21 @@ def draw(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The columns `key` and `value`, without null keys, and with the smallest value of a repeated key.
+def one_row_per_id(rows: DataFrame, key: str, value: str, keep_others: bool = False) -> DataFrame:
+    """The rows that have a `key`; of those that share one, the row with the smallest `value`, null being the largest.
 
     Keys are nearly always unique. That is checked on the key column alone, so that values are not shuffled for it.
     """
-    known = rows.select(F.col(key).cast("bigint").alias(key), value).where(F.col(key).isNotNull())
+    chosen = rows if keep_others else rows.select(F.col(key).cast("bigint").alias(key), value)
+    known = chosen.where(F.col(key).isNotNull())
     if known.groupBy(key).count().where("count > 1").count() == 0:
         return known
-    return known.groupBy(key).agg(F.min(value).alias(value))
+    smallest = F.min_by(F.struct("*"), F.struct(F.isnull(value), value))
+    return known.groupBy(key).agg(smallest.alias("row")).select("row.*")
 
 
-def crowded_keys(facts: DataFrame, key: str) -> DataFrame:
-    return largest_keys(facts, [key], _ROWS_PER_SALT)
+def crowded_keys(facts: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
+    return largest_keys(facts, [key], _ROWS_PER_SALT, weight)
 
 
 def spread_join(

@@ -10,22 +10,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import combine, find, offsets_of, owners_of, ranges, run_starts
+from panelcast.llm.arrays import HashIndex, combine, offsets_of, owners_of, ranges, run_starts
 from panelcast.llm.rows import draw
 from panelcast.llm.sampling import labelled_sample
 from panelcast.llm.sharing import share
 from panelcast.llm.text import Words, hash_texts, text_bytes, text_steps, texts_from
 
+TOXIC_FROM = 0.7
+
 # Distances between the words of a pair: neighbours make a bigram, and one word between them a skip-gram.
 _PAIR_DISTANCES = (1, 2)
 # A word also counts by its first letters, so that what is learned of one inflection holds for the others.
 _STEM_LETTERS = (4, 5)
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _LEAST_SCALE = 0.02
-_SCREEN_BITS = 20
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -55,17 +56,12 @@ def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of one of the sorted `features` in it, ordered by text."""
-    shift = np.uint64(64 - _SCREEN_BITS)
-    # Nearly all features of a text have no weight; a table of leading bits rules them out without a search.
-    screen = np.zeros(1 << _SCREEN_BITS, bool)
-    screen[features >> shift] = True
+def _present(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the place of one of the `features` that it has, ordered by text."""
     pairs = []
     for owner, hashes in _features(texts):
-        likely = np.flatnonzero(screen[(hashes >> shift).view(np.int64)])
-        found, places = find(features, hashes[likely])
-        pairs.append(owner[likely[found]] << 32 | places)
+        found, places = features.find(hashes)
+        pairs.append(owner[found] << 32 | places)
     pairs = np.sort(np.concatenate(pairs))
     return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
@@ -79,9 +75,9 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        margins = np.full(len(texts), self.bias)
+        margins, features = np.full(len(texts), self.bias), HashIndex(self.features)
         for step in text_steps(texts):
-            owner, places = _present(texts[step], self.features)
+            owner, places = _present(texts[step], features)
             margins[step] += np.bincount(owner, self.weights[places], step.stop - step.start)
         return _sigmoid(margins)
 
@@ -146,9 +142,10 @@ def fit_sample(
     """
     if not len(texts):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    features, rows = _recurring_features(texts), []
+    features = _recurring_features(texts)
+    index, rows = HashIndex(features), []
     for step in text_steps(texts):
-        owner, places = _present(texts[step], features)
+        owner, places = _present(texts[step], index)
         rows += np.split(places.astype(np.int32), np.searchsorted(owner, np.arange(1, step.stop - step.start)))
     # The last coordinate is the bias, which is always present and not made sparse.
     scale = np.append(_LEAST_SCALE + _evidence(rows, labels, len(features)), 1)
@@ -181,17 +178,22 @@ def fit_toxicity_model(
     return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, **settings)
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add the `score` of each whole `text`, from 0 to 1, and `predicted`, 1 from `threshold` on, without a shuffle.
-
-    A null or empty text gets the score of the bias alone. Rows are judged one by one, so repeated rows stay;
-    other columns pass through, except that columns with these two names are replaced.
-    """
-    shared = share(documents.sparkSession, model)
+def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
+    """The score of `with_toxicity`."""
+    shared = share(spark, model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    score = toxicity("text")
+    return toxicity(text)
+
+
+def with_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
+    """Add the `score` of each whole `text`, from 0 to 1, and `predicted`, 1 from `threshold` on, without a shuffle.
+
+    A null or empty text gets the score of the bias alone. Rows are judged one by one, so repeated rows stay;
+    other columns pass through, except that columns with these two names are replaced.
+    """
+    score = toxicity_of(documents.sparkSession, model)
     return documents.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
