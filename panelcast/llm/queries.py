@@ -1,15 +1,24 @@
 """Each operator applied to the whole stored table, with the digests by which two runs can be compared."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.bpe import encode_and_decode
+from panelcast.llm.forest import near_duplicate_vectors
+from panelcast.llm.jaccard import jaccard_components
+from panelcast.llm.katz import fit_katz_model, score_documents
 from panelcast.llm.language import fit_language_model, with_language
+from panelcast.llm.mtree import top_inner_products
 from panelcast.llm.packing import cut_into_pieces, pack_pieces
+from panelcast.llm.passages import cut_repeated_passages
 from panelcast.llm.rows import one_row_per_id
 from panelcast.llm.sharding import balanced_shards, equal_text_links
 from panelcast.llm.tables import read_corpus_table
 from panelcast.llm.tokens import vocabulary_file
 from panelcast.llm.toxicity import fit_toxicity_model, with_toxicity
+from panelcast.llm.vectors import quantized
 from panelcast.sources.folders import materialize
 
 
@@ -29,6 +38,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def search_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """For each vector whose id is a multiple of `query_every`, find the `k` highest inner products, in 64ths."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantized("embedding", 64))
+    return top_inner_products(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k)
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Deal the documents into shards of equal row counts (the `law`), keeping equal texts together.
 
@@ -55,8 +70,46 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     return with_toxicity(documents, model, threshold).select("doc_id", "held_out", "score", "predicted")
 
 
+def deduplicate_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Group the vectors that cosines of `threshold` or more connect, and mark the first of each group as `kept`."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
+def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE and decode it again, with a digest of each result."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return encode_and_decode(documents, vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
+    """Remove every run of `window` words that occurs twice in the corpus, with a digest of the words that stay."""
+    cut = cut_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), window)
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+    kept = F.concat_ws(" ", F.array_remove(F.split(spaced, " "), ""))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def score_fluency(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Score every document with a Katz backoff model of the four fifths that are not `held_out`."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(5, 1)
+    model = fit_katz_model(documents.where(~held_out), order)
+    train_tokens = F.lit(model.vocabulary.spectrum.tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def pack_documents(spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """Plan the training sequences: where each piece of each document goes, with a checksum in place of its ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(documents, vocabulary_file("byte_bpe_50k.json", tokenizer_dir), capacity)
     return pack_pieces(materialize(pieces.drop("ids")), capacity)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
+    """Group the documents that are connected by a Jaccard similarity of `threshold` between their word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width, threshold)
