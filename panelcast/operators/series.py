@@ -36,15 +36,6 @@ def pack_for_samples(bars: DataFrame, columns: Sequence[str], keys: Sequence[str
     return pack_series(bars.withColumns(counts).where("_bar_no > skipped_bars"), columns, [*keys, "skipped_bars"])
 
 
-def cut_segments(series: DataFrame, origins: int) -> DataFrame:
-    """Cut packed series into overlapping pieces that hold each sample exactly once, `origins` to a piece."""
-    span = CONTEXT + HORIZON
-    starts = F.explode(F.sequence(F.lit(1), F.size("close_price") - span + 1, F.lit(origins)))
-    arrays = [name for name, kind in series.dtypes if kind.startswith("array")]
-    pieces = series.where(F.size("close_price") >= span).withColumn("segment", starts)
-    return pieces.withColumns({name: F.slice(name, F.col("segment"), origins + span - 1) for name in arrays})
-
-
 def to_lists(values: np.ndarray) -> pa.Array:
     """An array of two or more dimensions as an Arrow column of (nested) lists, one per first index."""
     column = pa.array(values.reshape(-1))

@@ -1,6 +1,5 @@
 """Trained models: their accuracy on held-out samples, their honesty, and what survives a stop."""
 
-from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,7 +9,6 @@ import pytest
 
 from panelcast.defaults import CONTEXT, CUTOFF, HISTORY_END, HORIZON, QUANTILE_LEVELS
 from panelcast.models import quantile_regression
-from panelcast.models.attention import AttentionNetwork
 from panelcast.models.epochs import until_stalled
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.lag_model import StoredModel, scaled_series
@@ -239,50 +237,3 @@ def test_ticker_autoregressions(spark, data_dir):
             rows.append((ticker, is_past.sum(), line[0], line[1:], len(errors), errors.mean()))
     found = training.fit_ticker_autoregressions(spark, data_dir)
     assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
-
-
-def small_network() -> tuple[AttentionNetwork, np.ndarray, np.ndarray]:
-    rng, network = np.random.default_rng(6), AttentionNetwork.initial(hidden_size=6, attention_heads=2)
-    weights = {name: array + rng.normal(0, 0.1, array.shape) for name, array in network.weights.items()}
-    static = rng.normal(size=(3, len(weights["static.in"])))
-    return replace(network, weights=weights), rng.normal(size=(CONTEXT + HORIZON, 3, 16)), static
-
-
-def test_network_gradients_match_finite_differences():
-    network, variables, static = small_network()
-    rng = np.random.default_rng(7)
-    emphasis = rng.normal(size=(HORIZON, 3, len(QUANTILE_LEVELS)))
-
-    def objective(name: str, shift: np.ndarray) -> float:
-        moved = replace(network, weights={**network.weights, name: network.weights[name] + shift})
-        return np.vdot(emphasis, moved.new_pass(np.random.default_rng(0)).forward(variables, static))
-
-    network_pass = network.new_pass(np.random.default_rng(0))
-    network_pass.forward(variables, static)
-    gradients = network_pass.backward(emphasis)
-    for name, array in network.weights.items():
-        direction = rng.normal(size=array.shape)
-        slope = (objective(name, 1e-6 * direction) - objective(name, -1e-6 * direction)) / 2e-6
-        assert np.vdot(gradients[name], direction) == pytest.approx(slope, rel=1e-4, abs=1e-7), name
-
-
-def test_no_horizon_of_the_network_looks_past_itself():
-    network, variables, static = small_network()
-    outputs = network.new_pass().forward(variables, static)
-    variables[CONTEXT + 3] += 1
-    is_unchanged = np.isclose(network.new_pass().forward(variables, static), outputs, rtol=1e-12).all(axis=(1, 2))
-    assert is_unchanged.tolist() == [True, True, True, False, False]
-
-
-def test_network_training_continues_learns_and_feeds_the_ranking(spark, made_up_dir, tmp_path):
-    training.train_attention_network(spark, made_up_dir, tmp_path)
-    first_epoch = file_times(tmp_path / "checkpoints" / "epoch-0")
-    history = training.train_attention_network(spark, made_up_dir, tmp_path, max_epochs=3).toPandas()
-    assert file_times(tmp_path / "checkpoints" / "epoch-0") == first_epoch
-    assert_beats_the_last_close(history, made_up_dir)
-    losses = history[history.split == "validation"].sort_values("epoch_no").loss
-    assert len(losses) == 3 and losses.is_monotonic_decreasing
-    assert reloaded_loss(spark, tmp_path) == pytest.approx(losses.min(), rel=1e-5)
-    ranking = end_to_end.forecast_and_rank(spark, made_up_dir, model_dir=str(tmp_path / "model"))
-    origins = samples_of(bars_of(made_up_dir))[0].query("@CUTOFF <= trade_date < trade_date.max()")
-    assert sorted(ranking.toPandas().ticker) == sorted(set(origins.ticker))
