@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import is_positive
+from panelcast.functions.timestamps import date_literal
 from panelcast.operators.ranking import with_previous
 from panelcast.operators.skew import salted_join
 
@@ -38,9 +39,9 @@ def select_history(
 ) -> DataFrame:
     """The rows of `tickers` with start <= trade_date < end. None means no limit."""
     if start is not None:
-        rows = rows.where(F.col("trade_date") >= start)
+        rows = rows.where(F.col("trade_date") >= date_literal(start))
     if end is not None:
-        rows = rows.where(F.col("trade_date") < end)
+        rows = rows.where(F.col("trade_date") < date_literal(end))
     if tickers is not None:
         rows = rows.where(F.col("ticker").isin(list(tickers)))
     return rows
@@ -72,7 +73,7 @@ def overlay_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def require_session(bars: DataFrame, day: date) -> DataFrame:
     """Return `bars`, after checking that one of them is dated `day`."""
-    if bars.where(F.col("trade_date") == day).isEmpty():
+    if bars.where(F.col("trade_date") == date_literal(day)).isEmpty():
         raise ValueError(f"No bar is dated {day.isoformat()}: the cutoff must be a trading session in the data")
     return bars
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import TOP_TICKERS
 from panelcast.operators.evaluation import (
-    day_bounds,
     horizon_pairs,
     match_actuals,
     needed_actuals,
@@ -60,7 +59,9 @@ def _forecasts_and_bars(
 ) -> tuple[DataFrame, DataFrame]:
     """The forecasts, parsed once, and the bars from their first day on: earlier years are never read."""
     forecasts = materialize(load_point_forecasts(spark, data_dir, forecast_csv))
-    return forecasts, load_bars(spark, data_dir, start=day_bounds(forecasts).first().first_day)
+    # A forecast's UTC day can lie in the years 0 and 10000, which Python's dates do not reach.
+    first_day = F.lit(forecasts.agg(F.unix_date(F.min("trade_date"))).first()[0] or 0)
+    return forecasts, load_bars(spark, data_dir).where(F.col("trade_date") >= F.date_from_unix_date(first_day))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ _BROKEN_DATES = (
     "2023-01-03 00:00:00-05:00\t",
     "２０２３-01-03 00:00:00-05:00",
 )
+# Valid, but on the UTC days 0023-07-03, 0000-12-31 and 10000-01-01.
+_FAR_DATES = ("0023-07-03 00:00:00-04:00", "0001-01-01 00:00:00+05:00", "9999-12-31 23:00:00-05:00")
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
@@ -205,6 +207,7 @@ def _point_forecasts(rng: np.random.Generator, closes: dict) -> list[tuple]:
                 predictions = [0.1] * HORIZON
             rows.append((run_id, ticker, len(rows), text, *_damaged(rng, predictions, 0.05)))
     rows += [(7, "FULL", 0, None, *[1.0] * HORIZON), (1, "ONE", 0, f"{SESSIONS[310]} 00:00:00-05:00", *[nan] * HORIZON)]
+    rows += [(run_id, "FULL", 0, text, *[1.0] * HORIZON) for run_id, text in enumerate(_FAR_DATES, 3)]
     return _shuffled(rng, rows + [(2, "FULL", 5, "2023-01-04 00:00:00-05:00", 50.0, 51.0, None, 49.0, 52.0)] * 900)
 
 
