@@ -29,7 +29,7 @@ def with_forecast_day(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumns({"trade_date": day, **predictions}).drop("date_text")
 
 
-def day_bounds(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def day_bounds(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     return forecasts.groupBy(*by).agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"))
 
 
@@ -51,19 +51,23 @@ def needed_actuals(forecasts: DataFrame, bars: DataFrame, include_last_day: bool
     )
 
 
-def match_actuals(forecasts: DataFrame, bars: DataFrame, aligned: bool = True) -> DataFrame:
+def match_actuals(
+    forecasts: DataFrame, bars: DataFrame, aligned: bool = True, counted_on: DataFrame | None = None
+) -> DataFrame:
     """Keep the forecasts whose ticker has a bar on their day, adding each horizon's `actual_<h>`.
 
     If `aligned`, that is the close h bars later, dated `target_<h>` and null past the series' end,
     and `base` is the close before the forecast's day. Otherwise it is that day's close throughout.
+    `counted_on` is as in `salted_join`.
     """
     if aligned:
         columns = {name: F.lead("close_price", h).over(by_ticker()) for h, name in enumerate(_ACTUALS)}
         columns |= {f"target_{h}": F.lead("trade_date", h).over(by_ticker()) for h in range(HORIZON)}
         columns["base"] = F.lag("close_price").over(by_ticker())
         actuals = bars.withColumns(columns).select(*BAR_KEY, *columns)
-        return salted_join(forecasts, actuals, BAR_KEY, spread_by=["run_id"])
-    matched = salted_join(forecasts, bars.select(*BAR_KEY, "close_price"), BAR_KEY, spread_by=["run_id"])
+        return salted_join(forecasts, actuals, BAR_KEY, spread_by=["run_id"], counted_on=counted_on)
+    closes = bars.select(*BAR_KEY, "close_price")
+    matched = salted_join(forecasts, closes, BAR_KEY, spread_by=["run_id"], counted_on=counted_on)
     return matched.withColumns(dict.fromkeys(_ACTUALS, F.col("close_price"))).drop("close_price")
 
 
@@ -88,7 +92,7 @@ def score_forecasts(matched: DataFrame) -> DataFrame:
 
 def same_day_scores(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Each forecast before its run's last day, all five predictions scored against that day's close."""
-    return score_forecasts(match_actuals(before_last_day(forecasts), bars, aligned=False))
+    return score_forecasts(match_actuals(before_last_day(forecasts), bars, aligned=False, counted_on=forecasts))
 
 
 def horizon_pairs(forecasts: DataFrame, bars: DataFrame) -> DataFrame:

@@ -98,14 +98,16 @@ def with_salts(
     spread_by: Sequence[str],
     fan_out: int = 1,
     max_salts: int = 2**31 - 1,
+    counted_on: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both tables, and keys on which they can meet without any key of `facts` overloading a task.
 
     `lookup` has about `fan_out` rows per key at most. Hot keys are spread as `deal_salts` describes.
-    `facts` is evaluated twice: materialize it first if it is costly.
+    They are counted on `facts`; if that is costly, materialize it or name a stored superset as `counted_on`.
     """
     keys = list(keys)
-    hot = hot_keys(facts, keys, max(1, rows_per_task(facts.sparkSession) // fan_out))
+    limit = max(1, rows_per_task(facts.sparkSession) // fan_out)
+    hot = hot_keys(facts if counted_on is None else counted_on, keys, limit)
     if hot is None:
         return facts, lookup, keys
     dealt, copied = deal_salts(facts, lookup, hot, spread_by, max_salts)
@@ -125,7 +127,9 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     fan_out: int = 1,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` as `with_salts` describes."""
-    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out, salt_limit(facts.sparkSession))
+    max_salts = salt_limit(facts.sparkSession)
+    facts, lookup, salted_keys = with_salts(facts, lookup, keys, spread_by, fan_out, max_salts, counted_on)
     return facts.join(lookup, salted_keys, how).drop("_salt")
