@@ -123,17 +123,10 @@ def index_dates(bars: DataFrame) -> DataFrame:
     return pairs.withColumn("dates_for_index", F.count("*").over(Window.partitionBy("time_idx")))
 
 
-def date_forecasts(forecasts: DataFrame, bars: DataFrame, per_series: bool = True) -> DataFrame:
-    """Add the `trade_date` of each forecast's `time_idx`, null if there is no such bar.
-
-    With `per_series=False` the position alone is matched, which repeats a forecast under every date
-    that any ticker has at that position. The two agree only if all series have the same dates.
-    """
-    if per_series:
-        dates = with_time_index(bars).select("ticker", "time_idx", "trade_date")
-        return salted_join(forecasts, dates, ["ticker", "time_idx"], "left", spread_by=forecasts.columns)
-    dates = index_dates(bars).select("time_idx", "trade_date")
-    return salted_join(forecasts, dates, ["time_idx"], "left", spread_by=forecasts.columns, fan_out=LONG_SERIES)
+def date_forecasts(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the `trade_date` of each forecast's `time_idx` in its own ticker's bars, null if there is no such bar."""
+    dates = with_time_index(bars).select("ticker", "time_idx", "trade_date")
+    return salted_join(forecasts, dates, ["ticker", "time_idx"], "left", spread_by=forecasts.columns)
 
 
 def series_boundaries(bars: DataFrame, cutoff: date) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Small reshaping steps for stacking per-ticker frames into a panel and cleaning its columns."""
+"""Small steps for cleaning the columns of a panel."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +8,6 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import is_missing
 
 
-def stack_series(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Tag each ticker's frame with its name and stack them; a column that a frame lacks is null there."""
-    tagged = (frame.withColumn("ticker", F.lit(ticker)) for ticker, frame in frames.items())
-    return reduce(lambda panel, frame: panel.unionByName(frame, allowMissingColumns=True), tagged)
-
-
-def normalize_names(df: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Lower-case the column names, then apply `rename`."""
-    return df.toDF(*[name.lower() for name in df.columns]).withColumnsRenamed(dict(rename or {}))
-
-
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop `columns`, failing on an unknown name, which `DataFrame.drop` would ignore."""
     unknown = [name for name in columns if name not in df.columns]

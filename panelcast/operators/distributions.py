@@ -5,11 +5,9 @@ number the range of a double bounds. The histogram shows which few bins can hold
 second scan orders only their values.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ SKETCH_ACCURACY = 1000
 _BINS_PER_E_FOLD = 128
 _LARGEST_LOG = 710
 _BIN = ["column_idx", "bin"]
-_MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "high_a", "low_b", "high_b")
 
 
 def _binned_values(df: DataFrame, columns: Sequence[str], decimals: int, *carried: Column) -> DataFrame:
@@ -130,44 +127,27 @@ def distribution_drift(df: DataFrame, columns: Sequence[str], is_after: Column,
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each pair of columns over the rows where both are finite.
 
-    Each Arrow batch yields centred moments, which Spark pools (Chan, Golub and LeVeque, 1979).
+    Rows are turned into pairs and aggregated again within one generated stage, so only moments are shuffled.
     """
-    pair = ["feature_a", "feature_b"]
-
-    def moments(a: np.ndarray, b: np.ndarray) -> dict:
-        off_a, off_b = a - a.mean(), b - b.mean()
-        values = (a.mean(), b.mean(), off_a @ off_a, off_b @ off_b, off_a @ off_b, a.min(), a.max(), b.min(), b.max())
-        return {"rows": len(a), **dict(zip(_MOMENTS, values))}
-
-    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
-            finite = {name: np.isfinite(column) for name, column in values.items()}
-            rows = [
-                {"feature_a": a, "feature_b": b, **moments(values[a][both], values[b][both])}
-                for a, b in combinations(sorted(columns), 2)
-                if (both := finite[a] & finite[b]).any()
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    schema = "feature_a string, feature_b string, rows bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
-    parts = materialize(df.select([F.col(name).cast("double") for name in columns]).mapInArrow(batch_moments, schema))
-    pooled_means = [F.expr(f"sum(rows * mean_{side}) / sum(rows) AS pooled_{side}") for side in "ab"]
-    means = parts.groupBy(*pair).agg(*pooled_means)
-    correlation = """
-        if(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
-           try_divide(sum(products + rows * (mean_a - pooled_a) * (mean_b - pooled_b)),
-                      sqrt(sum(squares_a + rows * pow(mean_a - pooled_a, 2)))
-                      * sqrt(sum(squares_b + rows * pow(mean_b - pooled_b, 2)))),
-           NULL)"""
-    pooled = (
-        parts.join(F.broadcast(means), pair)
-        .groupBy(*pair)
-        .agg(F.sum("rows").alias("observations"), F.expr(correlation).alias("correlation"))
+    names = sorted(columns)
+    every_pair = list(combinations(range(len(names)), 2))
+    pairs = F.inline(F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("second")) for a, b in every_pair]))
+    values = df.select(F.array(*[F.col(name).cast("double") for name in names]).alias("values"))
+    a, b = F.col("values")[F.col("first")], F.col("values")[F.col("second")]
+    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    measured = (
+        values.select("values", pairs)
+        .where(is_finite(a) & is_finite(b))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("observations"), correlation.alias("correlation"))
+    )
+    return df.sparkSession.range(1).select(pairs).join(measured, ["first", "second"], "left").select(
+        F.lit(names)[F.col("first")].alias("feature_a"),
+        F.lit(names)[F.col("second")].alias("feature_b"),
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        "correlation",
     )
-    every_pair = pa.Table.from_pylist([dict(zip(pair, names)) for names in combinations(sorted(columns), 2)])
-    return df.sparkSession.createDataFrame(every_pair).join(pooled, pair, "left").na.fill(0, ["observations"])
 
 
 def daily_rank_correlations(rows: DataFrame, columns: Sequence[str], outcome: str, decimals: int = 8) -> DataFrame:

@@ -12,7 +12,7 @@ from panelcast.functions.errors import absolute_percentage_error, pinball_loss
 from panelcast.functions.timestamps import local_midnight_text, parse_zoned_time, to_naive_utc, utc_date
 from panelcast.operators import indicators
 from panelcast.operators.calendar import date_forecasts, index_dates, series_boundaries
-from panelcast.operators.columns import drop_columns, fill_missing, normalize_names, stack_series
+from panelcast.operators.columns import drop_columns, fill_missing
 from panelcast.operators.evaluation import (
     match_actuals,
     needed_actuals,
@@ -77,12 +77,10 @@ def test_a_constant_series_has_no_convergence_and_no_band_width(spark):
     assert (found.boll_ub == found.boll).sum() == 2999
 
 
-def test_dating_by_position_alone_repeats_forecasts(spark):
+def test_forecasts_are_dated_by_their_own_series(spark):
     bars = series(spark, [1] * 4).union(series(spark, [1] * 2, "B", first=2))
     forecasts = spark.createDataFrame([("A", 1), ("B", 9)], "ticker string, time_idx bigint")
-    dated = [date_forecasts(forecasts, bars, per_series).select("ticker", "trade_date") for per_series in (True, False)]
-    assert sorted(dated[0].collect()) == [("A", DAYS[1]), ("B", None)]
-    assert sorted(dated[1].collect()) == [("A", DAYS[1]), ("A", DAYS[3]), ("B", None)]
+    assert sorted(date_forecasts(forecasts, bars).select("ticker", "trade_date").collect()) == [("A", DAYS[1]), ("B", None)]
     assert index_dates(bars).count() == 6
     assert sorted(series_boundaries(bars, DAYS[2]).select("ticker", "boundary_idx").collect()) == [("A", 2), ("B", 0)]
 
@@ -160,14 +158,11 @@ def test_local_midnight_in_other_zones(spark):
     ]
 
 
-def test_stacking_and_cleaning_frames(spark):
-    frames = {
-        "A": spark.createDataFrame([(None,), (nan,), (inf,), (-inf,)], "Close double"),
-        "B": spark.createDataFrame([(2.0, 1.5)], "`Stock Splits` double, Close double"),
-    }
-    panel = normalize_names(stack_series(frames), {"close": "close_price"})
+def test_cleaning_columns(spark):
+    closes = [None, nan, inf, -inf, 1.5]
+    panel = spark.createDataFrame([(close, 2.0) for close in closes], "close_price double, `stock splits` double")
     cleaned = fill_missing(drop_columns(panel, ["stock splits"]), ["close_price"])
-    assert cleaned.collect() == [(0, "A"), (0, "A"), (0, "A"), (-inf, "A"), (1.5, "B")]
+    assert cleaned.collect() == [(0,), (0,), (0,), (-inf,), (1.5,)]
     with pytest.raises(ValueError, match="dividends"):
         drop_columns(panel, ["dividends"])
 
