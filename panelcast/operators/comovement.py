@@ -27,11 +27,11 @@ _VECTOR_DECIMALS = 11
 _CLUSTER_ATTEMPTS = 10
 
 _PEER_SCHEMA = "ticker string, peer_rank int, peer string, correlation double"
-_MAX_CELLS = 4096
 _SMALLEST_TILE = 64
 _TICKERS_PER_STEP = 1024
-_TICKERS_FITTED_PER_CELL = 256
-_AUDITED_TICKERS = 400
+# The cells need not be a settled clustering: how good they are is measured, and the search widened to match.
+_CELL_REFINEMENTS = 5
+_AUDITED_TICKERS_PER_CELL = 20
 _AUDIT_PASS_SHARE = 0.995
 
 
@@ -91,22 +91,23 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.groupBy("vector").agg(F.count("*").alias("copies")))
 
 
-def _kmeans(vectors: DataFrame, distinct: DataFrame, clusters: int, **settings) -> tuple[DataFrame, np.ndarray]:
+def _kmeans(vectors: DataFrame, distinct: DataFrame, clusters: int, **settings) -> tuple[DataFrame, np.ndarray, int]:
     """Fit centres on at least `clusters` of `_distinct_vectors`. Returns `vectors` with the `cluster_id`
-    of the nearest centre, and the centres."""
+    of the nearest centre, the centres, and the number of passes made."""
     if clusters == 1:
-        return vectors.withColumn("cluster_id", F.lit(0)), np.array([distinct.first().vector])
+        return vectors.withColumn("cluster_id", F.lit(0)), np.array([distinct.first().vector]), 0
     features = array_to_vector("vector").alias("features")
     kmeans = KMeans(k=clusters, weightCol="copies", predictionCol="cluster_id", **settings)
     model = kmeans.fit(distinct.select(features, "copies"))
-    return model.transform(vectors.select("*", features)).drop("features"), np.array(model.clusterCenters())
+    assigned = model.transform(vectors.select("*", features)).drop("features")
+    return assigned, np.array(model.clusterCenters()), model.summary.numIter
 
 
-def cluster_vectors(vectors: DataFrame, clusters: int = 8) -> tuple[DataFrame, DataFrame]:
+def cluster_vectors(vectors: DataFrame, clusters: int = 8, max_passes: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Group unit vectors by k-means. Returns each ticker's group and distance, and each group's `mean`.
 
     With fewer distinct vectors than `clusters`, each is a group. A fit that leaves a group empty is
-    repeated from other seeds.
+    repeated from other seeds; one that has not settled after `max_passes` fails.
     """
     distinct = _distinct_vectors(vectors)
     clusters = min(clusters, distinct.count())
@@ -117,7 +118,9 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8) -> tuple[DataFrame, D
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     for seed in range(SEED, SEED + _CLUSTER_ATTEMPTS):
         # Each seeding step finds a new vector, however close together they lie; MLlib fails if it finds too few.
-        assigned, _ = _kmeans(vectors, distinct, clusters, seed=seed, initSteps=clusters, maxIter=100)
+        assigned, _, passes = _kmeans(vectors, distinct, clusters, seed=seed, initSteps=clusters, maxIter=max_passes + 1)
+        if passes > max_passes:
+            raise RuntimeError(f"k-means did not converge in {max_passes} passes")
         cells = assigned.select("cluster_id", F.posexplode("vector").alias("lag", "value"))
         averaged = cells.groupBy("cluster_id", "lag").agg(F.avg("value").alias("mean"))
         means = materialize(pack_series(averaged, ["mean"], keys=["cluster_id"], order="lag").drop("lag"))
@@ -138,34 +141,33 @@ class _TileIndex:
     tickers: np.ndarray
     tiles: np.ndarray
 
-    def _route(self, cells: np.ndarray, spin: int, first_tiles: np.ndarray, tiles: int, tickers: int) -> list[int]:
-        route, met = [], 0
-        for cell in cells:
-            for step in range(self.tiles[cell]):
-                if len(route) >= tiles and met >= tickers:
-                    return route
-                route.append(first_tiles[cell] + (spin + step) % self.tiles[cell])
-                met += self.tickers[cell] // self.tiles[cell]
-        return route
+    def _routes(self, filed: pa.RecordBatch, tiles: int, tickers: int) -> pa.Array:
+        remoteness = -to_matrix(filed["vector"]) @ self.centres.T
+        remoteness[np.arange(filed.num_rows), filed["cell"].to_numpy()] = -np.inf
+        # Every cell has a tile and a ticker, so no route passes more cells than this.
+        reach = min(max(tiles, tickers), len(self.centres))
+        near = np.argpartition(remoteness, reach - 1, axis=1)[:, :reach]
+        cells = np.take_along_axis(near, np.take_along_axis(remoteness, near, 1).argsort(axis=1), 1)
+        offered, per_tile = self.tiles[cells], (self.tickers // self.tiles)[cells]
+        tiles_lacking = tiles - (offered.cumsum(axis=1) - offered)
+        tickers_lacking = tickers - ((offered * per_tile).cumsum(axis=1) - offered * per_tile)
+        taken = np.clip(np.maximum(tiles_lacking, -(-tickers_lacking // per_tile)), 0, offered)
+        cell, spin = np.repeat(cells, taken.ravel()), np.repeat(filed["spin"].to_numpy(), taken.sum(axis=1))
+        step = np.arange(len(cell)) - np.repeat(taken.cumsum() - taken.ravel(), taken.ravel())
+        route = (np.cumsum(self.tiles) - self.tiles)[cell] + (spin + step) % self.tiles[cell]
+        return pa.ListArray.from_arrays(np.append(0, taken.sum(axis=1).cumsum()), route)
 
     def visits(self, filed: DataFrame, tiles: int, tickers: int = 1) -> DataFrame:
         """One row per ticker and `tile` that it visits, by `visit` from 0: its own, then ever farther ones.
 
         It visits at least so many `tiles`, and enough of them to meet so many `tickers`.
         """
-        first_tiles = np.cumsum(self.tiles) - self.tiles
 
         def with_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, _TICKERS_PER_STEP):
                     part = batch.slice(start, _TICKERS_PER_STEP)
-                    remoteness = -to_matrix(part["vector"]) @ self.centres.T
-                    remoteness[np.arange(part.num_rows), part["cell"].to_numpy()] = -np.inf
-                    routes = [
-                        self._route(cells, spin, first_tiles, tiles, tickers)
-                        for cells, spin in zip(np.argsort(remoteness, axis=1), part["spin"].to_pylist())
-                    ]
-                    yield part.select(["ticker", "vector"]).append_column("route", pa.array(routes))
+                    yield part.select(["ticker", "vector"]).append_column("route", self._routes(part, tiles, tickers))
 
         routed = filed.mapInArrow(with_routes, "ticker string, vector array<double>, route array<bigint>")
         return routed.select("ticker", "vector", F.posexplode("route").alias("visit", "tile"))
@@ -173,10 +175,9 @@ class _TileIndex:
 
 def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFrame]:
     """The index, and the vectors with their `cell` and the `spin` that picks their tile in it."""
-    cells = min(_MAX_CELLS, math.isqrt(tickers))
-    share = min(1.0, cells * _TICKERS_FITTED_PER_CELL / tickers)
-    fitted = _distinct_vectors(vectors.sample(fraction=share, seed=SEED))
-    assigned, centres = _kmeans(vectors, fitted, min(cells, fitted.count()), seed=SEED, initMode="random", maxIter=5)
+    distinct = _distinct_vectors(vectors)
+    cells = min(math.isqrt(tickers), distinct.count())
+    assigned, centres, _ = _kmeans(vectors, distinct, cells, seed=SEED, initMode="random", maxIter=_CELL_REFINEMENTS)
     filed = materialize(assigned.withColumn("spin", F.pmod(F.xxhash64("ticker"), F.lit(2**31))))
     sizes = dict(filed.groupBy("cluster_id").count().collect())
     used = sorted(sizes)
@@ -224,16 +225,16 @@ def _visits_needed(audit: DataFrame, peers: int, tolerance: float) -> int:
 def nearest_peers(vectors: DataFrame, peers: int = 5, tolerance: float = 0.05) -> DataFrame:
     """Each ticker's most correlated peers, nearly all within `tolerance` of the true ones.
 
-    Tickers search only the tiles nearest to them (an inverted-file index). How many tiles that takes
-    depends on the data, so it is measured: a fixed number of tickers first search every tile, at a
-    cost linear in the universe. Reported correlations are exact.
+    Tickers search only the tiles nearest to them (an inverted-file index, fitted on all N of them, with √N cells).
+    How many tiles that takes depends on the data, so it is measured: a multiple of √N tickers first search every
+    tile, which costs no more than building the index. Reported correlations are exact.
     """
     tickers = vectors.count()
     if tickers < 2:
         return vectors.sparkSession.createDataFrame([], _PEER_SCHEMA)
     index, filed = _build_index(vectors, tickers)
     residents = materialize(index.visits(filed, tiles=1).drop("visit"))
-    audited = filed.orderBy("spin", "ticker").limit(_AUDITED_TICKERS).repartition("ticker")
+    audited = filed.where(F.col("spin") < 2**31 * _AUDITED_TICKERS_PER_CELL / math.sqrt(tickers))
     audit = materialize(_best_in_tiles(index.visits(audited, index.tiles.sum()), residents, peers))
     visits = index.visits(filed, _visits_needed(audit, peers, tolerance), tickers=peers + 1)
     return _top_peers(_best_in_tiles(visits, residents, peers), peers)

@@ -109,6 +109,11 @@ def test_clusters_among_many_copies(spark, tickers, copies):
     assert_settled_clusters(cluster_vectors(unit_vectors(as_rows(spark, returns)))[0].toPandas(), returns)
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge in 1 passes"):
+        cluster_vectors(unit_vectors(as_rows(spark, sector_returns(400, 400, 0))), max_passes=1)
+
+
 def test_peers(spark, data_dir):
     assert_good_peers(market.correlated_peers_approx(spark, data_dir).toPandas(), last_year(data_dir))
 
