@@ -1,21 +1,23 @@
 """The whole way from raw bars to a ranking of tickers, as one restartable job."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.defaults import CUTOFF, TOP_TICKERS
+from panelcast.defaults import CUTOFF, HISTORY_END, HISTORY_START, TOP_TICKERS
 from panelcast.models.forecaster import Forecaster, train_before
 from panelcast.models.inputs import COVARIATES
-from panelcast.operators.bars import require_session
+from panelcast.operators.bars import BAR_KEY, require_session
 from panelcast.operators.evaluation import rank_by_trend, same_day_scores, summarize_forecasts
 from panelcast.operators.series import Period
-from panelcast.plans.features import feature_stage, read_features
-from panelcast.plans.inputs import load_point_forecasts
+from panelcast.plans.features import FEATURE_TABLE_SCHEMA, compute_features
+from panelcast.plans.inputs import bars_path, load_point_forecasts
 from panelcast.plans.prediction import write_median_forecasts
 from panelcast.sources.csv_files import read_csv, write_report_csv
 from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
+from panelcast.sources.tables import write_table
 
 __all__ = ["forecast_and_rank"]
 
@@ -25,36 +27,57 @@ _RANKING_SCHEMA = (
 )
 
 
+def yearly_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet table that the first stage wrote under `folder`, partitioned by `trade_year`."""
+    return spark.read.schema(f"{FEATURE_TABLE_SCHEMA}, trade_year int").parquet(subfolder(folder, "features", "by_year"))
+
+
+def actual_closes(features: DataFrame, cutoff: date) -> DataFrame:
+    """All that evaluation reads of the `yearly_features`: three columns of the years from the cutoff on."""
+    late = (F.col("trade_year") >= cutoff.year) & (F.col("trade_date") >= cutoff)
+    return features.where(late).select(*BAR_KEY, "close_price")
+
+
 def forecast_and_rank(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = CUTOFF,
     model_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
+    start: date = HISTORY_START,
+    end: date = HISTORY_END,
 ) -> DataFrame:
     """Go from raw bars to tickers ranked by predicted trend: `features`, `model`, `prediction`, `evaluation`.
 
-    Each stage reads what the one before it wrote. A restart skips the stages that finished and redoes
-    one that did not. The model learns from bars before the cutoff and sees none from a forecast's
-    origin on; `model_dir` names an already trained one to use instead. The last stage writes the
-    ranking and its top ten as one CSV file each.
+    The bars are those of `tickers` from `start` up to `end`. Each stage reads what the one before it wrote.
+    A restart skips the stages that finished and redoes one that did not; it fails if the inputs have changed.
+    The model learns from bars before the cutoff and sees none from a forecast's origin on; `model_dir` names an
+    already trained one to use instead. The last stage writes the ranking and its top ten as one CSV file each.
     """
-    folder = resumable_folder(spark, output_dir, "ranking", data_dir, cutoff, model_dir)
-    features = read_features(spark, feature_stage(spark, data_dir, folder))
+    inputs = [bars_path(data_dir), model_dir] if model_dir else [bars_path(data_dir)]
+    folder = resumable_folder(spark, output_dir, "ranking", cutoff, tickers, start, end, inputs=inputs)
+
+    def build_features(stage: str) -> None:
+        rows = compute_features(spark, data_dir, tickers, start, end).withColumn("trade_year", F.year("trade_date"))
+        write_table(rows.hint("rebalance", "trade_year"), stage, "by_year", ["trade_year"])
 
     def train(stage: str) -> None:
-        train_before(require_session(materialize(features), cutoff), cutoff, stage, COVARIATES)
+        require_session(actual_closes(features, cutoff), cutoff)
+        train_before(features.where(F.col("trade_year") <= cutoff.year), cutoff, stage, COVARIATES)
 
     def predict(stage: str) -> None:
         write_median_forecasts(Forecaster.load(spark, model).forecast(features, Period(origin_from=cutoff)), stage)
 
     def evaluate(stage: str) -> None:
         forecasts = materialize(load_point_forecasts(spark, data_dir, subfolder(folder, "prediction", "forecasts")))
-        scored = same_day_scores(forecasts, features.where(F.col("trade_date") >= cutoff))
+        scored = same_day_scores(forecasts, actual_closes(features, cutoff))
         ranking = rank_by_trend(summarize_forecasts(scored)).drop("run_id")
         write_report_csv(ranking, stage, "summary", ["trend_rank"])
         write_report_csv(ranking.where(F.col("trend_rank") <= TOP_TICKERS), stage, "top_tickers", ["trend_rank"])
 
+    run_stage(spark, subfolder(folder, "features"), build_features)
+    features = yearly_features(spark, folder)
     model = model_dir or run_stage(spark, subfolder(folder, "model"), train)
     run_stage(spark, subfolder(folder, "prediction"), predict)
     run_stage(spark, subfolder(folder, "evaluation"), evaluate)

@@ -18,9 +18,9 @@ from panelcast.operators.bars import (
 )
 from panelcast.operators.columns import drop_columns, fill_missing
 from panelcast.operators.skew import on_all_cores
-from panelcast.plans.inputs import load_bars
+from panelcast.plans.inputs import bars_path, load_bars
 from panelcast.sources.downloads import LINE_KEY, REJECTED_SCHEMA, audit_files, split_lines
-from panelcast.sources.folders import output_folder, subfolder
+from panelcast.sources.folders import output_folder, resumable_folder, subfolder
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import QUOTE_SCHEMA, SCHEMAS, read_table, write_table
 
@@ -106,10 +106,12 @@ def merge_bar_updates(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert the feed's new and corrected bars into `merged_bars`, which the downloads seed on first use.
 
     `outcome` tells whether the feed inserted a bar, replaced it or kept it. The merge is atomic, writes
-    only the changed rows and may be repeated. Unusable updates go to `rejected_updates`.
+    only the changed rows and may be repeated, but fails if the downloads have changed since they seeded the
+    table. Unusable updates go to `rejected_updates`.
     """
     folder = output_folder(spark, output_dir)
     table = KeyedTable(spark, subfolder(folder, "merged_bars"), _MERGED_SCHEMA, BAR_KEY, newest_by=["update_id"])
+    resumable_folder(spark, table.path, inputs=[bars_path(data_dir)])
     if not table.exists():
         seed = load_bars(spark, data_dir)
         table.replace(seed.selectExpr(*BAR_KEY, *QUOTES, "'kept' AS outcome", "bigint(NULL) AS update_id"))

@@ -35,6 +35,10 @@ def load_point_forecasts(spark: SparkSession, data_dir: str, forecast_csv: str |
     return with_forecast_day(read_forecast_csv(spark, forecast_csv)).withColumn("run_id", F.lit(0).cast("bigint"))
 
 
+def bars_path(data_dir: str) -> str:
+    return table_path(data_dir, "price_bars")
+
+
 def checkpoint_path(data_dir: str, checkpoint: str | None) -> str:
     """`checkpoint`, or the checkpoint table among the inputs."""
     return checkpoint or table_path(data_dir, "model_checkpoints")

@@ -3,9 +3,11 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's own success marker can be switched off, and a stage may hold several tables.
@@ -69,6 +71,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, location = _locate(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     return exists(spark, subfolder(folder, _DONE_MARKER))
 
@@ -92,12 +112,24 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def resumable_folder(spark: SparkSession, output_dir: str | None, *settings: object) -> str:
-    """The `output_folder` of a job that goes on from what it finds there, which must stem from the same `settings`."""
+def _fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of the files under `path`. Spark lists them; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def resumable_folder(spark: SparkSession, output_dir: str | None, *settings: object, inputs: Sequence[str] = ()) -> str:
+    """The `output_folder` of a job that goes on from what it finds there.
+
+    That must stem from the same `settings`, and no file under the paths `inputs` may have changed since.
+    """
     folder = output_folder(spark, output_dir)
-    marker = _SETTINGS_MARKER + hashlib.sha256("\n".join(map(str, settings)).encode()).hexdigest()[:16]
+    if output_dir is None:
+        return folder
+    identity = [*settings, *(_fingerprint(spark, path) for path in inputs)]
+    marker = _SETTINGS_MARKER + hashlib.sha256("\n".join(map(str, identity)).encode()).hexdigest()[:16]
     if any(name.startswith(_SETTINGS_MARKER) and name != marker for name in list_names(spark, folder)):
-        raise ValueError(f"{folder} holds the progress of another job, input folder or setting; use a new folder")
+        raise ValueError(f"{folder} holds the progress of another job, setting or state of the input; use a new folder")
     _touch(spark, subfolder(folder, marker))
     return folder
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.sources.folders import claim_output, subfolder
+from panelcast.sources.folders import claim_output, output_folder, subfolder
 
 QUOTE_SCHEMA = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 PREDICTION_SCHEMA = "pred_0 double, pred_1 double, pred_2 double, pred_3 double, pred_4 double"
@@ -33,6 +33,8 @@ SCHEMAS = {
     "model_checkpoints": (
         "epoch_no int, horizon int, quantile_level double, intercept double, lag_weights array<double>"
     ),
+    "network_checkpoints": "epoch_no int, matrix_name string, row_no int, weights array<double>",
+    "ticker_embeddings": "ticker string, epoch_no int, embedding array<double>",
 }
 
 
@@ -68,6 +70,11 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Compute a wide table once into the shared folder as Parquet, so that each reader takes only its columns."""
+    return write_table(df, output_folder(df.sparkSession, None), "table")
+
+
 def small_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str) -> DataFrame:
     """A one-partition DataFrame of values that are already in memory, such as fitted coefficients."""
     fields = StructType.fromDDL(schema)
