@@ -119,6 +119,12 @@ class SeriesBatch:
     def samples(self, period: Period = ALL_SAMPLES) -> Iterator["Samples"]:
         return Samples(self, self.origins(period)).in_batches(_SAMPLES_PER_CHUNK)
 
+    def samples_by_series(self, period: Period = ALL_SAMPLES) -> Iterator["Samples"]:
+        """All samples of one series at a time; the calendar bounds their number."""
+        origins = self.origins(period)
+        parts = np.split(origins, np.flatnonzero(np.diff(self.row[origins])) + 1)
+        return (Samples(self, part) for part in parts if len(part))
+
     def next_samples(self) -> "Samples":
         """For each series that is long enough, the sample whose origin is the bar still to come."""
         return Samples(self, (self.starts + self.lengths)[self.lengths >= CONTEXT])
@@ -151,5 +157,9 @@ class Samples:
         """The value at the last known bar."""
         return self.series[name][self.origins - 1]
 
+    def of_series(self, name: str) -> np.ndarray:
+        """A vector that belongs to the whole series."""
+        return to_matrix(self.series.batch[name])[self.series.row[self.origins - 1]]
+
     def tickers(self) -> pa.Array:
         return self.series.batch["ticker"].take(self.series.row[self.origins - 1])
