@@ -12,7 +12,7 @@ be replaced by the triangular factor of their returns, which has no more rows th
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LOOKBACK
-from panelcast.operators.bars import overlay_updates
+from panelcast.functions.timestamps import date_literal
 from panelcast.operators.returns import centred_histories, return_matrix, steady_spans, universe_series
 from panelcast.operators.series import to_lists, to_matrix
 from panelcast.operators.skew import compute_partitions, rows_per_task
@@ -191,37 +191,41 @@ def with_turbulence(panel: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     return panel.join(F.broadcast(market), "trade_date").select(*panel.columns, "turbulence")
 
 
-def _closes_since(bars: DataFrame, anchor: date) -> DataFrame:
-    """The closes after `anchor`, and each ticker's latest one up to it: all that later returns depend on."""
-    session = F.greatest("trade_date", F.lit(anchor))
-    return (
-        bars.groupBy("ticker", session.alias("session"))
-        .agg(F.max("trade_date").alias("trade_date"), F.max_by("close_price", "trade_date").alias("close_price"))
-        .drop("session")
-    )
+def with_previous_bar(bars: DataFrame) -> DataFrame:
+    """Add the date and close of the ticker's bar before, so that any range of dates holds all its own returns."""
+    previous = {"previous_date": "trade_date", "previous_close": "close_price"}
+    return bars.withColumns({name: F.lag(column).over(by_ticker()) for name, column in previous.items()})
+
+
+def session_activity(linked: DataFrame) -> DataFrame:
+    """Per date of bars `with_previous_bar`: the tickers that reported, and those that did so for the first time."""
+    first_bars = F.count_if(F.isnull("previous_date")).alias("first_bars")
+    return linked.groupBy("trade_date").agg(F.count("*").alias("tickers_reported"), first_bars)
 
 
-class TrailingMarket:
-    """Scores the sessions after a stored `history` again and again, reading only its last year each time."""
-
-    def __init__(self, history: DataFrame, lookback: int = LOOKBACK):
-        self._history, self._lookback = history, lookback
-        needed = 1 + lookback + WARM_UP_SCORES
-        latest = history.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(needed)
-        self._dates = sorted(row.trade_date for row in latest.collect())
-        self._recent = materialize(_closes_since(history, self._dates[0])) if len(self._dates) == needed else None
-
-    def index_with(self, updates: DataFrame) -> DataFrame:
-        """Rows that equal the `turbulence_index` of the updated history on every date after the stored ones."""
-        if self._recent is not None:
-            anchor, warm_up_dates = self._dates[0], self._dates[-WARM_UP_SCORES:]
-            closes = _closes_since(overlay_updates(self._recent, updates), anchor)
-            from_anchor = closes.withColumn("trade_date", F.greatest("trade_date", F.lit(anchor)))
-            index = materialize(turbulence_index(from_anchor, lookback=self._lookback))
-            if index.where(F.col("trade_date").isin(warm_up_dates) & (F.col("score") > 0)).count() == WARM_UP_SCORES:
-                return index
-        # The last year alone does not show that the warm-up is over.
-        return turbulence_index(overlay_updates(self._history, updates), lookback=self._lookback)
+def turbulence_from(
+    first: date, activity: DataFrame, bars_on: Callable[[DataFrame], DataFrame], lookback: int = LOOKBACK
+) -> DataFrame:
+    """The market's `tickers_reported`, `tickers_used` and `turbulence` from `first` on, from the year before it alone.
+
+    `activity` is the `session_activity` of all dates, and `bars_on` gives the linked bars of at least the given ones.
+    """
+    day, wanted = F.col("trade_date"), activity.where(F.col("trade_date") >= date_literal(first)).drop("first_bars")
+    needed = 1 + lookback + WARM_UP_SCORES
+    before = [row.trade_date for row in activity.where(day < date_literal(first)).orderBy(day.desc()).take(needed)]
+    if len(before) == needed:
+        anchor = date_literal(before[-1])
+        recent = bars_on(activity.where(day >= anchor)).where(day >= anchor)
+        carried = recent.where((day > anchor) & (F.col("previous_date") < anchor))
+        closes = recent.select("ticker", day, "close_price").union(carried.select("ticker", anchor, "previous_close"))
+        index = materialize(turbulence_index(closes, lookback=lookback))
+        if index.where(day.isin(before[:WARM_UP_SCORES]) & (F.col("score") > 0)).count() == WARM_UP_SCORES:
+            # Tickers without a recent bar leave the score as it is, but they count.
+            entered = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -lookback - 1)
+            counted = activity.select(day, F.sum("first_bars").over(entered).alias("tickers_used"))
+            return wanted.join(counted, "trade_date").join(index.select(day, "turbulence"), "trade_date")
+    # The last year alone does not show that the warm-up is over.
+    return wanted.join(turbulence_index(bars_on(activity), lookback=lookback).drop("score"), "trade_date")
 
 
 def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: float = RANK_TOLERANCE) -> DataFrame:

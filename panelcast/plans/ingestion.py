@@ -77,7 +77,7 @@ def audit_bar_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compact_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, subfolder(folder, "compact_bars"), _COMPACT_SCHEMA, BAR_KEY, partition_by=["trade_year"])
+    return KeyedTable(spark, subfolder(folder, "compact_bars"), _COMPACT_SCHEMA, BAR_KEY, partition_by="trade_year")
 
 
 def read_compact_bars(

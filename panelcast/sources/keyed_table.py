@@ -1,95 +1,115 @@
 """A Parquet table with one row per key that can be replaced or upserted atomically."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelcast.sources.folders import is_done, list_names, mark_done, subfolder
+from panelcast.sources.folders import is_done, list_names, mark_done, read_text, subfolder, write_text
 
-_VERSION_NAME = re.compile(r"\d+-(full|changes)")
+_VERSION_NAME = re.compile(r"version=(\d+)-(full|changes)")
+_LISTING = "_LIVE.json"
+
+# For each partition's folder name (empty if there are no partitions), the versions that hold its rows, oldest first.
+Listing = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered folders, each a full copy or a set of changed rows, written by one job at a time.
+    """Numbered folders, each with full partitions or with changed rows, written by one job at a time.
 
     A folder counts only once it is marked complete and is never touched again, so a stop in
-    mid-write leaves the previous state readable. An upsert writes just the changed rows; after
-    `max_change_sets` of them they are folded into a new full copy.
+    mid-write leaves the previous state readable. An upsert writes just the changed rows. A partition
+    that has had `max_change_sets` of them is folded into a new copy; the others stay where they are.
 
     Among rows with equal `keys` (never null) the one with the highest `newest_by` columns wins,
-    then the one written last. Repeating an upsert therefore changes nothing.
+    then the one written last. Repeating an upsert therefore changes nothing. `partition_by` names
+    an integer column that follows from the keys.
     """
 
     spark: SparkSession
     path: str
-    schema: str | StructType
+    schema: str
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     max_change_sets: int = 32
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
-
-    def read(self) -> DataFrame:
-        live = self._live_versions()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        full, *change_sets = (self._scan(name).withColumn("_version", F.lit(i)) for i, name in enumerate(live))
-        if not change_sets:
-            return full.drop("_version")
-        keys = list(self.keys)
-        rivals = changes = reduce(DataFrame.unionByName, change_sets)
-        if self.newest_by:
-            rivals = changes.unionByName(full.join(changes, keys, "left_semi"))
-        columns = full.drop("_version").columns
-        values = F.struct(*[name for name in columns if name not in keys])
-        winners = rivals.groupBy(*keys).agg(F.max_by(values, F.struct(*self.newest_by, "_version")).alias("row"))
-        untouched = full.join(changes, keys, "left_anti").select(*columns)
-        return untouched.unionByName(winners.select(*keys, "row.*"))
+        return self._latest() is not None
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some `partitions` of it without a look at the others."""
+        listing = self._listing()
+        if partitions is not None:
+            wanted = {f"{self.partition_by}={value}" for value in partitions}
+            listing = {part: versions for part, versions in listing.items() if part in wanted}
+        return self._merged(listing)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Returns them as stored."""
-        return self._write(rows, "full")
+        return self._write(rows, "full", {})
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, which hold each key once. Returns them as stored."""
-        live = self._live_versions()
-        stored = self._write(rows, "changes" if live else "full")
-        if len(live) >= self.max_change_sets:
-            self.replace(self.read())
+        stored = self._write(self._gathered(rows), "changes", self._listing())
+        listing = self._listing()
+        if crowded := {part: versions for part, versions in listing.items() if len(versions) > self.max_change_sets}:
+            others = {part: versions for part, versions in listing.items() if part not in crowded}
+            self._write(self._gathered(self._merged(crowded)), "full", others)
         return stored
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention job to remove."""
-        live = self._live_versions()
-        return [subfolder(self.path, name) for name in self._versions() if live and name < live[0]]
+        latest, live = self._latest() or "", {name for versions in self._listing().values() for name in versions}
+        return [subfolder(self.path, name) for name in self._versions() if name < latest and name not in live]
 
     def _versions(self) -> list[str]:
         return [name for name in list_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
 
-    def _live_versions(self) -> list[str]:
-        """The latest complete full copy and the complete change sets after it, oldest first."""
-        live = []
-        for name in reversed(self._versions()):
-            if is_done(self.spark, subfolder(self.path, name)):
-                live.insert(0, name)
-                if name.endswith("full"):
-                    break
-        return live
-
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(subfolder(self.path, name))
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((int(name.split("-")[0]) for name in self._versions()), default=0) + 1
-        name = f"{number:010d}-{kind}"
-        rows.write.partitionBy(*self.partition_by).parquet(subfolder(self.path, name))
-        mark_done(self.spark, subfolder(self.path, name))
-        return self._scan(name)
+    def _latest(self) -> str | None:
+        complete = (name for name in reversed(self._versions()) if is_done(self.spark, subfolder(self.path, name)))
+        return next(complete, None)
+
+    def _listing(self) -> Listing:
+        latest = self._latest()
+        return json.loads(read_text(self.spark, subfolder(self.path, latest, _LISTING))) if latest else {}
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _scan(self, folders: Sequence[tuple[str, str]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version string")
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*[subfolder(self.path, *folder) for folder in folders])
+
+    def _merged(self, listing: Listing) -> DataFrame:
+        full = self._scan([(versions[0], part) for part, versions in listing.items()])
+        if not (later := [(name, part) for part, versions in listing.items() for name in versions[1:]]):
+            return full.drop("version")
+        keys, columns = list(self.keys), full.drop("version").columns
+        rivals = changes = self._scan(later)
+        if self.newest_by:
+            rivals = changes.unionByName(full.join(changes, keys, "left_semi"))
+        values = F.struct(*[name for name in columns if name not in keys])
+        winners = rivals.groupBy(*keys).agg(F.max_by(values, F.struct(*self.newest_by, "version")).alias("row"))
+        untouched = full.join(changes, keys, "left_anti").select(*columns)
+        return untouched.unionByName(winners.select(*keys, "row.*"))
+
+    def _write(self, rows: DataFrame, kind: str, kept: Listing) -> DataFrame:
+        number = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._versions()), default=0) + 1
+        name = f"version={number:010d}-{kind}"
+        folder = subfolder(self.path, name)
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        parts = [part for part in list_names(self.spark, folder) if "=" in part] if self.partition_by else [""]
+        listing = kept | {part: [*kept.get(part, ()), name] for part in parts}
+        write_text(self.spark, subfolder(folder, _LISTING), json.dumps(listing))
+        mark_done(self.spark, folder)
+        return self._scan([(name, part) for part in parts]).drop("version")

@@ -1,10 +1,11 @@
 """Streams that keep indicators, turbulence, forecasts and forecast errors in step with the prices.
 
 A correction can reach back years and changes everything after it, so each batch recomputes what it
-touched from stored bars instead of rolling a per-ticker state forward.
+touched from stored bars instead of rolling a per-ticker state forward. That state is partitioned into
+ticker `buckets` and quarters, and a batch reads and writes only its own. A stream that lays the feed
+over the downloads fails if the downloads have changed since its first run.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -16,143 +17,157 @@ from panelcast.functions.errors import absolute_error, absolute_percentage_error
 from panelcast.functions.timestamps import date_literal
 from panelcast.models.lag_model import StoredModel
 from panelcast.models.scoring import median_predictions
-from panelcast.operators.bars import BAR_KEY, newest_bars, overlay_updates
+from panelcast.operators.bars import BAR_KEY, newest_bars
+from panelcast.operators.calendar import by_ticker
 from panelcast.operators.evaluation import with_forecast_day
 from panelcast.operators.indicators import INDICATOR_SCHEMA, latest_indicators
 from panelcast.operators.scaling import fit_target_scalers
 from panelcast.operators.skew import salted_join
-from panelcast.operators.turbulence import TrailingMarket
-from panelcast.plans.inputs import checkpoint_path, load_bars
-from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
+from panelcast.operators.turbulence import session_activity, turbulence_from, with_previous_bar
+from panelcast.plans.inputs import bars_path, checkpoint_path
+from panelcast.sources.folders import materialize, resumable_folder, subfolder
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.tables import PREDICTION_SCHEMA, read_table, write_table
-from panelcast.streaming.feeds import feed_bars_table
+from panelcast.sources.tables import PREDICTION_SCHEMA, read_table
 from panelcast.streaming.runner import catch_up, stream_table
+from panelcast.streaming.state import LiveBars, bucket_count, matching, stored_once, ticker_bucket, trade_quarter
 
 __all__ = ["stream_indicators", "stream_turbulence", "stream_next_forecast", "stream_forecast_errors"]
 
+_CLOSE_SCHEMA = "ticker string, trade_date date, close_price double"
+_ERROR_SCHEMA = "run_id bigint, ticker string, forecasts bigint, last_day date, mae double, mape double, bucket int"
 
-def _stored_once(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """`rows` as the stream's first run stored them, so that every later run builds on the same ones."""
-    spark = rows.sparkSession
-    path = run_stage(spark, subfolder(folder, name), lambda _: write_table(rows, folder, name))
-    return spark.read.schema(rows.schema).parquet(path)
 
-
-def _history(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]) -> DataFrame:
-    return _stored_once(load_bars(spark, data_dir).select(*BAR_KEY, *columns), folder, "history")
-
-
-def _follow_feed(
-    spark: SparkSession, data_dir: str, folder: str, on_change: Callable[[DataFrame, DataFrame], None]
-) -> None:
-    """Call `on_change` with each batch's bars and with the newest bars of the whole feed so far."""
-    feed = feed_bars_table(spark, folder)
-
-    def on_batch(updates: DataFrame, _: int) -> None:
-        changed = feed.upsert(newest_bars(updates, "update_id"))
-        on_change(changed, materialize(feed.read()))
-
-    catch_up(stream_table(spark, data_dir, "bar_updates", folder), folder, on_batch)
-
-
-def _of_tickers(rows: DataFrame, changed: DataFrame) -> DataFrame:
-    return rows.join(changed.select("ticker").distinct(), "ticker", "left_semi")
-
-
-def stream_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Keep `latest_indicators` current: the newest bar and indicators of each ticker that the feed has touched."""
-    folder = resumable_folder(spark, output_dir, "indicators", data_dir)
-    history = _history(spark, data_dir, folder, ["high_price", "low_price", "close_price"])
+    folder = resumable_folder(spark, output_dir, "indicators", inputs=[bars_path(data_dir)])
+    live = LiveBars(spark, data_dir, folder, ["high_price", "low_price", "close_price"], buckets)
     schema = f"ticker string, bars bigint, trade_date date, close_price double, {INDICATOR_SCHEMA}"
-    latest = KeyedTable(spark, subfolder(folder, "latest_indicators"), schema, ["ticker"])
-
-    def refresh(changed: DataFrame, feed: DataFrame) -> None:
-        latest.upsert(latest_indicators(_of_tickers(overlay_updates(history, feed), changed)))
-
-    _follow_feed(spark, data_dir, folder, refresh)
-    return latest.read()
+    latest = live.table("latest_indicators", schema, ["ticker"])
+    live.follow(lambda _, bars: latest.upsert(live.bucketed(latest_indicators(bars))))
+    return latest.read().drop("bucket")
 
 
 def stream_next_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    checkpoint: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep `next_forecasts` current: a stored model's five median closes after each updated ticker's newest bar.
 
     Unless the model brings its own, the scalers are fitted once on the downloaded bars; the feed does not move them.
     """
-    model = StoredModel.load(spark, checkpoint_path(data_dir, checkpoint))
-    folder = resumable_folder(spark, output_dir, "next forecast", data_dir, checkpoint)
-    history = _history(spark, data_dir, folder, ["close_price"])
+    checkpoint = checkpoint_path(data_dir, checkpoint)
+    model = StoredModel.load(spark, checkpoint)
+    folder = resumable_folder(spark, output_dir, "next forecast", inputs=[bars_path(data_dir), checkpoint])
+    live = LiveBars(spark, data_dir, folder, ["close_price"], buckets)
     if model.scalers is None:
-        model = replace(model, scalers=_stored_once(fit_target_scalers(history), folder, "target_scalers"))
-    schema = f"ticker string, last_date date, {PREDICTION_SCHEMA}"
-    forecasts = KeyedTable(spark, subfolder(folder, "next_forecasts"), schema, ["ticker"])
+        model = replace(model, scalers=stored_once(fit_target_scalers(live.history), folder, "target_scalers"))
+    forecasts = live.table("next_forecasts", f"ticker string, last_date date, {PREDICTION_SCHEMA}", ["ticker"])
 
-    def refresh(changed: DataFrame, feed: DataFrame) -> None:
-        bars = _of_tickers(overlay_updates(history, feed), changed)
-        forecasts.upsert(model.forecast_next(bars).select("ticker", "last_date", *median_predictions()))
+    def refresh(_: DataFrame, bars: DataFrame) -> None:
+        forecasts.upsert(live.bucketed(model.forecast_next(bars).select("ticker", "last_date", *median_predictions())))
 
-    _follow_feed(spark, data_dir, folder, refresh)
-    return forecasts.read()
+    live.follow(refresh)
+    return forecasts.read().drop("bucket")
 
 
 def stream_turbulence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback: int = LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback: int = LOOKBACK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep `session_turbulence` current for the sessions after the downloads, as the feed fills them in.
 
-    A ticker that has not reported yet counts as unchanged, and a late correction revises the dates after it.
+    A ticker that has not reported yet counts as unchanged. A batch scores the new sessions from its earliest
+    update on, and for that reads the year before them.
     """
-    folder = resumable_folder(spark, output_dir, "turbulence", data_dir, lookback)
-    market = TrailingMarket(_history(spark, data_dir, folder, ["close_price"]), lookback)
+    folder = resumable_folder(spark, output_dir, "turbulence", lookback, inputs=[bars_path(data_dir)])
+    live = LiveBars(spark, data_dir, folder, ["close_price"], buckets)
     last_day = read_table(spark, data_dir, "price_bars").agg(F.max("trade_date").alias("trade_date"))
-    is_new = F.col("trade_date") > date_literal(_stored_once(last_day, folder, "history_end").first()[0] or date.min)
-    schema = "trade_date date, tickers_reported bigint, tickers_used bigint, turbulence double"
-    sessions = KeyedTable(spark, subfolder(folder, "session_turbulence"), schema, ["trade_date"])
-
-    def refresh(changed: DataFrame, feed: DataFrame) -> None:
-        earliest = changed.agg(F.min("trade_date")).first()[0]
-        if earliest is not None:
-            affected = feed.where(is_new & (F.col("trade_date") >= earliest))
-            reported = affected.groupBy("trade_date").agg(F.count("*").alias("tickers_reported"))
-            sessions.upsert(reported.join(market.index_with(feed).drop("score"), "trade_date"))
-
-    _follow_feed(spark, data_dir, folder, refresh)
+    history_end = stored_once(last_day, folder, "history_end").first()[0] or date.min
+    linked_schema = f"{_CLOSE_SCHEMA}, previous_date date, previous_close double, quarter int"
+    linked = KeyedTable(spark, subfolder(folder, "linked_bars"), linked_schema, BAR_KEY, partition_by="quarter")
+
+    def by_date(name: str, columns: str) -> KeyedTable:
+        schema = f"trade_date date, tickers_reported bigint, {columns}"
+        return KeyedTable(spark, subfolder(folder, name), schema, ["trade_date"])
+
+    activity = by_date("session_activity", "first_bars bigint")
+    sessions = by_date("session_turbulence", "tickers_used bigint, turbulence double")
+
+    def store(bars: DataFrame) -> None:
+        written = linked.upsert(bars.withColumn("quarter", trade_quarter()))
+        activity.upsert(session_activity(linked.read(linked.partitions_of(written))))
+
+    def bars_on(dates: DataFrame) -> DataFrame:
+        return linked.read(linked.partitions_of(dates.withColumn("quarter", trade_quarter())))
+
+    def refresh(changed: DataFrame, bars: DataFrame) -> None:
+        # An update changes its own bar and the link of the next one.
+        marked = with_previous_bar(bars.join(changed.select(*BAR_KEY, "update_id"), list(BAR_KEY), "left"))
+        cause = F.coalesce("update_id", F.lag("update_id").over(by_ticker()))
+        store(marked.withColumn("update_id", cause).where("update_id IS NOT NULL").drop("update_id"))
+        first = changed.agg(F.greatest(F.min("trade_date"), date_literal(history_end) + 1)).first()[0]
+        sessions.upsert(turbulence_from(first, materialize(activity.read()), bars_on, lookback))
+
+    if not activity.exists():
+        store(with_previous_bar(live.history.drop("bucket")))
+    live.follow(refresh)
     return sessions.read()
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _pooled_errors(errors: DataFrame, *keys: str) -> DataFrame:
+    means = [(F.sum(F.col("forecasts") * F.col(name)) / F.sum("forecasts")).alias(name) for name in ("mae", "mape")]
+    return errors.groupBy(*keys).agg(F.sum("forecasts").alias("forecasts"), F.max("last_day").alias("last_day"), *means)
+
+
+def stream_forecast_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Keep `forecast_errors` current: each run's first-horizon error per ticker, as forecasts and prices arrive.
 
-    Either may come first, and a revised close replaces the earlier score. Both are stored, and each
-    batch scores again the tickers that it touched.
+    Either may come first, and a revised close replaces the earlier score. Both are stored by `cell`, a bucket in a
+    quarter. A batch scores again the tickers' quarters that it touched, then pools them with their other quarters.
     """
     folder = resumable_folder(spark, output_dir, "forecast errors", data_dir)
-    close_schema = "ticker string, trade_date date, bar_id bigint, close_price double"
-    closes = KeyedTable(spark, subfolder(folder, "closes"), close_schema, BAR_KEY, newest_by=["bar_id"])
-    forecast_log = subfolder(folder, "first_predictions")
-    error_schema = "run_id bigint, ticker string, forecasts bigint, last_day date, mae double, mape double"
-    errors = KeyedTable(spark, subfolder(folder, "forecast_errors"), error_schema, ["run_id", "ticker"])
-    copies, measures = F.col("copies"), {"mae": absolute_error, "mape": absolute_percentage_error}
-    means = [
-        (F.sum(copies * measure(F.col("pred_0"), F.col("close_price"))) / F.sum(copies)).alias(name)
-        for name, measure in measures.items()
-    ]
+    buckets = bucket_count(spark, data_dir, folder, buckets)
+    cell = (trade_quarter().cast("bigint") * buckets + ticker_bucket(buckets)).alias("cell")
+
+    def table(name: str, schema: str, keys: list[str], partition_by: str, *newest_by: str) -> KeyedTable:
+        return KeyedTable(spark, subfolder(folder, name), schema, keys, newest_by, partition_by)
+
+    closes = table("closes", f"{_CLOSE_SCHEMA}, bar_id bigint, cell bigint", [*BAR_KEY], "cell", "bar_id")
+    # Repeated forecasts all count, so their batch is part of the key: a replayed batch replaces its own rows.
+    forecast_key = ["batch_id", "run_id", *BAR_KEY, "pred_0"]
+    forecast_schema = "batch_id bigint, run_id bigint, ticker string, trade_date date, pred_0 double, forecasts bigint"
+    forecasts = table("first_predictions", f"{forecast_schema}, cell bigint", forecast_key, "cell")
+    quarters = table("quarter_errors", f"cell bigint, {_ERROR_SCHEMA}", ["run_id", "ticker", "cell"], "bucket")
+    errors = table("forecast_errors", _ERROR_SCHEMA, ["run_id", "ticker"], "bucket")
+    measures = {
+        "last_day": F.col("trade_date"),
+        "mae": absolute_error(F.col("pred_0"), F.col("close_price")),
+        "mape": absolute_percentage_error(F.col("pred_0"), F.col("close_price")),
+        "bucket": ticker_bucket(buckets),
+    }
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
-        new_closes = closes.upsert(newest_bars(arrivals).select(*BAR_KEY, "bar_id", "close_price"))
+        new_closes = closes.upsert(newest_bars(arrivals).select(*BAR_KEY, "close_price", "bar_id", cell))
         scorable = arrivals.where("trade_date IS NOT NULL AND pred_0 IS NOT NULL")
-        counted = scorable.groupBy("run_id", *BAR_KEY, "pred_0").agg(F.count("*").alias("copies"))
-        # Repeated forecasts all count and have no key, so a replayed batch rewrites its own folder instead.
-        new_forecasts = write_table(counted, forecast_log, f"batch_id={batch_id}")
-        forecasts = spark.read.schema(counted.schema).parquet(forecast_log)
-        touched = _of_tickers(closes.read(), new_closes.select("ticker").union(new_forecasts.select("ticker")))
-        errors.upsert(
-            salted_join(forecasts, touched, BAR_KEY, spread_by=["run_id", "pred_0"])
-            .groupBy("run_id", "ticker")
-            .agg(F.sum(copies).alias("forecasts"), F.max("trade_date").alias("last_day"), *means)
-        )
+        counted = scorable.withColumn("batch_id", F.lit(batch_id).cast("bigint")).groupBy(*forecast_key, cell)
+        new_forecasts = forecasts.upsert(counted.agg(F.count("*").alias("forecasts")))
+        changed = new_closes.select("ticker", "cell").union(new_forecasts.select("ticker", "cell"))
+        touched = closes.partitions_of(changed)
+        actuals = matching(closes.read(touched), changed, "ticker", "cell").drop("cell")
+        scored = salted_join(forecasts.read(touched), actuals, BAR_KEY, spread_by=["run_id", "pred_0"])
+        revised = quarters.upsert(_pooled_errors(scored.withColumns(measures), "run_id", "ticker", "cell", "bucket"))
+        of_revised = matching(quarters.read(quarters.partitions_of(revised)), revised, "run_id", "ticker")
+        errors.upsert(_pooled_errors(of_revised, "run_id", "ticker", "bucket"))
 
     prices = stream_table(spark, data_dir, "price_bars", folder)
     predictions = with_forecast_day(stream_table(spark, data_dir, "point_forecasts", folder))
@@ -160,4 +175,4 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
         predictions.select("run_id", *BAR_KEY, "pred_0"), allowMissingColumns=True
     )
     catch_up(arrivals, folder, on_batch)
-    return errors.read()
+    return errors.read().drop("bucket")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources.folders import is_folder, run_stage, subfolder
 from panelcast.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 
-# A backlog is divided into this many batches, or more if they would exceed the file limit.
-BATCHES = 3
-_MAX_FILES_PER_BATCH = 10_000
+BYTES_PER_BATCH_SETTING = "spark.panelcast.bytesPerBatch"
+_DEFAULT_BYTES_PER_CORE = 128 << 20
+_REPLAYED_FILES = 3
 
 
 def _replay_folder(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
@@ -18,7 +18,8 @@ def _replay_folder(spark: SparkSession, data_dir: str, name: str, folder: str) -
 
     def write(path: str) -> None:
         table = read_table(spark, data_dir, name)
-        table.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(table.count() / BATCHES)).parquet(path)
+        rows_per_file = math.ceil(table.count() / _REPLAYED_FILES)
+        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
 
     return run_stage(spark, subfolder(folder, "replay", name), write)
 
@@ -26,13 +27,14 @@ def _replay_folder(spark: SparkSession, data_dir: str, name: str, folder: str) -
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """An input table as a stream. A folder is watched for new files; a single file is replayed through `folder`."""
     path = table_path(data_dir, name)
-    if not is_folder(spark, path):
-        path = _replay_folder(spark, data_dir, name, folder)
-    files = len(read_parquet(spark, path, SCHEMAS[name]).inputFiles())
-    files_per_batch = min(max(1, files // BATCHES), _MAX_FILES_PER_BATCH)
+    schema = read_parquet(spark, path, SCHEMAS[name]).schema
+    if is_folder(spark, path):
+        default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        limit = {"maxBytesPerTrigger": spark.conf.get(BYTES_PER_BATCH_SETTING, str(default))}
+    else:
+        path, limit = _replay_folder(spark, data_dir, name, folder), {"maxFilesPerTrigger": 1}
     # By default Spark would ignore a file that lands with a modification time a week behind the newest.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 def catch_up(

@@ -7,7 +7,7 @@ import pandas as pd
 
 from panelcast.defaults import CONTEXT, HORIZON, LOOKBACK, QUANTILE_LEVELS
 from panelcast.plans.features_sql import BUILD_INDICATOR_TABLE
-from panelcast.plans.ingestion_sql import COMPACT_PRICE_BARS
+from panelcast.plans.ingestion_sql import COMPACT_PRICE_BARS, MERGE_BAR_UPDATES
 from tests.comparison import run_sql
 
 
@@ -47,6 +47,13 @@ def turbulence_of(bars: pd.DataFrame, lookback: int = LOOKBACK) -> tuple[pd.Data
 
 
 @cache
+def streamed_index(data_dir: str, lookback: int) -> pd.DataFrame:
+    merged = run_sql(MERGE_BAR_UPDATES, data_dir).to_pandas()
+    reported = merged.groupby("trade_date").size().rename("tickers_reported").reset_index()
+    index = reported.merge(turbulence_of(merged, lookback)[0].drop(columns="score"))
+    return index[index.trade_date > pd.read_parquet(f"{data_dir}/price_bars.parquet").trade_date.max()]
+
+
 def features_of(data_dir: str) -> pd.DataFrame:
     indicators = _in_series_order(BUILD_INDICATOR_TABLE, data_dir)
     return indicators.join(turbulence_of(indicators)[0].set_index("trade_date").turbulence, on="trade_date")

@@ -49,6 +49,18 @@ def test_many_upserts_are_folded_into_one_copy(table):
     assert all("-full/" in file for file in table.read().inputFiles())
 
 
+def test_only_a_partition_with_many_upserts_is_folded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], partition_by="sequence", max_change_sets=2)
+    upsert(table, ("quiet", 0, "seed"), ("busy", 1, "seed"))
+    quiet_files = table.read([0]).inputFiles()
+    upsert(table, ("busy", 1, "second"))
+    upsert(table, ("busy", 1, "third"))
+    assert table.read([0]).inputFiles() == quiet_files
+    assert all("-full/" in file for file in table.read([1]).inputFiles())
+    assert sorted(table.read().select("key", "value").collect()) == [("busy", "third"), ("quiet", "seed")]
+    assert table.read([2]).collect() == [] and len(table.superseded_folders()) == 2
+
+
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
 def test_a_stop_in_mid_write_leaves_the_earlier_table(table, write):
     upsert(table, ("a", 1, "old"))

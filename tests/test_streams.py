@@ -6,8 +6,11 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.catalog import JOBS
 from panelcast.sources import keyed_table
+from panelcast.streaming.runner import BYTES_PER_BATCH_SETTING
+from panelcast.streaming.state import ticker_bucket, trade_quarter
+from tests.brute_force import streamed_index
 from tests.comparison import assert_same_rows, run_sql, statement_of
-from tests.made_up_tables import made_up_rows, write_rows, write_tables
+from tests.made_up_tables import NOON, SESSIONS, made_up_rows, plain_bars, random_walk, write_rows, write_tables
 from tests.stops import file_times, stop_at_call
 
 STREAMED_TABLES = {
@@ -21,6 +24,13 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(spark):
+    spark.conf.set(BYTES_PER_BATCH_SETTING, "1")
+    yield
+    spark.conf.unset(BYTES_PER_BATCH_SETTING)
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
     tables, output = made_up_rows(), tmp_path / "output"
@@ -33,7 +43,7 @@ def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
             for part in parts:
                 write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, [rows[i] for i in order[part::3]])
 
-    # Each batch upserts into two tables; the stop falls on the second batch's last write.
+    # Each batch upserts into several tables; the stop falls between two of those writes.
     land(0, 1)
     with stop_at_call(keyed_table, "mark_done", 4), pytest.raises(StreamingQueryException):
         JOBS[job](spark, data_dir, output)
@@ -47,6 +57,40 @@ def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
     assert file_times(output) == written
 
 
+@pytest.mark.parametrize("job", ["stream_indicators", "stream_next_forecast", "stream_turbulence", "stream_forecast_errors"])
+def test_one_update_reads_and_writes_only_its_own_partitions(spark, tmp_path, job):
+    rng, output, day = np.random.default_rng(9), tmp_path / "output", SESSIONS[-1]
+    closes = {f"T{number}": random_walk(rng, SESSIONS[:-1]) for number in range(40)}
+    forecasts = [(1, ticker, 0, f"{origin} 00:00:00-05:00", *[50.0] * 5) for ticker in closes for origin in SESSIONS]
+    updates = [(number, ticker, day, *[51.0] * 4, 1, NOON) for number, ticker in enumerate(closes)]
+    for name, rows in (("price_bars", plain_bars(closes)), ("point_forecasts", forecasts), ("bar_updates", updates)):
+        write_rows(tmp_path / f"{name}.parquet" / "0.parquet", name, rows)
+    data_dir = write_tables(tmp_path, model_checkpoints=made_up_rows()["model_checkpoints"])
+    options = {"lookback": 5} if job == "stream_turbulence" else {}
+    JOBS[job](spark, data_dir, output, buckets=4, **options)
+
+    update = (10**6, "T7", day, *[60.0] * 4, 1)
+    name, row = ("price_bars", (*update, 0.0, 0.0, NOON)) if job == "stream_forecast_errors" else ("bar_updates", (*update, NOON))
+    write_rows(tmp_path / f"{name}.parquet" / "1.parquet", name, [row])
+    bucket, quarter = spark.sql(f"SELECT 'T7' AS ticker, DATE '{day}' AS trade_date").select(ticker_bucket(4), trade_quarter()).first()
+    own = {f"bucket={bucket}", f"quarter={quarter}", f"cell={4 * quarter + bucket}"}
+
+    def files_of_other_partitions() -> set:
+        files = (file for kind in ("bucket", "quarter", "cell") for file in output.rglob(f"{kind}=*/*.parquet"))
+        return {file for file in files if file.parent.name not in own}
+
+    # While they are overwritten with made-up bytes, any read of these files would fail.
+    others = {file: file.read_bytes() for file in files_of_other_partitions()}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    result = JOBS[job](spark, data_dir, output, **options)
+    assert len(others) > 5 and files_of_other_partitions() == set(others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = run_sql(statement_of(job), data_dir) if statement_of(job) else streamed_index(data_dir, **options)
+    assert_same_rows(result, expected)
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, small_dir, tmp_path):
     JOBS["stream_bar_upserts"](spark, small_dir, tmp_path)
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 3

@@ -10,11 +10,10 @@ from panelcast.operators.returns import rolling_covariances
 from panelcast.operators.turbulence import score_contributions, turbulence_index, turbulent_episodes
 from panelcast.plans import evaluation, market
 from panelcast.plans.evaluation_sql import PAIR_ERRORS
-from panelcast.plans.ingestion_sql import MERGE_BAR_UPDATES
 from panelcast.plans.inputs import load_bars, load_members
 from panelcast.plans.market_sql import ROLLING_COVARIANCE
 from panelcast.streaming.live import stream_turbulence
-from tests.brute_force import bars_of, turbulence_of
+from tests.brute_force import bars_of, streamed_index, turbulence_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up_tables import NOON, SESSIONS, plain_bars, random_walk, write_tables
 
@@ -104,13 +103,6 @@ def test_errors_by_regime(spark, data_dir):
     assert_same_rows(evaluation.error_by_turbulence_regime(spark, data_dir), expected)
 
 
-def streamed_index(data_dir: str, lookback: int) -> pd.DataFrame:
-    merged = run_sql(MERGE_BAR_UPDATES, data_dir).to_pandas()
-    reported = merged.groupby("trade_date").size().rename("tickers_reported").reset_index()
-    index = reported.merge(turbulence_of(merged, lookback)[0].drop(columns="score"))
-    return index[index.trade_date > pd.read_parquet(f"{data_dir}/price_bars.parquet").trade_date.max()]
-
-
 def test_stream_equals_the_index_of_the_merged_bars(spark, data_dir):
     assert_same_rows(stream_turbulence(spark, data_dir), streamed_index(data_dir, 252))
 
