@@ -13,15 +13,17 @@ from panelcast.plans import (
     indicators,
     ingestion,
     market,
+    network,
     panel,
     prediction,
     quantiles,
+    registered_runs,
     training,
 )
 from panelcast.streaming import feeds, live
 
 _PREPARING = (ingestion, panel, indicators, features, market, datasets)
-_FORECASTING = (training, holdout, prediction, evaluation, quantiles)
-AREAS = (end_to_end, *_PREPARING, *_FORECASTING, feeds, live)
+_FORECASTING = (training, holdout, prediction, network, evaluation, quantiles)
+AREAS = (end_to_end, registered_runs, *_PREPARING, *_FORECASTING, feeds, live)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(area, name) for area in AREAS for name in area.__all__}

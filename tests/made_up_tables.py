@@ -61,6 +61,13 @@ _TYPES = {
         "intercept": pa.float64(),
         "lag_weights": pa.list_(pa.float64()),
     },
+    "network_checkpoints": {
+        "epoch_no": pa.int32(),
+        "matrix_name": pa.string(),
+        "row_no": pa.int32(),
+        "weights": pa.list_(pa.float64()),
+    },
+    "ticker_embeddings": {"ticker": pa.string(), "epoch_no": pa.int32(), "embedding": pa.list_(pa.float64())},
 }
 
 _BROKEN_NUMBERS = (None, nan, inf, -inf, 0.0, -3.0)
@@ -222,6 +229,19 @@ def _quantile_forecasts(rng: np.random.Generator, closes: dict) -> list[tuple]:
     return _shuffled(rng, rows + rows[::7] + rows[9:10] * 400)
 
 
+def _network_checkpoints(rng: np.random.Generator) -> list[tuple]:
+    shapes = {"T": (200, 16), "W": (800, 17), "U": (800, 200), **dict.fromkeys("QKV", (200, 200)), "O": (7, 201)}
+    matrices = {name: rng.normal(0, shape[1] ** -0.5, shape).tolist() for name, shape in shapes.items()}
+    rows = [(5, name, number, row) for name, matrix in matrices.items() for number, row in enumerate(matrix)]
+    return _shuffled(rng, [*rows, (2, "T", 0, [1.0])])
+
+
+def _ticker_embeddings(rng: np.random.Generator, closes: dict) -> list[tuple]:
+    broken = {"FLAT": None, "PAUSED": [0.5] * 15, "GAPPY": [nan] * 16, "PENNY": [None] + [0.5] * 15}
+    rows = [(ticker, 5, broken.get(ticker, rng.normal(size=16).tolist())) for ticker in closes if ticker != "LATE"]
+    return [*rows, *rows[:2], ("LATE", 2, [0.5] * 16), ("late", 5, [0.5] * 16)]
+
+
 def made_up_rows() -> dict[str, list[tuple]]:
     rng = np.random.default_rng(7)
     closes = _closes(rng)
@@ -250,6 +270,8 @@ def made_up_rows() -> dict[str, list[tuple]]:
             (epoch, horizon, level, 0.3 * (level - 0.5), (recency + rng.normal(0, noise, CONTEXT)).tolist())
             for (epoch, noise), horizon, level in product(((0, 0.1), (3, 0.01), (8, 0.03)), range(5), QUANTILE_LEVELS)
         ],
+        "network_checkpoints": _network_checkpoints(rng),
+        "ticker_embeddings": _ticker_embeddings(rng, closes),
     }
 
 
