@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.indicators import indicator_table
 from panelcast.operators.ranking import running_totals, with_mean_ranks, with_previous
 from panelcast.operators.skew import ROWS_PER_TASK_SETTING, salted_join, with_salts
-from panelcast.plans import evaluation, indicators, ingestion, market
+from panelcast.plans import end_to_end, evaluation, indicators, ingestion, market
 from panelcast.plans.inputs import load_bars
 from tests.comparison import assert_same_rows
 
@@ -84,6 +84,18 @@ def test_evaluation_reads_only_recent_bars_and_trims_before_ranking(spark, small
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_the_ranking_evaluates_three_columns_of_the_late_years(spark, small_dir, tmp_path, plan_of):
+    end_to_end.forecast_and_rank(spark, small_dir, tmp_path)
+    plan = plan_of(end_to_end.actual_closes(end_to_end.yearly_features(spark, tmp_path), date(2023, 1, 3)))
+    (filters,) = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert ">= 2023" in filters and "ReadSchema: struct<trade_date:date,close_price:double,ticker:string>" in plan
+    assert {file.parent.name for file in tmp_path.rglob("*.csv")} == {"forecasts", "summary", "top_tickers"}
+
+
+def test_the_first_forecast_day_reaches_the_scan_however_early_it_is(spark, made_up_dir, plan_of):
+    assert "GreaterThanOrEqual(trade_date,000" in plan_of(evaluation.forecast_row_errors(spark, made_up_dir))
+
+
 def test_a_date_range_of_compact_bars_prunes_partitions(spark, small_dir, tmp_path, plan_of):
     ingestion.compact_price_bars(spark, small_dir, tmp_path)
     plan = plan_of(ingestion.read_compact_bars(spark, tmp_path, date(2022, 3, 1), date(2022, 4, 1)))

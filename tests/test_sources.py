@@ -134,6 +134,21 @@ def test_a_cutoff_without_bars_is_an_error(spark, small_dir, job):
         JOBS[job](spark, small_dir, cutoff=date(2023, 1, 1))
 
 
+@pytest.mark.parametrize("output", [(5, 0.5), (0, 0.6)], ids=["horizon", "level"])
+def test_a_checkpoint_with_a_row_for_another_output_is_refused(spark, tmp_path, output):
+    rows = [*made_up_rows()["model_checkpoints"], (8, *output, 0.0, [0.1] * 30)]
+    with pytest.raises(ValueError, match="exactly one row for each of the 35"):
+        prediction.predict_from_checkpoint(spark, write_tables(tmp_path, model_checkpoints=rows))
+
+
+@pytest.mark.parametrize("job", ["merge_bar_updates", "refresh_indicator_table", "stream_indicators", "fit_linear_quantile_model"])
+def test_a_job_does_not_go_on_after_the_downloads_have_changed(spark, tmp_path, job):
+    bars = made_up_rows()["price_bars"]
+    JOBS[job](spark, write_tables(tmp_path, price_bars=bars[:9], bar_updates=[]), tmp_path / "output")
+    with pytest.raises(ValueError, match="use a new folder"):
+        JOBS[job](spark, write_tables(tmp_path, price_bars=bars[:10]), tmp_path / "output")
+
+
 @pytest.mark.parametrize("weights", [None, [0.1] * 29, [nan] * 30, [None] * 30], ids=["absent", "short", "nan", "null"])
 @pytest.mark.parametrize(
     "job",

@@ -83,12 +83,12 @@ def test_one_update_reads_and_writes_only_its_own_partitions(spark, tmp_path, jo
     others = {file: file.read_bytes() for file in files_of_other_partitions()}
     for file in others:
         file.write_bytes(b"not Parquet")
-    result = JOBS[job](spark, data_dir, output, **options)
+    JOBS[job](spark, data_dir, output, **options)
     assert len(others) > 5 and files_of_other_partitions() == set(others)
     for file, content in others.items():
         file.write_bytes(content)
     expected = run_sql(statement_of(job), data_dir) if statement_of(job) else streamed_index(data_dir, **options)
-    assert_same_rows(result, expected)
+    assert_same_rows(JOBS[job](spark, data_dir, output, **options), expected)
 
 
 def test_a_single_file_is_replayed_in_several_batches(spark, small_dir, tmp_path):

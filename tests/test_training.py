@@ -6,20 +6,23 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.defaults import CONTEXT, CUTOFF, HISTORY_END, HORIZON, QUANTILE_LEVELS
+from panelcast.defaults import CONTEXT, CUTOFF, HISTORY_END, HORIZON, PREDICTIONS, QUANTILE_LEVELS
 from panelcast.models import quantile_regression
 from panelcast.models.epochs import until_stalled
-from panelcast.models.forecaster import Forecaster
-from panelcast.models.lag_model import StoredModel, scaled_series
+from panelcast.models.forecaster import RIDGE, Forecaster, ReturnModel, series_before
+from panelcast.models.inputs import COVARIATES
+from panelcast.models.lag_model import LagModel, StoredModel, scaled_series
+from panelcast.models.quantile_regression import QuantileFit
 from panelcast.models.scoring import ERROR_SUMS_SHAPE, by_horizon, measure_errors, validation_loss
 from panelcast.operators.series import ALL_SAMPLES, Period
-from panelcast.plans import end_to_end, holdout, prediction, training
+from panelcast.plans import end_to_end, evaluation, features, holdout, prediction, training
 from panelcast.plans.features import read_features
 from panelcast.plans.inputs import load_bars
 from tests.brute_force import bars_of, features_of, naive_loss, pinball, samples_of, with_scaled_close
 from tests.comparison import assert_same_rows
-from tests.made_up_tables import SESSIONS, made_up_rows, plain_bars, write_tables
+from tests.made_up_tables import SESSIONS, made_up_rows, plain_bars, random_walk, write_tables
 from tests.stops import Stop, file_times, stop_at_call
 
 
@@ -88,7 +91,7 @@ def test_a_planted_signal_is_learnt_and_credited_to_past_closes(spark, tmp_path)
     data_dir = write_tables(tmp_path, price_bars=plain_bars(closes))
     losses = dict(holdout.tune_forecaster(spark, data_dir).select("context_length", "loss").collect())
     assert max(losses[20], losses[30]) < 0.75 * min(losses[5], losses[10])
-    importance = holdout.covariate_importance(spark, data_dir, known_ahead=False).toPandas()
+    importance = holdout.covariate_importance(spark, data_dir).where("inputs = 'past_only'").toPandas()
     assert len(importance) == 15 * HORIZON
     assert importance.covariate[importance.importance_rank == 1].tolist() == ["close_price"] * HORIZON
     assert importance.importance[importance.covariate == "volume"].abs().max() < 0.01
@@ -130,7 +133,10 @@ def test_forecaster_training_resumes_and_publishes_its_best_epoch(spark, made_up
     assert file_times(tmp_path / "checkpoints" / "epoch_no=2") == finished
     assert_beats_the_last_close(history, made_up_dir)
     assert 21 <= history.epoch_no.nunique() <= 50
-    assert_same_rows(pd.read_parquet(tmp_path / "metric_history"), history)
+    stored = pd.read_parquet(tmp_path / "metric_history")
+    assert_same_rows(stored.drop(columns="is_published"), history)
+    validated = stored[stored.split == "validation"]
+    assert validated.loss[validated.is_published].tolist() == [validated.loss.min()]
     assert reloaded_loss(spark, tmp_path) == pytest.approx(history.loss[history.split == "validation"].min())
     unbroken = training.train_quantile_forecaster(spark, made_up_dir, features_dir=tmp_path / "features", max_epochs=6)
     assert_same_rows(unbroken, history[history.epoch_no < 6], rtol=1e-5)
@@ -146,12 +152,121 @@ def test_training_lowers_the_loss_on_the_sample_tables(spark, small_dir):
 def test_a_covariate_that_gives_the_target_away_matters_most(spark, made_up_dir):
     importance = holdout.covariate_importance(spark, made_up_dir).toPandas()
     assert set(importance.samples) == {(samples_of(bars_of(made_up_dir))[0].trade_date >= CUTOFF).sum()}
-    means = importance.groupby("covariate").importance.mean()
+    means = importance[importance.inputs == "known_ahead"].groupby("covariate").importance.mean()
     # These are linear in the closes, those of the predicted bars included.
     assert means.drop("close_price").idxmax() in ("macd", "close_30_sma", "close_60_sma")
     assert abs(means["volume"]) < 0.02
 
 
+def test_a_signal_planted_in_one_covariate_ranks_first(spark, tmp_path):
+    rng, rows = np.random.default_rng(10), []
+    for ticker in "ABCDEFGH":
+        signal = rng.normal(size=len(SESSIONS))
+        closes = 50 * np.exp((0.02 * np.roll(signal, 1) + rng.normal(0, 0.005, len(SESSIONS))).cumsum())
+        for row, volume in zip(plain_bars({ticker: dict(zip(SESSIONS, closes.tolist()))}), np.exp(10 + signal)):
+            rows.append((len(rows), *row[1:7], int(volume), *row[8:]))
+    importance = holdout.covariate_importance(spark, write_tables(tmp_path, price_bars=rows)).toPandas()
+    assert importance.inputs.value_counts().to_dict() == {"past_only": 15 * HORIZON, "known_ahead": 15 * HORIZON}
+    assert importance.query("inputs == 'past_only' and importance_rank == 1").covariate.tolist() == ["volume"] * HORIZON
+
+
+def test_the_loss_without_a_column_is_that_of_a_model_trained_without_it(spark, medium_dir):
+    importance = holdout.covariate_importance(spark, medium_dir).toPandas().sort_values("horizon")
+    table = features.compute_features(spark, medium_dir)
+    for left_out in ("close_30_sma", "rsi_30"):
+        covariates = [name for name in COVARIATES if name != left_out]
+        scalers, past = series_before(table, CUTOFF, covariates)
+        for inputs in ("past_only", "known_ahead"):
+            fit = QuantileFit(past, ReturnModel.blank(covariates=covariates, known_ahead=inputs == "known_ahead"), RIDGE)
+            fit.converge(holdout.IMPORTANCE_TOLERANCE)
+            sums = measure_errors(scalers.series(table, CUTOFF), {0: fit.model()}, Period(CUTOFF), CUTOFF)[0][:, 1]
+            reported = importance[(importance.inputs == inputs) & (importance.covariate == left_out)]
+            np.testing.assert_allclose(reported.loss_without, sums[:, 1] / sums[:, 0], rtol=0.01)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_dir):
+    with pytest.raises(RuntimeError, match="did not converge in 2 passes"):
+        QuantileFit(scaled_series(load_bars(spark, small_dir)), LagModel.blank()).converge(0.002, max_passes=2)
+
+
+def test_planted_drifts_are_recovered_and_unseen_tickers_are_forecast(spark, tmp_path):
+    rng, drifts = np.random.default_rng(11), dict(zip("ABCDEFG", np.linspace(-0.006, 0.006, 7)))
+    closes = {
+        ticker: dict(zip(SESSIONS, (50 * np.exp(rng.normal(drift, 0.004, len(SESSIONS)).cumsum())).tolist()))
+        for ticker, drift in drifts.items()
+    }
+    closes["UNSEEN"] = dict.fromkeys(SESSIONS[-50:], 50.0)
+    forecasts = holdout.forecast_holdout(spark, write_tables(tmp_path, price_bars=plain_bars(closes)), tmp_path / "out")
+    learnt = pd.read_parquet(tmp_path / "out" / "model" / "ticker_scalers").set_index("ticker").drift
+    assert learnt.to_dict() == pytest.approx(drifts, abs=0.0007)
+    levels = forecasts.groupBy("ticker").pivot("horizon", [0, 4]).agg(F.avg(F.log(F.col("quantile_prices")[3])))
+    slopes = {ticker: (last - first) / 4 for ticker, first, last in levels.collect()}
+    assert slopes == pytest.approx(drifts | {"UNSEEN": 0.0}, abs=0.001)
+
+
+def test_the_four_jobs_each_run_on_the_files_of_the_one_before(spark, made_up_dir, tmp_path):
+    saved, trained, published, last = (str(tmp_path / name) for name in ("features", "training", "published", "last"))
+    features.build_feature_table(spark, made_up_dir, saved)
+    history = training.train_quantile_forecaster(spark, "absent", trained, saved, max_epochs=4).toPandas()
+    validated = history[history.split == "validation"].set_index("epoch_no")
+    origins, windows = samples_of(bars_of(made_up_dir))
+    actuals = windows[origins.trade_date >= CUTOFF, CONTEXT:]
+
+    def mae(forecasts) -> float:
+        return np.abs(forecasts.toPandas().sort_values(["ticker", "time_idx"])[list(PREDICTIONS)] - actuals).mean(axis=None)
+
+    best = prediction.predict_from_checkpoint(spark, "absent", published, f"{trained}/model", features_dir=saved)
+    assert mae(best) == pytest.approx(validated.mae[validated.loss.idxmin()])
+    for epoch, expected in ((0, 0), (None, 3)):
+        forecasts = prediction.predict_from_trained_model(spark, "absent", last, saved, trained, epoch)
+        assert forecasts.first().epoch_no == expected and mae(forecasts) == pytest.approx(validated.mae[expected])
+    summary = evaluation.evaluate_forecasts_same_day(spark, made_up_dir, forecast_csv=f"{published}/forecasts")
+    assert sorted(summary.toPandas().ticker) == sorted(set(origins.query("@CUTOFF <= trade_date < trade_date.max()").ticker))
+    with pytest.raises(ValueError, match="no complete epoch 9"):
+        prediction.predict_from_trained_model(spark, "absent", last, saved, trained, 9)
+    with pytest.raises(ValueError, match="no complete model"):
+        prediction.predict_from_trained_model(spark, "absent", last, saved, saved)
+
+
+def test_a_chosen_universe_is_forecast_from_a_later_cutoff_and_changed_bars_are_refused(spark, tmp_path):
+    rng, days = np.random.default_rng(12), list(pd.bdate_range("2023-06-01", "2024-02-29").date)
+    closes = {ticker: random_walk(rng, days) for ticker in "ABC"}
+    data_dir = write_tables(tmp_path, price_bars=plain_bars(closes), model_checkpoints=made_up_rows()["model_checkpoints"])
+    choice = {"cutoff": date(2024, 2, 1), "tickers": ["A", "C"], "start": date(2023, 7, 3), "end": date(2024, 2, 16)}
+    # February has 11 sessions before the end. The last four start no sample, and the ranking leaves one more out.
+    forecasts = prediction.predict_from_checkpoint(spark, data_dir, **choice).toPandas()
+    assert forecasts.ticker.value_counts().to_dict() == {"A": 7, "C": 7}
+    assert forecasts.time_idx.min() == days.index(choice["cutoff"]) - days.index(choice["start"])
+    ranking = end_to_end.forecast_and_rank(spark, data_dir, tmp_path / "out", **choice)
+    assert dict(ranking.select("ticker", "forecasts").collect()) == {"A": 6, "C": 6}
+    write_tables(tmp_path, price_bars=plain_bars({"A": closes["B"]}))
+    with pytest.raises(ValueError, match="use a new folder"):
+        end_to_end.forecast_and_rank(spark, data_dir, tmp_path / "out", **choice)
+
+
+def test_ticker_offsets_reach_the_joint_optimum_and_load_again(spark, data_dir, tmp_path):
+    bars = bars_of(data_dir)
+    origins, windows = samples_of(with_scaled_close(bars, bars.trade_date < CUTOFF), "scaled_close")
+    tickers, past = origins.ticker[origins.end_date < CUTOFF].to_numpy(), windows[origins.end_date < CUTOFF]
+    inputs = np.column_stack([pd.get_dummies(tickers), past[:, :CONTEXT]]).astype(float)
+    found = training.fit_ticker_offsets(spark, data_dir, tmp_path).toPandas()
+    assert len(found) == len(set(tickers)) * HORIZON * len(QUANTILE_LEVELS)
+    for (horizon, level), rows in found.set_index("ticker").sort_index().groupby(["horizon", "quantile_level"]):
+        target = past[:, CONTEXT + horizon]
+        errors = target - rows.intercept.iloc[0] - past[:, :CONTEXT] @ rows.lag_weights.iloc[0] - rows.ticker_offset[tickers]
+        losses = np.maximum(level * errors, (level - 1) * errors)
+        np.testing.assert_allclose(rows.train_loss, losses.groupby("ticker").mean(), atol=1e-12)
+        assert np.average(rows.ticker_offset, weights=rows.samples) == pytest.approx(0, abs=1e-12)
+        if horizon in (0, 4) and level in (0.02, 0.5, 0.9):
+            assert losses.mean() <= 1.02 * lowest_loss(inputs, target, level)
+
+    reloaded = StoredModel.load(spark, str(tmp_path / "model")).forecast(load_bars(spark, data_dir), date.min)
+    rows = reloaded.selectExpr("ticker", "target_dates[4] AS end_date", "actuals[0] <= prices[0][5] AS covered").toPandas()
+    assert set(rows.ticker) == set(samples_of(bars)[0].ticker) > set(tickers)
+    coverage = rows[rows.end_date < CUTOFF].groupby("ticker").covered.mean()
+    assert coverage.median() == pytest.approx(0.9, abs=0.005)
+
+
 def test_training_stops_after_twenty_epochs_without_real_gain():
     def epochs_run(losses: list[float]) -> int:
         sums = (np.broadcast_to([1, loss, 0, 0], ERROR_SUMS_SHAPE) for loss in losses)
