@@ -24,9 +24,9 @@ TOXIC_FROM = 0.7
 # Distances between the words of a pair: neighbours make a bigram, and one word between them a skip-gram.
 _PAIR_DISTANCES = (1, 2)
 # A word also counts by its first letters, so that what is learned of one inflection holds for the others.
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (3, 4, 5, 6)
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
-_LEAST_SCALE = 0.02
+_LEAST_SCALE = 0.05
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -46,7 +46,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     owner, hashes = owners_of(words.counts), words.hashes()
     yield owner, hashes
     for letters in _STEM_LETTERS:
-        yield owner, hash_texts(pc.utf8_slice_codeunits(words.vocabulary, 0, letters))[words.codes]
+        yield owner, (hash_texts(pc.utf8_slice_codeunits(words.vocabulary, 0, letters)) + letters)[words.codes]
     for distance in _PAIR_DISTANCES:
         inside = owner[:-distance] == owner[distance:]
         yield owner[distance:][inside], combine(hashes[:-distance] + np.uint64(distance), hashes[distance:])[inside]
@@ -56,19 +56,19 @@ def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _present(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of one of the `features` that it has, ordered by text."""
+def _present(texts: pa.Array, features: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ordered by text: the text, the place of each of the `features` that it has, and 1 + the log of how often."""
     pairs = []
     for owner, hashes in _features(texts):
         found, places = features.find(hashes)
         pairs.append(owner[found] << 32 | places)
-    pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[run_starts(pairs)], 1 << 32)
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return pairs >> 32, pairs.astype(np.int32), 1 + np.log(counts, dtype=np.float32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that kept a weight. A feature counts once per text."""
+    """The sorted hashes of the features that kept a weight."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -77,8 +77,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         margins, features = np.full(len(texts), self.bias), HashIndex(self.features)
         for step in text_steps(texts):
-            owner, places = _present(texts[step], features)
-            margins[step] += np.bincount(owner, self.weights[places], step.stop - step.start)
+            owner, places, values = _present(texts[step], features)
+            margins[step] += np.bincount(owner, self.weights[places] * values, step.stop - step.start)
         return _sigmoid(margins)
 
 
@@ -104,19 +104,20 @@ class Ftrl:
 
 def _recurring_features(texts: pa.Array) -> np.ndarray:
     """The sorted hashes that occur more than once; a single occurrence can only be memorised."""
-    hashes = np.concatenate([hashes for step in text_steps(texts) for _, hashes in _features(texts[step])])
+    counted = (np.unique_counts(hashes) for step in text_steps(texts) for _, hashes in _features(texts[step]))
+    hashes = np.concatenate([np.repeat(distinct, np.minimum(counts, 2)) for distinct, counts in counted])
     hashes.sort()
     again = hashes[~run_starts(hashes)]
     return again[run_starts(again)]
 
 
-def _evidence(rows: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+def _evidence(rows: list[tuple], labels: np.ndarray, features: int) -> np.ndarray:
     """How clearly each feature's texts are more often toxic than all texts, from 0 to 1.
 
     It is the lower end of the Wilson interval of their toxic share, measured from the overall share.
     """
     seen, toxic = np.zeros(features), np.zeros(features)
-    for places, label in zip(rows, labels):
+    for (places, _), label in zip(rows, labels):
         seen[places] += 1
         toxic[places] += label
     surely = (toxic + 2 - 2 * np.sqrt(toxic * (seen - toxic) / seen + 1)) / (seen + 4)
@@ -131,7 +132,7 @@ def fit_sample(
     l2: float = 0.01,
     alpha: float = 2.0,
     updates: int = 20_000,
-    dropout: float = 0.3,
+    dropout: float = 0.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Run whole passes over labelled texts until `updates` examples have been seen.
@@ -145,16 +146,18 @@ def fit_sample(
     features = _recurring_features(texts)
     index, rows = HashIndex(features), []
     for step in text_steps(texts):
-        owner, places = _present(texts[step], index)
-        rows += np.split(places.astype(np.int32), np.searchsorted(owner, np.arange(1, step.stop - step.start)))
+        owner, places, values = _present(texts[step], index)
+        cuts = np.searchsorted(owner, np.arange(1, step.stop - step.start))
+        rows += zip(np.split(places, cuts), np.split(values, cuts))
     # The last coordinate is the bias, which is always present and not made sparse.
     scale = np.append(_LEAST_SCALE + _evidence(rows, labels, len(features)), 1)
     learner = Ftrl(np.append(np.full(len(features), l1), 0), l2, alpha)
     random = np.random.default_rng(seed)
     for _ in range(-(-updates // len(rows))):
-        for places, label in zip(rows, labels):
-            places = np.append(places[random.random(len(places)) >= dropout * label], len(features))
-            learner.learn(places, scale[places], label)
+        for (places, values), label in zip(rows, labels):
+            shown = random.random(len(places)) >= dropout if label else slice(None)
+            places = np.append(places[shown], len(features))
+            learner.learn(places, scale[places] * np.append(values[shown], 1), label)
     weights = learner.weights() * scale
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
