@@ -132,14 +132,14 @@ def fit_sample(
     l2: float = 0.01,
     alpha: float = 2.0,
     updates: int = 20_000,
-    dropout: float = 0.5,
+    dropout: float = 0.7,
     seed: int = 0,
 ) -> ToxicityModel:
     """Run whole passes over labelled texts until `updates` examples have been seen.
 
     Features are scaled by their `_evidence`, so that the penalty spares telling words and a few dozen toxic
-    examples suffice; the scale is folded into the weights. Insults come in company, so a toxic text is shown
-    without a `dropout` share of its features, and each must earn a weight of its own.
+    examples suffice; the scale is folded into the weights. Insults come in company, so up to a `dropout` share
+    of a text's telling features, but never all, is hidden, and each must earn a weight of its own.
     """
     if not len(texts):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
@@ -149,13 +149,15 @@ def fit_sample(
         owner, places, values = _present(texts[step], index)
         cuts = np.searchsorted(owner, np.arange(1, step.stop - step.start))
         rows += zip(np.split(places, cuts), np.split(values, cuts))
+    evidence = _evidence(rows, labels, len(features))
     # The last coordinate is the bias, which is always present and not made sparse.
-    scale = np.append(_LEAST_SCALE + _evidence(rows, labels, len(features)), 1)
+    scale = np.append(_LEAST_SCALE + evidence, 1)
     learner = Ftrl(np.append(np.full(len(features), l1), 0), l2, alpha)
     random = np.random.default_rng(seed)
     for _ in range(-(-updates // len(rows))):
         for (places, values), label in zip(rows, labels):
-            shown = random.random(len(places)) >= dropout if label else slice(None)
+            risk = evidence[places] * random.random(len(places))
+            shown = (risk < 1 - dropout) | (risk == risk.max(initial=0))
             places = np.append(places[shown], len(features))
             learner.learn(places, scale[places] * np.append(values[shown], 1), label)
     weights = learner.weights() * scale
