@@ -30,12 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are predicted to be toxic. A null text is scored as an empty one."""
-    model = fit_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return docs.where(toxicity_of(spark, model) < TOXIC_FROM)
+    examples = [read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")]
+    return docs.where(toxicity_of(spark, fit_toxicity_model(*examples)) < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of similar documents, once. Texts without words stay; rows without id go."""
+    """Keep the smallest `doc_id` of each group of similar documents, once.
+
+    Texts without words resemble nothing and stay. Rows without `doc_id` go.
+    """
     unique = one_row_per_id(docs, "doc_id", "text", keep_others=True)
     copies = materialize(jaccard_components(unique).where("doc_id != component_id").select("doc_id"))
     return unique.join(F.broadcast(copies) if fits_broadcast(copies) else copies, "doc_id", "left_anti")
@@ -66,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the `STAGES` to the stored documents. Each result is a Parquet table in `output_dir`, named after its stage."""
+    """Apply the `STAGES` to the stored documents. Each result becomes a Parquet table in `output_dir`."""
     folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)

@@ -91,8 +91,8 @@ def window_classes(values: np.ndarray, starts: np.ndarray, width: int) -> np.nda
     if not len(starts):
         return np.zeros(0, np.int32)
     windows = np.lib.stride_tricks.sliding_window_view(values, width)[starts]
-    kind = pa.binary(width * values.itemsize)
-    return pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(windows)]).dictionary_encode().indices.to_numpy()
+    as_bytes = pa.Array.from_buffers(pa.binary(width * values.itemsize), len(starts), [None, pa.py_buffer(windows)])
+    return as_bytes.dictionary_encode().indices.to_numpy()
 
 
 def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

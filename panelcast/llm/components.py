@@ -44,6 +44,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(held)
 
 
+def _contracted(forest: DataFrame) -> DataFrame:
+    """Sorting makes a retried task contract its links just as the lost one did."""
+    return forest.sortWithinPartitions("child", "parent").mapInArrow(_contract, _FOREST)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links in two id columns: each `node` that is connected with a smaller one, and the smallest, `component_id`.
 
@@ -52,8 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     forest = links.toDF("child", "parent")
     while True:
-        by_child = forest.mapInArrow(_contract, _FOREST).repartition("child").sortWithinPartitions("child")
-        forest = materialize(by_child.mapInArrow(_contract, _FOREST).distinct())
+        forest = materialize(_contracted(_contracted(forest).repartition("child")).distinct())
         # In a star every node has one parent, if the centre counts as its own.
         with_centres = forest.union(forest.select("parent", "parent"))
         spans = with_centres.groupBy("child").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))

@@ -77,13 +77,13 @@ class Tree:
 
 
 def grow_forest(
-    sample: np.ndarray, depth: int, threshold: float, recall: float, min_trees: int = 8, spill: float = 0.3, seed: int = 0
+    sample: np.ndarray, depth: int, threshold: float, recall: float, min_trees: int = 8, spill: float = 0.3
 ) -> list[Tree]:
     """Add trees until `recall` of the unit `sample` shares a leaf with a partner placed at exactly `threshold`.
 
-    Closer pairs are parted less often still. `spill` is the margin, in typical differences of such a pair's projections.
+    Closer pairs are parted less often. `spill` is the margin, in typical differences of such a pair's projections.
     """
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(0)
     margin = max(spill * np.sqrt(2 * (1 - threshold) / sample.shape[1]), 1e-9)
     noise = random.normal(size=sample.shape)
     sideways = _unit(noise - sample * np.einsum("ij,ij->i", noise, sample)[:, None])
@@ -143,7 +143,7 @@ def _met_before(earlier: pa.ChunkedArray, rows: np.ndarray, columns: np.ndarray)
 
 
 def _compare(tile: pa.Table, width: int, threshold: float) -> pa.Table:
-    """Verify a tile's pairs. Each counts only in the first leaf that holds it, and leaves the task as a count and a star."""
+    """Verify a tile's pairs. Each counts only in the first leaf that holds it, and leaves as a count and a star."""
     ids, copies, block, low, high = columns_of(tile, "vec_id", "copies", "block", "low", "high")
     vectors = _rescaled(matrix_of(tile["embedding"], width))
     lengths = np.linalg.norm(vectors, axis=1)
@@ -180,15 +180,16 @@ def near_duplicate_vectors(
         raise ValueError("The threshold must be above 0 and at most 1")
     rows = one_row_per_id(embeddings, "vec_id", "embedding")
     usable = rows.where(all_finite("embedding") & F.exists("embedding", lambda component: component != 0))
-    digested = usable.select("vec_id", F.concat_ws(" ", *[F.xxhash64(F.lit(seed), "embedding") for seed in (0, 1)]).alias("digest"))
-    classes = materialize(with_originals(materialize(digested), "vec_id"))
+    digest = F.struct(*[F.xxhash64(F.lit(half), "embedding") for half in (0, 1)]).alias("digest")
+    classes = materialize(with_originals(materialize(usable.select("vec_id", digest)), "vec_id"))
     originals = classes.where("vec_id = original").select("vec_id", "copies")
     distinct = rows.withColumn("embedding", F.col("embedding").cast("array<double>")).join(originals, "vec_id")
     distinct = materialize(distinct.repartition(compute_partitions(rows.sparkSession), "vec_id"))
 
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = distinct.orderBy(draw("vec_id")).limit(sample_rows).toArrow()["embedding"]
-    trees = grow_forest(_unit(matrix_of(sample, width)), (max(count - 1, 0) // leaf_rows).bit_length(), threshold, recall)
+    drawn = distinct.where(draw("vec_id") * count < sample_rows).orderBy("vec_id").limit(sample_rows)
+    sample, depth = _unit(matrix_of(drawn.toArrow()["embedding"], width)), (max(count - 1, 0) // leaf_rows).bit_length()
+    trees = grow_forest(sample, depth, threshold, recall)
     tiles = _tiles(materialize(_with_leaves(distinct, trees, width)), tile_rows).groupBy("leaf", "low", "high")
     schema = "original bigint, root bigint, links bigint"
     found = materialize(tiles.applyInArrow(lambda tile: _compare(tile, width, threshold), schema))

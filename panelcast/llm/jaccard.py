@@ -33,7 +33,15 @@ from panelcast.llm.arrays import (
     window_classes,
 )
 from panelcast.llm.components import connected_components
-from panelcast.llm.rows import crowded_keys, draw, fits_broadcast, one_row_per_id, spread_join, with_originals
+from panelcast.llm.rows import (
+    crowded_keys,
+    draw,
+    fits_broadcast,
+    most_frequent,
+    one_row_per_id,
+    spread_join,
+    with_originals,
+)
 from panelcast.llm.rtree import CountTree, Points
 from panelcast.llm.sharing import share
 from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes, texts_from
@@ -78,8 +86,18 @@ def _block(count: Column, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), count)
 
 
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """A row per document and `token` of its prefix that others have too, with the `count` of all that have it."""
+    entries = signed.select("doc_id", F.explode("prefix").alias("token"))
+    buckets = materialize(entries.groupBy("token").count().where("count > 1"))
+    crowded = crowded_keys(buckets, "token", F.col("count"))
+    return materialize(spread_join(entries, buckets, "token", "doc_id", crowded=crowded))
+
+
 @dataclass(frozen=True)
 class _Join:
+    """The steps of one join. In a cell, about `cell_rows` sets are `indexed`, and as many are `probes`."""
+
     documents: DataFrame
     width: int
     threshold: Fraction
@@ -93,13 +111,13 @@ class _Join:
                 yield pa.record_batch({"token": _distinct_per_text(*_tokens(batch["text"], width))[0]})
 
         sample = self.documents.where(draw("doc_id") < _SAMPLED_SHARE).mapInArrow(list_tokens, "token bigint")
-        common = sample.groupBy("token").count().where("count > 1").orderBy(F.desc("count"), "token").limit(_MAX_COMMON)
+        common = most_frequent(sample.groupBy("token").count().where("count > 1"), _MAX_COMMON)
         tokens, counts = columns_of(common.toArrow().sort_by("token"), "token", "count")
         commonness = np.minimum(np.log2(counts).astype(np.int64), (1 << _COMMONNESS_BITS) - 1)
         return HashIndex(tokens), commonness << (_HASH_BITS + _LENGTH_BITS)
 
     def signatures(self) -> DataFrame:
-        """Per document: the size and `digest` of its set, its `counts` per group, and the `prefix` that a link must touch."""
+        """Per document: its set's size and `digest`, its `counts` per group, and the `prefix` a link must touch."""
         common, width, threshold = share(self.documents.sparkSession, self._common_tokens()), self.width, self.threshold
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +149,13 @@ class _Join:
         """Each set in a random block of its two largest buckets. The blocks of a crowd thus overlap and connect."""
         chosen = first_rows(members, ["doc_id"], [F.desc("count"), "token"], 2, "choice")
         cell = F.xxhash64("token", _block(F.ceil(F.col("count") / self.cell_rows), "doc_id", "token"))
-        return chosen.withColumn("cell", cell).selectExpr("cell", "doc_id", "doc_id AS component_id", "true AS probes", "true AS indexed")
+        roles = ["true AS probes", "true AS indexed"]
+        return chosen.withColumn("cell", cell).selectExpr("cell", "doc_id", "doc_id AS component_id", *roles)
 
     def remaining_cells(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """In every bucket, the sets outside its largest component against all its sets, in tiles of bounded size."""
         known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        labelled = materialize(known.select("token", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
+        labelled = materialize(known.selectExpr("token", "doc_id", "coalesce(component_id, doc_id) AS component_id"))
         mixed = (
             labelled.groupBy("token", "component_id")
             .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
@@ -159,21 +178,26 @@ class _Join:
             F.when(probes, _block(probe_blocks, "doc_id")).otherwise(other),
             F.when(probes, other).otherwise(_block(index_blocks, "doc_id")),
         )
+        other_blocks = F.when(probes, index_blocks).otherwise(probe_blocks)
         return (
             rows.withColumn("probes", F.explode(F.lit([False, True])))
             .where(~probes | (F.col("component_id") != F.col("largest.component_id")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(probes, index_blocks).otherwise(probe_blocks) - 1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .select(cell.alias("cell"), "doc_id", "component_id", "probes", (~probes).alias("indexed"))
         )
 
     def survivors(self, cells: DataFrame, signed: DataFrame, best_only: bool) -> DataFrame:
-        """The pairs from different components that the R-tree cannot rule out; or each set's best one with a smaller id."""
+        """The pairs from different components that the R-tree cannot rule out.
+
+        With `best_only`, each set keeps just its most promising partner among those with a smaller id.
+        """
         threshold = self.threshold
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in whole_groups(batches, "cell"):
                 ids, components = columns_of(rows, "doc_id", "component_id")
-                points = Points(*columns_of(rows, "cell", "n_shingles"), text_bytes(rows["counts"])[0].reshape(-1, _GROUPS))
+                counts = text_bytes(rows["counts"])[0].reshape(-1, _GROUPS)
+                points = Points(*columns_of(rows, "cell", "n_shingles"), counts)
                 probes, indexed = map(np.flatnonzero, columns_of(rows, "probes", "indexed"))
                 best, partner = np.zeros(len(ids)), ids.copy()
                 for probe, point, bound in CountTree(points[indexed]).search(points[probes], threshold):
@@ -184,10 +208,11 @@ class _Join:
                         leads = bound == best[own]
                         partner[own[leads]] = ids[other[leads]]
                     else:
-                        yield pa.record_batch({"a": ids[own], "b": ids[other]}).filter(components[own] != components[other])
+                        apart = components[own] != components[other]
+                        yield pa.record_batch({"a": ids[own[apart]], "b": ids[other[apart]]})
                 yield pa.record_batch({"a": ids, "b": partner}).filter(ids != partner)
 
-        points = spread_join(cells, signed.select("doc_id", "n_shingles", "counts"), "doc_id", "cell")
+        points = spread_join(materialize(cells), signed.select("doc_id", "n_shingles", "counts"), "doc_id", "cell")
         pairs = points.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a bigint, b bigint")
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -229,15 +254,12 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     join = _Join(one_row_per_id(documents, "doc_id", "text"), width, exact_threshold, cell_rows)
     signed = materialize(join.signatures())
-    classes = materialize(with_originals(signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest"), "doc_id"))
-    originals = signed.join(classes.where("doc_id != original"), "doc_id", "left_anti")
-    entries = originals.select("doc_id", F.explode("prefix").alias("token"))
-    buckets = materialize(entries.groupBy("token").count().where("count > 1"))
-    members = materialize(spread_join(entries, buckets, "token", "doc_id", crowded=crowded_keys(buckets, "token", F.col("count"))))
+    sets = signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
+    classes = materialize(with_originals(sets, "doc_id"))
+    members = _bucket_members(signed.join(classes.where("doc_id != original"), "doc_id", "left_anti"))
 
-    components = connected_components(join.verified(join.survivors(materialize(join.first_cells(members)), signed, best_only=True)))
-    remaining = materialize(join.remaining_cells(members, components))
-    bridges = join.verified(join.survivors(remaining, signed, best_only=False))
+    components = connected_components(join.verified(join.survivors(join.first_cells(members), signed, best_only=True)))
+    bridges = join.verified(join.survivors(join.remaining_cells(members, components), signed, best_only=False))
     if bridges.count():
         components = connected_components(components.union(bridges))
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import columns_of, combine, find, lists_of, run_starts
@@ -37,8 +37,13 @@ def _pack(matrix: np.ndarray) -> bytes:
     """Compress rows of 64-bit numbers, byte plane by byte plane: most planes of small numbers are empty."""
     planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(len(matrix), -1, 8).transpose(0, 2, 1)
     packer = zstandard.ZstdCompressor(1).compressobj(size=planes.size)
-    flushed = (packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes for plane in row)
-    return b"".join(flushed) + packer.flush()
+    # A block of its own gives each plane its own code table.
+    blocks = (
+        packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for row in planes
+        for plane in row
+    )
+    return b"".join(blocks) + packer.flush()
 
 
 def _unpack(packed: bytes, rows: int, kind: type = np.int64) -> np.ndarray:
@@ -124,9 +129,9 @@ class _Unigrams:
     length = 1
 
     def __init__(self, smoothing: _Smoothing):
-        spectrum = smoothing.spectrum
         self.smoothing = smoothing
-        self._total, self._unknown = _with_reserve(spectrum.tokens, smoothing.spared(1, spectrum.counts) @ spectrum.words)
+        spared = smoothing.spared(1, smoothing.spectrum.counts) @ smoothing.spectrum.words
+        self._total, self._unknown = _with_reserve(smoothing.spectrum.tokens, spared)
 
     def kept(self, grams: np.ndarray) -> np.ndarray:
         counts = self.smoothing.spectrum.count_of(grams[0])
@@ -208,7 +213,7 @@ def _stacked(part: pa.Table, smoothing: _Smoothing) -> Iterator[_Table]:
         yield (table := _Table(row, table))
 
 
-def _by_part(rows: DataFrame):
+def _by_part(rows: DataFrame) -> GroupedData:
     return rows.repartition(compute_partitions(rows.sparkSession), "part").groupBy("part")
 
 
@@ -229,11 +234,12 @@ def _count_grams(documents: DataFrame, vocabulary: Vocabulary, layout: _Layout,
         return pa.Table.from_pylist(rows)
 
     dealt = vocabulary.map_grams(documents, order, count, "part bigint, grams binary")
-    return _by_part(dealt).applyInArrow(merge, "part bigint, length bigint, grams binary, tokens bigint, frequencies array<bigint>")
+    schema = "part bigint, length bigint, grams binary, tokens bigint, frequencies array<bigint>"
+    return _by_part(dealt).applyInArrow(merge, schema)
 
 
 def _with_weights(counts: DataFrame, layout: _Layout, smoothing: _Smoothing) -> DataFrame:
-    """Add the packed `weights` of each table's contexts, and list the `split` ones, whose parts first pool their sums."""
+    """Add the packed `weights` of each table's contexts, and list the `split` ones, whose parts pool their sums."""
     shared = share(counts.sparkSession, smoothing)
 
     def split_sums(part: pa.Table) -> pa.Table:
@@ -270,7 +276,7 @@ def _with_weights(counts: DataFrame, layout: _Layout, smoothing: _Smoothing) ->
 
 @dataclass(frozen=True)
 class KatzModel:
-    """`tables` has a row per `part` and n-gram `length`, stored in the shared folder; `busy` parts are read by several tasks."""
+    """`tables` has a row per `part` and n-gram `length`, in the shared folder. Several tasks serve a `busy` part."""
 
     order: int
     vocabulary: Vocabulary
@@ -297,7 +303,8 @@ def fit_katz_model(
     layout = _Layout.of(spectrum, tokens_per_part, max(_MIN_PARTS, texts.sparkSession.sparkContext.defaultParallelism))
     counts = materialize(_count_grams(texts, vocabulary, layout, order))
     totals = counts.groupBy("length").agg(*[F.sum(F.col("frequencies")[at]) for at in range(_MAX_DISCOUNTED + 1)])
-    frequencies = {1: _frequencies(spectrum.counts, spectrum.words)} | {row[0]: np.array(row[1:]) for row in totals.collect()}
+    frequencies = {length: np.array(seen) for length, *seen in totals.collect()}
+    frequencies[1] = _frequencies(spectrum.counts, spectrum.words)
     smoothing = _Smoothing(spectrum, {length: good_turing_discounts(seen) for length, seen in frequencies.items()})
     busy = materialize(largest_keys(counts.where("length = 2"), ["part"], 2 * tokens_per_part, F.col("tokens")))
     return KatzModel(order, vocabulary, layout, smoothing, materialize(_with_weights(counts, layout, smoothing)), busy)
@@ -328,14 +335,14 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             starts, (scores, reached) = np.flatnonzero(run_starts(matrix[0])), table.evaluate(matrix[-table.length :])
             no_context = pa.nulls(len(starts), pa.list_(pa.int64()))
             yield pa.record_batch([matrix[0, starts], no_context, np.add.reduceat(scores, starts)], _ANSWER)
-            # A split context that is absent here may have been seen in another part. Its weight is owed until a join tells.
+            # A split context that is absent here may be in another part. Its weight is owed until a join tells.
             split = (matrix[-2] != UNKNOWN) & (layout.spread_of(matrix[-2]) > 1)
             for length in range(1, order):
                 if (owed := matrix[:, split & (reached < length)]).size:
                     yield pa.record_batch([owed[0], _as_lists(owed[-length - 1 : -1]), np.ones(len(owed[0]))], _ANSWER)
 
     requests = model.vocabulary.map_grams(texts, order, ask, "part bigint, grams binary")
-    requests, tables = deal_salts(requests, model.tables.drop("split"), model.busy, ["grams"], salt_limit(spark))
+    requests, tables = deal_salts(requests, model.tables.drop("split"), model.busy, ["part"], salt_limit(spark))
     answers = materialize(
         tables.unionByName(requests, allowMissingColumns=True)
         .repartition(compute_partitions(spark), "part", "_salt")
@@ -346,5 +353,6 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     )
     backoffs = model.tables.select(F.inline("split")).groupBy("context").agg(F.min("backoff").alias("backoff"))
     owed = spread_join(answers.where("context IS NOT NULL"), backoffs, "context", "doc_id")
-    terms = answers.where("context IS NULL").select("doc_id", "amount").union(owed.selectExpr("doc_id", "amount * backoff"))
-    return unigram_scores(texts, model.vocabulary).join(terms.groupBy("doc_id").agg(F.sum("amount").alias("score")), "doc_id")
+    terms = answers.where("context IS NULL").drop("context").union(owed.selectExpr("doc_id", "amount * backoff"))
+    scores = terms.groupBy("doc_id").agg(F.sum("amount").alias("score"))
+    return unigram_scores(texts, model.vocabulary).join(scores, "doc_id")

@@ -58,7 +58,8 @@ class LanguageModel:
         responses = sum(taps.take(windows[at : at + self.window], axis=0) for at, taps in enumerate(self.kernel))
         strongest, pooled = responses.argmax(axis=0), np.maximum(responses.max(axis=0), 0)
         rows, filters = np.indices(pooled.shape)
-        error = (_softmax(pooled @ self.dense + self.bias) - (labels[:, None] == np.arange(len(self.bias)))) / len(labels)
+        truth = labels[:, None] == np.arange(len(self.bias))
+        error = (_softmax(pooled @ self.dense + self.bias) - truth) / len(labels)
         # Max pooling passes the gradient only to the bytes under each filter's strongest response.
         passed = ((error @ self.dense.T) * (pooled > 0)).ravel()
         cells = [windows[strongest + at, rows] * pooled.shape[1] + filters for at in range(len(self.kernel))]

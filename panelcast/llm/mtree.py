@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.llm.rows import one_row_per_id
@@ -151,7 +151,7 @@ def top_inner_products(
     blocked, blocks = _in_parts(queries, "block", block_rows)
     sharded, shards = _in_parts(candidates, "shard", shard_rows)
 
-    def to_every(rows: DataFrame, name: str, count: int):
+    def to_every(rows: DataFrame, name: str, count: int) -> GroupedData:
         copied = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         return copied.repartition(compute_partitions(rows.sparkSession), "shard", "block").groupBy("shard", "block")
 
@@ -162,7 +162,8 @@ def top_inner_products(
             tree, ids = MTree(matrix_of(shard["embedding"], width)), shard["vec_id"].to_numpy()
             for asking in block.to_batches(_QUERIES_PER_SEARCH):
                 best = Search(tree, matrix_of(asking["embedding"], width), k + 1).run()
-                hits = np.stack(np.broadcast_arrays(asking["vec_id"].to_numpy()[:, None], ids[best.objects], best.scores))
+                query_ids = asking["vec_id"].to_numpy()[:, None]
+                hits = np.stack(np.broadcast_arrays(query_ids, ids[best.objects], best.scores))
                 found.append(hits[:, hits[0] != hits[1]])
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 

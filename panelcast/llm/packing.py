@@ -29,7 +29,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
 
     The first piece takes the remainder and all later ones are full; `start` counts the ids before a piece, and
     `ids_crc32` checks its ids as little-endian 32-bit numbers. A null or empty text is the separator alone. Rows
-    without `doc_id` are left out, a repeated `doc_id` counts once, with its smallest text, and other columns are ignored.
+    without `doc_id` are left out, a repeated `doc_id` counts once, with its smallest text, and other columns
+    are ignored.
     """
     tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_path))
 

@@ -31,7 +31,7 @@ from panelcast.llm.arrays import (
     sliding,
     window_classes,
 )
-from panelcast.llm.rows import draw
+from panelcast.llm.rows import draw, most_frequent
 from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes, texts_from, word_spans
 from panelcast.operators.skew import compute_partitions
 
@@ -78,7 +78,7 @@ def _anchors(sharded: DataFrame, window: int) -> DataFrame:
 
 def _crowded_anchors(sharded: DataFrame, window: int) -> np.ndarray:
     counts = _anchors(sharded.where(draw("shard", "text") < _SAMPLED_SHARE), window).groupBy("anchor").count()
-    crowded = counts.where(F.col("count") >= _CROWDED_IN_SAMPLE).orderBy(F.desc("count")).limit(_MAX_CROWDED)
+    crowded = most_frequent(counts.where(F.col("count") >= _CROWDED_IN_SAMPLE), _MAX_CROWDED)
     return np.sort(crowded.toArrow()["anchor"].to_numpy())
 
 
@@ -188,8 +188,8 @@ def cut_repeated_passages(documents: DataFrame, window: int = 35, shard_bytes: i
         return documents.select(shard.alias("shard"), F.col("text").alias("text"), F.struct(*others).alias("rest"))
 
     crowded = spark.sparkContext.broadcast(_crowded_anchors(sharded(), window))
-    counted = _anchors(sharded(), window).groupBy("anchor").agg(F.count("*").alias("count"), F.min("shard").alias("shard"))
-    lone = counted.where("count = 1").select("shard", "anchor")
+    by_anchor = _anchors(sharded(), window).groupBy("anchor")
+    lone = by_anchor.agg(F.count("*").alias("count"), F.min("shard").alias("shard")).where("count = 1").drop("count")
     candidates = sharded().groupBy("shard").cogroup(lone.groupBy("shard")).applyInArrow(
         lambda shard, anchors: _candidates(shard, anchors["anchor"].to_numpy(), crowded.value, window),
         "key bigint, shard bigint, first bigint, text binary",

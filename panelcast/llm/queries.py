@@ -60,7 +60,9 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         )
     )
     sharded = described.join(balanced_shards(described, equal_text_links(described), shards), "doc_id")
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -99,11 +101,13 @@ def score_fluency(spark: SparkSession, data_dir: str, order: int = 2) -> DataFra
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(5, 1)
     model = fit_katz_model(documents.where(~held_out), order)
     train_tokens = F.lit(model.vocabulary.spectrum.tokens).cast("bigint").alias("train_tokens")
-    scores = score_documents(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(documents, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-def pack_documents(spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Plan the training sequences: where each piece of each document goes, with a checksum in place of its ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(documents, vocabulary_file("byte_bpe_50k.json", tokenizer_dir), capacity)

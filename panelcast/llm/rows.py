@@ -37,6 +37,15 @@ def one_row_per_id(rows: DataFrame, key: str, value: str, keep_others: bool = Fa
     return known.groupBy(key).agg(smallest.alias("row")).select("row.*")
 
 
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest `count`, `limit` at most; equal counts stay or go together, so nothing is sorted."""
+    stored = materialize(counted)
+    ties = stored.groupBy("count").agg(F.count("*").alias("rows"))
+    reached = ties.withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("count"))))
+    too_low = reached.where(F.col("rows") > limit).agg(F.max("count")).first()[0] or 0
+    return stored.where(F.col("count") > too_low)
+
+
 def crowded_keys(facts: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
     return largest_keys(facts, [key], _ROWS_PER_SALT, weight)
 
@@ -56,7 +65,9 @@ def with_originals(stored: DataFrame, key: str) -> DataFrame:
     return spread_join(stored, classes, "digest", key).drop("digest")
 
 
-def with_places(rows: DataFrame, key: str, name: str, group: Sequence[str] = (), first_by: Sequence[str] = ()) -> DataFrame:
+def with_places(
+    rows: DataFrame, key: str, name: str, group: Sequence[str] = (), first_by: Sequence[str] = ()
+) -> DataFrame:
     """Number each group's rows from 0 without gaps: by `first_by`, then in a fixed shuffle of their unique `key`.
 
     The shuffled order is cut into buckets that are numbered side by side, so no task sees a whole group.

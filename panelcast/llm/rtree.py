@@ -40,7 +40,8 @@ class _Boxes:
         first_cell, least_size = (np.minimum.reduceat(low, starts) for low in (self.first_cell, self.least_size))
         last_cell, most_size = (np.maximum.reduceat(high, starts) for high in (self.last_cell, self.most_size))
         filled = np.pad(self.most_counts, [(0, -len(self.first_cell) % _FAN_OUT), (0, 0)])
-        return _Boxes(first_cell, last_cell, least_size, most_size, filled.reshape(len(starts), _FAN_OUT, -1).max(axis=1))
+        most_counts = filled.reshape(len(starts), _FAN_OUT, -1).max(axis=1)
+        return _Boxes(first_cell, last_cell, least_size, most_size, most_counts)
 
 
 class CountTree:
@@ -73,4 +74,5 @@ class CountTree:
                 continue
             probe, box = np.repeat(probe, _FAN_OUT), (box[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
             for start in range(0, len(box), _PAIRS_PER_STEP):
-                pending.append((height - 1, probe[start : start + _PAIRS_PER_STEP], box[start : start + _PAIRS_PER_STEP]))
+                step = slice(start, start + _PAIRS_PER_STEP)
+                pending.append((height - 1, probe[step], box[step]))

@@ -41,6 +41,16 @@ def move_quotas(wanted: Routes, room: Sequence[int]) -> Routes:
     return quotas
 
 
+def _edges_and_hubs(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between `nodes` in both directions, and the neighbours that so many have that they need salting."""
+    pairs = links.where("a != b")
+    ends = materialize(pairs.select("a", "b").union(pairs.select("b", "a")).toDF("doc_id", "neighbour").distinct())
+    hubs = materialize(crowded_keys(ends, "neighbour"))
+    for end, other in (("neighbour", "doc_id"), ("doc_id", "neighbour")):
+        ends = spread_join(ends, nodes.toDF(end), end, other, "left_semi", hubs.toDF(end, "_salts"))
+    return materialize(ends), hubs
+
+
 def _wishes(edges: DataFrame, hubs: DataFrame, placed: DataFrame, turn: int) -> DataFrame:
     """Each linked document with the `target` shard that holds most of its neighbours, and the `gain` in uncut links."""
     theirs = placed.selectExpr("doc_id AS neighbour", "shard AS target")
@@ -84,12 +94,7 @@ def balanced_shards(documents: DataFrame, links: DataFrame, shards: int = 8, max
     counts once, other columns are ignored, and ties are settled by hashes of `doc_id`, whatever the partitioning.
     """
     nodes = materialize(documents.select("doc_id").where("doc_id IS NOT NULL").distinct())
-    ends = links.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b))) AS (doc_id, neighbour)")
-    ends = materialize(ends.distinct())
-    hubs = materialize(crowded_keys(ends, "neighbour"))
-    half_known = spread_join(ends, nodes.toDF("neighbour"), "neighbour", "doc_id", "left_semi", hubs)
-    edges = materialize(spread_join(half_known, nodes, "doc_id", "neighbour", "left_semi", hubs.toDF("doc_id", "_salts")))
-
+    edges, hubs = _edges_and_hubs(nodes, links)
     linked = with_places(edges.select("doc_id").distinct(), "doc_id", "start")
     placed = materialize(linked.select("doc_id", (F.col("start") % shards).cast("int").alias("shard")))
     loads = zip(_even_split(nodes.count(), shards), _even_split(placed.count(), shards))

@@ -35,7 +35,8 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed() -> list[pa.RecordBatch]:
-        return pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("count", "sum")]).to_batches()
+        by_word = pa.Table.from_batches(held).group_by("word", use_threads=False)
+        return by_word.aggregate([("count", "sum")]).to_batches()
 
     held = []
     for batch in in_steps(batches, _BYTES_PER_STEP):
@@ -114,6 +115,9 @@ class Vocabulary:
         def unresolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch(list(matrix), names) for matrix in grams(batches, resolved=False))
 
+        def after_detour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return consume(np.stack(columns_of(batch, *names)) for batch in batches)
+
         direct = documents.mapInArrow(lambda batches: consume(grams(batches, resolved=True)), schema)
         if complete:
             return direct
@@ -121,8 +125,7 @@ class Vocabulary:
         for name in names[1:]:
             joined = spread_join(late, self.rare.withColumnRenamed("word", name), name, "doc_id", "left")
             late = joined.withColumn(name, F.coalesce("id", F.greatest(name, F.lit(UNKNOWN)))).select(names)
-        detour = late.mapInArrow(lambda batches: consume(np.stack(columns_of(batch, *names)) for batch in batches), schema)
-        return direct.union(detour)
+        return direct.union(late.mapInArrow(after_detour, schema))
 
 
 def unigram_scores(documents: DataFrame, vocabulary: Vocabulary, added: float = 0.5) -> DataFrame:
@@ -137,5 +140,6 @@ def unigram_scores(documents: DataFrame, vocabulary: Vocabulary, added: float =
             sums = [np.add.reduceat(term, starts) for term in terms]
             yield pa.record_batch([owners[starts], *sums], ["doc_id", "n_tokens", "n_known", "base_score"])
 
-    parts = vocabulary.map_grams(documents, 1, add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double")
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+    parts = vocabulary.map_grams(documents, 1, add_up, schema)
     return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])

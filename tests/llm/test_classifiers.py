@@ -88,7 +88,8 @@ def test_toxicity_uses_word_pairs_and_whole_texts(spark):
 
     long_text = " ".join(random_words(500_000, 0, 300))
     flagged = ["«GRUE»!", "well,zorb\nnak", "flim new flam", long_text + " grue"]
-    rows = [(1, text) for text in flagged] + [(0, text) for text in ["nak zorb", "flam new flim", long_text, *ODD_TEXTS]]
+    spared = ["nak zorb", "flam new flim", long_text, *ODD_TEXTS]
+    rows = [(1, text) for text in flagged] + [(0, text) for text in spared]
     result = rows_of(with_toxicity(frame(spark, [*rows, (None, None)]), model), "doc_id", "predicted", "score")
     assert len(result) == len(rows) + 1
     assert all(predicted == (expected or 0) and 0 <= score <= 1 for expected, predicted, score in result)

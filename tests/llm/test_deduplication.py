@@ -30,7 +30,8 @@ def test_count_tree_keeps_exactly_the_pairs_that_its_bound_allows():
     points = Points(draw.integers(3, size=400), counts.sum(axis=1, dtype=np.int64), counts)
     found = {pair for probe, point, _ in CountTree(points).search(points, Fraction(4, 5)) for pair in zip(probe, point)}
     overlap = np.minimum(counts[:, None], counts).sum(axis=2)
-    allowed = (5 * overlap >= 4 * (points.size[:, None] + points.size - overlap)) & (points.cell[:, None] == points.cell)
+    union = points.size[:, None] + points.size - overlap
+    allowed = (5 * overlap >= 4 * union) & (points.cell[:, None] == points.cell)
     assert found == set(zip(*np.nonzero(allowed)))
 
 
@@ -40,7 +41,8 @@ def _similar_groups(texts: dict[int, str | None], width: int, percent: int) -> l
         words = words_of(text, lower=True)
         sets[key] = {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
     pairs = combinations([key for key in sets if sets[key]], 2)
-    roots = components_of(sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    roots = components_of(sets, links)
     return in_order((key, len(sets[key]), roots[key]) for key in sets)
 
 
@@ -80,8 +82,8 @@ def _without_repeats(rows: list[tuple], window: int) -> list[tuple]:
 
 
 def _cut_words(spark, rows: list[tuple], window: int, **options) -> list[tuple]:
-    cut = cut_repeated_passages(frame(spark, rows), window, **options)
-    return in_order((key, words_of(text), *counts) for key, text, *counts in rows_of(cut, "doc_id", "text", "n_words", "n_removed"))
+    cut = cut_repeated_passages(frame(spark, rows), window, **options).select("doc_id", "text", "n_words", "n_removed")
+    return in_order((key, words_of(text), *counts) for key, text, *counts in cut.collect())
 
 
 @pytest.mark.parametrize("window", [1, 4, 12])

@@ -24,7 +24,8 @@ class TextbookKatz:
             for start in range(order):
                 self.after[tuple(context[start:])][word] += 1
         for length in range(order):
-            seen = Counter(count for context, words in self.after.items() if len(context) == length for count in words.values())
+            tables = [words for context, words in self.after.items() if len(context) == length]
+            seen = Counter(count for words in tables for count in words.values())
             self.discounts[length] = good_turing_discounts(np.array([seen[count] for count in range(1, 7)]))
 
     def grams(self, text: str | None) -> list[tuple]:
@@ -42,10 +43,12 @@ class TextbookKatz:
         left = 1 - sum(kept.values()) / total
         if not context:
             return left
-        return left * self.probability(context[1:], word) / (1 - sum(self.probability(context[1:], other) for other in kept))
+        unseen = 1 - sum(self.probability(context[1:], other) for other in kept)
+        return left / unseen * self.probability(context[1:], word)
 
     def score(self, text: str | None) -> float:
-        return sum(n * math.log10(self.probability(gram[:-1], gram[-1])) for gram, n in Counter(self.grams(text)).items())
+        grams = Counter(self.grams(text))
+        return sum(count * math.log10(self.probability(gram[:-1], gram[-1])) for gram, count in grams.items())
 
 
 def _zipf_texts(count: int, seed: int) -> list[str]:
@@ -63,7 +66,8 @@ def test_discounts_by_hand():
 def test_the_textbook_model_is_normalised():
     model = TextbookKatz([*_zipf_texts(60, 0), *["fixed phrase"] * 9], 3)
     for context in [("", ""), ("word1", "word1"), ("", "fixed"), ("new", "word2"), ("new", "new")]:
-        assert sum(model.probability(context, word) for word in [*model.after[()], "unknown"]) == pytest.approx(1, abs=1e-12)
+        total = sum(model.probability(context, word) for word in [*model.after[()], "unknown"])
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 @pytest.mark.parametrize(("order", "options"), [(2, {}), (3, {"tokens_per_part": 20, "broadcast_words": 10}), (4, {})])

@@ -45,7 +45,8 @@ def test_each_stage_removes_its_own_kind(spark, medium_dir, tmp_path):
 
     final = {names[row.doc_id]: row for row in stages[-1].where("doc_id >= 1e6").collect()}
     texts = {"clean": planted["clean"], "original": original, "passage first": after, "passage last": before + "\n"}
-    assert {name: (row.text, row.n_chars) for name, row in final.items()} == {name: (t, len(t)) for name, t in texts.items()}
+    assert {name: row.text for name, row in final.items()} == texts
+    assert all(row.n_chars == len(row.text) for row in final.values())
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(stages[-1], "doc_id")
     assert packed.where("size(ids) != length OR offset + length > 2048").isEmpty()
 

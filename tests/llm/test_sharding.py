@@ -43,8 +43,9 @@ def test_a_group_larger_than_a_shard_fills_one(spark, cluster_routes):
 def test_odd_texts_and_the_same_shards_under_another_partitioning(spark, tmp_path):
     texts = [*ODD_TEXTS, "é" * 2_000_000]
     rows = [(key, text, None, None, None) for key, text in enumerate(texts)]
+    documents = frame(spark, rows, SCHEMAS["documents"])
     for name, partitions in (("one", 1), ("five", 5)):
-        frame(spark, rows, SCHEMAS["documents"]).repartition(partitions).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        documents.repartition(partitions).write.parquet(f"{tmp_path}/{name}/documents.parquet")
     result = shard_documents(spark, f"{tmp_path}/one", 3)
     encoded = [(text or "").encode() for text in texts]
     expected = [(key, len(data) + 1, zlib.crc32(data), "rows", None) for key, data in enumerate(encoded)]

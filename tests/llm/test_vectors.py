@@ -41,7 +41,8 @@ def test_top_k_of_odd_rows(spark):
     table = frame(spark, rows, EMBEDDINGS).withColumn("embedding", quantized("embedding", 64))
     expected = _best({key: [int(np.floor(64 * x)) for x in vector] for key, vector in enumerate(usable)}, 20)
     assert rows_of(top_inner_products(table, table)) == expected
-    assert rows_of(top_inner_products(table, table.limit(0))) == rows_of(top_inner_products(table.limit(0), table)) == []
+    assert rows_of(top_inner_products(table, table.limit(0))) == []
+    assert rows_of(top_inner_products(table.limit(0), table)) == []
 
 
 def _linked(vectors: np.ndarray) -> np.ndarray:
@@ -68,7 +69,8 @@ def test_forest_counts_crowds_copies_and_chains_exactly(spark, cluster_routes):
     random = np.random.default_rng(3)
     crowd = random.normal(size=16) + 0.05 * random.normal(size=(120, 16))
     chain = np.pad([[np.cos(step / 3), np.sin(step / 3)] for step in range(12)], [(0, 0), (0, 14)])
-    vectors = random.permutation(np.vstack([crowd, np.repeat(crowd[:2], 70, axis=0), chain, random.normal(size=(90, 16))]))
+    copies, strangers = np.repeat(crowd[:2], 70, axis=0), random.normal(size=(90, 16))
+    vectors = random.permutation(np.vstack([crowd, copies, chain, strangers]))
     linked = _linked(vectors)
     roots = components_of(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(key, int(linked[key].sum()), root, key == root) for key, root in roots.items()]
@@ -80,5 +82,6 @@ def test_near_duplicates_of_odd_rows(spark):
     alone = [*BROKEN, [], [0.0, 0.0], [0.0, 0.0], [-1.0, 0.0]]
     parallel = [(20, [1.0]), (21, [1e300, 0.0]), (22, [1e-300, 0.0, 0.0]), (22, [1e-300, 0.0, 0.0]), (None, [1.0])]
     expected = [(key, 0, key, True) for key in range(len(alone))] + [(key, 2, 20, key == 20) for key in (20, 21, 22)]
-    assert rows_of(near_duplicate_vectors(frame(spark, [*enumerate(alone), *parallel], EMBEDDINGS))) == in_order(expected)
+    table = frame(spark, [*enumerate(alone), *parallel], EMBEDDINGS)
+    assert rows_of(near_duplicate_vectors(table)) == in_order(expected)
     assert rows_of(near_duplicate_vectors(frame(spark, [], EMBEDDINGS))) == []
