@@ -83,7 +83,8 @@ def _solve(cells: pa.Table) -> pa.Table:
 
 def fit_run_models(samples: DataFrame) -> DataFrame:
     """A row of MODEL_SCHEMA for each `run_id` that has samples. The weights apply to the scaled inputs."""
-    sums = samples.select("run_id", "inputs", "targets").mapInArrow(_sums_of_products, "run_id bigint, sums array<double>")
+    examples = samples.select("run_id", "inputs", "targets")
+    sums = examples.mapInArrow(_sums_of_products, "run_id bigint, sums array<double>")
     cells = sums.select("run_id", F.posexplode("sums").alias("cell", "value")).groupBy("run_id", "cell")
     return cells.agg(F.sum("value").alias("value")).groupBy("run_id").applyInArrow(_solve, MODEL_SCHEMA)
 

@@ -118,7 +118,8 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 8, max_passes: int = 100
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     for seed in range(SEED, SEED + _CLUSTER_ATTEMPTS):
         # Each seeding step finds a new vector, however close together they lie; MLlib fails if it finds too few.
-        assigned, _, passes = _kmeans(vectors, distinct, clusters, seed=seed, initSteps=clusters, maxIter=max_passes + 1)
+        settings = {"seed": seed, "initSteps": clusters, "maxIter": max_passes + 1}
+        assigned, _, passes = _kmeans(vectors, distinct, clusters, **settings)
         if passes > max_passes:
             raise RuntimeError(f"k-means did not converge in {max_passes} passes")
         cells = assigned.select("cluster_id", F.posexplode("vector").alias("lag", "value"))

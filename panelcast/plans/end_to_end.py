@@ -29,7 +29,8 @@ _RANKING_SCHEMA = (
 
 def yearly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet table that the first stage wrote under `folder`, partitioned by `trade_year`."""
-    return spark.read.schema(f"{FEATURE_TABLE_SCHEMA}, trade_year int").parquet(subfolder(folder, "features", "by_year"))
+    path = subfolder(folder, "features", "by_year")
+    return spark.read.schema(f"{FEATURE_TABLE_SCHEMA}, trade_year int").parquet(path)
 
 
 def actual_closes(features: DataFrame, cutoff: date) -> DataFrame:

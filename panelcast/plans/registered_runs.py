@@ -46,12 +46,14 @@ _FORECAST_SCHEMA = (
 def _watchlist_features(bars: DataFrame, members: DataFrame) -> DataFrame:
     indicators = materialize_columns(indicator_table(bars.join(members.select("ticker").distinct(), "ticker")))
     turbulence = materialize(turbulence_index(indicators, members).select("watchlist_id", "trade_date", "turbulence"))
-    return salted_join(member_bars(members, indicators), turbulence, ["watchlist_id", "trade_date"], spread_by=["ticker"])
+    listed = member_bars(members, indicators)
+    return salted_join(listed, turbulence, ["watchlist_id", "trade_date"], spread_by=["ticker"])
 
 
 def _with_obstacles(runs: DataFrame, features: DataFrame) -> DataFrame:
     """Add the `reason` why a run cannot start, null if it can."""
-    sessions = materialize(features.selectExpr("watchlist_id", "trade_date AS cutoff_date", "true AS on_cutoff").distinct())
+    days = features.selectExpr("watchlist_id", "trade_date AS cutoff_date", "true AS on_cutoff")
+    sessions = materialize(days.distinct())
     traded = sessions.selectExpr("watchlist_id", "true AS has_bars").distinct()
     known = salted_join(runs, traded, ["watchlist_id"], "left", spread_by=["run_id"])
     known = salted_join(known, sessions, ["watchlist_id", "cutoff_date"], "left", spread_by=["run_id"], counted_on=runs)

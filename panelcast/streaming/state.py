@@ -55,7 +55,8 @@ class LiveBars:
 
     def table(self, name: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> KeyedTable:
         """A table for `bucketed` rows."""
-        return KeyedTable(self._spark, subfolder(self._folder, name), f"{schema}, bucket int", keys, newest_by, "bucket")
+        path = subfolder(self._folder, name)
+        return KeyedTable(self._spark, path, f"{schema}, bucket int", keys, newest_by, "bucket")
 
     def follow(self, on_change: Callable[[DataFrame, DataFrame], object]) -> None:
         """Call `on_change` with each batch's updates, and with all current bars of the tickers that they touch."""

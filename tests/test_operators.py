@@ -80,7 +80,8 @@ def test_a_constant_series_has_no_convergence_and_no_band_width(spark):
 def test_forecasts_are_dated_by_their_own_series(spark):
     bars = series(spark, [1] * 4).union(series(spark, [1] * 2, "B", first=2))
     forecasts = spark.createDataFrame([("A", 1), ("B", 9)], "ticker string, time_idx bigint")
-    assert sorted(date_forecasts(forecasts, bars).select("ticker", "trade_date").collect()) == [("A", DAYS[1]), ("B", None)]
+    dated = date_forecasts(forecasts, bars).select("ticker", "trade_date")
+    assert sorted(dated.collect()) == [("A", DAYS[1]), ("B", None)]
     assert index_dates(bars).count() == 6
     assert sorted(series_boundaries(bars, DAYS[2]).select("ticker", "boundary_idx").collect()) == [("A", 2), ("B", 0)]
 

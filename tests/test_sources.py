@@ -141,7 +141,9 @@ def test_a_checkpoint_with_a_row_for_another_output_is_refused(spark, tmp_path,
         prediction.predict_from_checkpoint(spark, write_tables(tmp_path, model_checkpoints=rows))
 
 
-@pytest.mark.parametrize("job", ["merge_bar_updates", "refresh_indicator_table", "stream_indicators", "fit_linear_quantile_model"])
+@pytest.mark.parametrize(
+    "job", ["merge_bar_updates", "refresh_indicator_table", "stream_indicators", "fit_linear_quantile_model"]
+)
 def test_a_job_does_not_go_on_after_the_downloads_have_changed(spark, tmp_path, job):
     bars = made_up_rows()["price_bars"]
     JOBS[job](spark, write_tables(tmp_path, price_bars=bars[:9], bar_updates=[]), tmp_path / "output")

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.catalog import JOBS
 from panelcast.sources import keyed_table
+from panelcast.streaming import live
 from panelcast.streaming.runner import BYTES_PER_BATCH_SETTING
 from panelcast.streaming.state import ticker_bucket, trade_quarter
 from tests.brute_force import streamed_index
@@ -57,7 +58,7 @@ def test_nothing_is_lost_or_doubled(spark, made_up_dir, tmp_path, job):
     assert file_times(output) == written
 
 
-@pytest.mark.parametrize("job", ["stream_indicators", "stream_next_forecast", "stream_turbulence", "stream_forecast_errors"])
+@pytest.mark.parametrize("job", live.__all__)
 def test_one_update_reads_and_writes_only_its_own_partitions(spark, tmp_path, job):
     rng, output, day = np.random.default_rng(9), tmp_path / "output", SESSIONS[-1]
     closes = {f"T{number}": random_walk(rng, SESSIONS[:-1]) for number in range(40)}
@@ -70,9 +71,12 @@ def test_one_update_reads_and_writes_only_its_own_partitions(spark, tmp_path, jo
     JOBS[job](spark, data_dir, output, buckets=4, **options)
 
     update = (10**6, "T7", day, *[60.0] * 4, 1)
-    name, row = ("price_bars", (*update, 0.0, 0.0, NOON)) if job == "stream_forecast_errors" else ("bar_updates", (*update, NOON))
-    write_rows(tmp_path / f"{name}.parquet" / "1.parquet", name, [row])
-    bucket, quarter = spark.sql(f"SELECT 'T7' AS ticker, DATE '{day}' AS trade_date").select(ticker_bucket(4), trade_quarter()).first()
+    if job == "stream_forecast_errors":
+        write_rows(tmp_path / "price_bars.parquet" / "1.parquet", "price_bars", [(*update, 0.0, 0.0, NOON)])
+    else:
+        write_rows(tmp_path / "bar_updates.parquet" / "1.parquet", "bar_updates", [(*update, NOON)])
+    session = spark.sql(f"SELECT 'T7' AS ticker, DATE '{day}' AS trade_date")
+    bucket, quarter = session.select(ticker_bucket(4), trade_quarter()).first()
     own = {f"bucket={bucket}", f"quarter={quarter}", f"cell={4 * quarter + bucket}"}
 
     def files_of_other_partitions() -> set:

@@ -177,7 +177,8 @@ def test_the_loss_without_a_column_is_that_of_a_model_trained_without_it(spark,
         covariates = [name for name in COVARIATES if name != left_out]
         scalers, past = series_before(table, CUTOFF, covariates)
         for inputs in ("past_only", "known_ahead"):
-            fit = QuantileFit(past, ReturnModel.blank(covariates=covariates, known_ahead=inputs == "known_ahead"), RIDGE)
+            blank = ReturnModel.blank(covariates=covariates, known_ahead=inputs == "known_ahead")
+            fit = QuantileFit(past, blank, RIDGE)
             fit.converge(holdout.IMPORTANCE_TOLERANCE)
             sums = measure_errors(scalers.series(table, CUTOFF), {0: fit.model()}, Period(CUTOFF), CUTOFF)[0][:, 1]
             reported = importance[(importance.inputs == inputs) & (importance.covariate == left_out)]
@@ -213,7 +214,8 @@ def test_the_four_jobs_each_run_on_the_files_of_the_one_before(spark, made_up_di
     actuals = windows[origins.trade_date >= CUTOFF, CONTEXT:]
 
     def mae(forecasts) -> float:
-        return np.abs(forecasts.toPandas().sort_values(["ticker", "time_idx"])[list(PREDICTIONS)] - actuals).mean(axis=None)
+        predicted = forecasts.toPandas().sort_values(["ticker", "time_idx"])[list(PREDICTIONS)]
+        return np.abs(predicted - actuals).mean(axis=None)
 
     best = prediction.predict_from_checkpoint(spark, "absent", published, f"{trained}/model", features_dir=saved)
     assert mae(best) == pytest.approx(validated.mae[validated.loss.idxmin()])
@@ -221,7 +223,8 @@ def test_the_four_jobs_each_run_on_the_files_of_the_one_before(spark, made_up_di
         forecasts = prediction.predict_from_trained_model(spark, "absent", last, saved, trained, epoch)
         assert forecasts.first().epoch_no == expected and mae(forecasts) == pytest.approx(validated.mae[expected])
     summary = evaluation.evaluate_forecasts_same_day(spark, made_up_dir, forecast_csv=f"{published}/forecasts")
-    assert sorted(summary.toPandas().ticker) == sorted(set(origins.query("@CUTOFF <= trade_date < trade_date.max()").ticker))
+    scored = origins.query("@CUTOFF <= trade_date < trade_date.max()")
+    assert sorted(summary.toPandas().ticker) == sorted(set(scored.ticker))
     with pytest.raises(ValueError, match="no complete epoch 9"):
         prediction.predict_from_trained_model(spark, "absent", last, saved, trained, 9)
     with pytest.raises(ValueError, match="no complete model"):
@@ -231,7 +234,8 @@ def test_the_four_jobs_each_run_on_the_files_of_the_one_before(spark, made_up_di
 def test_a_chosen_universe_is_forecast_from_a_later_cutoff_and_changed_bars_are_refused(spark, tmp_path):
     rng, days = np.random.default_rng(12), list(pd.bdate_range("2023-06-01", "2024-02-29").date)
     closes = {ticker: random_walk(rng, days) for ticker in "ABC"}
-    data_dir = write_tables(tmp_path, price_bars=plain_bars(closes), model_checkpoints=made_up_rows()["model_checkpoints"])
+    checkpoints = made_up_rows()["model_checkpoints"]
+    data_dir = write_tables(tmp_path, price_bars=plain_bars(closes), model_checkpoints=checkpoints)
     choice = {"cutoff": date(2024, 2, 1), "tickers": ["A", "C"], "start": date(2023, 7, 3), "end": date(2024, 2, 16)}
     # February has 11 sessions before the end. The last four start no sample, and the ranking leaves one more out.
     forecasts = prediction.predict_from_checkpoint(spark, data_dir, **choice).toPandas()
@@ -253,7 +257,8 @@ def test_ticker_offsets_reach_the_joint_optimum_and_load_again(spark, data_dir,
     assert len(found) == len(set(tickers)) * HORIZON * len(QUANTILE_LEVELS)
     for (horizon, level), rows in found.set_index("ticker").sort_index().groupby(["horizon", "quantile_level"]):
         target = past[:, CONTEXT + horizon]
-        errors = target - rows.intercept.iloc[0] - past[:, :CONTEXT] @ rows.lag_weights.iloc[0] - rows.ticker_offset[tickers]
+        shared = rows.intercept.iloc[0] + past[:, :CONTEXT] @ rows.lag_weights.iloc[0]
+        errors = target - shared - rows.ticker_offset[tickers]
         losses = np.maximum(level * errors, (level - 1) * errors)
         np.testing.assert_allclose(rows.train_loss, losses.groupby("ticker").mean(), atol=1e-12)
         assert np.average(rows.ticker_offset, weights=rows.samples) == pytest.approx(0, abs=1e-12)
@@ -261,7 +266,8 @@ def test_ticker_offsets_reach_the_joint_optimum_and_load_again(spark, data_dir,
             assert losses.mean() <= 1.02 * lowest_loss(inputs, target, level)
 
     reloaded = StoredModel.load(spark, str(tmp_path / "model")).forecast(load_bars(spark, data_dir), date.min)
-    rows = reloaded.selectExpr("ticker", "target_dates[4] AS end_date", "actuals[0] <= prices[0][5] AS covered").toPandas()
+    covered = "actuals[0] <= prices[0][5] AS covered"
+    rows = reloaded.selectExpr("ticker", "target_dates[4] AS end_date", covered).toPandas()
     assert set(rows.ticker) == set(samples_of(bars)[0].ticker) > set(tickers)
     coverage = rows[rows.end_date < CUTOFF].groupby("ticker").covered.mean()
     assert coverage.median() == pytest.approx(0.9, abs=0.005)

@@ -28,7 +28,7 @@ def gives(spark, tmp_path):
 
 def bars(**closes: list[float | None]) -> list[tuple]:
     """Each ticker's closes from D[0] on. None is a row with a null close, which is no bar."""
-    rows = plain_bars({ticker: {day: close or 1.0 for day, close in zip(D, series)} for ticker, series in closes.items()})
+    rows = plain_bars({ticker: {day: close or 1.0 for day, close in zip(D, own)} for ticker, own in closes.items()})
     return [(*row[:6], closes[row[1]][D.index(row[2])], *row[7:]) for row in rows]
 
 
@@ -48,7 +48,9 @@ def test_series_gaps(gives):
 
 def test_bar_revisions(gives):
     versions = [(D[0], 5.0), (D[0], 6.0), (D[0], None), (D[0], 5.0), (D[0], 5.0), (D[1], 7.0), (D[1], 7.0), (D[1], nan)]
-    rows = [(i, "A", day, 1.0, 9.0, 1.0, close, 1, 0.0, 0.0, NOON + timedelta(i)) for i, (day, close) in enumerate(versions)]
+    rows = [
+        (i, "A", day, 1.0, 9.0, 1.0, close, 1, 0.0, 0.0, NOON + timedelta(i)) for i, (day, close) in enumerate(versions)
+    ]
     gives("bar_revisions", [("A", D[0], 4, 2, 5.0, 5.0, NOON + timedelta(3))], price_bars=rows)
 
 
@@ -61,8 +63,8 @@ def test_check_run_cutoffs(gives):
 
 
 def test_indicator_crossings(gives):
-    # On the flat stretch every gap is exactly 0, which is off. 20 is above the band 10.5 ± 4.5, and 1 below 10.05 ± 6.2.
-    # The two moves add up to +1, so the shorter average stays above the longer.
+    # On the flat stretch every gap is exactly 0, which is off. 20 is above the band 10.5 ± 4.5, and 1 is below
+    # 10.05 ± 6.2. The two moves add up to +1, so the shorter average stays above the longer.
     closes = bars(A=[10.0] * 60 + [None, 20.0, 1.0], EARLY=[10.0] * 59 + [20.0])
     expected = [("A", D[61], signal, True, 20.0) for signal in ("sma", "macd", "upper_band")]
     expected += [("A", D[62], signal, signal == "lower_band", 1.0) for signal in ("macd", "upper_band", "lower_band")]
@@ -82,21 +84,24 @@ def test_indicator_rank_correlation(gives):
 def test_consensus_forecast(gives):
     rows = [forecast(1, "A", D[0], 10.0, 1.0), forecast(1, "A", D[0], 20.0, None), forecast(2, "A", D[0], 15.0, 4.0)]
     rows += [forecast(3, "A", D[0], 99.0, nan), forecast(4, "A", None, 1.0)]
-    gives("consensus_forecast", [("A", D[0], 0, 3, 15.0, 15.0, 99.0), ("A", D[0], 1, 2, 2.5, 1.0, 4.0)], point_forecasts=rows)
+    expected = [("A", D[0], 0, 3, 15.0, 15.0, 99.0), ("A", D[0], 1, 2, 2.5, 1.0, 4.0)]
+    gives("consensus_forecast", expected, point_forecasts=rows)
 
 
 def test_settings_leaderboard(gives):
     small = {"hidden_size": 50, "attention_heads": 2, "dropout": None, "learning_rate": 0.5}
     runs = [(run_id, 0, None, NOON, settings) for run_id, settings in enumerate([small, None, {}, small, small], 1)]
     # Errors in percent: runs 1 and 4 have 50 and 0, runs 2 and 3 both 25, run 5 none; run 6 is not registered.
-    rows = [forecast(run_id, "A", D[0], price) for run_id, price in enumerate([150.0, 125.0, 75.0, 100.0, None, 1.0], 1)]
+    prices = [150.0, 125.0, 75.0, 100.0, None, 1.0]
+    rows = [forecast(run_id, "A", D[0], price) for run_id, price in enumerate(prices, 1)]
     expected = [(None, None, None, None, 2, 25.0, 2, 1), (50, 2, None, 0.5, 2, 25.0, 4, 2)]
     gives("settings_leaderboard", expected, price_bars=bars(A=[100.0]), point_forecasts=rows, model_runs=runs)
 
 
 def test_top_trend_backtest(gives):
     # L leads and the other eleven tie, so J and K are not picked. M has no trend, and N no close four bars later.
-    closes = bars(**dict.fromkeys("ABCDEFGHIJM", [10.0] * 5), K=[10.0] * 4 + [30.0], L=[10.0] * 4 + [20.0], N=[10.0] * 4)
+    flat = dict.fromkeys("ABCDEFGHIJM", [10.0] * 5)
+    closes = bars(**flat, K=[10.0] * 4 + [30.0], L=[10.0] * 4 + [20.0], N=[10.0] * 4)
     lasts = dict.fromkeys("ABCDEFGHIJKN", 11.0) | {"L": 12.0, "M": None}
     rows = [forecast(1, ticker, D[0], 10.0, None, None, None, last) for ticker, last in lasts.items()]
     gives("top_trend_backtest", [(D[0], 12, list("LABCDEFGHI"), 0.1, 0.25)], price_bars=closes, point_forecasts=rows)
@@ -127,7 +132,8 @@ def test_skill_by_horizon(gives):
 def test_rolling_error_monitor(gives):
     # The first day has two pairs with an error of 21% each; it leaves the frame on the 21st day.
     rows = [forecast(1, "A", D[0], 121.0, None)] * 2 + [forecast(2, "A", day, 100.0) for day in D[1:21]]
-    expected = [("A", D[0], 2, 21.0, 21.0), *[("A", D[n], 1, 0.0, 42 / (n + 2)) for n in range(1, 20)], ("A", D[20], 1, 0.0, 0.0)]
+    fading = [("A", D[n], 1, 0.0, 42 / (n + 2)) for n in range(1, 20)]
+    expected = [("A", D[0], 2, 21.0, 21.0), *fading, ("A", D[20], 1, 0.0, 0.0)]
     gives("rolling_error_monitor", expected, price_bars=bars(A=[100.0] * 21), point_forecasts=rows)
 
 
@@ -135,8 +141,8 @@ BAND = [5.0, 8.0, 9.0, 10.0, 11.0, 12.0, 15.0]
 
 
 def test_quantile_calibration(gives):
-    rows = [quantiles(0, BAND), quantiles(0, BAND), quantiles(0, BAND, horizon=1), quantiles(1, None), quantiles(2, BAND)]
-    expected = [(1, 0, level, 2, covered, covered / 2) for level, covered in zip(QUANTILE_LEVELS, [0, 0, 1, 1, 1, 1, 2])]
+    rows = [quantiles(0, BAND)] * 2 + [quantiles(0, BAND, horizon=1), quantiles(1, None), quantiles(2, BAND)]
+    expected = [(1, 0, level, 2, count, count / 2) for level, count in zip(QUANTILE_LEVELS, [0, 0, 1, 1, 1, 1, 2])]
     gives("quantile_calibration", expected, price_bars=bars(A=[9.0, 13.0]), quantile_forecasts=rows)
 
 
@@ -147,7 +153,8 @@ def test_point_metrics(gives):
 
 def test_select_best_checkpoint(gives):
     # The levels average 0.5, so one price for all of them loses half its error.
-    rows = [quantiles(0, price and [price] * 7, epoch_no) for epoch_no, price in enumerate([16.0, 12.0, 12.0, 14.0, None])]
+    prices = [16.0, 12.0, 12.0, 14.0, None]
+    rows = [quantiles(0, price and [price] * 7, epoch_no) for epoch_no, price in enumerate(prices)]
     gives("select_best_checkpoint", [(1, 4, 1, 1.0, 3, 2.0)], price_bars=bars(A=[10.0]), quantile_forecasts=rows)
 
 
