@@ -5,7 +5,7 @@ which nothing has a return. A ticker takes part once it has a return on each of
 are carried forward, so it then takes part until the calendar ends.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +32,7 @@ def closes_and_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def universe_series(bars: DataFrame, members: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The packed closes of each `universe`, and one row per universe with its `calendar` array and its
-    number of `tickers`. The series carry those two columns as well.
+    number of `tickers`. Tasks get those two from `universe_lookup`.
 
     The universes are the watchlists of `members`, or else the whole market as universe 0. Packing comes
     first, so a ticker's bars are shuffled once however many lists it is on.
@@ -50,14 +50,28 @@ def universe_series(bars: DataFrame, members: DataFrame | None = None) -> tuple[
     summary = (F.sort_array(F.collect_list("day")).alias("calendar"), F.sum("starters").alias("tickers"))
     calendars = materialize(sessions.groupBy("universe").agg(*summary))
     if members is None:
-        return series.join(F.broadcast(calendars), "universe"), calendars
+        return series, calendars
     return salted_join(series, calendars, ["universe"], spread_by=["ticker"], fan_out=LONG_SERIES), calendars
 
 
-def return_matrix(batch: pa.RecordBatch, lookback: int) -> tuple[np.ndarray, np.ndarray]:
+def universe_lookup(series: DataFrame, calendars: DataFrame) -> Callable[[pa.RecordBatch], tuple[pa.Array, int]]:
+    """A function from some series of one universe to its calendar and its number of tickers.
+
+    Watchlists are many, so their series carry both. The market's single row is broadcast instead.
+    """
+    market = None if "calendar" in series.columns else series.sparkSession.sparkContext.broadcast(calendars.toArrow())
+
+    def lookup(batch: pa.RecordBatch) -> tuple[pa.Array, int]:
+        rows = batch if market is None else market.value
+        return rows["calendar"][0].values, rows["tickers"][0].as_py()
+
+    return lookup
+
+
+def return_matrix(batch: pa.RecordBatch, dates: pa.Array, lookback: int) -> tuple[np.ndarray, np.ndarray]:
     """For `universe_series` rows of one universe: their ticker-by-date returns, with 0 where there is
     no bar, and the calendar position from which each ticker takes part."""
-    series, calendar = SeriesBatch(batch), batch["calendar"][0].values.to_numpy(zero_copy_only=False)
+    series, calendar = SeriesBatch(batch), dates.to_numpy(zero_copy_only=False)
     closes, positions = series["close_price"], calendar.searchsorted(series["trade_date"])
     later = np.flatnonzero(series.time_idx > 0)
     returns = np.zeros((batch.num_rows, len(calendar)))
@@ -142,7 +156,7 @@ def rolling_covariances(
         watchlist_id, low_tile, high_tile = (value.as_py() for value in key)
         rows = pa.concat_batches(list(batches)).sort_by("ticker")
         dates, tile = rows["calendar"][0].values, rows["tile"].to_numpy()
-        returns, entries = return_matrix(rows, lookback)
+        returns, entries = return_matrix(rows, dates, lookback)
         for begin, end in steady_spans(entries, entries.min(), len(dates), lookback):
             present = np.flatnonzero(entries <= begin)
             wanted = (low_tile == high_tile) | (tile[present, None] != tile[present])

@@ -18,7 +18,7 @@ from panelcast.functions.timestamps import date_literal
 from panelcast.operators.calendar import by_ticker, whole_series
 
 # Samples handled at a time, few enough for their matrices to stay in the processor's cache.
-_SAMPLES_PER_CHUNK = 1024
+SAMPLES_PER_CHUNK = 1024
 
 
 def pack_series(
@@ -116,8 +116,8 @@ class SeriesBatch:
         complete = np.flatnonzero((self.time_idx >= CONTEXT) & (self.time_idx + HORIZON <= self.lengths[self.row]))
         return complete[period.holds(self["trade_date"][complete])]
 
-    def samples(self, period: Period = ALL_SAMPLES) -> Iterator["Samples"]:
-        return Samples(self, self.origins(period)).in_batches(_SAMPLES_PER_CHUNK)
+    def samples(self, period: Period = ALL_SAMPLES, chunk: int = SAMPLES_PER_CHUNK) -> Iterator["Samples"]:
+        return Samples(self, self.origins(period)).in_batches(chunk)
 
     def samples_by_series(self, period: Period = ALL_SAMPLES) -> Iterator["Samples"]:
         """All samples of one series at a time; the calendar bounds their number."""

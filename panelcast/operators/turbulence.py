@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelcast.defaults import LOOKBACK
 from panelcast.functions.timestamps import date_literal
 from panelcast.operators.calendar import by_ticker
-from panelcast.operators.returns import centred_histories, return_matrix, steady_spans, universe_series
+from panelcast.operators.returns import centred_histories, return_matrix, steady_spans, universe_lookup, universe_series
 from panelcast.operators.series import to_lists, to_matrix
 from panelcast.operators.skew import compute_partitions, rows_per_task
 from panelcast.sources.folders import materialize
@@ -55,12 +55,13 @@ def _stack(factors: Sequence[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(factors)).reshape(-1, width)
 
 
-def _block_factors(series: DataFrame, lookback: int) -> DataFrame:
+def _block_factors(series: DataFrame, calendars: DataFrame, lookback: int) -> DataFrame:
     """Factors of each task's tickers, per universe, block of scored dates and position of entry."""
+    lookup = universe_lookup(series, calendars)
 
     def factor_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-        universe, tickers = batch["universe"][0].as_py(), batch["tickers"][0].as_py()
-        returns, entries = return_matrix(batch, lookback)
+        universe, (calendar, tickers) = batch["universe"][0].as_py(), lookup(batch)
+        returns, entries = return_matrix(batch, calendar, lookback)
         dates = _NARROW_BLOCK_DATES if tickers <= _NARROW_UNIVERSE else _BLOCK_DATES
         for start in range(entries.min() - (entries.min() - lookback) % dates, returns.shape[1], dates):
             stop = min(start + dates, returns.shape[1])
@@ -158,7 +159,7 @@ def _scores(
     lanes = compute_partitions(series.sparkSession)
     lane = F.pmod(F.hash("universe") + F.floor(F.col("start") / _BLOCK_DATES), F.lit(lanes)).cast("int")
     return (
-        _merge_factors(_block_factors(series, lookback), widest, lookback)
+        _merge_factors(_block_factors(series, calendars, lookback), widest, lookback)
         .withColumn("lane", lane)
         .repartitionById(lanes, "lane")
         .groupBy("lane", "universe", "start")
@@ -238,10 +239,12 @@ def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: fl
     series, calendars = universe_series(bars)
     scored = _scores(series, calendars, lookback, tolerance, with_weights=True).toArrow().sort_by("date_idx")
     shared = bars.sparkSession.sparkContext.broadcast(to_matrix(scored["weights"]) if scored.num_rows else None)
+    lookup = universe_lookup(series, calendars)
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ticker in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            returns, (entry,) = return_matrix(ticker, lookback)
+            calendar, _ = lookup(ticker)
+            returns, (entry,) = return_matrix(ticker, calendar, lookback)
             sessions = returns.shape[1]
             # A ticker's first date may be the one with the shorter history.
             for begin, end in ((entry, entry + 1), (entry + 1, sessions)):
@@ -251,7 +254,7 @@ def score_contributions(bars: DataFrame, lookback: int = LOOKBACK, tolerance: fl
                 weights = shared.value[begin - lookback : end - lookback, -history.shape[2] :]
                 yield pa.record_batch(
                     {
-                        "trade_date": ticker["calendar"][0].values[begin:end],
+                        "trade_date": calendar[begin:end],
                         "ticker": pa.repeat(ticker["ticker"][0], end - begin),
                         "excess_return": today[:, 0],
                         "contribution": today[:, 0] * np.vecdot(history[:, 0], weights),
