@@ -11,7 +11,7 @@ from panelcast.llm.jaccard import jaccard_components
 from panelcast.llm.language import UNDETERMINED, fit_language_model, language_of
 from panelcast.llm.packing import cut_into_pieces, pack_pieces
 from panelcast.llm.passages import cut_repeated_passages
-from panelcast.llm.rows import fits_broadcast, one_row_per_id
+from panelcast.llm.rows import one_row_per_id, without_ids
 from panelcast.llm.tables import read_corpus_table
 from panelcast.llm.tokens import vocabulary_file
 from panelcast.llm.toxicity import TOXIC_FROM, fit_toxicity_model, toxicity_of
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     unique = one_row_per_id(docs, "doc_id", "text", keep_others=True)
     copies = materialize(jaccard_components(unique).where("doc_id != component_id").select("doc_id"))
-    return unique.join(F.broadcast(copies) if fits_broadcast(copies) else copies, "doc_id", "left_anti")
+    return without_ids(unique, copies)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,18 +41,20 @@ from panelcast.llm.rows import (
     one_row_per_id,
     spread_join,
     with_originals,
+    without_ids,
 )
-from panelcast.llm.rtree import CountTree, Points
+from panelcast.llm.rtree import count_vectors, possible_pairs
 from panelcast.llm.sharing import share
-from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes, texts_from
+from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.folders import materialize
 
-_GROUPS = 256
 # A shingle's token orders it: by how common it is in a sample, then the longer first, then by hash. Rare ones thus
 # come first and buckets stay small. The sample affects the work, never the result.
 _HASH_BITS, _LENGTH_BITS, _COMMONNESS_BITS = 52, 6, 5
 _SAMPLED_SHARE, _MAX_COMMON = 0.02, 500_000
+# The first round needs only one good partner per set, which a small block of a crowd offers.
+_FIRST_CELL_ROWS = 64
 
 
 def _shingled(texts: pa.Array, width: int) -> Words:
@@ -128,8 +130,6 @@ class _Join:
                 tokens[found] |= commonness[places]
                 tokens, owner = _distinct_per_text(tokens, shingles)
                 sizes = np.bincount(owner, minlength=len(batch))
-                counts = np.bincount(owner * _GROUPS + tokens % _GROUPS, minlength=len(batch) * _GROUPS)
-                counts = np.minimum(counts, 255).astype(np.uint8)
                 spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
                 prefix, offsets = np.minimum(spare + 1, sizes), offsets_of(sizes)
                 yield pa.record_batch(
@@ -137,7 +137,7 @@ class _Join:
                         "doc_id": batch["doc_id"],
                         "n_shingles": sizes,
                         "digest": [xxhash.xxh3_128_digest(own) for own in np.split(tokens, offsets[1:-1])],
-                        "counts": texts_from(counts, np.arange(len(batch) + 1) * _GROUPS, pa.binary()),
+                        "counts": count_vectors(tokens, sizes),
                         "prefix": lists_of(tokens[ranges(offsets[:-1], prefix)], prefix),
                     }
                 )
@@ -148,7 +148,8 @@ class _Join:
     def first_cells(self, members: DataFrame) -> DataFrame:
         """Each set in a random block of its two largest buckets. The blocks of a crowd thus overlap and connect."""
         chosen = first_rows(members, ["doc_id"], [F.desc("count"), "token"], 2, "choice")
-        cell = F.xxhash64("token", _block(F.ceil(F.col("count") / self.cell_rows), "doc_id", "token"))
+        blocks = F.ceil(F.col("count") / min(self.cell_rows, _FIRST_CELL_ROWS))
+        cell = F.xxhash64("token", _block(blocks, "doc_id", "token"))
         roles = ["true AS probes", "true AS indexed"]
         return chosen.withColumn("cell", cell).selectExpr("cell", "doc_id", "doc_id AS component_id", *roles)
 
@@ -196,12 +197,8 @@ class _Join:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in whole_groups(batches, "cell"):
                 ids, components = columns_of(rows, "doc_id", "component_id")
-                counts = text_bytes(rows["counts"])[0].reshape(-1, _GROUPS)
-                points = Points(*columns_of(rows, "cell", "n_shingles"), counts)
-                probes, indexed = map(np.flatnonzero, columns_of(rows, "probes", "indexed"))
                 best, partner = np.zeros(len(ids)), ids.copy()
-                for probe, point, bound in CountTree(points[indexed]).search(points[probes], threshold):
-                    own, other = probes[probe], indexed[point]
+                for own, other, bound in possible_pairs(rows, threshold):
                     if best_only:
                         bound = np.where(ids[other] < ids[own], bound, -1)
                         np.maximum.at(best, own, bound)
@@ -212,7 +209,8 @@ class _Join:
                         yield pa.record_batch({"a": ids[own[apart]], "b": ids[other[apart]]})
                 yield pa.record_batch({"a": ids, "b": partner}).filter(ids != partner)
 
-        points = spread_join(materialize(cells), signed.select("doc_id", "n_shingles", "counts"), "doc_id", "cell")
+        vectors = signed.selectExpr("doc_id", "n_shingles AS size", "counts")
+        points = spread_join(materialize(cells), vectors, "doc_id", "cell")
         pairs = points.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a bigint, b bigint")
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -256,7 +254,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     signed = materialize(join.signatures())
     sets = signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
     classes = materialize(with_originals(sets, "doc_id"))
-    members = _bucket_members(signed.join(classes.where("doc_id != original"), "doc_id", "left_anti"))
+    members = _bucket_members(without_ids(signed, classes.where("doc_id != original").select("doc_id")))
 
     components = connected_components(join.verified(join.survivors(join.first_cells(members), signed, best_only=True)))
     bridges = join.verified(join.survivors(join.remaining_cells(members, components), signed, best_only=False))

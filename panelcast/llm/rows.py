@@ -19,6 +19,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
+def without_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in a materialized table of one column. If that is small, they are not shuffled."""
+    return rows.join(F.broadcast(stored_ids) if fits_broadcast(stored_ids) else stored_ids, stored_ids.columns, "anti")
+
+
 def draw(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends on `columns` alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -2,7 +2,8 @@
 
 Elements are hashed into groups, and a set is the point of its counts per group. Two sets share at most the smaller
 count in each group, so the summed minima bound their overlap; against a box's upper corner they bound the overlap
-with every set in the box.
+with every set in the box. Large counts all look alike, so larger sets have more groups, and a pair is judged in the
+groups of its smaller set.
 """
 
 from collections.abc import Iterator
@@ -10,7 +11,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
+from panelcast.llm.arrays import offsets_of
+from panelcast.llm.text import text_bytes, texts_from
+
+_MIN_GROUPS, _ELEMENTS_PER_GROUP, _MAX_COUNT = 256, 10, 255
 _FAN_OUT = 8
 _PAIRS_PER_STEP = 1 << 16
 
@@ -76,3 +82,39 @@ class CountTree:
             for start in range(0, len(box), _PAIRS_PER_STEP):
                 step = slice(start, start + _PAIRS_PER_STEP)
                 pending.append((height - 1, probe[step], box[step]))
+
+
+def _groups_for(sizes: np.ndarray) -> np.ndarray:
+    """A power of two, so that adding up the halves of a count vector gives the next coarser one."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes / _ELEMENTS_PER_GROUP, _MIN_GROUPS))).astype(np.int64)
+
+
+def count_vectors(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For sets that are consecutive runs of `hashes`: their counts per group, one byte each."""
+    groups = _groups_for(sizes)
+    offsets = offsets_of(groups)
+    places = np.repeat(offsets[:-1], sizes) + (hashes & np.repeat(groups - 1, sizes))
+    counts = np.minimum(np.bincount(places, minlength=offsets[-1]), _MAX_COUNT)
+    return texts_from(counts.astype(np.uint8), offsets, pa.binary())
+
+
+def _coarsened(vectors: pa.ChunkedArray, own_groups: np.ndarray, groups: int) -> np.ndarray:
+    counts = np.empty((len(vectors), groups), np.uint8)
+    for own in np.unique(own_groups):
+        layers = text_bytes(vectors.filter(own_groups == own))[0].reshape(-1, own // groups, groups)
+        counts[own_groups == own] = np.minimum(layers.sum(axis=1, dtype=np.uint32), _MAX_COUNT)
+    return counts
+
+
+def possible_pairs(rows: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """`CountTree.search` of the rows marked `probes` among those marked `indexed`, by `cell`, `size` and `counts`."""
+    cell, size, is_probe, is_indexed = (rows[name].to_numpy() for name in ("cell", "size", "probes", "indexed"))
+    own, coarsest = _groups_for(size), _groups_for(size * threshold.numerator // threshold.denominator)
+    for groups in np.unique(own):
+        chosen = np.flatnonzero((coarsest <= groups) & (groups <= own))
+        points = Points(cell[chosen], size[chosen], _coarsened(rows["counts"].take(chosen), own[chosen], groups))
+        probes, indexed = np.flatnonzero(is_probe[chosen]), np.flatnonzero(is_indexed[chosen])
+        for probe, point, bound in CountTree(points[indexed]).search(points[probes], threshold):
+            first, second = chosen[probes[probe]], chosen[indexed[point]]
+            due = np.minimum(own[first], own[second]) == groups
+            yield first[due], second[due], bound[due]
