@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import columns_of, lists_of, offsets_of, owners_of, ranges, slices_of
+from panelcast.llm.sharing import limit_text_batches
 from panelcast.llm.text import text_steps
 from panelcast.llm.tokens import SPLIT_PATTERN, ChunkEncoder, join_lists
 
@@ -64,7 +65,6 @@ GROUP BY owner
 
 _BYTES_PER_QUERY = 400_000
 _TOKENS_PER_QUERY = 400_000
-_CACHE_BYTES = 80 << 20
 # A word takes a step per merge, so a longer one is encoded as overlapping windows, side by side.
 _WINDOW, _STRIDE, _WINDOWS_PER_QUERY = 320, 192, 256
 
@@ -95,7 +95,7 @@ class Codec:
         self._token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._chunks = ChunkEncoder(self._encode_chunks, _CACHE_BYTES)
+        self._chunks = ChunkEncoder(self._encode_chunks)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(merges).create("merges")
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "spelling": list(ranks)})
@@ -188,6 +188,7 @@ def _splice(spans: list[tuple[int, int]], later: list[tuple[int, int]]) -> bool:
 
 
 def _coded(rows: DataFrame, ranks_path: str, action: Callable, column: str, result_type: str) -> Column:
+    limit_text_batches(rows.sparkSession)
     ranks = read_ranks(ranks_path)
     tables = rows.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 

@@ -44,7 +44,7 @@ from panelcast.llm.rows import (
     without_ids,
 )
 from panelcast.llm.rtree import count_vectors, possible_pairs
-from panelcast.llm.sharing import share
+from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.folders import materialize
@@ -249,6 +249,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    limit_text_batches(documents.sparkSession)
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     join = _Join(one_row_per_id(documents, "doc_id", "text"), width, exact_threshold, cell_rows)
     signed = materialize(join.signatures())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, owners_of, ranges
 from panelcast.llm.sampling import labelled_sample
-from panelcast.llm.sharing import share
+from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import text_bytes, text_steps
 
 UNDETERMINED = "und"
@@ -144,6 +144,7 @@ def fit_language_model(
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
     """The two results of `with_language` as one struct."""
+    limit_text_batches(spark)
     shared = share(spark, model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import lists_of, owners_of, ranges
 from panelcast.llm.rows import one_row_per_id
-from panelcast.llm.sharing import share
+from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import in_steps
 from panelcast.llm.tokens import FileTokenizer
 from panelcast.sources.folders import materialize
@@ -32,6 +32,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2
     without `doc_id` are left out, a repeated `doc_id` counts once, with its smallest text, and other columns
     are ignored.
     """
+    limit_text_batches(documents.sparkSession)
     tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

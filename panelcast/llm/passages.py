@@ -32,6 +32,7 @@ from panelcast.llm.arrays import (
     window_classes,
 )
 from panelcast.llm.rows import draw, most_frequent
+from panelcast.llm.sharing import limit_text_batches
 from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes, texts_from, word_spans
 from panelcast.operators.skew import compute_partitions
 
@@ -178,6 +179,7 @@ def cut_repeated_passages(documents: DataFrame, window: int = 35, shard_bytes: i
     `doc_id`: repeated rows repeat each other. Other columns pass through, except those with the two added names.
     """
     spark = documents.sparkSession
+    limit_text_batches(spark)
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
     shards = max(compute_partitions(spark), -(-size // shard_bytes))
     others = ["`" + name.replace("`", "``") + "`" for name in documents.drop("text", "n_words", "n_removed").columns]

@@ -1,10 +1,12 @@
-"""Broadcast variables for this package's own objects."""
+"""What reaches the Python workers: broadcast objects of this package, and batches of texts."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithCode:
     """Pickles as `value` together with its classes, which the plain pickle of a broadcast would only name."""
@@ -19,3 +21,9 @@ class _WithCode:
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size. Each Python worker loads it once, without having this package installed."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Unless the session chose a size, keep Arrow batches small: both the executor and its worker hold copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "7m")

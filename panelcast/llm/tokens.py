@@ -6,21 +6,21 @@ be cut wherever a match is certain to end, and a chunk that recurs, as nearly al
 
 import os
 from collections.abc import Callable
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from panelcast.llm.arrays import lists_of, offsets_of, slices_of
-from panelcast.llm.text import is_space, text_bytes, texts_from
+from panelcast.llm.arrays import find, lists_of, offsets_of, slices_of
+from panelcast.llm.text import hash_texts, is_space, text_bytes, texts_from
 
 # The split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_BYTES = 160 << 20
-_BYTES_PER_CACHE_ENTRY = 130
+_CACHE_BYTES = 40 << 20
 _BYTES_PER_CALL = 2048
 
 
@@ -50,30 +50,42 @@ def join_lists(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
 
 
 class ChunkEncoder:
-    """Encodes texts through `encode_chunks`, remembering chunks until they fill `cache_bytes`."""
+    """Encodes texts through `encode_chunks`, remembering chunks in flat arrays until they fill `cache_bytes`."""
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], pa.ListArray], cache_bytes: int = _CACHE_BYTES):
         self._encode_chunks, self._cache_bytes = encode_chunks, cache_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk's ids are, after encoding the new ones. A hash finds a chunk and its bytes confirm it."""
+        hashes, places = hash_texts(distinct), np.full(len(distinct), -1, np.int32)
+        ascending = np.argsort(hashes)
+        found, slots = find(self._sorted_hashes, hashes[ascending])
+        same = pc.equal(self._chunks.take(self._places[slots]), distinct.take(ascending[found]))
+        places[ascending[found]] = np.where(same, self._places[slots], -1)
+        if len(new := ascending[places[ascending] < 0]):
+            places[new], chunks = len(self._chunks) + np.arange(len(new)), distinct.take(new)
+            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(chunks.to_numpy(False).tolist())])
+            self._chunks = pa.concat_arrays([self._chunks, chunks])
+            slots = np.searchsorted(self._sorted_hashes, hashes[new])
+            self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[new])
+            self._places = np.insert(self._places, slots, places[new])
+        return places
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null text."""
-        if len(self._places) * _BYTES_PER_CACHE_ENTRY + self._ids.nbytes > self._cache_bytes:
+        cache = (self._chunks, self._ids, self._sorted_hashes, self._places)
+        if sum(array.nbytes for array in cache) > self._cache_bytes:
             self._forget()
         data, offsets = text_bytes(texts)
         bounds = _chunk_bounds(data, offsets)
         chunks = texts_from(data, bounds, pa.binary()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._ids) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(distinct[new].tolist())])
-            self._places.update(zip(distinct[new], places[new].tolist()))
-        return join_lists(self._ids.take(places[chunks.indices]), np.diff(np.searchsorted(bounds, offsets)))
+        places = self._places_of(chunks.dictionary)[chunks.indices]
+        return join_lists(self._ids.take(places), np.diff(np.searchsorted(bounds, offsets)))
 
 
 class FileTokenizer:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import HashIndex, combine, offsets_of, owners_of, ranges, run_starts
 from panelcast.llm.rows import draw
 from panelcast.llm.sampling import labelled_sample
-from panelcast.llm.sharing import share
+from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import Words, hash_texts, text_bytes, text_steps, texts_from
 
 TOXIC_FROM = 0.7
@@ -185,6 +185,7 @@ def fit_toxicity_model(
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
     """The score of `with_toxicity`."""
+    limit_text_batches(spark)
     shared = share(spark, model)
 
     @F.arrow_udf("double")

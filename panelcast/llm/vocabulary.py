@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import columns_of, find, offsets_of, owners_of, ranges, run_starts
 from panelcast.llm.rows import spread_join
+from panelcast.llm.sharing import limit_text_batches
 from panelcast.llm.text import Words, hash_texts, in_steps
 from panelcast.operators.ranking import running_totals
 from panelcast.sources.folders import materialize
@@ -79,6 +80,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, documents: DataFrame, broadcast_words: int) -> "Vocabulary":
+        limit_text_batches(documents.sparkSession)
         partial = documents.select("text").mapInArrow(_count_words, "word bigint, count_sum bigint")
         counted = partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
         numbered = running_totals(counted, [], [F.desc("count"), "word"], {"id": F.lit(1)})
