@@ -153,8 +153,11 @@ def test_a_covariate_that_gives_the_target_away_matters_most(spark, made_up_dir)
     importance = holdout.covariate_importance(spark, made_up_dir).toPandas()
     assert set(importance.samples) == {(samples_of(bars_of(made_up_dir))[0].trade_date >= CUTOFF).sum()}
     means = importance[importance.inputs == "known_ahead"].groupby("covariate").importance.mean()
-    # These are linear in the closes, those of the predicted bars included.
-    assert means.drop("close_price").idxmax() in ("macd", "close_30_sma", "close_60_sma")
+    # The predicted bars' own quotes lie within 2% of their closes. The averages give those away too, but a model that
+    # is trained without one of them has the others.
+    assert means.drop("close_price").idxmax() in ("open_price", "high_price", "low_price")
+    assert (means[["macd", "close_30_sma", "close_60_sma"]] > 0).all()
+    assert importance[importance.inputs == "past_only"].groupby("covariate").importance.mean().max() < 0.02
     assert abs(means["volume"]) < 0.02
 
 
