@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from panelcast.defaults import CUTOFF, HISTORY_END, HISTORY_START, TOP_TICKERS
 from panelcast.models.forecaster import Forecaster, train_before
 from panelcast.models.inputs import COVARIATES
-from panelcast.operators.bars import BAR_KEY, require_session
+from panelcast.operators.bars import BAR_KEY, QUOTES, require_session
 from panelcast.operators.evaluation import rank_by_trend, same_day_scores, summarize_forecasts
+from panelcast.operators.indicators import indicator_table
 from panelcast.operators.series import Period
-from panelcast.plans.features import FEATURE_TABLE_SCHEMA, compute_features
-from panelcast.plans.inputs import bars_path, load_point_forecasts
+from panelcast.operators.turbulence import turbulence_index
+from panelcast.plans.features import INDICATOR_TABLE_SCHEMA
+from panelcast.plans.inputs import bars_path, load_bars, load_point_forecasts
 from panelcast.plans.prediction import write_median_forecasts
+from panelcast.session import run_together
 from panelcast.sources.csv_files import read_csv, write_report_csv
 from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
 from panelcast.sources.tables import write_table
@@ -27,16 +30,32 @@ _RANKING_SCHEMA = (
 )
 
 
-def yearly_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet table that the first stage wrote under `folder`, partitioned by `trade_year`."""
-    path = subfolder(folder, "features", "by_year")
-    return spark.read.schema(f"{FEATURE_TABLE_SCHEMA}, trade_year int").parquet(path)
+def _write_features(bars: DataFrame, stage: str) -> None:
+    """Write the Parquet tables `indicators`, partitioned by year, and `turbulence`, which has one row per date."""
+    bars = materialize(bars.select(*BAR_KEY, *QUOTES))
+    indicators = indicator_table(bars).withColumn("trade_year", F.year("trade_date"))
+    run_together(
+        bars.sparkSession,
+        lambda: write_table(indicators, stage, "indicators", ["trade_year"]),
+        lambda: write_table(turbulence_index(bars).select("trade_date", "turbulence"), stage, "turbulence"),
+    )
 
 
-def actual_closes(features: DataFrame, cutoff: date) -> DataFrame:
-    """All that evaluation reads of the `yearly_features`: three columns of the years from the cutoff on."""
+def _stored_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    path = subfolder(folder, "features", "indicators")
+    return spark.read.schema(f"{INDICATOR_TABLE_SCHEMA}, trade_year int").parquet(path)
+
+
+def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    path = subfolder(folder, "features", "turbulence")
+    turbulence = spark.read.schema("trade_date date, turbulence double").parquet(path)
+    return _stored_indicators(spark, folder).join(F.broadcast(turbulence), "trade_date")
+
+
+def actual_closes(spark: SparkSession, folder: str, cutoff: date) -> DataFrame:
+    """All that evaluation reads of the stored features: three columns of the years from the cutoff on."""
     late = (F.col("trade_year") >= cutoff.year) & (F.col("trade_date") >= cutoff)
-    return features.where(late).select(*BAR_KEY, "close_price")
+    return _stored_indicators(spark, folder).where(late).select(*BAR_KEY, "close_price")
 
 
 def forecast_and_rank(
@@ -60,11 +79,10 @@ def forecast_and_rank(
     folder = resumable_folder(spark, output_dir, "ranking", cutoff, tickers, start, end, inputs=inputs)
 
     def build_features(stage: str) -> None:
-        rows = compute_features(spark, data_dir, tickers, start, end).withColumn("trade_year", F.year("trade_date"))
-        write_table(rows.hint("rebalance", "trade_year"), stage, "by_year", ["trade_year"])
+        _write_features(load_bars(spark, data_dir, start, end, tickers), stage)
 
     def train(stage: str) -> None:
-        require_session(actual_closes(features, cutoff), cutoff)
+        require_session(actual_closes(spark, folder, cutoff), cutoff)
         train_before(features.where(F.col("trade_year") <= cutoff.year), cutoff, stage, COVARIATES)
 
     def predict(stage: str) -> None:
@@ -72,13 +90,13 @@ def forecast_and_rank(
 
     def evaluate(stage: str) -> None:
         forecasts = materialize(load_point_forecasts(spark, data_dir, subfolder(folder, "prediction", "forecasts")))
-        scored = same_day_scores(forecasts, actual_closes(features, cutoff))
+        scored = same_day_scores(forecasts, actual_closes(spark, folder, cutoff))
         ranking = rank_by_trend(summarize_forecasts(scored)).drop("run_id")
         write_report_csv(ranking, stage, "summary", ["trend_rank"])
         write_report_csv(ranking.where(F.col("trend_rank") <= TOP_TICKERS), stage, "top_tickers", ["trend_rank"])
 
     run_stage(spark, subfolder(folder, "features"), build_features)
-    features = yearly_features(spark, folder)
+    features = _stored_features(spark, folder)
     model = model_dir or run_stage(spark, subfolder(folder, "model"), train)
     run_stage(spark, subfolder(folder, "prediction"), predict)
     run_stage(spark, subfolder(folder, "evaluation"), evaluate)

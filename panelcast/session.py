@@ -19,6 +19,11 @@ def build_session(name: str = "panelcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Call a few independent `jobs` at once."""
+    return run_side_by_side(spark, lambda job: job(), jobs)
+
+
 def run_side_by_side(spark: SparkSession, job: Callable, arguments: Sequence) -> list:
     """Call `job` for each of a few `arguments` at once, so that one's short stages fill the gaps in another's."""
     with ThreadPoolExecutor(len(arguments)) as threads:

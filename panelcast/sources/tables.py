@@ -66,7 +66,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` as the table `name` in `folder`, in place of an earlier one, and return it as stored."""
     path = claim_output(df.sparkSession, folder, name)
-    df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
+    # Measured values hardly repeat, so a dictionary for them would be built only to be thrown away.
+    plain = {f"parquet.enable.dictionary#{column}": False for column, kind in df.dtypes if kind == "double"}
+    df.write.options(partitionOverwriteMode="static", **plain).parquet(path, "overwrite", list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -86,7 +86,7 @@ def test_evaluation_reads_only_recent_bars_and_trims_before_ranking(spark, small
 
 def test_the_ranking_evaluates_three_columns_of_the_late_years(spark, small_dir, tmp_path, plan_of):
     end_to_end.forecast_and_rank(spark, small_dir, tmp_path)
-    plan = plan_of(end_to_end.actual_closes(end_to_end.yearly_features(spark, tmp_path), date(2023, 1, 3)))
+    plan = plan_of(end_to_end.actual_closes(spark, tmp_path, date(2023, 1, 3)))
     (filters,) = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert ">= 2023" in filters and "ReadSchema: struct<trade_date:date,close_price:double,ticker:string>" in plan
     assert {file.parent.name for file in tmp_path.rglob("*.csv")} == {"forecasts", "summary", "top_tickers"}
