@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import (
@@ -54,7 +54,8 @@ from panelcast.sources.folders import materialize
 _HASH_BITS, _LENGTH_BITS, _COMMONNESS_BITS = 52, 6, 5
 _SAMPLED_SHARE, _MAX_COMMON = 0.02, 500_000
 # The first round needs only one good partner per set, which a small block of a crowd offers.
-_FIRST_CELL_ROWS = 64
+_FIRST_CELL_ROWS, _RUNNERS_UP = 128, 8
+_CROWD_ROWS = 32
 
 
 def _shingled(texts: pa.Array, width: int) -> Words:
@@ -96,6 +97,37 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(spread_join(entries, buckets, "token", "doc_id", crowded=crowded))
 
 
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The tokens that sets outside their `majority` component have, each with the `bucket` in which it is searched.
+
+    Similar sets share many tokens, and their pairs should not survive once for each. So of tokens with the same sets
+    one is enough, and all tokens of a crowd share a bucket, whose `members` and `outsiders` are then upper bounds.
+    """
+    mixed = (
+        labelled.groupBy("token", "component_id")
+        .agg(*map(F.expr, ["count(*) AS count", "min(doc_id) AS leader", "bit_xor(xxhash64(doc_id)) AS roster"]))
+        .groupBy("token")
+        .agg(
+            F.sum("count").alias("count"),
+            F.max(F.struct("count", "component_id", "leader")).alias("largest"),
+            F.bit_xor("roster").alias("roster"),
+        )
+        .where("largest.count < count")
+        .groupBy("count", "largest", "roster")
+        .agg(F.min("token").alias("token"))
+    )
+    bucket = F.when(F.col("largest.count") >= _CROWD_ROWS, F.xxhash64("largest.leader")).otherwise(F.col("token"))
+    whole = Window.partitionBy("bucket")
+    return mixed.withColumn("bucket", bucket).select(
+        "token",
+        "count",
+        "bucket",
+        F.col("largest.component_id").alias("majority"),
+        F.sum("count").over(whole).alias("members"),
+        F.sum(F.col("count") - F.col("largest.count")).over(whole).alias("outsiders"),
+    )
+
+
 @dataclass(frozen=True)
 class _Join:
     """The steps of one join. In a cell, about `cell_rows` sets are `indexed`, and as many are `probes`."""
@@ -146,8 +178,12 @@ class _Join:
         return self.documents.mapInArrow(sign, schema)
 
     def first_cells(self, members: DataFrame) -> DataFrame:
-        """Each set in a random block of its two largest buckets. The blocks of a crowd thus overlap and connect."""
-        chosen = first_rows(members, ["doc_id"], [F.desc("count"), "token"], 2, "choice")
+        """Each set in a random block of its largest bucket and of one of the next largest.
+
+        A crowd's blocks thus overlap and connect, and a member that lacks the crowd's first token still meets it.
+        """
+        ranked = first_rows(members, ["doc_id"], [F.desc("count"), "token"], 1 + _RUNNERS_UP, "choice")
+        chosen = ranked.where(F.col("choice").isin(1, 2 + _block(F.lit(_RUNNERS_UP), "doc_id")))
         blocks = F.ceil(F.col("count") / min(self.cell_rows, _FIRST_CELL_ROWS))
         cell = F.xxhash64("token", _block(blocks, "doc_id", "token"))
         roles = ["true AS probes", "true AS indexed"]
@@ -157,32 +193,20 @@ class _Join:
         """In every bucket, the sets outside its largest component against all its sets, in tiles of bounded size."""
         known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         labelled = materialize(known.selectExpr("token", "doc_id", "coalesce(component_id, doc_id) AS component_id"))
-        mixed = (
-            labelled.groupBy("token", "component_id")
-            .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc_id")).alias("roster"))
-            .groupBy("token")
-            .agg(
-                F.sum("count").alias("count"),
-                F.max(F.struct("count", "component_id")).alias("largest"),
-                F.bit_xor("roster").alias("roster"),
-            )
-            .where("largest.count < count")
-        )
-        # Similar sets share many buckets; of those with the same members, one is enough.
-        mixed = materialize(mixed.groupBy("count", "largest", "roster").agg(F.min("token").alias("token")))
-        rows = spread_join(labelled, mixed, "token", "doc_id", crowded=crowded_keys(mixed, "token", F.col("count")))
-        probe_blocks = F.ceil((F.col("count") - F.col("largest.count")) / self.cell_rows)
-        index_blocks = F.ceil(F.col("count") / self.cell_rows)
+        mixed = materialize(_mixed_buckets(labelled))
+        crowded = crowded_keys(mixed, "token", F.col("count"))
+        rows = spread_join(labelled, mixed, "token", "doc_id", crowded=crowded).drop("token", "count").distinct()
+        probe_blocks, index_blocks = (F.ceil(F.col(name) / self.cell_rows) for name in ("outsiders", "members"))
         probes, other = F.col("probes"), F.col("other")
         cell = F.xxhash64(
-            "token",
+            "bucket",
             F.when(probes, _block(probe_blocks, "doc_id")).otherwise(other),
             F.when(probes, other).otherwise(_block(index_blocks, "doc_id")),
         )
         other_blocks = F.when(probes, index_blocks).otherwise(probe_blocks)
         return (
             rows.withColumn("probes", F.explode(F.lit([False, True])))
-            .where(~probes | (F.col("component_id") != F.col("largest.component_id")))
+            .where(~probes | (F.col("component_id") != F.col("majority")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .select(cell.alias("cell"), "doc_id", "component_id", "probes", (~probes).alias("indexed"))
         )
