@@ -54,7 +54,7 @@ class HashIndex:
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        self._screen = np.zeros(32 << len(keys).bit_length(), bool)
+        self._screen = np.zeros(8 << max(len(keys).bit_length(), 15), bool)
         self._screen[self._slots(keys)] = True
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:

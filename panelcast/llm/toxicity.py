@@ -27,6 +27,7 @@ _PAIR_DISTANCES = (1, 2)
 _STEM_LETTERS = (3, 4, 5, 6)
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _LEAST_SCALE = 0.05
+_TRAINING_STEP_BYTES = 256 << 10
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -104,8 +105,12 @@ class Ftrl:
 
 def _recurring_features(texts: pa.Array) -> np.ndarray:
     """The sorted hashes that occur more than once; a single occurrence can only be memorised."""
-    counted = (np.unique_counts(hashes) for step in text_steps(texts) for _, hashes in _features(texts[step]))
-    hashes = np.concatenate([np.repeat(distinct, np.minimum(counts, 2)) for distinct, counts in counted])
+    capped = bytearray()
+    for step in text_steps(texts, _TRAINING_STEP_BYTES):
+        for _, hashes in _features(texts[step]):
+            distinct, counts = np.unique_counts(hashes)
+            capped += np.repeat(distinct, np.minimum(counts, 2)).data
+    hashes = np.frombuffer(capped, np.uint64)
     hashes.sort()
     again = hashes[~run_starts(hashes)]
     return again[run_starts(again)]
@@ -145,7 +150,7 @@ def fit_sample(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     features = _recurring_features(texts)
     index, rows = HashIndex(features), []
-    for step in text_steps(texts):
+    for step in text_steps(texts, _TRAINING_STEP_BYTES):
         owner, places, values = _present(texts[step], index)
         cuts = np.searchsorted(owner, np.arange(1, step.stop - step.start))
         rows += zip(np.split(places, cuts), np.split(values, cuts))
