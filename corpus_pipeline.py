@@ -20,6 +20,8 @@ from panelcast.sources.tables import write_table
 
 # A text that mixes two languages still gives one of them about a half.
 MIN_LANGUAGE_SCORE = 0.4
+# Executors have grown through four stages by the time they tokenize, so that stage trades time for memory.
+_TOKEN_CACHE_BYTES = 8 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece of each document with its token `ids`, its `sequence_id` and its `offset` in that sequence."""
-    pieces = cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json"))
+    pieces = cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json"), cache_bytes=_TOKEN_CACHE_BYTES)
     # In Parquet, the rounds of packing can read the lengths without the ids.
     return pack_pieces(write_table(pieces, output_folder(spark, None), "pieces"))
 

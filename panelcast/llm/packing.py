@@ -18,23 +18,25 @@ from panelcast.llm.arrays import lists_of, owners_of, ranges
 from panelcast.llm.rows import one_row_per_id
 from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import in_steps
-from panelcast.llm.tokens import FileTokenizer
+from panelcast.llm.tokens import CACHE_BYTES, FileTokenizer
 from panelcast.operators.skew import rows_per_task
 from panelcast.sources.folders import materialize
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, separator: int = 0, cache_bytes: int = CACHE_BYTES
+) -> DataFrame:
     """Tokenize each whole `text`, end it with `separator`, and cut it only if it exceeds `capacity`.
 
     The first piece takes the remainder and all later ones are full; `start` counts the ids before a piece, and
     `ids_crc32` checks its ids as little-endian 32-bit numbers. A null or empty text is the separator alone. Rows
     without `doc_id` are left out, a repeated `doc_id` counts once, with its smallest text, and other columns
-    are ignored.
+    are ignored. `cache_bytes` bounds each worker's memory of encoded words and changes no result.
     """
     limit_text_batches(documents.sparkSession)
-    tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_path))
+    tokenizer = share(documents.sparkSession, FileTokenizer(tokenizer_path, cache_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches):

@@ -20,7 +20,7 @@ from panelcast.llm.text import hash_texts, is_space, text_bytes, texts_from
 # The split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_BYTES = 40 << 20
+CACHE_BYTES = 40 << 20
 _BYTES_PER_CALL = 2048
 
 
@@ -52,7 +52,7 @@ def join_lists(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
 class ChunkEncoder:
     """Encodes texts through `encode_chunks`, remembering chunks in flat arrays until they fill `cache_bytes`."""
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], pa.ListArray], cache_bytes: int = _CACHE_BYTES):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], pa.ListArray], cache_bytes: int = CACHE_BYTES):
         self._encode_chunks, self._cache_bytes = encode_chunks, cache_bytes
         self._forget()
 
@@ -94,9 +94,9 @@ class FileTokenizer:
     The file is read where the job starts. Once broadcast, each Python worker keeps its cache between tasks.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._encoder = None
+        self._encoder, self._cache_bytes = None, cache_bytes
         tokenizer = Tokenizer.from_str(self._definition)
         split = tokenizer.pre_tokenizer
         plain = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
@@ -105,7 +105,9 @@ class FileTokenizer:
             raise ValueError(f"{path} is not a byte-level tokenizer that splits its text by the usual pattern alone")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        self._encoder = self._encoder or ChunkEncoder(self._load())
+        self._encoder = self._encoder or ChunkEncoder(self._load(), self._cache_bytes)
+        # Workers outlive their tasks, and Arrow would keep the memory of the outgrown cache arrays.
+        pa.default_memory_pool().release_unused()
         return self._encoder.encode(texts)
 
     def _load(self) -> Callable[[list[bytes]], pa.ListArray]:
