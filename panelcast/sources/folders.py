@@ -13,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Spark's own success marker can be switched off, and a stage may hold several tables.
 _DONE_MARKER = "_DONE"
 _SETTINGS_MARKER = "_SETTINGS-"
+_BYTES_PER_READER = 8 << 20
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
@@ -42,6 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """`materialize` a table that may be far smaller than its input, to be read by as many tasks as its bytes need.
+
+    Unlike a scan of files, a plain checkpoint takes a task and leaves a shuffle file per partition, however empty.
+    """
+    stored, spark = materialize(df), df.sparkSession
+    size = size_of(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_READER))
+
+
 def subfolder(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 

@@ -11,9 +11,9 @@ from panelcast.catalog import JOBS
 from panelcast.operators.indicators import indicator_table
 from panelcast.plans import evaluation, features, ingestion, panel, prediction, quantiles
 from panelcast.plans.ingestion_sql import INGEST_BAR_FILES, MERGE_BAR_UPDATES
-from panelcast.sources import keyed_table
+from panelcast.sources import folders, keyed_table
 from panelcast.sources.csv_files import read_csv, read_forecast_csv, write_csv, write_forecast_csv, write_report_csv
-from panelcast.sources.folders import output_folder
+from panelcast.sources.folders import output_folder, store
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import read_table
 from tests.brute_force import bars_of
@@ -248,3 +248,13 @@ def test_every_quantile_row_is_repaired_or_quarantined(spark, made_up_dir, tmp_p
     rejected = pd.read_parquet(tmp_path / "rejected_forecasts")
     assert repaired.count() + len(rejected) == len({row[:5] for row in made_up_rows()["quantile_forecasts"]})
     assert rejected.reason.nunique() == 3
+
+
+def test_a_stored_table_is_read_by_as_many_tasks_as_its_size_needs(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = spark.range(0, 100, 1, 2 * cores)
+    small = store(numbers)
+    assert small.rdd.getNumPartitions() == cores and sorted(small.collect()) == numbers.collect()
+    assert store(numbers.limit(0)).count() == 0
+    monkeypatch.setattr(folders, "_BYTES_PER_READER", 1)
+    assert store(numbers).rdd.getNumPartitions() == 2 * cores
