@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside one task."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -8,6 +9,13 @@ import pyarrow as pa
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. Arrow's allocator and the C library's would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a series of runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from panelcast.llm.arrays import offsets_of, ranges, slices_of
+from panelcast.llm.arrays import offsets_of, ranges, release_free_memory, slices_of
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of an Arrow batch.
 BYTES_PER_STEP = 2 << 20
@@ -37,8 +37,13 @@ def text_steps(texts: pa.Array | pa.ChunkedArray, limit: int = BYTES_PER_STEP) -
 
 
 def in_steps(batches: Iterator[pa.RecordBatch], limit: int = BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a `text` column into `text_steps`."""
-    return (batch[step] for batch in batches for step in text_steps(batch["text"], limit))
+    """Cut a task's batches with a `text` column into `text_steps`.
+
+    A worker outlives its tasks, so it gives back what the last one left before starting, and its own at the end.
+    """
+    release_free_memory()
+    yield from (batch[step] for batch in batches for step in text_steps(batch["text"], limit))
+    release_free_memory()
 
 
 @dataclass(frozen=True)

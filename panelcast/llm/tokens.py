@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from panelcast.llm.arrays import find, lists_of, offsets_of, slices_of
+from panelcast.llm.arrays import find, lists_of, offsets_of, release_free_memory, slices_of
 from panelcast.llm.text import hash_texts, is_space, text_bytes, texts_from
 
 # The split pattern of the byte-level vocabularies: contractions, letters, digits, other signs, white space.
@@ -106,8 +106,8 @@ class FileTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         self._encoder = self._encoder or ChunkEncoder(self._load(), self._cache_bytes)
-        # Workers outlive their tasks, and Arrow would keep the memory of the outgrown cache arrays.
-        pa.default_memory_pool().release_unused()
+        # Parsing the file and outgrowing the cache's arrays both leave much memory free.
+        release_free_memory()
         return self._encoder.encode(texts)
 
     def _load(self) -> Callable[[list[bytes]], pa.ListArray]:
