@@ -5,6 +5,8 @@ import pickle
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from panelcast.llm.text import BYTES_PER_STEP
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -23,7 +25,8 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
-def limit_text_batches(spark: SparkSession) -> None:
-    """Unless the session chose a size, keep Arrow batches small: both the executor and its worker hold copies."""
+def limit_text_batches(spark: SparkSession, step_bytes: int = BYTES_PER_STEP) -> None:
+    """Unless the session has a size, make an Arrow batch one step of work: the executor and its worker hold copies."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
+        # A batch ends with the row that passes the limit, and Arrow doubles a buffer that overflows.
+        spark.conf.set(_BATCH_BYTES_SETTING, str(step_bytes * 7 // 8))

@@ -80,7 +80,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, documents: DataFrame, broadcast_words: int) -> "Vocabulary":
-        limit_text_batches(documents.sparkSession)
+        limit_text_batches(documents.sparkSession, _BYTES_PER_STEP)
         partial = documents.select("text").mapInArrow(_count_words, "word bigint, count_sum bigint")
         counted = partial.groupBy("word").agg(F.sum("count_sum").alias("count"))
         numbered = running_totals(counted, [], [F.desc("count"), "word"], {"id": F.lit(1)})
