@@ -18,7 +18,7 @@ from panelcast.llm.text import text_bytes, texts_from
 
 _MIN_GROUPS, _ELEMENTS_PER_GROUP, _MAX_COUNT = 256, 10, 255
 _FAN_OUT = 8
-_PAIRS_PER_STEP = 1 << 16
+_COUNTS_PER_STEP = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,7 @@ class CountTree:
     def search(self, probes: Points, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In bounded steps, the surviving pairs: the probe, the point and the highest similarity they may have."""
         uncounted = probes.size - probes.counts.sum(axis=1, dtype=np.int64)
+        pairs_per_step = max(1, _COUNTS_PER_STEP // probes.counts.shape[1])
         pending = [(len(self._levels) - 1, np.arange(len(probes.cell)), np.zeros(len(probes.cell), np.int64))]
         while pending:
             height, probe, box = pending.pop()
@@ -79,8 +80,8 @@ class CountTree:
                 yield probe, self._order[box], (overlap / union)[survives]
                 continue
             probe, box = np.repeat(probe, _FAN_OUT), (box[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
-            for start in range(0, len(box), _PAIRS_PER_STEP):
-                step = slice(start, start + _PAIRS_PER_STEP)
+            for start in range(0, len(box), pairs_per_step):
+                step = slice(start, start + pairs_per_step)
                 pending.append((height - 1, probe[step], box[step]))
 
 

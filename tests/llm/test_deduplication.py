@@ -1,6 +1,7 @@
 """Connected components, the Jaccard join and the removal of repeated passages, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -35,6 +36,16 @@ def test_count_tree_keeps_exactly_the_pairs_that_its_bound_allows():
     assert found == set(zip(*np.nonzero(allowed)))
 
 
+def test_count_tree_searches_a_crowd_of_long_texts_in_little_memory():
+    counts = np.full((100, 4096), 9, np.uint8)
+    points = Points(np.zeros(100, np.int64), counts.sum(axis=1, dtype=np.int64), counts)
+    tracemalloc.start()
+    pairs = sum(len(probe) for probe, _, _ in CountTree(points).search(points, Fraction(4, 5)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pairs == 100 * 100 and peak < 16 << 20
+
+
 def _similar_groups(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
     sets = {}
     for key, text in texts.items():
