@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import columns_of
-from panelcast.llm.rows import materialize_counted, spread_join
+from panelcast.llm.rows import spread_join
+from panelcast.sources.folders import store
 
 _FOREST = "child bigint, parent bigint"
 _LINKS_PER_STEP = 1_000_000
@@ -56,12 +57,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     forest = links.toDF("child", "parent")
     while True:
-        forest, _ = materialize_counted(_contracted(_contracted(forest).repartition("child")).distinct())
+        forest = store(_contracted(_contracted(forest).repartition("child")).distinct())
         # In a star every node has one parent, if the centre counts as its own.
         with_centres = forest.union(forest.select("parent", "parent"))
         spans = with_centres.groupBy("child").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
-        unsettled, count = materialize_counted(spans.where("lowest != highest").selectExpr("child AS parent", "lowest"))
-        if not count:
+        unsettled = store(spans.where("lowest != highest").selectExpr("child AS parent", "lowest"))
+        if not unsettled.count():
             return forest.toDF("node", "component_id")
         moved = spread_join(forest, unsettled, "parent", "child", "left")
         forest = moved.select("child", F.coalesce("lowest", "parent").alias("parent"))

@@ -47,7 +47,7 @@ from panelcast.llm.rtree import count_vectors, possible_pairs
 from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import BYTES_PER_STEP, Words, in_steps, text_bytes
 from panelcast.operators.ranking import first_rows
-from panelcast.sources.folders import materialize
+from panelcast.sources.folders import store
 
 # A shingle's token orders it: by how common it is in a sample, then the longer first, then by hash. Rare ones thus
 # come first and buckets stay small. The sample affects the work, never the result.
@@ -92,9 +92,9 @@ def _block(count: Column, *columns: str) -> Column:
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """A row per document and `token` of its prefix that others have too, with the `count` of all that have it."""
     entries = signed.select("doc_id", F.explode("prefix").alias("token"))
-    buckets = materialize(entries.groupBy("token").count().where("count > 1"))
+    buckets = store(entries.groupBy("token").count().where("count > 1"))
     crowded = crowded_keys(buckets, "token", F.col("count"))
-    return materialize(spread_join(entries, buckets, "token", "doc_id", crowded=crowded))
+    return store(spread_join(entries, buckets, "token", "doc_id", crowded=crowded))
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -192,8 +192,8 @@ class _Join:
     def remaining_cells(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """In every bucket, the sets outside its largest component against all its sets, in tiles of bounded size."""
         known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        labelled = materialize(known.selectExpr("token", "doc_id", "coalesce(component_id, doc_id) AS component_id"))
-        mixed = materialize(_mixed_buckets(labelled))
+        labelled = store(known.selectExpr("token", "doc_id", "coalesce(component_id, doc_id) AS component_id"))
+        mixed = store(_mixed_buckets(labelled))
         crowded = crowded_keys(mixed, "token", F.col("count"))
         rows = spread_join(labelled, mixed, "token", "doc_id", crowded=crowded).drop("token", "count").distinct()
         probe_blocks, index_blocks = (F.ceil(F.col(name) / self.cell_rows) for name in ("outsiders", "members"))
@@ -234,7 +234,7 @@ class _Join:
                 yield pa.record_batch({"a": ids, "b": partner}).filter(ids != partner)
 
         vectors = signed.selectExpr("doc_id", "n_shingles AS size", "counts")
-        points = spread_join(materialize(cells), vectors, "doc_id", "cell")
+        points = spread_join(store(cells), vectors, "doc_id", "cell")
         pairs = points.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a bigint, b bigint")
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -254,13 +254,13 @@ class _Join:
                 verdicts.append((both - union) * threshold.denominator >= union * threshold.numerator)
             return pa.array(np.concatenate(verdicts))
 
-        ends = materialize(pairs.withColumn("doc_id", F.explode(F.array("a", "b"))))
+        ends = store(pairs.withColumn("doc_id", F.explode(F.array("a", "b"))))
         if fits_broadcast(ends):
             with_texts = self.documents.join(F.broadcast(ends), "doc_id")
         else:
             with_texts = spread_join(ends.withColumn("pair", F.xxhash64("a", "b")), self.documents, "doc_id", "pair")
         couples = with_texts.groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
-        return materialize(couples.where(similar("texts")).select("a", "b"))
+        return store(couples.where(similar("texts")).select("a", "b"))
 
 
 def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.8, cell_rows: int = 512) -> DataFrame:
@@ -276,9 +276,9 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     limit_text_batches(documents.sparkSession)
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     join = _Join(one_row_per_id(documents, "doc_id", "text"), width, exact_threshold, cell_rows)
-    signed = materialize(join.signatures())
+    signed = store(join.signatures())
     sets = signed.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
-    classes = materialize(with_originals(sets, "doc_id"))
+    classes = store(with_originals(sets, "doc_id"))
     members = _bucket_members(without_ids(signed, classes.where("doc_id != original").select("doc_id")))
 
     components = connected_components(join.verified(join.survivors(join.first_cells(members), signed, best_only=True)))

@@ -19,8 +19,7 @@ from panelcast.llm.rows import one_row_per_id
 from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import in_steps
 from panelcast.llm.tokens import CACHE_BYTES, FileTokenizer
-from panelcast.operators.skew import rows_per_task
-from panelcast.sources.folders import materialize
+from panelcast.sources.folders import store
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
@@ -93,22 +92,22 @@ def _offers(gaps: DataFrame, pieces: np.ndarray) -> DataFrame:
     return gaps.where(parts > 0).select("sequence_id", F.posexplode(cut).alias("part", "size"))
 
 
-def _sweep(waiting: DataFrame, offers: DataFrame, readers: int) -> DataFrame:
+def _sweep(waiting: DataFrame, offers: DataFrame) -> DataFrame:
     """Match brackets. Pieces come back with the `sequence_id` they won, if any; gaps with the `size` that is left."""
     # Within a size, gaps come first, and the rank of the keys settles which piece gets which gap.
     order = [F.desc("size"), F.desc("step"), "sequence_id", "part", "doc_id", "piece"]
     events = waiting.withColumn("step", F.lit(-1)).unionByName(offers.withColumn("step", F.lit(1)), True)
-    in_ranges = events.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(in_ranges).coalesce(readers)
+    ranged = store(events.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     earlier = F.sum("net").over(Window.orderBy("range")) - F.col("net")
     # One row per range, so both the window and the broadcast are bounded by the number of partitions.
-    carried = ranged.groupBy("range").agg(F.sum("step").alias("net")).select("range", earlier.alias("carried"))
+    nets = ranged.groupBy("range").agg(F.sum("step").alias("net")).coalesce(1)
+    carried = nets.select("range", earlier.alias("carried"))
     is_gap = F.col("step") == 1
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     depth = F.col("carried") + F.sum("step").over(so_far) - is_gap.cast("int")
     # At one depth gaps and pieces alternate, so it has at most two rows per size.
     level = Window.partitionBy("depth").orderBy(*order)
-    return materialize(
+    return store(
         ranged.join(F.broadcast(carried), "range")
         .withColumn("depth", depth)
         .select(
@@ -118,7 +117,7 @@ def _sweep(waiting: DataFrame, offers: DataFrame, readers: int) -> DataFrame:
             F.when(is_gap, F.col("sequence_id")).otherwise(F.lag("sequence_id").over(level)).alias("sequence_id"),
             (F.col("size") - F.when(is_gap, F.lead("size", 1, 0).over(level)).otherwise(0)).alias("size"),
         )
-    ).coalesce(readers)
+    )
 
 
 def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -138,14 +137,12 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     gaps, opened = empty_sequences(0, 0), 0
     while (counts := _count_sizes(waiting, gaps, capacity))[0].any():
         needed = _sequences_needed(*counts)
-        # Rounds shrink fast. Reading them with as many tasks as they need keeps their shuffle files few.
-        readers = max(spark.sparkContext.defaultParallelism, int(counts.sum()) // rows_per_task(spark))
-        swept = _sweep(waiting, _offers(gaps.unionByName(empty_sequences(opened, needed)), counts[0]), readers)
+        swept = _sweep(waiting, _offers(gaps.unionByName(empty_sequences(opened, needed)), counts[0]))
         opened += needed
         placed = placed.unionByName(swept.where("NOT is_gap AND sequence_id IS NOT NULL").drop("is_gap"))
         waiting = swept.where("sequence_id IS NULL").select(*waiting.columns)
         left = swept.where("is_gap AND size > 0").groupBy("sequence_id")
-        gaps = materialize(left.agg(F.sum("size").cast("int").alias("size"))).coalesce(readers)
+        gaps = store(left.agg(F.sum("size").cast("int").alias("size")))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "doc_id", "piece")
     offset = F.sum("size").over(in_sequence) - F.col("size")
     return placed.select("doc_id", "piece", "sequence_id", offset.alias("offset"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.skew import compute_partitions, deal_salts, largest_keys, rows_per_task, salt_limit
-from panelcast.sources.folders import materialize
+from panelcast.operators.skew import compute_partitions, deal_salts, largest_keys, salt_limit
+from panelcast.sources.folders import materialize, store
 
 BROADCAST_ROWS_SETTING = "spark.panelcast.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
@@ -19,13 +19,6 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.count() <= int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize narrow rows and count them. If they are few, they will be read by few tasks."""
-    stored, spark = materialize(df), df.sparkSession
-    count = stored.count()
-    return stored.coalesce(max(spark.sparkContext.defaultParallelism, count // rows_per_task(spark))), count
-
-
 def without_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """The rows whose id is not in a materialized table of one column. If that is small, they are not shuffled."""
     return rows.join(F.broadcast(stored_ids) if fits_broadcast(stored_ids) else stored_ids, stored_ids.columns, "anti")
@@ -51,7 +44,7 @@ def one_row_per_id(rows: DataFrame, key: str, value: str, keep_others: bool = Fa
 
 def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     """The rows with the highest `count`, `limit` at most; equal counts stay or go together, so nothing is sorted."""
-    stored = materialize(counted)
+    stored = store(counted)
     ties = stored.groupBy("count").agg(F.count("*").alias("rows"))
     reached = ties.withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("count"))))
     too_low = reached.where(F.col("rows") > limit).agg(F.max("count")).first()[0] or 0
