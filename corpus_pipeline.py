@@ -15,7 +15,7 @@ from panelcast.llm.rows import one_row_per_id, without_ids
 from panelcast.llm.tables import read_corpus_table
 from panelcast.llm.tokens import vocabulary_file
 from panelcast.llm.toxicity import TOXIC_FROM, fit_toxicity_model, toxicity_of
-from panelcast.sources.folders import materialize, output_folder
+from panelcast.sources.folders import output_folder, store
 from panelcast.sources.tables import write_table
 
 # A text that mixes two languages still gives one of them about a half.
@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words resemble nothing and stay. Rows without `doc_id` go.
     """
     unique = one_row_per_id(docs, "doc_id", "text", keep_others=True)
-    copies = materialize(jaccard_components(unique).where("doc_id != component_id").select("doc_id"))
+    copies = store(jaccard_components(unique).where("doc_id != component_id").select("doc_id"))
     return without_ids(unique, copies)
 
 
