@@ -1,50 +1,65 @@
 """One ridge regression of the next five returns per run, all runs fitted in a single pass.
 
 Tasks reduce their samples to each run's sums of products, which Spark brings together and solves by run.
-The models are a table like any other and are applied by a join.
+Only turbulence differs between the watchlists of a ticker, so runs, models and turbulence travel to the ticker's
+samples. Those are far larger, and are neither stored nor copied for each list or run.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelcast.defaults import CONTEXT, HORIZON, PREDICTIONS
-from panelcast.functions.numeric import row_sum
 from panelcast.models.inputs import COVARIATES, FALLBACK_VOLATILITY, in_moves, level_free
-from panelcast.operators.series import to_lists, to_matrix
+from panelcast.operators.calendar import LONG_SERIES, recent_bars
+from panelcast.operators.series import pack_series, to_lists, to_matrix
+from panelcast.operators.skew import FEATURE_BYTES_PER_TASK, in_sized_tasks, salted_join, with_salts
+from panelcast.sources.folders import materialize
+from panelcast.sources.tables import PREDICTION_SCHEMA, materialize_columns
 
-_COVARIATES = [name for name in COVARIATES if name != "time_idx"]
+_COVARIATES = [name for name in COVARIATES if name not in ("turbulence", "time_idx")]
 _RETURN_SPANS = (1, HORIZON)
-_INPUTS = len(_RETURN_SPANS) + len(_COVARIATES)
+# The last input is the watchlist's turbulence.
+_INPUTS = len(_RETURN_SPANS) + len(_COVARIATES) + 1
+_TERMS = 1 + _INPUTS + HORIZON
+_UPPER = np.triu_indices(_TERMS)
+_RUNS_PER_BUNDLE = 8
 # A run needs about this many samples before its model departs halfway from the random walk.
 _RIDGE = 2000.0
 MODEL_SCHEMA = (
     "run_id bigint, samples bigint, input_means array<double>, input_scales array<double>, "
     "intercepts array<double>, weights array<array<double>>"
 )
+FORECAST_SCHEMA = (
+    f"run_id bigint, ticker string, time_idx bigint, trade_date date, {PREDICTION_SCHEMA}, "
+    "last_close double, close_price double, turbulence double"
+)
 
 
-def watchlist_samples(features: DataFrame) -> DataFrame:
-    """One row per watchlist, ticker and origin: `inputs` from the known bars, and the five returns as `targets`.
+def _ticker_samples(indicators: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series and origin: `inputs` from the known bars, and the five returns as `targets`.
 
     Returns and price levels are in units of the known bars' `volatility`.
     """
-    series = Window.partitionBy("watchlist_id", "ticker").orderBy("trade_date")
+    series = Window.partitionBy(*keys).orderBy("trade_date")
     level = F.log("close_price")
     squares = F.sum(F.pow("move", 2)).over(series.rowsBetween(2 - CONTEXT, 0))
     past = [in_moves(level - F.lag(level, span).over(series)) for span in _RETURN_SPANS]
     ahead = [in_moves(F.lead(level, step).over(series) - level) for step in range(1, HORIZON + 1)]
     return (
-        features.withColumn("move", level - F.lag(level).over(series))
+        indicators.withColumn("move", level - F.lag(level).over(series))
         .withColumn("volatility", F.sqrt((squares + FALLBACK_VOLATILITY**2) / CONTEXT))
         .select(
-            "watchlist_id",
-            "ticker",
-            F.row_number().over(series).cast("bigint").alias("time_idx"),
-            *[F.lead(name).over(series).alias(name) for name in ("trade_date", "close_price", "turbulence")],
+            *keys,
+            (F.row_number().over(series) + F.col("dropped_bars")).cast("bigint").alias("time_idx"),
+            F.col("trade_date").alias("last_date"),
+            *[F.lead(name).over(series).alias(name) for name in ("trade_date", "close_price")],
             F.lead("trade_date", HORIZON).over(series).alias("end_date"),
             F.col("close_price").alias("last_close"),
             "volatility",
@@ -55,17 +70,66 @@ def watchlist_samples(features: DataFrame) -> DataFrame:
     )
 
 
-def _sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by("run_id")
-        runs, starts = np.unique(batch["run_id"].to_numpy(), return_index=True)
-        values = np.column_stack([np.ones(len(batch)), to_matrix(batch["inputs"]), to_matrix(batch["targets"])])
-        sums = np.stack([(own.T @ own).ravel() for own in np.split(values, starts[1:])])
-        yield pa.record_batch({"run_id": runs, "sums": to_lists(sums)})
+def _listings(runs: DataFrame, members: DataFrame, indicators: DataFrame) -> DataFrame:
+    """One row per member with bars and small `bundle` of its watchlist's `runs`, with its first and last date."""
+    sizes = materialize(runs.groupBy("watchlist_id").agg(F.ceil(F.count("*") / _RUNS_PER_BUNDLE).alias("bundles")))
+    bundles = (
+        salted_join(runs, sizes, ["watchlist_id"], spread_by=["run_id"])
+        .groupBy("watchlist_id", F.pmod(F.xxhash64("run_id"), "bundles").alias("bundle"))
+        .agg(F.collect_list(F.struct(*runs.drop("watchlist_id").columns)).alias("runs"))
+    )
+    spans = indicators.groupBy("ticker").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    traded = salted_join(members, spans, ["ticker"], spread_by=["watchlist_id"])
+    most = sizes.agg(F.max("bundles")).first()[0] or 1
+    return salted_join(traded, bundles, ["watchlist_id"], spread_by=["ticker"], fan_out=most, counted_on=members)
+
+
+def _map_run_samples(
+    runs: DataFrame,
+    members: DataFrame,
+    indicators: DataFrame,
+    turbulence: DataFrame,
+    rows_of: Callable[[dict, dict[str, np.ndarray]], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    """The columns that `rows_of` yields for each row of `runs` and the samples of each of its tickers."""
+    listed = materialize(_listings(runs, members, indicators))
+    packed = pack_series(turbulence, ["turbulence"], ["watchlist_id"])
+    first, last = (F.array_position("trade_date", F.col(name)).cast("int") for name in ("first", "last"))
+    while_traded = [F.slice(name, first, last - first + 1).alias(name) for name in ("trade_date", "turbulence")]
+    listings = salted_join(listed, packed, ["watchlist_id"], spread_by=["ticker", "bundle"], fan_out=LONG_SERIES)
+    listings = listings.select("ticker", "watchlist_id", "bundle", "runs", *while_traded)
+    listings, bars, keys = with_salts(
+        listings, indicators, ["ticker"], ["watchlist_id", "bundle"], LONG_SERIES, counted_on=listed
+    )
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def of_ticker(lists: pa.Table, rows: pa.Table) -> pa.Table:
+        parts = []
+        if lists.num_rows and rows.num_rows:
+            own = {name: rows[name].to_numpy() for name in rows.drop_columns(["inputs", "targets"]).column_names}
+            inputs, own["targets"] = to_matrix(rows["inputs"]), to_matrix(rows["targets"])
+            for bundle, days, scores in zip(lists["runs"], lists["trade_date"], lists["turbulence"]):
+                days, scores = days.values.to_numpy(zero_copy_only=False), scores.values.to_numpy()
+                known, at_origin = (scores[days.searchsorted(own[name])] for name in ("last_date", "trade_date"))
+                samples = own | {"inputs": np.column_stack([inputs, np.log1p(known.clip(0))]), "turbulence": at_origin}
+                parts += [pa.record_batch(part, fields) for run in bundle.as_py() for part in rows_of(run, samples)]
+        return pa.Table.from_batches(parts, fields).combine_chunks()
+
+    samples = _ticker_samples(in_sized_tasks(bars, FEATURE_BYTES_PER_TASK, *keys), keys)
+    return listings.groupBy(*keys).cogroup(samples.groupBy(*keys)).applyInArrow(of_ticker, schema)
+
+
+def _sums_of_products(run: dict, samples: dict[str, np.ndarray]) -> Iterator[dict]:
+    past = samples["end_date"] < np.datetime64(run["cutoff_date"])
+    if past.any():
+        values = np.column_stack([np.ones(past.sum()), samples["inputs"][past], samples["targets"][past]])
+        yield {"run_id": [run["run_id"]], "sums": to_lists((values.T @ values)[_UPPER][None])}
 
 
 def _solve(cells: pa.Table) -> pa.Table:
-    sums = cells.sort_by("cell")["value"].to_numpy().reshape(1 + _INPUTS + HORIZON, -1)
+    sums = np.empty((_TERMS, _TERMS))
+    sums[_UPPER] = sums.T[_UPPER] = cells.sort_by("cell")["value"].to_numpy()
     samples, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
     centred = (sums[1:, 1:] - samples * np.outer(means, means))[:_INPUTS]
     # Adding 1 keeps an input that hardly varied before the cutoff from being magnified after it.
@@ -81,20 +145,33 @@ def _solve(cells: pa.Table) -> pa.Table:
     return pa.table({"run_id": cells["run_id"][:1], "samples": [int(samples)], **arrays})
 
 
-def fit_run_models(samples: DataFrame) -> DataFrame:
-    """A row of MODEL_SCHEMA for each `run_id` that has samples. The weights apply to the scaled inputs."""
-    examples = samples.select("run_id", "inputs", "targets")
-    sums = examples.mapInArrow(_sums_of_products, "run_id bigint, sums array<double>")
+def fit_run_models(runs: DataFrame, members: DataFrame, indicators: DataFrame, turbulence: DataFrame) -> DataFrame:
+    """A row of MODEL_SCHEMA for each run with samples that end before its cutoff. Weights apply to scaled inputs.
+
+    `indicators` are by ticker and date, and `turbulence` is by watchlist and date.
+    """
+    whole, schema = indicators.withColumn("dropped_bars", F.lit(0)), "run_id bigint, sums array<double>"
+    sums = _map_run_samples(runs, members, whole, turbulence, _sums_of_products, schema)
     cells = sums.select("run_id", F.posexplode("sums").alias("cell", "value")).groupBy("run_id", "cell")
     return cells.agg(F.sum("value").alias("value")).groupBy("run_id").applyInArrow(_solve, MODEL_SCHEMA)
 
 
-def with_predictions(samples_with_models: DataFrame) -> DataFrame:
-    """Add `pred_0` to `pred_4` in price units. A sample whose model is null repeats its last close."""
-    scaled = [(F.col("inputs")[i] - F.col("input_means")[i]) / F.col("input_scales")[i] for i in range(_INPUTS)]
-    predictions = {}
-    for horizon, name in enumerate(PREDICTIONS):
-        terms = [value * F.col("weights")[horizon][i] for i, value in enumerate(scaled)]
-        moves = F.coalesce(F.col("intercepts")[horizon] + row_sum(terms), F.lit(0.0))
-        predictions[name] = F.col("last_close") * F.exp(F.tanh(F.col("volatility") * moves))
-    return samples_with_models.withColumns(predictions)
+def _forecasts(run: dict, samples: dict[str, np.ndarray]) -> Iterator[dict]:
+    is_late = samples["trade_date"] >= np.datetime64(run["cutoff_date"])
+    late = {name: values[is_late] for name, values in samples.items()}
+    moves = np.zeros(HORIZON)
+    if run["weights"] is not None:
+        scaled = (late["inputs"] - run["input_means"]) / run["input_scales"]
+        moves = scaled @ np.transpose(run["weights"]) + run["intercepts"]
+    prices = late["last_close"][:, None] * np.exp(np.tanh(late["volatility"][:, None] * moves))
+    yield late | {"run_id": np.full(len(prices), run["run_id"]), **dict(zip(PREDICTIONS, prices.T))}
+
+
+def forecast_runs(
+    runs: DataFrame, members: DataFrame, indicators: DataFrame, turbulence: DataFrame, models: DataFrame
+) -> DataFrame:
+    """A row of FORECAST_SCHEMA for each sample from a run's cutoff on. A run without a model repeats the last close."""
+    earliest = runs.agg(F.min("cutoff_date")).first()[0] or date.max
+    modelled = materialize(runs.join(models, "run_id", "left"))
+    recent = recent_bars(indicators, earliest, CONTEXT)
+    return _map_run_samples(modelled, members, materialize_columns(recent), turbulence, _forecasts, FORECAST_SCHEMA)
