@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from panelcast.defaults import CUTOFF
+from panelcast.defaults import CONTEXT, CUTOFF
+from panelcast.models.inputs import COVARIATES, InputScalers
+from panelcast.plans import features
 from panelcast.plans.registered_runs import forecast_registered_runs
+from tests.comparison import assert_same_rows
 from tests.made_up_tables import NOON, SESSIONS, plain_bars, random_walk, write_tables
 
 TICKERS = "ABCD"
@@ -46,3 +49,22 @@ def test_a_ticker_s_features_are_stored_once_for_all_its_watchlists(spark, walks
     assert summary.groupby("ticker").mape.agg(np.ptp).max() < 1e-9
     assert stored_rows(shared, "macd") <= 2 * len(TICKERS) * len(SESSIONS)
     assert stored_rows(shared, "inputs") == 0
+
+
+def test_large_feature_tables_are_compressed_and_not_stored_a_third_time(spark, walks_dir, shared, monkeypatch):
+    monkeypatch.setattr(features, "_PLAIN_CSV_BAR_BYTES", 1000)
+    features.build_feature_table(spark, walks_dir, shared / "out")
+    assert {file.parent.name for file in shared.rglob("*.csv.gz")} == {"indicators", "features"}
+    assert not list(shared.rglob("*.csv")) and stored_rows(shared, "macd") == 0
+    assert_same_rows(features.read_features(spark, shared / "out"), features.compute_features(spark, walks_dir))
+
+
+def test_prediction_drops_old_bars_before_the_shuffle(spark, walks_dir, capsys):
+    table = features.compute_features(spark, walks_dir)
+    scalers = InputScalers.fit(table, COVARIATES)
+    late = scalers.series(table, CUTOFF)
+    late.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+    for recent, whole in zip(sorted(late.collect()), sorted(scalers.series(table).collect()), strict=True):
+        assert recent.skipped_bars == whole.trade_date.index(CUTOFF) - CONTEXT
+        assert all(recent[name] == whole[name][recent.skipped_bars :] for name in ("trade_date", *COVARIATES))
