@@ -8,7 +8,8 @@ import pytest
 
 from panelcast.defaults import CONTEXT, CUTOFF
 from panelcast.models.inputs import COVARIATES, InputScalers
-from panelcast.plans import features
+from panelcast.operators.series import SeriesBatch
+from panelcast.plans import features, training
 from panelcast.plans.registered_runs import forecast_registered_runs
 from tests.comparison import assert_same_rows
 from tests.made_up_tables import NOON, SESSIONS, plain_bars, random_walk, write_tables
@@ -68,3 +69,16 @@ def test_prediction_drops_old_bars_before_the_shuffle(spark, walks_dir, capsys):
     for recent, whole in zip(sorted(late.collect()), sorted(scalers.series(table).collect()), strict=True):
         assert recent.skipped_bars == whole.trade_date.index(CUTOFF) - CONTEXT
         assert all(recent[name] == whole[name][recent.skipped_bars :] for name in ("trade_date", *COVARIATES))
+
+
+def test_training_keeps_no_copy_of_the_feature_table(spark, walks_dir, shared):
+    assert training.train_quantile_forecaster(spark, walks_dir, max_epochs=1).count() == 2
+    assert stored_rows(shared, "macd") == 0
+
+
+def test_series_scaled_on_reading_equal_those_scaled_before_packing(spark, walks_dir):
+    table = features.compute_features(spark, walks_dir)
+    both = InputScalers.fit_series(table, COVARIATES)[1], InputScalers.fit(table, COVARIATES).series(table)
+    found, expected = (SeriesBatch(*series.toArrow().sort_by("ticker").to_batches()) for series in both)
+    for name in ("close_price", *COVARIATES):
+        np.testing.assert_allclose(found[name], expected[name], atol=1e-10)
