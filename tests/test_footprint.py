@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelcast.defaults import CONTEXT, CUTOFF
+from panelcast.models import quantile_regression
+from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
 from panelcast.operators.series import SeriesBatch
 from panelcast.plans import features, training
@@ -82,3 +84,22 @@ def test_series_scaled_on_reading_equal_those_scaled_before_packing(spark, walks
     found, expected = (SeriesBatch(*series.toArrow().sort_by("ticker").to_batches()) for series in both)
     for name in ("close_price", *COVARIATES):
         np.testing.assert_allclose(found[name], expected[name], atol=1e-10)
+
+
+def test_converged_outputs_leave_the_shared_passes(spark, small_dir, monkeypatch):
+    _, series = InputScalers.fit_series(features.compute_features(spark, small_dir), COVARIATES)
+    blank = ReturnModel.blank(covariates=COVARIATES, known_ahead=True)
+    alone = quantile_regression.QuantileFit(series, blank, RIDGE)
+    alone.converge(0.005)
+    variants = np.array([blank.sources() != name for name in ("", "macd")])
+    together = quantile_regression.QuantileFit(series, blank, RIDGE, variants=variants, precision=np.float32)
+    outputs, sum_arrays = [], quantile_regression.sum_arrays
+
+    def counting(df, terms, shapes):
+        outputs.append(shapes[0][0])
+        return sum_arrays(df, terms, shapes)
+
+    monkeypatch.setattr(quantile_regression, "sum_arrays", counting)
+    together.converge(0.005)
+    assert outputs[0] == 70 and outputs[-1] < 35
+    assert together.best_loss()[:35].mean() == pytest.approx(alone.best_loss().mean(), rel=0.005)
