@@ -6,8 +6,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 from panelcast.llm.text import BYTES_PER_STEP
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from panelcast.session import limit_arrow_batches
 
 
 class _WithCode:
@@ -27,6 +26,4 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 def limit_text_batches(spark: SparkSession, step_bytes: int = BYTES_PER_STEP) -> None:
     """Unless the session has a size, make an Arrow batch one step of work: the executor and its worker hold copies."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        # A batch ends with the row that passes the limit, and Arrow doubles a buffer that overflows.
-        spark.conf.set(_BATCH_BYTES_SETTING, str(step_bytes * 7 // 8))
+    limit_arrow_batches(spark, step_bytes)

@@ -80,10 +80,12 @@ def return_matrix(batch: pa.RecordBatch, dates: pa.Array, lookback: int) -> tupl
     return returns, np.where(first_bar == 0, lookback, first_bar + lookback + 1)
 
 
-def steady_spans(entries: Sequence[int], start: int, stop: int, lookback: int) -> Iterator[tuple[int, int]]:
-    """Cut the positions from `start` to `stop` into short spans whose dates have the same tickers and
+def steady_spans(
+    entries: Sequence[int], start: int, stop: int, lookback: int, dates: int = _DATES_PER_STEP
+) -> Iterator[tuple[int, int]]:
+    """Cut the positions from `start` to `stop` into spans of up to `dates` that have the same tickers and
     history length. `entries` are the positions at which tickers begin to take part."""
-    cuts = {*range(start, stop, _DATES_PER_STEP), *map(int, entries), lookback + 1, stop}
+    cuts = {*range(start, stop, dates), *map(int, entries), lookback + 1, stop}
     return pairwise(sorted(cut for cut in cuts if start <= cut <= stop))
 
 

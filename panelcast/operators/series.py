@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from panelcast.defaults import CONTEXT, HORIZON
 from panelcast.functions.timestamps import date_literal
 from panelcast.operators.calendar import by_ticker, whole_series
+from panelcast.session import limit_arrow_batches
 
 # Samples handled at a time, few enough for their matrices to stay in the processor's cache.
 SAMPLES_PER_CHUNK = 1024
+# A row holds a whole series, so Spark's limit on the rows of a batch does not bound its size.
+_BATCH_BYTES = 2 << 20
 
 
 def pack_series(
     bars: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("ticker",), order: str = "trade_date"
 ) -> DataFrame:
     """One row per `keys`, with `order` and each of `columns` as an array sorted by `order`."""
+    limit_arrow_batches(bars.sparkSession, _BATCH_BYTES)
     packed = bars.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, *columns))).alias("_bars"))
     return packed.select(*keys, *[F.col("_bars")[name].alias(name) for name in (order, *columns)])
 

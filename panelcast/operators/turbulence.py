@@ -12,7 +12,7 @@ be replaced by the triangular factor of their returns, which has no more rows th
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -37,7 +37,11 @@ WARM_UP_SCORES = 3
 _BLOCK_DATES = 64
 _NARROW_BLOCK_DATES = 1024
 _NARROW_UNIVERSE = 48
-_TICKERS_PER_STEP = 4096
+_TICKERS_PER_STEP = 256
+# What a task may hold of unfinished factors, and of the histories that it scores at once.
+_HELD_BYTES = 48 << 20
+_HISTORY_BYTES = 4 << 20
+_FACTORS_PER_BATCH = 8
 # A table row takes about as much memory as this many matrix cells.
 _NUMBERS_PER_ROW = 8
 _FACTOR_KEY = ("universe", "start", "stop", "entry")
@@ -55,11 +59,35 @@ def _stack(factors: Sequence[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(factors)).reshape(-1, width)
 
 
+def _fold_cohorts(cohorts: Iterable[tuple[tuple, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Fold the returns that come under each key into its factor, handing all factors on whenever they fill memory."""
+    held: dict[tuple, tuple[int, np.ndarray]] = {}
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while held:
+            some = [held.popitem() for _ in range(min(len(held), _FACTORS_PER_BATCH))]
+            rows = [(*key, tickers, _factor(returns).tobytes()) for key, (tickers, returns) in some]
+            yield pa.record_batch(dict(zip((*_FACTOR_KEY, "tickers", "factor"), map(list, zip(*rows)))))
+
+    size = 0
+    for key, returns in cohorts:
+        tickers, before = held.get(key, (0, returns[:0]))
+        rows = np.vstack([before, returns[returns.any(axis=1)]])
+        if len(rows) > 2 * rows.shape[1]:
+            rows = _factor(rows)
+        held[key] = tickers + len(returns), rows
+        size += rows.nbytes - before.nbytes
+        if size > _HELD_BYTES:
+            yield from hand_on()
+            size = 0
+    yield from hand_on()
+
+
 def _block_factors(series: DataFrame, calendars: DataFrame, lookback: int) -> DataFrame:
     """Factors of each task's tickers, per universe, block of scored dates and position of entry."""
     lookup = universe_lookup(series, calendars)
 
-    def factor_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    def cohorts(batch: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
         universe, (calendar, tickers) = batch["universe"][0].as_py(), lookup(batch)
         returns, entries = return_matrix(batch, calendar, lookback)
         dates = _NARROW_BLOCK_DATES if tickers <= _NARROW_UNIVERSE else _BLOCK_DATES
@@ -67,18 +95,18 @@ def _block_factors(series: DataFrame, calendars: DataFrame, lookback: int) -> Da
             stop = min(start + dates, returns.shape[1])
             entered = np.maximum(entries, start)
             for entry in set(entered[entered < stop].tolist()):
-                cohort = returns[entered == entry, start - lookback : stop]
-                key = dict(zip(_FACTOR_KEY, (universe, start, stop, entry)))
-                yield {**key, "tickers": len(cohort), "factor": _factor(cohort).tobytes()}
+                yield (universe, start, stop, entry), returns[entered == entry, start - lookback : stop]
 
-    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("universe")
             _, firsts, counts = np.unique(batch["universe"].to_numpy(), return_index=True, return_counts=True)
             for first, stop in zip(firsts, firsts + counts):
                 for start in range(first, stop, _TICKERS_PER_STEP):
-                    if rows := list(factor_rows(batch[start : min(start + _TICKERS_PER_STEP, stop)])):
-                        yield pa.RecordBatch.from_pylist(rows)
+                    yield batch[start : min(start + _TICKERS_PER_STEP, stop)]
+
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _fold_cohorts(cohort for step in steps(batches) for cohort in cohorts(step))
 
     return series.mapInArrow(factors, _FACTOR_SCHEMA)
 
@@ -138,7 +166,9 @@ def _scores(
         positions = np.arange(start, stop)
         scores, weights = np.zeros(len(positions)), np.zeros((len(positions), lookback))
         present = np.empty((0, lookback + len(positions)))
-        for begin, end in steady_spans(entries, start, stop, lookback):
+        most_rows = min(tickers.sum(), 2 * present.shape[1])
+        dates = min(_BLOCK_DATES, max(1, _HISTORY_BYTES // (most_rows * lookback * present.itemsize)))
+        for begin, end in steady_spans(entries, start, stop, lookback, dates):
             present = np.vstack([present, _stack(factors[entries == begin], present.shape[1])])
             if len(present) > 2 * present.shape[1]:
                 present = _factor(present)

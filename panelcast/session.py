@@ -12,6 +12,7 @@ _SETTINGS = {
     # Recording the Python call site of every column makes building a wide plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(name: str = "panelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -19,6 +20,13 @@ def build_session(name: str = "panelcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession, batch_bytes: int) -> None:
+    """Unless the session has a size of its own, bound the Arrow batches that Python workers receive."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that passes the limit, and Arrow doubles a buffer that overflows.
+        spark.conf.set(_BATCH_BYTES_SETTING, str(batch_bytes * 7 // 8))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Call a few independent `jobs` at once."""
     return run_side_by_side(spark, lambda job: job(), jobs)

@@ -1,5 +1,6 @@
 """How much the jobs store, shuffle and hold in memory. All prices here are made up for the tests."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from panelcast.defaults import CONTEXT, CUTOFF
 from panelcast.models import quantile_regression
 from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
+from panelcast.operators import turbulence
 from panelcast.operators.series import SeriesBatch
 from panelcast.plans import features, training
 from panelcast.plans.registered_runs import forecast_registered_runs
@@ -103,3 +105,18 @@ def test_converged_outputs_leave_the_shared_passes(spark, small_dir, monkeypatch
     together.converge(0.005)
     assert outputs[0] == 70 and outputs[-1] < 35
     assert together.best_loss()[:35].mean() == pytest.approx(alone.best_loss().mean(), rel=0.005)
+
+
+def test_factors_of_any_number_of_tickers_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(turbulence, "_HELD_BYTES", 1 << 20)
+    returns = np.random.default_rng(4).normal(size=(50, 40))
+    cohorts = (((number // 10, 0, 1, 0), returns) for number in range(3000))
+    tickers, gram = 0, 0
+    tracemalloc.start()
+    for batch in turbulence._fold_cohorts(cohorts):
+        factors = turbulence._stack(batch["factor"].to_pylist(), 40)
+        tickers, gram = tickers + sum(batch["tickers"].to_pylist()), gram + factors.T @ factors
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tickers == 3000 * len(returns) and peak < 3 << 20
+    np.testing.assert_allclose(gram / 3000, returns.T @ returns, atol=1e-9)
