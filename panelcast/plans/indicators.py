@@ -20,7 +20,7 @@ from panelcast.operators.indicators import (
     with_moving_averages,
     with_relative_strength,
 )
-from panelcast.plans.inputs import load_bars
+from panelcast.plans.inputs import load_series
 
 __all__ = [
     "moving_averages",
@@ -37,12 +37,12 @@ __all__ = [
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each ticker's last 30 and last 60 closes at every bar."""
-    return with_moving_averages(load_bars(spark, data_dir)).select(*BAR_KEY, "close_30_sma", "close_60_sma")
+    return with_moving_averages(load_series(spark, data_dir)).select(*BAR_KEY, "close_30_sma", "close_60_sma")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put bands of two standard deviations around the mean of each ticker's last 20 closes."""
-    return with_bollinger_bands(load_bars(spark, data_dir)).select(*BAR_KEY, "boll", "boll_ub", "boll_lb")
+    return with_bollinger_bands(load_series(spark, data_dir)).select(*BAR_KEY, "boll", "boll_ub", "boll_lb")
 
 
 def exponential_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,37 +50,37 @@ def exponential_means(spark: SparkSession, data_dir: str) -> DataFrame:
     close = F.col("close_price")
     means = {f"ema_{span}": Smoothing(close, span_alpha(span)) for span in (9, 12, 26)}
     means["smma_30"] = Smoothing(close, 1 / 30)
-    return with_exponential_means(load_bars(spark, data_dir), means).select(*BAR_KEY, *means)
+    return with_exponential_means(load_series(spark, data_dir), means).select(*BAR_KEY, *means)
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gap between a fast and a slow mean close, its signal line and their difference."""
-    return with_macd(load_bars(spark, data_dir)).select(*BAR_KEY, "macd", "macds", "macdh")
+    return with_macd(load_series(spark, data_dir)).select(*BAR_KEY, "macd", "macds", "macdh")
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the share of gains in each ticker's smoothed 30-bar movement, from 0 to 100."""
-    return with_relative_strength(load_bars(spark, data_dir)).select(*BAR_KEY, "rsi_30")
+    return with_relative_strength(load_series(spark, data_dir)).select(*BAR_KEY, "rsi_30")
 
 
 def commodity_channel_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute how far each bar's typical price has left its 30-bar mean."""
-    return with_commodity_channel(load_bars(spark, data_dir)).select(*BAR_KEY, "cci_30")
+    return with_commodity_channel(load_series(spark, data_dir)).select(*BAR_KEY, "cci_30")
 
 
 def directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute how one-sided the smoothed 30-bar moves of each ticker's highs and lows are."""
-    return with_directional_index(load_bars(spark, data_dir)).select(*BAR_KEY, "dx_30")
+    return with_directional_index(load_series(spark, data_dir)).select(*BAR_KEY, "dx_30")
 
 
 def indicator_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars on which two averages, the convergence lines, or a close and its band cross."""
-    return signal_crossings(load_bars(spark, data_dir))
+    return signal_crossings(load_series(spark, data_dir))
 
 
 def indicator_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how well each oscillator ranks the tickers by their return over the next five bars."""
     forward = F.lead("close_price", HORIZON).over(by_ticker()) / F.col("close_price") - 1
-    table = indicator_table(load_bars(spark, data_dir, HISTORY_START, HISTORY_END))
+    table = indicator_table(load_series(spark, data_dir, HISTORY_START, HISTORY_END))
     rows = table.withColumn("forward_return", forward).where("forward_return IS NOT NULL")
     return daily_rank_correlations(rows, ["macd", "rsi_30", "cci_30", "dx_30"], "forward_return")

@@ -13,8 +13,9 @@ from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
 from panelcast.operators import turbulence
 from panelcast.operators.series import SeriesBatch
-from panelcast.plans import features, training
+from panelcast.plans import features, indicators, inputs, training
 from panelcast.plans.registered_runs import forecast_registered_runs
+from panelcast.sources.folders import size_of
 from tests.comparison import assert_same_rows
 from tests.made_up_tables import NOON, SESSIONS, plain_bars, random_walk, write_tables
 
@@ -120,3 +121,13 @@ def test_factors_of_any_number_of_tickers_take_bounded_memory(monkeypatch):
     tracemalloc.stop()
     assert tickers == 3000 * len(returns) and peak < 3 << 20
     np.testing.assert_allclose(gram / 3000, returns.T @ returns, atol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["indicator_crossings", "macd_lines", "exponential_means", "directional_index"])
+def test_indicator_tasks_are_as_many_as_the_bars_need(spark, walks_dir, monkeypatch, name):
+    job = getattr(indicators, name)
+    expected = job(spark, walks_dir).toArrow()
+    monkeypatch.setattr(inputs, "BAR_BYTES_PER_TASK", size_of(spark, inputs.bars_path(walks_dir)) // 100)
+    found = job(spark, walks_dir)
+    assert found.rdd.getNumPartitions() == 100
+    assert_same_rows(found, expected)
