@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.defaults import LOOKBACK, SEED
 from panelcast.operators.ranking import first_rows
 from panelcast.operators.series import pack_series, sum_arrays, to_lists, to_matrix
-from panelcast.operators.skew import rows_per_task, with_salts
+from panelcast.operators.skew import rows_per_task
 from panelcast.sources.folders import materialize
 
 # Components weaker than this share of the strongest are noise.
@@ -29,6 +30,8 @@ _CLUSTER_ATTEMPTS = 10
 _PEER_SCHEMA = "ticker string, peer_rank int, peer string, correlation double"
 _SMALLEST_TILE = 64
 _TICKERS_PER_STEP = 1024
+# A task compares a party of visitors with a shelf of tiles; either has about this many vectors at most.
+_VECTORS_PER_SIDE = 16_384
 # The cells need not be a settled clustering: how good they are is measured, and the search widened to match.
 _CELL_REFINEMENTS = 5
 _AUDITED_TICKERS_PER_CELL = 20
@@ -159,7 +162,7 @@ class _TileIndex:
         return pa.ListArray.from_arrays(np.append(0, taken.sum(axis=1).cumsum()), route)
 
     def visits(self, filed: DataFrame, tiles: int, tickers: int = 1) -> DataFrame:
-        """One row per ticker and `tile` that it visits, by `visit` from 0: its own, then ever farther ones.
+        """Each ticker with the `route` of tiles that it visits: its own, then ever farther ones.
 
         It visits at least so many `tiles`, and enough of them to meet so many `tickers`.
         """
@@ -170,8 +173,7 @@ class _TileIndex:
                     part = batch.slice(start, _TICKERS_PER_STEP)
                     yield part.select(["ticker", "vector"]).append_column("route", self._routes(part, tiles, tickers))
 
-        routed = filed.mapInArrow(with_routes, "ticker string, vector array<double>, route array<bigint>")
-        return routed.select("ticker", "vector", F.posexplode("route").alias("visit", "tile"))
+        return filed.mapInArrow(with_routes, "ticker string, vector array<double>, route array<bigint>")
 
 
 def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFrame]:
@@ -189,25 +191,63 @@ def _build_index(vectors: DataFrame, tickers: int) -> tuple[_TileIndex, DataFram
     return index, filed.withColumn("cell", cell)
 
 
-def _best_in_tiles(visits: DataFrame, residents: DataFrame, peers: int) -> DataFrame:
-    """For each visit, the `peers` residents of the tile that correlate most with the visitor."""
+def _tile_matches(guests: pa.Table, shelf: pa.Table, kept: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per visited tile of the `shelf`: guest, visit, resident and correlation of each guest's `kept` best matches."""
+    stops, homes = guests["stops"].combine_chunks(), shelf["tile"].to_numpy()
+    owners = np.repeat(np.arange(len(stops)), stops.value_lengths().to_numpy())
+    tiles, visits = (stops.flatten().field(name).to_numpy() for name in ("tile", "visit"))
+    own, others = to_matrix(guests["vector"]), to_matrix(shelf["vector"].chunk(0))
+    for tile in np.intersect1d(tiles, homes):
+        here, members = np.flatnonzero(tiles == tile), np.flatnonzero(homes == tile)
+        correlations = own[owners[here]] @ others[members].T
+        count = min(kept, len(members))
+        best = np.argpartition(-correlations, count - 1, axis=1)[:, :count].ravel()
+        row = np.repeat(np.arange(len(here)), count)
+        yield owners[here][row], visits[here][row], members[best], correlations[row, best].clip(-1, 1)
 
-    def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        visitor = member = np.empty(0, dtype=int)
-        correlations = np.empty((0, 0))
-        if visitors.num_rows and members.num_rows:
-            correlations = to_matrix(visitors["vector"]) @ to_matrix(members["vector"]).T
-            # One more than needed, since a visitor may find itself.
-            kept = min(peers + 1, members.num_rows)
-            member = np.argpartition(-correlations, kept - 1, axis=1)[:, :kept].ravel()
-            visitor = np.repeat(np.arange(visitors.num_rows), kept)
-        found = visitors.select(["ticker", "visit"]).take(visitor).append_column("peer", members["ticker"].take(member))
-        return found.append_column("correlation", pa.array(correlations[visitor, member].clip(-1, 1)))
 
-    visits, residents, keys = with_salts(visits, residents, ["tile"], spread_by=["ticker"], fan_out=LOOKBACK)
-    meetings = visits.groupBy(*keys).cogroup(residents.groupBy(*keys))
-    found = meetings.applyInArrow(compare, "ticker string, visit int, peer string, correlation double")
-    return found.where("ticker != peer")
+def _best_in_tiles(
+    visitors: DataFrame, residents: DataFrame, peers: int, parties: int, shelves: int, per_tile: bool = False
+) -> DataFrame:
+    """The `peers` residents that correlate most with a visitor on each shelf of its route, or `per_tile` of it.
+
+    Tiles are dealt to `shelves` and visitors to `parties`, so a vector is shuffled once per shelf and not per tile.
+    """
+    # One more than needed, since a visitor may find itself.
+    kept = peers + 1
+    schema = pa.schema({"ticker": pa.string(), "visit": pa.int32(), "peer": pa.string(), "correlation": pa.float64()})
+
+    def compare(party: pa.Table, shelf: pa.Table) -> pa.Table:
+        found, shelf = [schema.empty_table()], shelf.sort_by("ticker").combine_chunks()
+        for start in range(0, party.num_rows if shelf.num_rows else 0, _TICKERS_PER_STEP):
+            guests = party.slice(start, _TICKERS_PER_STEP)
+            if not (matches := list(_tile_matches(guests, shelf, kept))):
+                continue
+            guest, visit, member, correlation = map(np.concatenate, zip(*matches))
+            best = np.lexsort((member, -correlation, guest))
+            if not per_tile:
+                best = best[np.arange(len(best)) - guest[best].searchsorted(guest[best]) < kept]
+            tickers, names = guests["ticker"].take(guest[best]), shelf["ticker"].take(member[best])
+            found.append(pa.table([tickers, visit[best], names, correlation[best]], schema=schema))
+        return pa.concat_tables(found)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+
+    stops = F.transform("route", lambda tile, visit: F.struct(tile.alias("tile"), visit.alias("visit")))
+    calls = (
+        visitors.select("ticker", "vector", stops.alias("stops"))
+        .withColumns({"party": F.pmod(F.hash("ticker"), F.lit(parties)).cast("bigint"), "shelf": each_of(shelves)})
+        .withColumn("stops", F.filter("stops", lambda stop: stop["tile"] % shelves == F.col("shelf")))
+        .where(F.size("stops") > 0)
+    )
+    homes = residents.withColumns({"party": each_of(parties), "shelf": F.col("tile") % shelves})
+    meeting = (F.col("party") * shelves + F.col("shelf")).cast("int")
+    calls, homes = (
+        side.withColumn("meeting", meeting).repartition(parties * shelves, "meeting").groupBy("meeting")
+        for side in (calls, homes)
+    )
+    return calls.cogroup(homes).applyInArrow(compare, from_arrow_schema(schema)).where("ticker != peer")
 
 
 def _top_peers(found: DataFrame, peers: int) -> DataFrame:
@@ -234,8 +274,12 @@ def nearest_peers(vectors: DataFrame, peers: int = 5, tolerance: float = 0.05) -
     if tickers < 2:
         return vectors.sparkSession.createDataFrame([], _PEER_SCHEMA)
     index, filed = _build_index(vectors, tickers)
-    residents = materialize(index.visits(filed, tiles=1).drop("visit"))
-    audited = filed.where(F.col("spin") < 2**31 * _AUDITED_TICKERS_PER_CELL / math.sqrt(tickers))
-    audit = materialize(_best_in_tiles(index.visits(audited, index.tiles.sum()), residents, peers))
-    visits = index.visits(filed, _visits_needed(audit, peers, tolerance), tickers=peers + 1)
-    return _top_peers(_best_in_tiles(visits, residents, peers), peers)
+    homes = index.visits(filed, tiles=1).select("ticker", "vector", F.explode("route").alias("tile"))
+    residents, audited_share = materialize(homes), _AUDITED_TICKERS_PER_CELL / math.sqrt(tickers)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shelves = math.ceil(max(tickers / _VECTORS_PER_SIDE, math.sqrt(cores)))
+    audited = index.visits(filed.where(F.col("spin") < 2**31 * audited_share), index.tiles.sum())
+    parties = math.ceil(shelves * min(audited_share, 1))
+    audit = materialize(_best_in_tiles(audited, residents, peers, parties, shelves, per_tile=True))
+    visitors = index.visits(filed, _visits_needed(audit, peers, tolerance), tickers=peers + 1)
+    return _top_peers(_best_in_tiles(visitors, residents, peers, shelves, shelves), peers)

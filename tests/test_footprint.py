@@ -4,14 +4,16 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from panelcast.defaults import CONTEXT, CUTOFF
 from panelcast.models import quantile_regression
 from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
-from panelcast.operators import turbulence
+from panelcast.operators import comovement, turbulence
 from panelcast.operators.series import SeriesBatch
 from panelcast.plans import features, indicators, inputs, training
 from panelcast.plans.registered_runs import forecast_registered_runs
@@ -131,3 +133,16 @@ def test_indicator_tasks_are_as_many_as_the_bars_need(spark, walks_dir, monkeypa
     found = job(spark, walks_dir)
     assert found.rdd.getNumPartitions() == 100
     assert_same_rows(found, expected)
+
+
+def test_a_vector_is_not_shuffled_once_for_every_tile_it_visits(spark, monkeypatch):
+    returns, sent, cogroup = np.random.default_rng(5).normal(size=(2500, 60)), [], GroupedData.cogroup
+
+    def counting(visitors, residents):
+        sent.append(sum(side.count().toPandas()["count"].sum() for side in (visitors, residents)))
+        return cogroup(visitors, residents)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counting)
+    recent = spark.createDataFrame(pd.DataFrame({"ticker": map(str, range(2500)), "returns": returns.tolist()}))
+    assert comovement.nearest_peers(comovement.unit_vectors(recent)).count() == 5 * len(returns)
+    assert max(sent) <= 2 * np.ceil(np.sqrt(spark.sparkContext.defaultParallelism)) * len(returns)
