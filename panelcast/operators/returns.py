@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from panelcast.defaults import LOOKBACK
 from panelcast.operators.calendar import LONG_SERIES, filled_returns, session_calendar
 from panelcast.operators.series import SeriesBatch, pack_series
-from panelcast.operators.skew import compute_partitions, salted_join
+from panelcast.operators.skew import BAR_BYTES_PER_TASK, compute_partitions, in_sized_tasks, salted_join
 from panelcast.operators.universes import member_bars
 from panelcast.sources.folders import materialize
 
 _COVARIANCE_SCHEMA = "watchlist_id bigint, trade_date date, ticker_a string, ticker_b string, covariance double"
 _DATES_PER_STEP = 64
+# Carrying closes forward adds rows.
+_FILLED_BAR_BYTES_PER_TASK = BAR_BYTES_PER_TASK // 2
 
 
 def closes_and_calendar(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,8 +117,9 @@ def trailing_moments(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
         for name, term in terms.items()
     }
     count, total, squares = (F.col(name) for name in terms)
+    closes, calendar = closes_and_calendar(bars)
     return (
-        filled_returns(*closes_and_calendar(bars))
+        filled_returns(in_sized_tasks(closes, _FILLED_BAR_BYTES_PER_TASK, "ticker", source=bars), calendar)
         .withColumn("block", F.floor(F.col("date_idx") / lookback))
         .withColumns({f"tail_{name}": F.sum(term).over(tail) for name, term in terms.items()})
         .withColumns(totals)

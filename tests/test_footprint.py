@@ -15,7 +15,7 @@ from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
 from panelcast.operators import comovement, turbulence
 from panelcast.operators.series import SeriesBatch
-from panelcast.plans import features, indicators, inputs, training
+from panelcast.plans import features, indicators, inputs, market, training
 from panelcast.plans.registered_runs import forecast_registered_runs
 from panelcast.sources.folders import size_of
 from tests.comparison import assert_same_rows
@@ -146,3 +146,12 @@ def test_a_vector_is_not_shuffled_once_for_every_tile_it_visits(spark, monkeypat
     recent = spark.createDataFrame(pd.DataFrame({"ticker": map(str, range(2500)), "returns": returns.tolist()}))
     assert comovement.nearest_peers(comovement.unit_vectors(recent)).count() == 5 * len(returns)
     assert max(sent) <= 2 * np.ceil(np.sqrt(spark.sparkContext.defaultParallelism)) * len(returns)
+
+
+def test_moment_tasks_are_as_many_as_the_bars_need(spark, walks_dir, monkeypatch):
+    expected = market.trailing_return_moments(spark, walks_dir).toArrow()
+    share = size_of(spark, inputs.bars_path(walks_dir)) // 100
+    monkeypatch.setattr("panelcast.operators.returns._FILLED_BAR_BYTES_PER_TASK", share)
+    found = market.trailing_return_moments(spark, walks_dir)
+    assert found.rdd.getNumPartitions() == 100
+    assert_same_rows(found, expected)
