@@ -15,7 +15,7 @@ from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
 from panelcast.operators import comovement, turbulence
 from panelcast.operators.series import SeriesBatch
-from panelcast.plans import features, indicators, inputs, market, training
+from panelcast.plans import datasets, features, indicators, inputs, market, training
 from panelcast.plans.registered_runs import forecast_registered_runs
 from panelcast.sources.folders import size_of
 from tests.comparison import assert_same_rows
@@ -155,3 +155,9 @@ def test_moment_tasks_are_as_many_as_the_bars_need(spark, walks_dir, monkeypatch
     found = market.trailing_return_moments(spark, walks_dir)
     assert found.rdd.getNumPartitions() == 100
     assert_same_rows(found, expected)
+
+
+def test_covariates_are_scaled_straight_from_the_stored_indicators(spark, walks_dir, capsys):
+    datasets.scale_covariates(spark, walks_dir).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Exchange hashpartitioning" not in plan
