@@ -161,3 +161,10 @@ def test_covariates_are_scaled_straight_from_the_stored_indicators(spark, walks_
     datasets.scale_covariates(spark, walks_dir).explain()
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_large_indicator_table_is_stored_once_and_compressed(spark, walks_dir, shared, monkeypatch):
+    monkeypatch.setattr(features, "_PLAIN_CSV_BAR_BYTES", 1000)
+    table = features.build_indicator_table(spark, walks_dir)
+    assert {file.suffix for file in shared.rglob("part-*")} == {".gz"}
+    assert_same_rows(table, features.build_indicator_table(spark, walks_dir, compression="none"), rtol=0, atol=0)
