@@ -14,6 +14,8 @@ from panelcast.models import quantile_regression
 from panelcast.models.forecaster import RIDGE, ReturnModel
 from panelcast.models.inputs import COVARIATES, InputScalers
 from panelcast.operators import comovement, turbulence
+from panelcast.operators.bars import overlay_updates
+from panelcast.operators.indicators import indicator_table
 from panelcast.operators.series import SeriesBatch
 from panelcast.plans import datasets, features, indicators, inputs, market, training
 from panelcast.plans.registered_runs import forecast_registered_runs
@@ -168,3 +170,9 @@ def test_a_large_indicator_table_is_stored_once_and_compressed(spark, walks_dir,
     table = features.build_indicator_table(spark, walks_dir)
     assert {file.suffix for file in shared.rglob("part-*")} == {".gz"}
     assert_same_rows(table, features.build_indicator_table(spark, walks_dir, compression="none"), rtol=0, atol=0)
+
+
+def test_updates_and_indicators_share_one_shuffle(spark, walks_dir, capsys):
+    stored = spark.read.parquet(inputs.bars_path(walks_dir))
+    indicator_table(overlay_updates(stored, stored.where("bar_id % 9 = 0"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
