@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, owners_of, ranges
-from panelcast.llm.sampling import labelled_sample
+from panelcast.llm.sampling import fit_on_sample
 from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import text_bytes, text_steps
 
@@ -113,7 +113,17 @@ def fit_language_model(
     Each update draws windows from anywhere in the sampled texts, equally often for each language.
     Without a usable example the model knows no language.
     """
-    sample = labelled_sample(examples, "lang", max_rows, max_bytes).sort_by("label")
+
+    def fit(sample: pa.Table) -> LanguageModel:
+        return _train(sample.sort_by("label"), widths, filters_per_width, window, updates, seed)
+
+    return LanguageModel(**fit_on_sample(examples, "lang", max_rows, max_bytes, fit))
+
+
+def _train(
+    sample: pa.Table, widths: Sequence[int], filters_per_width: int, window: int, updates: int, seed: int
+) -> LanguageModel:
+    """Fit a `sample` that is sorted by label."""
     languages, sizes = np.unique(sample["label"].to_numpy(), return_counts=True)
     random = np.random.default_rng(seed)
     in_width = (np.arange(max(widths))[:, None] < np.repeat(widths, filters_per_width))[:, None, :]

@@ -1,9 +1,13 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+import pickle
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.arrays import release_free_memory
 from panelcast.llm.rows import draw
 
 
@@ -13,6 +17,28 @@ def labelled_sample(examples: DataFrame, label: str, max_rows: int, max_bytes: i
     Every label gets an equal share of both bounds, so a rare one is kept in full. Rows with a null label or
     a null or empty text are left out. Choice and order depend on the texts and labels alone.
     """
+    return _sample_rows(examples, label, max_rows, max_bytes).toArrow()
+
+
+def fit_on_sample(
+    examples: DataFrame, label: str, max_rows: int, max_bytes: int, fit: Callable[[pa.Table], object]
+) -> dict:
+    """The fields of the model that `fit` makes of the `labelled_sample`.
+
+    Fitting takes many times the sample's size, so it runs in the task that draws it and only the model is collected.
+    """
+
+    def fitted(sample: pa.Table) -> pa.Table:
+        fields = pickle.dumps(vars(fit(sample)))
+        release_free_memory()
+        return pa.table({"fields": [fields]})
+
+    rows = _sample_rows(examples, label, max_rows, max_bytes)
+    models = rows.groupBy().applyInArrow(fitted, "fields binary").collect()
+    return pickle.loads(models[0].fields) if models else vars(fit(rows.limit(0).toArrow()))
+
+
+def _sample_rows(examples: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
     usable = examples.select("text", F.col(label).alias("label")).where("label IS NOT NULL AND text != ''")
     load = F.greatest(F.count("*") / max_rows, F.sum(F.octet_length("text")) / max_bytes)
     # A sample cannot hold more labels than rows, which bounds the broadcast.
@@ -24,4 +50,4 @@ def labelled_sample(examples: DataFrame, label: str, max_rows: int, max_bytes: i
     fits = (F.count("*").over(earlier) < max_rows) & (
         F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0)) < max_bytes
     )
-    return drawn.distinct().withColumn("fits", fits).where("fits").select("text", "label").toArrow()
+    return drawn.distinct().withColumn("fits", fits).where("fits").select("text", "label")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import HashIndex, combine, offsets_of, owners_of, ranges, run_starts
 from panelcast.llm.rows import draw
-from panelcast.llm.sampling import labelled_sample
+from panelcast.llm.sampling import fit_on_sample
 from panelcast.llm.sharing import limit_text_batches, share
 from panelcast.llm.text import Words, hash_texts, text_bytes, text_steps, texts_from
 
@@ -184,8 +184,11 @@ def fit_toxicity_model(
         for label in (0, 1)
     )
     examples = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    sample = labelled_sample(examples, "toxic", max_rows, max_bytes)
-    return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, **settings)
+
+    def fit(sample: pa.Table) -> ToxicityModel:
+        return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, **settings)
+
+    return ToxicityModel(**fit_on_sample(examples, "toxic", max_rows, max_bytes, fit))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:

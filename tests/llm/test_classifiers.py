@@ -1,6 +1,7 @@
 """Language identification and toxicity: held-out accuracy, odd rows, and the mathematics of their training."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -105,3 +106,19 @@ def test_ftrl_steps_by_hand():
     root = math.hypot(0.5, gradient)
     pull = -0.5 + gradient - (root - 0.5) / 0.5 * 0.075
     assert learner.weights()[0] == pytest.approx((-pull - 0.2) / ((1 + root) / 0.5 + 1))
+
+
+@pytest.mark.parametrize("label", ["lang", "toxic"])
+def test_fitting_takes_no_memory_in_the_calling_process(spark, label):
+    # The texts are made up for the test.
+    words = np.random.default_rng(6).integers(2000, size=(200, 400)).astype(str)
+    documents = frame(spark, [(n, " ".join(text), "ab"[n % 2]) for n, text in enumerate(words)], LANGUAGES)
+    labels = frame(spark, [(n, n % 2) for n in range(len(words))], LABELS)
+    fit, tables = (fit_language_model, [documents]) if label == "lang" else (fit_toxicity_model, [documents, labels])
+    first = fit(*tables, updates=5)
+    tracemalloc.start()
+    again = fit(*tables, updates=5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 << 20
+    np.testing.assert_equal(vars(again), vars(first))
