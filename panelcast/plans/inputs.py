@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.bars import newest_bars, select_history
 from panelcast.operators.evaluation import with_forecast_day
-from panelcast.operators.skew import BAR_BYTES_PER_TASK, in_sized_tasks
+from panelcast.operators.skew import BAR_BYTES_PER_TASK, has_large_group, in_sized_tasks
 from panelcast.operators.universes import watchlist_members
 from panelcast.sources.csv_files import read_forecast_csv
 from panelcast.sources.tables import read_table, table_path
@@ -32,8 +32,15 @@ def load_series(
     end: date | None = None,
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of `load_bars` for work along each ticker's series, in tasks that do not grow with the table."""
-    return in_sized_tasks(load_bars(spark, data_dir, start, end, tickers), BAR_BYTES_PER_TASK, "ticker")
+    """The rows of `load_bars` for work along each ticker's series, in tasks that do not grow with the table.
+
+    The same tasks pick the newest rows, which saves a shuffle, unless one ticker has too many raw rows for a task.
+    """
+    raw = select_history(read_table(spark, data_dir, "price_bars"), start, end, tickers)
+    dealt = in_sized_tasks(raw, BAR_BYTES_PER_TASK, "ticker")
+    if dealt is not raw and has_large_group(raw, ["ticker"]):
+        return in_sized_tasks(newest_bars(raw), BAR_BYTES_PER_TASK, "ticker")
+    return newest_bars(dealt)
 
 
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
