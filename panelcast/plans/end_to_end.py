@@ -1,6 +1,7 @@
 """The whole way from raw bars to a ranking of tickers, as one restartable job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from panelcast.defaults import CUTOFF, HISTORY_END, HISTORY_START, TOP_TICKERS
 from panelcast.models.forecaster import Forecaster, train_before
 from panelcast.models.inputs import COVARIATES
-from panelcast.operators.bars import BAR_KEY, QUOTES, require_session
+from panelcast.operators.bars import BAR_KEY, require_session
 from panelcast.operators.evaluation import rank_by_trend, same_day_scores, summarize_forecasts
 from panelcast.operators.indicators import indicator_table
 from panelcast.operators.series import Period
+from panelcast.operators.skew import BAR_BYTES_PER_TASK, sized_partitions
 from panelcast.operators.turbulence import turbulence_index
 from panelcast.plans.features import INDICATOR_TABLE_SCHEMA
-from panelcast.plans.inputs import bars_path, load_bars, load_point_forecasts
+from panelcast.plans.inputs import bars_path, load_point_forecasts, load_series
 from panelcast.plans.prediction import write_median_forecasts
-from panelcast.session import run_together
+from panelcast.sources.bucketed_table import BucketedTable
 from panelcast.sources.csv_files import read_csv, write_report_csv
 from panelcast.sources.folders import materialize, resumable_folder, run_stage, subfolder
 from panelcast.sources.tables import write_table
@@ -30,32 +32,33 @@ _RANKING_SCHEMA = (
 )
 
 
-def _write_features(bars: DataFrame, stage: str) -> None:
-    """Write the Parquet tables `indicators`, partitioned by year, and `turbulence`, which has one row per date."""
-    bars = materialize(bars.select(*BAR_KEY, *QUOTES))
-    indicators = indicator_table(bars).withColumn("trade_year", F.year("trade_date"))
-    run_together(
-        bars.sparkSession,
-        lambda: write_table(indicators, stage, "indicators", ["trade_year"]),
-        lambda: write_table(turbulence_index(bars).select("trade_date", "turbulence"), stage, "turbulence"),
-    )
+def _stored_indicators(spark: SparkSession, folder: str) -> BucketedTable:
+    schema = f"{INDICATOR_TABLE_SCHEMA}, trade_year int"
+    return BucketedTable(spark, subfolder(folder, "features"), "indicators", schema, "ticker", "trade_year")
 
 
-def _stored_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    path = subfolder(folder, "features", "indicators")
-    return spark.read.schema(f"{INDICATOR_TABLE_SCHEMA}, trade_year int").parquet(path)
+def _write_features(bars: DataFrame, indicators: BucketedTable) -> None:
+    """Write `indicators` and beside them the Parquet table `turbulence`, which has one row per date."""
+    buckets = max(sized_partitions(bars, BAR_BYTES_PER_TASK), bars.sparkSession.sparkContext.defaultParallelism)
+    table = indicator_table(bars.repartition(buckets, "ticker"))
+    indicators.write(table.withColumn("trade_year", F.year("trade_date")), buckets)
+    with indicators.by_bucket() as stored:
+        write_table(turbulence_index(stored).select("trade_date", "turbulence"), indicators.folder, "turbulence")
 
 
-def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+@contextmanager
+def _stored_features(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The features, bucketed by ticker so that neither training nor prediction shuffles them."""
     path = subfolder(folder, "features", "turbulence")
     turbulence = spark.read.schema("trade_date date, turbulence double").parquet(path)
-    return _stored_indicators(spark, folder).join(F.broadcast(turbulence), "trade_date")
+    with _stored_indicators(spark, folder).by_bucket() as indicators:
+        yield indicators.join(F.broadcast(turbulence), "trade_date")
 
 
 def actual_closes(spark: SparkSession, folder: str, cutoff: date) -> DataFrame:
     """All that evaluation reads of the stored features: three columns of the years from the cutoff on."""
     late = (F.col("trade_year") >= cutoff.year) & (F.col("trade_date") >= cutoff)
-    return _stored_indicators(spark, folder).where(late).select(*BAR_KEY, "close_price")
+    return _stored_indicators(spark, folder).read().where(late).select(*BAR_KEY, "close_price")
 
 
 def forecast_and_rank(
@@ -76,17 +79,19 @@ def forecast_and_rank(
     already trained one to use instead. The last stage writes the ranking and its top ten as one CSV file each.
     """
     inputs = [bars_path(data_dir), model_dir] if model_dir else [bars_path(data_dir)]
-    folder = resumable_folder(spark, output_dir, "ranking", cutoff, tickers, start, end, inputs=inputs)
+    folder = resumable_folder(spark, output_dir, "bucketed ranking", cutoff, tickers, start, end, inputs=inputs)
 
-    def build_features(stage: str) -> None:
-        _write_features(load_bars(spark, data_dir, start, end, tickers), stage)
+    def build_features(_: str) -> None:
+        _write_features(load_series(spark, data_dir, start, end, tickers), _stored_indicators(spark, folder))
 
     def train(stage: str) -> None:
         require_session(actual_closes(spark, folder, cutoff), cutoff)
-        train_before(features.where(F.col("trade_year") <= cutoff.year), cutoff, stage, COVARIATES)
+        with _stored_features(spark, folder) as features:
+            train_before(features.where(F.col("trade_year") <= cutoff.year), cutoff, stage, COVARIATES, bucketed=True)
 
     def predict(stage: str) -> None:
-        write_median_forecasts(Forecaster.load(spark, model).forecast(features, Period(origin_from=cutoff)), stage)
+        with _stored_features(spark, folder) as features:
+            write_median_forecasts(Forecaster.load(spark, model).forecast(features, Period(origin_from=cutoff)), stage)
 
     def evaluate(stage: str) -> None:
         forecasts = materialize(load_point_forecasts(spark, data_dir, subfolder(folder, "prediction", "forecasts")))
@@ -96,7 +101,6 @@ def forecast_and_rank(
         write_report_csv(ranking.where(F.col("trend_rank") <= TOP_TICKERS), stage, "top_tickers", ["trend_rank"])
 
     run_stage(spark, subfolder(folder, "features"), build_features)
-    features = _stored_features(spark, folder)
     model = model_dir or run_stage(spark, subfolder(folder, "model"), train)
     run_stage(spark, subfolder(folder, "prediction"), predict)
     run_stage(spark, subfolder(folder, "evaluation"), evaluate)
