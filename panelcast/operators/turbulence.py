@@ -38,6 +38,8 @@ _BLOCK_DATES = 64
 _NARROW_BLOCK_DATES = 1024
 _NARROW_UNIVERSE = 48
 _TICKERS_PER_STEP = 256
+# A factor is smaller than the returns it stands for only if its task has many more tickers than a block has dates.
+_TICKERS_PER_TASK = 8192
 # What a task may hold of unfinished factors, and of the histories that it scores at once.
 _HELD_BYTES = 48 << 20
 _HISTORY_BYTES = 4 << 20
@@ -185,6 +187,9 @@ def _scores(
         return pa.table({**scored, "weights": to_lists(weights)} if with_weights else scored)
 
     widest = calendars.agg(F.max("tickers")).first()[0] or 0
+    if "calendar" not in series.columns:
+        cores = series.sparkSession.sparkContext.defaultParallelism
+        series = series.coalesce(cores * (1 + widest // (cores * _TICKERS_PER_TASK)))
     # Neighbouring blocks cost about the same, so they are dealt to the tasks in turn.
     lanes = compute_partitions(series.sparkSession)
     lane = F.pmod(F.hash("universe") + F.floor(F.col("start") / _BLOCK_DATES), F.lit(lanes)).cast("int")

@@ -33,8 +33,8 @@ _FORECAST_TYPES = {
 def write_csv(df: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Write `df` with a header as `name` in `folder`, in place of earlier output. Returns the path."""
     path = claim_output(df.sparkSession, folder, name)
-    # Digits leave a slower search for repeats little to find.
-    packing = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    # Short repeats among digits cost more than they save. Four is the fastest level that can filter them out.
+    packing = {"compression": compression, "zlib.compress.level": "FOUR", "zlib.compress.strategy": "FILTERED"}
     df.write.mode("overwrite").options(maxRecordsPerFile=_ROWS_PER_FILE, **packing, **_DIALECT).csv(path)
     return path
 

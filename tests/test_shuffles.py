@@ -1,10 +1,14 @@
-"""How often the jobs shuffle bars and features. All prices here are made up for the tests."""
+"""What the feature jobs shuffle and write. All prices here are made up for the tests."""
+
+import gzip
 
 import numpy as np
 import pytest
 
+from panelcast.operators import turbulence
 from panelcast.operators.indicators import indicator_table
 from panelcast.plans import inputs
+from panelcast.sources.csv_files import write_csv
 from panelcast.sources.folders import size_of
 from tests.comparison import assert_same_rows
 from tests.made_up_tables import SESSIONS, plain_bars, random_walk, write_tables
@@ -32,3 +36,21 @@ def test_a_ticker_with_too_many_raw_rows_is_thinned_before_it_reaches_a_task(spa
     series.explain()
     assert capsys.readouterr().out.count("Exchange") == 2
     assert_same_rows(series, inputs.load_bars(spark, many_tasks_dir))
+
+
+def test_the_market_is_factored_in_few_tasks_however_its_bars_are_dealt(spark, many_tasks_dir, monkeypatch):
+    cores, tasks, block_factors = spark.sparkContext.defaultParallelism, [], turbulence._block_factors
+
+    def counting(series, *others):
+        tasks.append(series.rdd.getNumPartitions())
+        return block_factors(series, *others)
+
+    monkeypatch.setattr(turbulence, "_block_factors", counting)
+    turbulence.turbulence_index(inputs.load_bars(spark, many_tasks_dir).repartition(3 * cores, "ticker"))
+    assert tasks == [cores]
+
+
+def test_compressed_features_are_smaller_than_the_fastest_gzip_makes_them(spark, many_tasks_dir, tmp_path):
+    write_csv(indicator_table(inputs.load_bars(spark, many_tasks_dir)).coalesce(1), tmp_path, "packed", "gzip")
+    (packed,) = [file.read_bytes() for file in tmp_path.glob("packed/*.gz")]
+    assert len(packed) < 0.95 * len(gzip.compress(gzip.decompress(packed), 1))
