@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.bars import newest_bars, select_history
 from panelcast.operators.evaluation import with_forecast_day
-from panelcast.operators.skew import BAR_BYTES_PER_TASK, has_large_group, in_sized_tasks
+from panelcast.operators.skew import BAR_BYTES_PER_TASK, hot_keys, in_sized_tasks, rows_per_task
 from panelcast.operators.universes import watchlist_members
 from panelcast.sources.csv_files import read_forecast_csv
 from panelcast.sources.tables import read_table, table_path
@@ -34,12 +34,15 @@ def load_series(
 ) -> DataFrame:
     """The rows of `load_bars` for work along each ticker's series, in tasks that do not grow with the table.
 
-    The same tasks pick the newest rows, which saves a shuffle, unless one ticker has too many raw rows for a task.
+    The same tasks pick the newest rows, which saves a shuffle. Only tickers with too many raw rows for a task are
+    thinned beforehand, so the tasks that scan the table hold the sessions of those few and no others.
     """
     raw = select_history(read_table(spark, data_dir, "price_bars"), start, end, tickers)
     dealt = in_sized_tasks(raw, BAR_BYTES_PER_TASK, "ticker")
-    if dealt is not raw and has_large_group(raw, ["ticker"]):
-        return in_sized_tasks(newest_bars(raw), BAR_BYTES_PER_TASK, "ticker")
+    if dealt is not raw and (hot := hot_keys(raw, ["ticker"], rows_per_task(spark))) is not None:
+        is_hot = F.isnull("ticker") | F.col("ticker").isin([row.ticker for row in hot.dropna().collect()])
+        thinned = raw.where(~is_hot).unionByName(newest_bars(raw.where(is_hot)))
+        dealt = in_sized_tasks(thinned, BAR_BYTES_PER_TASK, "ticker", source=raw)
     return newest_bars(dealt)
 
 

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from panelcast.operators import turbulence
+from panelcast.operators.bars import newest_bars
 from panelcast.operators.indicators import indicator_table
-from panelcast.plans import inputs
+from panelcast.plans import indicators, inputs
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.folders import size_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql, statement_of
 from tests.made_up_tables import SESSIONS, plain_bars, random_walk, write_tables
 
 
@@ -38,6 +39,24 @@ def test_a_ticker_with_too_many_raw_rows_is_thinned_before_it_reaches_a_task(spa
     assert_same_rows(series, inputs.load_bars(spark, many_tasks_dir))
 
 
+@pytest.mark.parametrize("name", ["exponential_means"])
+def test_only_tickers_with_too_many_raw_rows_are_grouped_outside_sized_tasks(spark, tmp_path, monkeypatch, name):
+    rng, tasks, grouped_early = np.random.default_rng(9), 2 * spark.sparkContext.defaultParallelism, set()
+    downloads = [bar for ticker in "ABCDDDDD" for bar in plain_bars({ticker: random_walk(rng, SESSIONS[:100])})]
+    folder = write_tables(tmp_path, price_bars=[(bar_id, *bar[1:]) for bar_id, bar in enumerate(downloads)])
+
+    def noting(rows):
+        if rows.rdd.getNumPartitions() < tasks:
+            grouped_early.update(row.ticker for row in rows.select("ticker").collect())
+        return newest_bars(rows)
+
+    monkeypatch.setattr("panelcast.operators.skew._DEFAULT_ROWS_PER_TASK", 150)
+    monkeypatch.setattr(inputs, "BAR_BYTES_PER_TASK", size_of(spark, inputs.bars_path(folder)) // tasks)
+    monkeypatch.setattr(inputs, "newest_bars", noting)
+    assert_same_rows(getattr(indicators, name)(spark, folder), run_sql(statement_of(name), folder))
+    assert grouped_early == {"D"}
+
+
 def test_the_market_is_factored_in_few_tasks_however_its_bars_are_dealt(spark, many_tasks_dir, monkeypatch):
     cores, tasks, block_factors = spark.sparkContext.defaultParallelism, [], turbulence._block_factors
 
