@@ -39,7 +39,7 @@ def test_a_ticker_with_too_many_raw_rows_is_thinned_before_it_reaches_a_task(spa
     assert_same_rows(series, inputs.load_bars(spark, many_tasks_dir))
 
 
-@pytest.mark.parametrize("name", ["exponential_means"])
+@pytest.mark.parametrize("name", ["exponential_means", "directional_index"])
 def test_only_tickers_with_too_many_raw_rows_are_grouped_outside_sized_tasks(spark, tmp_path, monkeypatch, name):
     rng, tasks, grouped_early = np.random.default_rng(9), 2 * spark.sparkContext.defaultParallelism, set()
     downloads = [bar for ticker in "ABCDDDDD" for bar in plain_bars({ticker: random_walk(rng, SESSIONS[:100])})]
