@@ -13,6 +13,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(name: str = "panelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +28,12 @@ def limit_arrow_batches(spark: SparkSession, batch_bytes: int) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(batch_bytes * 7 // 8))
 
 
+def limit_file_splits(spark: SparkSession, split_bytes: int) -> None:
+    """Unless the session has a size of its own, bound the bytes of files that one task scans."""
+    if spark.conf.get(_SPLIT_BYTES_SETTING, None) is None:
+        spark.conf.set(_SPLIT_BYTES_SETTING, str(split_bytes))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Call a few independent `jobs` at once."""
     return run_side_by_side(spark, lambda job: job(), jobs)

@@ -4,6 +4,7 @@ import gzip
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import turbulence
 from panelcast.operators.bars import newest_bars
@@ -11,8 +12,11 @@ from panelcast.operators.indicators import indicator_table
 from panelcast.plans import indicators, inputs
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.folders import size_of
+from panelcast.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql, statement_of
-from tests.made_up_tables import SESSIONS, plain_bars, random_walk, write_tables
+from tests.made_up_tables import SESSIONS, plain_bars, random_walk, write_rows, write_tables
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -57,6 +61,42 @@ def test_only_tickers_with_too_many_raw_rows_are_grouped_outside_sized_tasks(spa
     assert grouped_early == {"D"}
 
 
+@pytest.fixture
+def many_files_dir(spark, tmp_path, monkeypatch):
+    """24 files of 10 bars. Spark counts a file as 4 MiB or more, and here it splits a scan by bytes alone."""
+    rng = np.random.default_rng(10)
+    bars = plain_bars({ticker: random_walk(rng, SESSIONS[:60]) for ticker in "ABCD"})
+    (folder := tmp_path / "price_bars.parquet").mkdir()
+    for number in range(24):
+        write_rows(folder / f"{number}.parquet", "price_bars", bars[number::24])
+    share = size_of(spark, str(folder)) // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(inputs, "BAR_BYTES_PER_TASK", share)
+    spark.conf.unset(SPLIT_BYTES)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield str(tmp_path)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    spark.conf.unset(SPLIT_BYTES)
+
+
+@pytest.mark.parametrize("own_split, bars_per_task", [(None, 80), ("48m", 120)])
+def test_many_bars_are_scanned_in_small_tasks_unless_the_session_sizes_them(
+    spark, many_files_dir, monkeypatch, own_split, bars_per_task
+):
+    def noting(*arguments):
+        return read_table(*arguments).withColumn("task", F.spark_partition_id())
+
+    if own_split:
+        spark.conf.set(SPLIT_BYTES, own_split)
+    monkeypatch.setattr(inputs, "read_table", noting)
+    scanned = inputs.load_series(spark, many_files_dir).toPandas().task.value_counts()
+    assert scanned.max() == bars_per_task and scanned.sum() == 240
+
+
+def test_a_series_that_several_tasks_scan_is_smoothed_whole(spark, many_files_dir):
+    expected = run_sql(statement_of("directional_index"), many_files_dir)
+    assert_same_rows(indicators.directional_index(spark, many_files_dir), expected)
+
+
 def test_the_market_is_factored_in_few_tasks_however_its_bars_are_dealt(spark, many_tasks_dir, monkeypatch):
     cores, tasks, block_factors = spark.sparkContext.defaultParallelism, [], turbulence._block_factors
 
